@@ -82,15 +82,17 @@ def heavy_keys(silver: DataFrame, min_share: float = 0.005, columns: Sequence[st
             *[F.call_function("approx_top_k_accumulate", F.col(name), F.lit(tracked)).alias(name) for name in columns],
         )
     )
-    merged = partial.agg(
-        F.sum("rows").alias("rows"),
-        *[F.call_function("approx_top_k_combine", F.col(name), F.lit(tracked)).alias(name) for name in columns],
+    merged = (
+        partial.unpivot("rows", list(columns), "dimension", "sketch")
+        .groupBy("dimension")
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"),
+        )
     )
     most_frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(round(2 / cut)))
     return (
-        merged.where(F.col("rows") > 0)
-        .unpivot("rows", list(columns), "dimension", "sketch")
-        .select("rows", "dimension", F.inline(most_frequent).alias("value", "units"))
+        merged.select("rows", "dimension", F.inline(most_frequent).alias("value", "units"))
         .where(non_empty("value") & (F.col("units") >= cut * F.col("rows")))
         .drop("rows")
     )

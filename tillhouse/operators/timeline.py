@@ -10,7 +10,7 @@ per slice.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Literal
 
@@ -23,12 +23,7 @@ Aggregate = Literal["sum", "min", "max"]
 Reach = Literal["before", "after", "overall"]
 
 _SLICE = "_slice"
-# For each aggregate: how to compute it over rows, and how to merge two results that may be null.
-_AGGREGATES: dict[Aggregate, tuple[Callable[[Column], Column], Callable[[Column, Column], Column]]] = {
-    "sum": (F.sum, lambda one, other: F.coalesce(one + other, one, other, F.lit(0))),
-    "min": (F.min, F.least),
-    "max": (F.max, F.greatest),
-}
+_ELSEWHERE = "_elsewhere"
 
 
 @dataclass(frozen=True)
@@ -39,6 +34,27 @@ class Scan:
     aggregate: Aggregate
     value: Column
 
+    def total(self) -> Column:
+        """The aggregate over a group of rows."""
+        return F.call_function(self.aggregate, self.value)
+
+    def over(self, partition: Sequence[str], order: Sequence[str]) -> Column:
+        """The scan as a window expression."""
+        # Spark recomputes a frame that reaches forward for every row, so look back in reverse order instead.
+        direction = F.desc if self.reach == "after" else F.asc
+        last_row = Window.unboundedFollowing if self.reach == "overall" else -1
+        window = Window.partitionBy(*partition).orderBy(*map(direction, order))
+        result = self.total().over(window.rowsBetween(Window.unboundedPreceding, last_row))
+        return F.coalesce(result, F.lit(0)) if self.aggregate == "sum" else result
+
+    def merge(self, here: Column, elsewhere: Column) -> Column:
+        """Combine the result within a slice with the scan over a split key's slices, null if there is none."""
+        if self.reach == "overall":
+            return F.coalesce(elsewhere, here)
+        if self.aggregate == "sum":
+            return here + F.coalesce(elsewhere, F.lit(0))
+        return F.least(here, elsewhere) if self.aggregate == "min" else F.greatest(here, elsewhere)
+
 
 def before(aggregate: Aggregate, value: Column) -> Scan:
     """Aggregate over the key's earlier rows."""
@@ -98,46 +114,27 @@ class Timeline:
 
     def scan(self, **scans: Scan) -> Timeline:
         """Add one column for each scan."""
-        within_slice = {
-            name: _AGGREGATES[scan.aggregate][0](scan.value).over(
-                _window(scan.reach, (_SLICE, *self.keys), self.order)
-            )
-            for name, scan in scans.items()
-        }
-        scanned = self.sliced.withColumns(within_slice)
-        if not self.split_key_hashes:
-            return replace(self, sliced=scanned)
-
-        same_place = [F.col(name).eqNullSafe(F.col("_other_slices")[name]) for name in (_SLICE, *self.keys)]
-        merged = {
-            name: _AGGREGATES[scan.aggregate][1](F.col(name), F.col("_other_slices")[name])
-            for name, scan in scans.items()
-        }
-        joined = scanned.join(F.broadcast(self._other_slices(scans)), same_place, "left")
-        return replace(self, sliced=joined.withColumns(merged).drop("_other_slices"))
-
-    def _other_slices(self, scans: dict[str, Scan]) -> DataFrame:
-        """Per slice of a split key, each scan's result over the key's other slices.
+        place = (_SLICE, *self.keys)
+        scanned = self.sliced.withColumns({name: scan.over(place, self.order) for name, scan in scans.items()})
+        if self.split_key_hashes:
+            elsewhere = F.col(_ELSEWHERE)
+            same_place = [F.col(name).eqNullSafe(elsewhere[name]) for name in place]
+            merged = {name: scan.merge(F.col(name), elsewhere[name]) for name, scan in scans.items()}
+            joined = scanned.join(F.broadcast(self._across_slices(scans)), same_place, "left")
+            scanned = joined.withColumns(merged).drop(_ELSEWHERE)
+        return replace(self, sliced=scanned)
+
+    def _across_slices(self, scans: dict[str, Scan]) -> DataFrame:
+        """Run the scans over the split keys' slices, as if each slice were one row.
 
         Only a slice's first and last key can be split, so this has at most two rows per slice.
         """
         split_rows = self.sliced.where(F.xxhash64(F.struct(*self.keys)).isin(*self.split_key_hashes))
         totals = split_rows.groupBy(_SLICE, *self.keys).agg(
-            *[_AGGREGATES[scan.aggregate][0](scan.value).alias(name) for name, scan in scans.items()]
+            *[scan.total().alias(name) for name, scan in scans.items()]
         )
         across = [
-            _AGGREGATES[scan.aggregate][0](F.col(name))
-            .over(_window(scan.reach, self.keys, (_SLICE,)))
-            .alias(name)
+            replace(scan, value=F.col(name)).over(self.keys, [_SLICE]).alias(name)
             for name, scan in scans.items()
         ]
-        return totals.select(F.struct(_SLICE, *self.keys, *across).alias("_other_slices"))
-
-
-def _window(reach: Reach, partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    window = Window.partitionBy(*partition)
-    if reach == "overall":
-        return window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # A frame that ends at the partition's end is recomputed for every row, so look back in reverse instead.
-    direction = F.asc if reach == "before" else F.desc
-    return window.orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
+        return totals.select(F.struct(_SLICE, *self.keys, *across).alias(_ELSEWHERE))
