@@ -57,7 +57,7 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Make small inputs behave like large ones: nothing fits a broadcast, and hot keys span several tasks."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(joins, "ROWS_PER_TASK", 5)
+    monkeypatch.setattr(joins, "ROWS_PER_GROUP", 5)
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

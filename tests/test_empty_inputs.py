@@ -6,7 +6,13 @@ from tillhouse.catalog import all_queries
 from tillhouse.plans.daily import MissingDataError
 
 QUERIES = all_queries()
-FIXED_ROW_COUNTS = {"headline_kpis": 1, "quality_report": 20, "silver_column_profile": 19, "revenue_forecast": 28}
+FIXED_ROW_COUNTS = {
+    "approx_distinct_payers": 1,
+    "headline_kpis": 1,
+    "quality_report": 20,
+    "revenue_forecast": 28,
+    "silver_column_profile": 19,
+}
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name != "daily_refresh"])

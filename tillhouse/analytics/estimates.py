@@ -26,10 +26,15 @@ def distinct_payers(silver: DataFrame) -> DataFrame:
         .agg(F.hll_sketch_agg("payer_id", SKETCH_BITS).alias("sketch"))
     )
     level = F.when(F.grouping_id() == 0, "month_country").when(F.grouping_id() == 1, "month").otherwise("all")
-    totals = sketches.rollup("order_month", "country_code").agg(
-        level.alias("level"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("payers")
+    # The blank row keeps the grand total even if there are no payers at all.
+    blank = silver.sparkSession.range(1, numPartitions=1).drop("id")
+    return (
+        sketches.unionByName(blank, allowMissingColumns=True)
+        .rollup("order_month", "country_code")
+        .agg(level.alias("level"), F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("payers"))
+        .where(F.col("order_month").isNotNull() | (F.col("level") == "all"))
+        .select("level", "order_month", "country_code", "payers")
     )
-    return totals.select("level", "order_month", "country_code", "payers")
 
 
 def daily_payer_sketches(silver: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from tillhouse import __doc__ as summary
 from tillhouse.commands import COMMANDS
+from tillhouse.session import build_session
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -19,7 +20,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     command = options.pop("command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or SparkSession.builder.appName(f"tillhouse {command}").getOrCreate()
+    spark = SparkSession.getActiveSession() or build_session(f"tillhouse {command}")
     return 1 if COMMANDS[command](spark, **options) is False else 0
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructType
 
+from tillhouse.functions.evaluation import evaluated_once
+
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _PLAIN_INTEGER = r"(?:0|-?[1-9][0-9]{0,18}+)(?![0-9.eE])"
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
@@ -16,11 +18,6 @@ _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _NEXT_FRACTION = rf'\G((?:[^"0-9-]++|{_STRING}|{_PLAIN_INTEGER})*+)({_NUMBER})(?!\s*+:)'
 
 
-def evaluated_once(costly: Column) -> Column:
-    """The same value, for `withColumn`, behind a generator so that later filters do not compute it again."""
-    return F.explode(F.array(costly))
-
-
 def with_json(rows: DataFrame, name: str, text: Column, *, fractions_as_text: bool = False) -> DataFrame:
     """Add the variant column `name`: the parsed `text`, or null unless it is exactly one JSON value.
 

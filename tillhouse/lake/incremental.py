@@ -47,7 +47,7 @@ class CurrentOrders:
         attributes = ("status", "payer_id", "created_at", "amount", "ingested_at")
         load = current_orders(documents, *attributes, first_ingested_at=F.min("ingested_at")).drop("ingested_at")
         with cached(load) as incoming:
-            stored = self.table.read(matching=incoming.select("order_id"))
+            stored = self.table.read(needed=incoming.select("order_id"))
             identity = F.struct("doc_no", "first_ingested_at")
             contenders = stored.withColumn("as_stored", identity).unionByName(incoming, allowMissingColumns=True)
             merged = latest_per_key(

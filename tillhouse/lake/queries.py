@@ -9,7 +9,7 @@ from tillhouse.lake import bronze, gold, history, raw_files
 from tillhouse.lake.incremental import CurrentOrders, DailySummary
 from tillhouse.lake.silver import read_silver, rebuild_silver, to_silver
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.tables import overwrite, read_documents, read_table
+from tillhouse.sources.tables import overwrite, read_documents, read_uploads
 
 # The upload times at which the incremental jobs cut the documents into loads.
 MID_YEAR = datetime(2024, 7, 1, tzinfo=UTC)
@@ -36,14 +36,14 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_files_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build stored Silver from the raw JSON files, quarantining broken files and mistyped records."""
     lake = scratch_folder(spark, "lake")
-    files = raw_files.current_files(read_table(spark, data_dir, "bronze_files"))
+    files = raw_files.current_files(read_uploads(spark, data_dir))
     raw_files.rebuild_silver_from_files(files, f"{lake}/silver", f"{lake}/quarantine")
     return read_silver(spark, f"{lake}/silver")
 
 
 def bronze_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the raw JSON files with its origin, and whether it fits the order schema."""
-    return raw_files.scan_records(raw_files.current_files(read_table(spark, data_dir, "bronze_files")))
+    return raw_files.scan_records(raw_files.current_files(read_uploads(spark, data_dir)))
 
 
 def order_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def order_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Silver, build the four Gold tables from it, and return them stacked."""
     lake = scratch_folder(spark, "lake")
-    rebuild_silver(read_documents(spark, data_dir), f"{lake}/silver")
+    rebuild_silver(read_documents(spark, data_dir, use_all_cores=True), f"{lake}/silver")
     gold.rebuild_gold(read_silver(spark, f"{lake}/silver"), f"{lake}/gold")
     stored = {table.name: gold.read_gold(spark, f"{lake}/gold", table) for table in gold.GOLD_TABLES}
     return gold.stack_summaries(stored)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.functions import json_values as js
+from tillhouse.functions.evaluation import evaluated_once
 from tillhouse.lake.silver import to_silver, write_silver
 from tillhouse.operators.joins import balanced_join
 from tillhouse.schemas import ORDER
@@ -91,7 +92,7 @@ def typed_records(files: DataFrame) -> DataFrame:
     """`file_records` with `order`: the record in the declared order schema, or null if it does not fit it."""
     record = F.col("record")
     order = F.when(js.is_object(record) & js.fits(record, ORDER), record.try_cast(ORDER))
-    return file_records(files, fractions_as_text=True).withColumn("order", js.evaluated_once(order))
+    return file_records(files, fractions_as_text=True).withColumn("order", evaluated_once(order))
 
 
 def scan_records(files: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.evaluation import evaluated_once
 from tillhouse.functions.money import parse_amount, zero
 from tillhouse.functions.times import parse_time
 from tillhouse.schemas import COMPLETED, REFUNDED, SILVER
@@ -60,7 +61,7 @@ def purchase_units(documents: DataFrame, *, keep_unitless: bool = False) -> Data
         documents.withColumns(order_columns | unit_lists)
         .select("*", explode("purchase_units.amount.value").alias("unit_index", "amount_text"))
         .withColumns({name: F.get(name, "unit_index") for name in unit_lists})
-        .withColumn("total_amount", parse_amount(F.col("amount_text")))
+        .withColumn("total_amount", evaluated_once(parse_amount(F.col("amount_text"))))
         .withColumn("unit_price", parse_amount(F.col("unit_price_text")))
         .withColumn("revenue", F.when(F.col("is_completed"), F.col("total_amount")).otherwise(zero()))
     )

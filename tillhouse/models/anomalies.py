@@ -1,13 +1,11 @@
 """Ranking orders by how unusual they are for their payer.
 
 An order is compared with its payer's other orders, blended with all payers' orders so that a newcomer is held
-to the common habits and a regular to their own. Each trait gives a surprise in nats: how much less likely the
-order's value is than the payer's most likely one. The score is their sum.
+to the common habits and a regular to their own. Each trait gives a surprise, which grows as the logarithm of how
+unlikely the order's value is, and the score is their sum. A missing value surprises nobody.
 """
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import non_empty
@@ -19,79 +17,35 @@ from tillhouse.sources.scratch import checkpointed
 
 # All payers' habits count as much as this many of the payer's own orders.
 PRIOR_ORDERS = 3
-# A trait's values beyond the most frequent ones count as a single rare value, which keeps profiles small.
-COMMON_VALUES = 12
 
+# Numeric traits, each taken to be normally distributed for a payer.
+_MAGNITUDES = ("log_amount", "log_units")
+# The other traits, and how many of their commonest values a profile tells apart; the rest count as one value.
+_CHOICES = {"category": 12, "method": 6, "shift": 6}
+_RARE_SLOT = 0
 _MIN_VARIANCE = 0.05
 _HOURS_PER_SHIFT = 4
 
 
-@dataclass(frozen=True)
-class _Magnitude:
-    """A numeric trait, with its mean and variance over all orders. It is modelled as a normal distribution."""
-
-    column: str
-    mean: float
-    variance: float
-
-    def tallies(self) -> list[Column]:
-        """What one order adds to its payer's profile."""
-        offset = F.coalesce(F.col(self.column) - self.mean, F.lit(0.0))
-        return [F.col(self.column).isNotNull().cast("double"), offset, offset * offset]
-
-    def surprise(self, others: Column) -> Column:
-        """The order's surprise, given the summed tallies of its payer's other orders."""
-        weight = others[0] + PRIOR_ORDERS
-        centre = others[1] / weight
-        variance = (others[2] + PRIOR_ORDERS * self.variance) / weight - centre * centre
-        distance = F.col(self.column) - self.mean - centre
-        return F.coalesce(distance * distance / (2 * F.greatest(variance, F.lit(_MIN_VARIANCE))), F.lit(0.0))
-
-
-@dataclass(frozen=True)
-class _Choice:
-    """A trait with few values: the common ones, and the shares of all orders that the rare ones and each hold."""
-
-    column: str
-    values: list[str]
-    shares: list[float]
-
-    def tallies(self) -> list[Column]:
-        """What one order adds to its payer's profile."""
-        return [self._slot().eqNullSafe(slot).cast("double") for slot in range(len(self.shares))]
-
-    def surprise(self, others: Column) -> Column:
-        """The order's surprise, given the summed tallies of its payer's other orders."""
-        odds = F.array(*[others[slot] + PRIOR_ORDERS * share for slot, share in enumerate(self.shares)])
-        return F.coalesce(F.log(F.array_max(odds) / F.get(odds, self._slot())), F.lit(0.0))
-
-    def _slot(self) -> Column:
-        return F.array_position(F.lit(self.values).cast("array<string>"), F.col(self.column)).cast("int")
-
-
 def score_orders(documents: DataFrame) -> DataFrame:
     """Every current order with its four surprises, their sum, the greatest of them by name, and its rank."""
-    orders = checkpointed(_traits(documents))
-    traits = [*_magnitudes(orders, "log_amount", "log_units"), *_choices(orders, "category", "method", "shift")]
-    profiles = checkpointed(
-        orders.where(non_empty("payer_id"))
-        .groupBy("payer_id")
-        .agg(*[F.array(*map(F.sum, trait.tallies())).alias(f"{trait.column}_profile") for trait in traits])
-    )
+    traits = checkpointed(_traits(documents))
+    orders = traits.withColumns(_slots(traits))
+    everyone = orders.agg(*_profile()).first()
+    profiles = checkpointed(orders.where(non_empty("payer_id")).groupBy("payer_id").agg(*_profile()))
+    compared = balanced_join(orders, profiles, ["payer_id"], "left", left_id=["order_id"])
 
-    def others(trait: _Magnitude | _Choice) -> Column:
-        profile = F.col(f"{trait.column}_profile")
-        return F.array(*[F.coalesce(profile[at] - own, F.lit(0.0)) for at, own in enumerate(trait.tallies())])
+    def magnitude(trait: str) -> Column:
+        return _magnitude_surprise(F.col(trait), F.col(f"{trait}_profile"), everyone[f"{trait}_profile"])
+
+    def choice(trait: str) -> Column:
+        return _choice_surprise(F.col(trait), F.col(f"{trait}_profile"), everyone[f"{trait}_profile"])
 
-    compared = balanced_join(orders, profiles, ["payer_id"], "left", left_id=["order_id"]).withColumns(
-        {f"{trait.column}_profile": others(trait) for trait in traits}
-    )
-    surprise = {trait.column: trait.surprise(F.col(f"{trait.column}_profile")) for trait in traits}
     reasons = {
-        "amount": surprise["log_amount"],
-        "basket": surprise["log_units"] + surprise["category"],
-        "method": surprise["method"],
-        "timing": surprise["shift"],
+        "amount": magnitude("log_amount"),
+        "basket": magnitude("log_units") + choice("category"),
+        "method": choice("method"),
+        "timing": choice("shift"),
     }
     surprises = [F.round(value, 4).alias(f"{reason}_surprise") for reason, value in reasons.items()]
     return _ranked(compared.select("order_id", "payer_id", "created_at", "amount", *surprises), list(reasons))
@@ -113,20 +67,53 @@ def _traits(documents: DataFrame) -> DataFrame:
     )
 
 
-def _magnitudes(orders: DataFrame, *columns: str) -> list[_Magnitude]:
-    moments = orders.agg(*[F.array(F.avg(column), F.var_pop(column)) for column in columns]).first()
-    return [_Magnitude(column, mean or 0.0, variance or 0.0) for column, (mean, variance) in zip(columns, moments)]
+def _slots(traits: DataFrame) -> dict[str, Column]:
+    """For each choice, the position of an order's value among the commonest ones, or `_RARE_SLOT`."""
+    values = traits.unpivot([], list(_CHOICES), "trait", "value").dropna().groupBy("trait", "value").count()
+    place = F.row_number().over(Window.partitionBy("trait").orderBy(F.desc("count"), "value"))
+    leaders = values.withColumn("place", place).where(F.col("place") <= max(_CHOICES.values())).collect()
+    common = {
+        trait: [row.value for row in leaders if row.trait == trait and row.place <= size]
+        for trait, size in _CHOICES.items()
+    }
+    return {
+        trait: F.array_position(F.lit(values).cast("array<string>"), F.col(trait)).cast("int")
+        for trait, values in common.items()
+    }
+
+
+def _profile() -> list[Column]:
+    """Aggregates that sum up some orders' habits, as one array per trait.
+
+    Each array starts with the number of orders that have a value. For a magnitude the sum and the sum of squares
+    follow, for a choice the orders in each slot.
+    """
+    tallies = {trait: [F.sum(trait), F.sum(F.col(trait) * F.col(trait))] for trait in _MAGNITUDES} | {
+        trait: [F.count_if(F.col(trait) == slot) for slot in range(_RARE_SLOT, size + 1)]
+        for trait, size in _CHOICES.items()
+    }
+    return [F.array(F.count(trait), *sums).alias(f"{trait}_profile") for trait, sums in tallies.items()]
+
+
+def _blended(profile: Column, index: int | Column, own: Column, common_mean: float | Column) -> Column:
+    """The mean of one tally over the payer's other orders and `PRIOR_ORDERS` average ones."""
+    others, total = F.coalesce(profile[0] - 1, F.lit(0)), F.coalesce(F.get(profile, index) - own, F.lit(0))
+    return (total + PRIOR_ORDERS * common_mean) / (others + PRIOR_ORDERS)
+
+
+def _magnitude_surprise(value: Column, profile: Column, everyone: list[float]) -> Column:
+    orders, total, squares = everyone
+    if not orders:
+        return F.lit(0.0)
+    mean = _blended(profile, 1, value, total / orders)
+    variance = _blended(profile, 2, value * value, squares / orders) - F.pow(mean, 2)
+    return F.coalesce(F.pow(value - mean, 2) / (2 * F.greatest(variance, F.lit(_MIN_VARIANCE))), F.lit(0.0))
 
 
-def _choices(orders: DataFrame, *columns: str) -> list[_Choice]:
-    totals = orders.agg(*map(F.count, columns)).first()
-    choices = []
-    for column, total in zip(columns, totals):
-        counts = orders.where(F.col(column).isNotNull()).groupBy(column).count()
-        common = dict(counts.orderBy(F.desc("count"), column).take(COMMON_VALUES))
-        rare = total - sum(common.values())
-        choices.append(_Choice(column, list(common), [count / max(total, 1) for count in (rare, *common.values())]))
-    return choices
+def _choice_surprise(slot: Column, profile: Column, everyone: list[int]) -> Column:
+    common_shares = F.lit([count / max(everyone[0], 1) for count in everyone])
+    share = _blended(profile, slot + 1, F.lit(1), F.get(common_shares, slot + 1))
+    return F.coalesce(F.abs(F.log(share)), F.lit(0.0))
 
 
 def _ranked(orders: DataFrame, reasons: list[str]) -> DataFrame:

@@ -10,24 +10,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import with_group_aggregate
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.scratch import checkpointed, temporary_folder
+from tillhouse.sources.tables import overwrite
 
 
 def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
     """Give `node` and `root`, its component's smallest node, for every linked node that is not a root."""
-    folder = scratch_folder(edges.sparkSession, "components")
-    steps = count()
-
-    def stored(links: DataFrame) -> DataFrame:
-        # A written table cuts the lineage and, unlike a checkpoint, resets the planner's size estimates.
-        location = f"{folder}/{next(steps)}"
-        links.where(F.col("high") != F.col("low")).distinct().write.parquet(location)
-        return edges.sparkSession.read.schema(links.schema).parquet(location)
-
-    links = stored(edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low")))
-    while not _are_stars(links):
-        links = stored(_small_star(stored(_large_star(links))))
-    return links.toDF("node", "root")
+    with temporary_folder(edges.sparkSession, "components") as folder:
+        locations = (f"{folder}/{step}" for step in count())
+        ordered = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
+        links = _stored(ordered, next(locations))
+        while not _are_stars(links):
+            links = _stored(_large_star(links), next(locations))
+            links = _stored(_small_star(links), next(locations))
+        return checkpointed(links.toDF("node", "root"))
+
+
+def _stored(links: DataFrame, location: str) -> DataFrame:
+    """Write the distinct links. That cuts the lineage and, unlike a checkpoint, resets the size estimates."""
+    return overwrite(links.where(F.col("high") != F.col("low")).distinct(), location)
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -5,23 +5,35 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from tillhouse.sources.scratch import checkpointed
 
+# The most that a side may measure and still be broadcast.
 BROADCAST_BYTES = 32 * 1024 * 1024
-ROWS_PER_TASK = 250_000
+# A key with more rows than this is split into groups of about this size.
+ROWS_PER_GROUP = 10_000
+# Where keys are salted without being counted, the most parts that one key falls into.
 SALTS = 1024
 
 _ROW_OVERHEAD_BYTES = 32
+_FIELD_BYTES = 8
 _MOST_HOT_KEYS = 10_000
+_MOST_GROUPS_PER_TASK = 8
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure the rows against `BROADCAST_BYTES`. This reads them, so pass stored or cached rows."""
-    row_bytes = F.octet_length(F.to_json(F.struct(*rows.columns))) + _ROW_OVERHEAD_BYTES
+    row_bytes = sum(map(_field_bytes, rows.schema), F.lit(_ROW_OVERHEAD_BYTES))
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
 
+def _field_bytes(field: StructField) -> Column:
+    if isinstance(field.dataType, StringType | BinaryType | ArrayType | MapType | StructType):
+        return F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0)) + _FIELD_BYTES
+    return F.lit(_FIELD_BYTES)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark the rows for broadcast if they fit; otherwise leave them to be shuffled."""
     return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("merge")
@@ -39,7 +51,7 @@ def balanced_join(
     """Join on equal keys: by broadcast if `right` is small, else by a shuffle that splits the hot keys.
 
     A hot key's rows are dealt into groups by a hash of `left_id` and `right_id`, columns that tell them
-    apart, and every left group meets every right group in a task of its own. Leave `right_id` empty if
+    apart, and every left group meets every right group under a key of its own. Leave `right_id` empty if
     `right` has one row per key. Both sides are read more than once, so `right` should be stored or cached.
     """
     if how == "left" and right_id:
@@ -68,9 +80,10 @@ def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     """
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     sides = left.select(key_hash, F.lit(True).alias("is_left")).union(right.select(key_hash, F.lit(False)))
+    most_groups = _MOST_GROUPS_PER_TASK * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def groups(side: Column) -> Column:
-        return F.greatest(F.ceil(F.count_if(side) / ROWS_PER_TASK), F.lit(1))
+        return F.greatest(F.least(F.ceil(F.count_if(side) / ROWS_PER_GROUP), F.lit(most_groups)), F.lit(1))
 
     sizes = sides.groupBy("_key_hash").agg(
         groups(F.col("is_left")).alias("_left"), groups(~F.col("is_left")).alias("_right")
@@ -105,7 +118,7 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     Counting equal rows before a join and repeating them after it keeps copies out of the join's shuffle.
     """
     count = F.col(copies)
-    shares = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), count, F.lit(ROWS_PER_TASK))))
+    shares = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), count, F.lit(ROWS_PER_GROUP))))
     spread = shares.repartition(*shares.columns)
-    last = F.least(count, F.col("_first") + (ROWS_PER_TASK - 1))
+    last = F.least(count, F.col("_first") + (ROWS_PER_GROUP - 1))
     return spread.withColumn("_first", F.explode(F.sequence("_first", last))).drop("_first", copies)

@@ -6,9 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
-) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **aggregates: Column) -> DataFrame:
     """Keep each key's greatest row by `order`, nulls being least, and add `aggregates` over all its rows.
 
     This is an aggregate rather than a window, so each task sends at most one row per key to the shuffle.

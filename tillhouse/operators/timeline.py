@@ -78,7 +78,9 @@ class Timeline:
     sliced: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    slice_count: int
     split_key_hashes: tuple[int, ...]
+    is_scanned: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
@@ -92,7 +94,8 @@ class Timeline:
         edges = sliced.groupBy(_SLICE).agg(edge_keys.alias("hashes")).collect()
         slices_touched = Counter(key_hash for edge in edges for key_hash in edge.hashes)
         split = sorted(key_hash for key_hash, slices in slices_touched.items() if slices > 1)
-        return cls(sliced, tuple(keys), tuple(order), tuple(split))
+        slice_count = max((edge[_SLICE] for edge in edges), default=0) + 1
+        return cls(sliced, tuple(keys), tuple(order), slice_count, tuple(split))
 
     @property
     def rows(self) -> DataFrame:
@@ -115,14 +118,16 @@ class Timeline:
     def scan(self, **scans: Scan) -> Timeline:
         """Add one column for each scan."""
         place = (_SLICE, *self.keys)
-        scanned = self.sliced.withColumns({name: scan.over(place, self.order) for name, scan in scans.items()})
+        # Each slice gets a task of its own; left to hashing, several would share one.
+        placed = self.sliced if self.is_scanned else self.sliced.repartitionById(self.slice_count, _SLICE)
+        scanned = placed.withColumns({name: scan.over(place, self.order) for name, scan in scans.items()})
         if self.split_key_hashes:
             elsewhere = F.col(_ELSEWHERE)
             same_place = [F.col(name).eqNullSafe(elsewhere[name]) for name in place]
             merged = {name: scan.merge(F.col(name), elsewhere[name]) for name, scan in scans.items()}
             joined = scanned.join(F.broadcast(self._across_slices(scans)), same_place, "left")
             scanned = joined.withColumns(merged).drop(_ELSEWHERE)
-        return replace(self, sliced=scanned)
+        return replace(self, sliced=scanned, is_scanned=True)
 
     def _across_slices(self, scans: dict[str, Scan]) -> DataFrame:
         """Run the scans over the split keys' slices, as if each slice were one row.

@@ -8,7 +8,7 @@ from tillhouse.lake.raw_files import current_files, rebuild_silver_from_files
 from tillhouse.lake.silver import read_silver, to_silver
 from tillhouse.quality import accounting, drift, files, gates, listings, profiles, report
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.tables import overwrite, read_documents, read_table
+from tillhouse.sources.tables import overwrite, read_documents, read_table, read_uploads
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def dq_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_overwrite_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that vanished from Bronze because a later upload reused their file's name."""
-    return files.overwrite_losses(read_table(spark, data_dir, "bronze_files"))
+    return files.overwrite_losses(read_uploads(spark, data_dir))
 
 
 def bronze_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,15 +58,15 @@ def stale_layer_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean purchase units as Silver, quarantine the rest, and list those with their reasons."""
-    lake = scratch_folder(spark, "lake")
-    quarantined = gates.quarantine_units(read_documents(spark, data_dir), f"{lake}/silver", f"{lake}/quarantine")
+    documents, lake = read_documents(spark, data_dir, use_all_cores=True), scratch_folder(spark, "lake")
+    quarantined = gates.quarantine_units(documents, f"{lake}/silver", f"{lake}/quarantine")
     return quarantined.select("doc_no", "unit_index", F.col("id").alias("order_id"), "reasons")
 
 
 def batch_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish to Silver only the upload batches with few bad documents, and return each batch's audit."""
-    lake = scratch_folder(spark, "lake")
-    return gates.publish_batches(read_documents(spark, data_dir), f"{lake}/silver", f"{lake}/held")
+    documents, lake = read_documents(spark, data_dir, use_all_cores=True), scratch_folder(spark, "lake")
+    return gates.publish_batches(documents, f"{lake}/silver", f"{lake}/held")
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, distinct and longest values of every Silver column."""
-    return profiles.column_profile(to_silver(read_documents(spark, data_dir)))
+    return profiles.column_profile(to_silver(read_documents(spark, data_dir, use_all_cores=True)))
 
 
 def unit_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,4 +101,4 @@ def unit_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_files(read_table(spark, data_dir, "bronze_files"))
+    return current_files(read_uploads(spark, data_dir))

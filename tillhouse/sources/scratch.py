@@ -10,6 +10,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sources import storage
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -31,6 +33,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tillhouse/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new scratch folder for the block, and remove that folder again when the block ends."""
+    folder = scratch_folder(spark, purpose)
+    file_system, path = storage.resolve(spark, folder)
+    file_system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows now and read them from the shared folder from here on."""
     shared_folder(rows.sparkSession)

@@ -3,55 +3,63 @@
 import re
 from datetime import UTC, datetime
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a location, and the location as a Hadoop path."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """The absolute form of a location, with its scheme."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.makeQualified(path).toString()
 
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.exists(path)
 
 
+def total_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    file_system, path = resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def modified_at(spark: SparkSession, location: str) -> datetime:
     """When a file was last changed."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return datetime.fromtimestamp(file_system.getFileStatus(path).getModificationTime() / 1000, UTC)
 
 
 def finished_writes(spark: SparkSession, root: str) -> list[str]:
     """The sorted names of the folders directly under `root` that a Spark job has completely written."""
-    file_system, pattern = _resolve(spark, re.sub(r"([\\*?\[\]{}])", r"\\\1", root) + "/*/_SUCCESS")
+    file_system, pattern = resolve(spark, re.sub(r"([\\*?\[\]{}])", r"\\\1", root) + "/*/_SUCCESS")
     markers = file_system.globStatus(pattern) or []
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents if they are absent."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     file_system.mkdirs(path)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new, unused name on the same file system."""
-    file_system, path = _resolve(spark, source)
-    if not file_system.rename(path, _resolve(spark, target)[1]):
+    file_system, path = resolve(spark, source)
+    if not file_system.rename(path, resolve(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
 
 
 def read_note(spark: SparkSession, location: str) -> str:
     """The content of a small text file; empty if there is no such file."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     if not file_system.exists(path):
         return ""
     stream = file_system.open(path)
@@ -63,7 +71,7 @@ def read_note(spark: SparkSession, location: str) -> str:
 
 def write_note(spark: SparkSession, location: str, text: str) -> None:
     """Set the content of a small text file."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     stream = file_system.create(path, True)
     try:
         stream.write(text.encode())

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.schemas import API_RESPONSE, DOCUMENT, FLAG, INSTANT, INT, LONG, TEXT, record
+from tillhouse.sources import storage
 
 TABLE_SCHEMAS = {
     "bronze_orders": DOCUMENT,
@@ -20,20 +21,34 @@ TABLE_SCHEMAS = {
     "product_catalog": record(product_name=TEXT, category=TEXT, min_price=INT, max_price=INT),
 }
 
+_SMALLEST_SPLIT_BYTES = 2 * 1024 * 1024
 
-def read_as(spark: SparkSession, location: str, table: str) -> DataFrame:
-    """Read Parquet at any location with the declared schema of one of the input tables."""
-    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(location)
 
+def read_as(spark: SparkSession, location: str, table: str, *, use_all_cores: bool = False) -> DataFrame:
+    """Read Parquet at any location with the declared schema of one of the input tables.
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    `use_all_cores` is for jobs that do much work per row. It deals a table that is too small to give every core
+    a split out by its first column, and leaves a larger one as it is.
+    """
+    rows, cores = spark.read.schema(TABLE_SCHEMAS[table]).parquet(location), spark.sparkContext.defaultParallelism
+    if use_all_cores and storage.total_bytes(spark, location) < cores * _SMALLEST_SPLIT_BYTES:
+        return rows.repartition(cores, rows.columns[0])
+    return rows
+
+
+def read_table(spark: SparkSession, data_dir: str, table: str, *, use_all_cores: bool = False) -> DataFrame:
     """Read one input table from the data folder."""
-    return read_as(spark, f"{data_dir}/{table}.parquet", table)
+    return read_as(spark, f"{data_dir}/{table}.parquet", table, use_all_cores=use_all_cores)
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_documents(spark: SparkSession, data_dir: str, *, use_all_cores: bool = False) -> DataFrame:
     """Read the order documents as they were received."""
-    return read_table(spark, data_dir, "bronze_orders")
+    return read_table(spark, data_dir, "bronze_orders", use_all_cores=use_all_cores)
+
+
+def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the uploads of raw JSON files, each of which is much work to parse."""
+    return read_table(spark, data_dir, "bronze_files", use_all_cores=True)
 
 
 def overwrite(rows: DataFrame, location: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.joins import broadcast_if_small
+from tillhouse.operators.joins import fits_broadcast
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.schemas import FLAG, LONG, record
 from tillhouse.sources import storage
@@ -44,11 +44,15 @@ class AppendLog:
     def write_unseen(self, number: int, rows: DataFrame) -> DataFrame:
         """Store, once each, those of the rows that no earlier entry holds, and return them as stored.
 
-        The earlier entries are probed with the new rows first, so a small entry does not shuffle the log.
+        A small entry is broadcast to pick out its matches among the earlier ones, so the log is not shuffled.
         """
-        with cached(rows.select(*self.schema.fieldNames()).distinct()) as offered:
-            seen = _key_join(self.read(before=number), broadcast_if_small(offered), "left_semi")
-            return self.write(number, _key_join(offered, seen, "left_anti"))
+        offered, earlier = rows.select(*self.schema.fieldNames()).distinct(), self.read(before=number)
+        if not earlier.inputFiles():
+            return self.write(number, offered)
+        with cached(offered):
+            if fits_broadcast(offered):
+                earlier = _key_join(earlier, F.broadcast(offered), "left_semi")
+            return self.write(number, _key_join(offered, earlier, "left_anti"))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all finished entries, or of those numbered below `before`."""
@@ -77,18 +81,17 @@ class KeyedTable:
         folders = self._live_folders()
         return _version_of(folders[-1]) + 1 if folders else 0
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, before: int | None = None, needed: DataFrame | None = None) -> DataFrame:
         """The table's rows now, or as they were before version `before`.
 
-        `matching` holds stored or cached values of some key columns. Only rows with those values are read,
-        which spares the rest of the table a shuffle.
+        `needed` holds stored or cached values of some key columns. If they are few enough to broadcast, all
+        other rows are left out at the scan, so that a small update does not shuffle a large table.
         """
         folders = self._live_folders(before)
         snapshot = _read_folders(self.spark, self.root, folders[:1], self._stored_schema)
         changes = _read_folders(self.spark, self.root, folders[1:], self._stored_schema)
-        if matching is not None and folders:
-            wanted = broadcast_if_small(matching)
-            snapshot, changes = (_key_join(part, wanted, "left_semi") for part in (snapshot, changes))
+        if needed is not None and folders and fits_broadcast(needed):
+            snapshot, changes = (_key_join(part, F.broadcast(needed), "left_semi") for part in (snapshot, changes))
         if len(folders) > 1:
             snapshot = self._applied(snapshot, latest_per_key(changes, self.keys, [_VERSION]))
         return snapshot.select(*self.schema.fieldNames())

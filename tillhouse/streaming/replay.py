@@ -1,4 +1,4 @@
-"""Replaying stored tables through a streaming job, to backfill it or to compare it with its batch twin."""
+"""Replaying stored tables through a streaming job, to compare it with its batch twin or to try it on history."""
 
 import math
 from collections.abc import Callable, Sequence
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.sources import storage
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.scratch import scratch_folder, temporary_folder
 from tillhouse.streaming.runtime import StreamRun, read_inbox
 
 # The deliveries that arrive before the job's first start, and those that arrive before its restart.
@@ -15,17 +15,32 @@ WAVES = ((0, 1), (2,))
 _DELIVERIES = sum(map(len, WAVES))
 
 
-class Feed:
-    """All of a table's rows, unchanged, waiting to be moved into an inbox a few deliveries at a time.
+def replay(job: Callable[..., DataFrame], *tables: DataFrame) -> DataFrame:
+    """Feed all rows of the tables, unchanged, to a job, and return the table that it keeps.
 
-    A hash of `row_id` picks each row's delivery, so rows arrive far out of order.
+    The rows come in waves. After each the job stops, and for the next it restarts from its checkpoint. The job
+    takes one stream per table, the location of its own table and a `StreamRun`.
     """
+    spark = tables[0].sparkSession
+    output = scratch_folder(spark, "stream")
+    with temporary_folder(spark, "replay") as folder:
+        feeds = [_Feed(table, f"{folder}/feed-{number}") for number, table in enumerate(tables)]
+        for wave in WAVES:
+            for feed in feeds:
+                feed.deliver(wave)
+            result = job(*[feed.stream for feed in feeds], output, StreamRun(spark, f"{folder}/checkpoint"))
+    return result
 
-    def __init__(self, rows: DataFrame, row_id: str) -> None:
-        self._spark = rows.sparkSession
-        folder = scratch_folder(self._spark, "feed")
-        self._waiting, self._inbox = f"{folder}/waiting", f"{folder}/inbox"
-        dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(row_id), F.lit(_DELIVERIES)))
+
+class _Feed:
+    """A table's rows as files that wait to be moved into an inbox.
+
+    A hash of the first column picks each row's delivery, so rows arrive far out of order.
+    """
+
+    def __init__(self, rows: DataFrame, folder: str) -> None:
+        self._spark, self._waiting, self._inbox = rows.sparkSession, f"{folder}/waiting", f"{folder}/inbox"
+        dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(rows.columns[0]), F.lit(_DELIVERIES)))
         dealt.write.partitionBy("delivery").parquet(self._waiting)
         storage.make_folder(self._spark, self._inbox)
         files = len(self._spark.read.schema(rows.schema).parquet(self._waiting).inputFiles())
@@ -34,19 +49,6 @@ class Feed:
     def deliver(self, deliveries: Sequence[int]) -> None:
         """Move these deliveries into the inbox."""
         for number in deliveries:
-            if storage.exists(self._spark, f"{self._waiting}/delivery={number}"):
-                storage.move(self._spark, f"{self._waiting}/delivery={number}", f"{self._inbox}/{number}")
-
-
-def replay(job: Callable[..., DataFrame], *feeds: Feed) -> DataFrame:
-    """Feed a job in waves, stopping it after each and restarting it from its checkpoint, and return its table.
-
-    The job takes one stream per feed, the location of its table and a `StreamRun`.
-    """
-    spark = feeds[0].stream.sparkSession
-    folder = scratch_folder(spark, "stream")
-    for wave in WAVES:
-        for feed in feeds:
-            feed.deliver(wave)
-        table = job(*[feed.stream for feed in feeds], f"{folder}/table", StreamRun(spark, f"{folder}/checkpoint"))
-    return table
+            delivery = f"{self._waiting}/delivery={number}"
+            if storage.exists(self._spark, delivery):
+                storage.move(self._spark, delivery, f"{self._inbox}/{number}")

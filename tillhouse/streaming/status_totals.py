@@ -29,7 +29,7 @@ class StatusTotals:
     def update(self, documents: DataFrame, batch: int) -> None:
         """Apply one batch. It sees both tables as they were before it, so a retry computes the same changes."""
         with cached(current_orders(documents, *_GROUP, "amount")) as arrived:
-            known = self.states.read(before=batch, matching=arrived.select("order_id"))
+            known = self.states.read(before=batch, needed=arrived.select("order_id"))
             paired = arrived.join(known.select("order_id", F.struct("*").alias("old")), "order_id", "left")
             is_newer = F.struct(*RECENCY) > F.struct(*[f"old.{name}" for name in RECENCY])
             with cached(paired.where(F.col("old").isNull() | is_newer)) as moves:
