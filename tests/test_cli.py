@@ -41,12 +41,13 @@ def test_the_layers_step_by_step(spark, run, tables, tmp_path):
 
 
 def test_a_daily_run_on_invented_orders(spark, run, empty_dir):
-    daily = "daily --lake {out}/lake --run-id today --run-date 2025-01-31 --database invented --documents "
+    daily = "daily --lake {out}/lake --gold {out}/apart --run-id a --run-date 2025-01-31 --database new --documents "
     assert run(daily + f"{empty_dir}/bronze_orders.parquet") == 1
     assert run("generate --catalog {product_catalog} --output {out}/new --upload-date 2025-01-31 --count 500") == 0
     assert run(daily + "{out}/new --stop-after silver") == 0
     assert run(daily + "{out}/new") == 0
-    assert_rows(spark.sql("SELECT sum(total_orders) FROM invented.payment_summary"), [(500,)])
+    assert_rows(spark.sql("SELECT sum(total_orders) FROM new.payment_summary"), [(500,)])
+    assert run("check --layout landed --files {out}/lake/bronze --silver {out}/lake/silver --gold {out}/apart") == 0
 
 
 def test_the_check_exits_non_zero_once_a_file_is_broken(run, tmp_path, capsys):
@@ -68,7 +69,8 @@ def test_the_incremental_and_history_tables(spark, run, tables, tmp_path):
     run("refresh-daily-revenue --documents {bronze_orders} --table {out}/days")
     run("build-history --of payers --documents {bronze_orders} --table {out}/payers")
     assert_matches_sql(CurrentOrders(spark, f"{tmp_path}/orders").read(), tables, statement("stored_orders"))
-    assert_matches_sql(DailySummary(spark, f"{tmp_path}/days").read().drop("change"), tables, statement("daily_revenue"))
+    days = DailySummary(spark, f"{tmp_path}/days").read()
+    assert_matches_sql(days.drop("change"), tables, statement("daily_revenue"))
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/payers"), tables, statement("payer_history"))
 
 

@@ -21,7 +21,8 @@ CENT = Decimal("0.01")
 
 def applied(spark, function, texts):
     """Map each text to the function's value for it."""
-    return dict(tuples(spark.createDataFrame([(text,) for text in texts], "t string").select("t", function(F.col("t")))))
+    rows = spark.createDataFrame([(text,) for text in texts], "t string")
+    return dict(tuples(rows.select("t", function(F.col("t")))))
 
 
 def parsed(spark, function, texts, **options):
@@ -118,7 +119,7 @@ def test_folding_touches_only_ascii_letters_and_outer_spaces(spark):
 
 def test_only_one_complete_strict_value_is_json(spark):
     valid = ["[]", " {} \n", "null", "12", '"a"', '{"a":1,"a":2}', "[1.50,-0,1e2]"]
-    lenient = ["{'a':1}", "[NaN]", "[1,]", "[01]", "[01.5]", "[1.]", "{1.5:2}", '["\x01"]', "[/**/]", "﻿[]"]
+    lenient = ["{'a':1}", "[NaN]", "[1,]", "[01]", "[01.5]", "[1.]", "{1.5:2}", '["\x01"]', "[/**/]", "\ufeff[]"]
     incomplete = [None, "", " ", "[1", '{"a":"b', "<html>"]
     trailing = ["[1] x", "[1]]", "[1][2]", "1,2", "1,2]", "{} {}"]
     for fractions_as_text in (False, True):

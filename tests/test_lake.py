@@ -52,7 +52,7 @@ def test_landed_documents_read_back_exactly(spark, awkward_dir, tmp_path):
 def test_landing_caps_files_and_a_rerun_replaces_only_its_batch(spark, tmp_path):
     stamps = {"ingested_at": utc(2024, 4, 1, 0, 30)}
     first, second = [order(batch_id="one", **stamps)] * 5, [order(batch_id="two", **stamps)] * 3
-    bronze.land_documents(documents(spark, *first, *second), str(tmp_path), documents_per_file=2)
+    bronze.land_documents(documents(spark, *first, *second).coalesce(1), str(tmp_path), documents_per_file=2)
     month = tmp_path / "transactions/year=2024/month=04"
     untouched = files_under(month / "batch=one", "*.json")
     assert sorted(len(path.read_text().splitlines()) for path in untouched) == [1, 2, 2]

@@ -77,8 +77,8 @@ def test_the_forecast_follows_trend_and_weekdays_but_not_a_sale_or_the_future(sp
 def test_predicted_categories_match_held_out_rows(spark, data_dir):
     silver = to_silver(read_documents(spark, data_dir))
     predicted = queries.category_imputation(spark, data_dir)
-    missing = silver.where(non_empty("product_name")).groupBy("product_name").agg(F.count_if(~non_empty("product_category")))
-    assert_rows(predicted.drop("predicted_category"), missing)
+    names = silver.where(non_empty("product_name")).groupBy("product_name")
+    assert_rows(predicted.drop("predicted_category"), names.agg(F.count_if(~non_empty("product_category"))))
 
     held_out = silver.where(non_empty("product_category") & (F.col("created_at") >= midnight(TRAINING_CUTOFF)))
     is_right = (F.col("product_category") == F.col("predicted_category")).cast("double")
@@ -87,7 +87,8 @@ def test_predicted_categories_match_held_out_rows(spark, data_dir):
 
 
 def test_unseen_and_very_long_names_get_the_category_of_their_telling_word(spark):
-    taught = {"Quiet Kettle": "Home", "Red Kettle": "Home", "Red Lamp": "Home", "Quiet Boots": "Shoes", "Red Boots": "Shoes"}
+    taught = dict.fromkeys(["Quiet Kettle", "Red Kettle", "Red Lamp"], "Home")
+    taught |= dict.fromkeys(["Quiet Boots", "Red Boots"], "Shoes")
     asked = {" QUIET boots ": "Shoes", "red quiet " * 2000 + "Boots": "Shoes", "Blue Kettle": "Home", "???": "Home"}
     past = order(purchase_units=[unit(product=name, category=category) for name, category in taught.items()])
     later = order(created=LATER, purchase_units=[unit(product=name, category="Unheard of") for name in asked])
@@ -113,8 +114,9 @@ def test_equal_payers_share_a_segment_even_if_there_are_few(spark, awkward_dir):
 
 def test_recommendations_beat_the_best_sellers(spark, large_dir):
     silver = to_silver(read_documents(spark, large_dir))
+    purchases = recommendations.purchases(silver).select("payer_id", "product_name", "created_at")
     owned, later = {}, {}
-    for payer_id, product, at in tuples(recommendations.purchases(silver).select("payer_id", "product_name", "created_at")):
+    for payer_id, product, at in tuples(purchases):
         (owned if at.date() < TRAINING_CUTOFF else later).setdefault(payer_id, set()).add(product)
     buyers = Counter(product for products in owned.values() for product in products)
     best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))
@@ -133,7 +135,8 @@ def test_recommendations_equal_scoring_every_product_for_every_payer(spark):
     category_of = {f"product {number}": dice.choice(["a", "b", "c", None]) for number in range(25)}
     bought = [(f"payer {dice.randrange(30)}", dice.choice(list(category_of))) for _ in range(200)]
     bought += [("collector", product) for product in list(category_of)[2:]]
-    orders = [order(payer=payer(who), purchase_units=[unit(product=what, category=category_of[what])]) for who, what in bought]
+    units = {product: [unit(product=product, category=category)] for product, category in category_of.items()}
+    orders = [order(payer=payer(who), purchase_units=units[product]) for who, product in bought]
     buyers = Counter(product for _, product in set(bought))
 
     def score(who, product):
@@ -152,7 +155,8 @@ def test_recommendations_equal_scoring_every_product_for_every_payer(spark):
 @pytest.mark.usefixtures("as_if_large")
 def test_an_order_is_unusual_only_for_its_own_payer(spark):
     def habit(order_id, who, value="10", time="12:00", method="Card", units=1):
-        return order(order_id, created=f"2024-03-01T{time}", payer=payer(who), purchase_units=[unit(value, method=method)] * units)
+        basket = [unit(value, method=method)] * units
+        return order(order_id, created=f"2024-03-01T{time}", payer=payer(who), purchase_units=basket)
 
     usual = [habit(f"small {n}", "small") for n in range(150)]
     usual += [habit(f"large {n}", "large", "900", "03:00", "Wire") for n in range(150)]

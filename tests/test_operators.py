@@ -45,8 +45,9 @@ def busiest_task_share(rows):
 
 
 def test_latest_per_key_ranks_null_lowest_and_aggregates_all_rows(spark):
-    rows = spark.createDataFrame([("a", None, 9, "x"), ("a", 1, 1, None), ("b", None, 2, "z")], "k string, t int, n int, v string")
-    assert_rows(latest_per_key(rows, ["k"], ["t", "n"], rows=F.count("*")), [("a", 1, 1, None, 2), ("b", None, 2, "z", 1)])
+    rows = as_frame(spark, [("a", None, 9, 7), ("a", 1, 1, None), ("b", None, 2, 8)])
+    latest = latest_per_key(rows, ["key"], ["time", "number"], rows=F.count("*"))
+    assert_rows(latest, [("a", 1, 1, None, 2), ("b", None, 2, 8, 1)])
 
 
 def test_timeline_scans_equal_a_walk_through_each_key(spark, events):
@@ -103,7 +104,8 @@ def test_balanced_join_equals_a_plain_join(spark, events, monkeypatch, broadcast
     left = as_frame(spark, events)
     many = as_frame(spark, events[:60]).select("key", F.col("number").alias("other"))
     one = spark.createDataFrame([("hot", 1), ("a", 2), (None, 3), ("unused", 4)], "key string, other int")
-    assert_rows(joins.balanced_join(left, many, ["key"], left_id=["number"], right_id=["other"]), left.join(many, "key"))
+    many_to_many = joins.balanced_join(left, many, ["key"], left_id=["number"], right_id=["other"])
+    assert_rows(many_to_many, left.join(many, "key"))
     assert_rows(joins.balanced_join(left, one, ["key"], "left", left_id=["number"]), left.join(one, "key", "left"))
 
 

@@ -20,6 +20,7 @@ DEFINITIONS = {
     lake.order_sample: statement("order_sample"),
     lake.silver_to_gold: statement("stacked_gold"),
     lake.daily_revenue: statement("daily_revenue"),
+    lake.daily_revenue_by_currency: statement("daily_revenue_by_currency"),
     lake.category_summary: statement("category_summary"),
     lake.payment_summary: statement("payment_summary"),
     lake.country_summary: statement("country_summary"),
@@ -56,6 +57,7 @@ DEFINITIONS = {
     quality.batch_quality_gate: statement("batch_audit"),
     quality.layer_row_counts: statement("layer_row_counts"),
     quality.dq_duplicates: statement("repeated_order_ids"),
+    quality.order_id_collisions: statement("order_id_collisions"),
     quality.revenue_overcount: statement("revenue_overcount"),
     quality.late_arrival_profile: statement("late_arrival_profile"),
     quality.silver_column_profile: statement("silver_column_profile"),
@@ -72,6 +74,7 @@ DEFINITIONS = {
     analytics.payer_velocity: statement("payer_velocity"),
     analytics.checkout_recovery: statement("checkout_recovery"),
     analytics.status_transitions: statement("status_transitions"),
+    analytics.daily_status_balances: statement("daily_status_balances"),
     analytics.top_products_per_country: statement("top_products_per_country"),
     analytics.product_pairs: statement("product_pairs"),
     analytics.frequent_product_sets: statement("frequent_product_sets"),

@@ -19,10 +19,11 @@ def test_a_payload_keeps_every_key_and_escapes_no_more_than_json_needs(spark):
 
 
 def test_saving_receipts_replaces_the_list_and_counts_the_requests(spark, tmp_path):
-    replies = [(201, '{"id":"A"}'), (200, '{"id":null,"status":"CREATED"}'), (201, '{"id":"C'), (None, "{}"), (201, "[]")]
+    created = [(201, '{"id":"A"}'), (200, '{"id":null,"status":"CREATED"}')]
+    failed = [(201, '{"id":"C'), (None, "{}"), (201, "[]")]
     requests = [
         {"request_no": number, "amount": "18.40", "currency": "EUR", "http_status": status, "reply": reply}
-        for number, (status, reply) in enumerate(replies)
+        for number, (status, reply) in enumerate(created + failed)
     ]
     for _ in range(2):
         counts = creation.save_receipts(frame(spark, "order_requests", requests), str(tmp_path))

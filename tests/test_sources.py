@@ -66,12 +66,12 @@ def test_a_temporary_folder_goes_and_its_neighbours_stay(spark):
 
 def test_folders_are_read_at_any_depth_with_their_empty_files(spark, tmp_path):
     folder = tmp_path / "a lake"
-    contents = {"top.json": "[]", "a b/c%20d+é/deep.json": '["é"]', "a b/empty +%.json": "", "x.JSON": "[]", "x.tmp": ""}
+    json_files = {"top.json": "[]", "a b/c%20d+é/deep.json": '["é"]', "a b/empty +%.json": ""}
+    contents = json_files | {"x.JSON": "[]", "x.tmp": ""}
     for name, content in contents.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_text(content)
-    json_files = [(name, content) for name, content in contents.items() if name.endswith(".json")]
-    assert_rows(read_json_files(spark, str(folder)).select("path", "content"), json_files)
+    assert_rows(read_json_files(spark, str(folder)).select("path", "content"), list(json_files.items()))
 
     listing = list_lake(spark, {"bronze": str(folder), "gold": str(tmp_path / "absent")})
     sizes = [("bronze", name, len(content.encode())) for name, content in contents.items()]
@@ -95,7 +95,7 @@ def test_a_keyed_table_equals_a_dictionary_through_merges_and_snapshots(spark, t
         states.append({key: value for key, value in (states[-1] | changes).items() if value is not None})
     for version, state in enumerate(states):
         assert_rows(table.read(before=version), list(state.items()))
-    assert [Path(folder).name[-10:] for folder in table.obsolete_folders()] == ["0-snapshot", "01-changes", "02-changes"]
+    assert table.obsolete_folders() == sorted(map(str, tmp_path.iterdir()))[:3]
     assert_rows(table.read(needed=pairs(spark, ("b", 0)).select("key")), [("b", 7)])
 
 
@@ -107,6 +107,8 @@ def test_a_stopped_merge_leaves_the_table_and_a_repeated_one_does_nothing(spark,
     assert_rows(table.read(), [("a", 1)])
     assert table.merge(pairs(spark, ("a", 3)), version=1)
     assert not table.merge(pairs(spark, ("a", 4)), version=1)
+    with pytest.raises(ValueError, match="past version 0"):
+        table.merge(pairs(spark, ("a", 5)), version=0)
     assert_rows(table.read(), [("a", 3)])
 
 

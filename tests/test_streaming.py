@@ -1,6 +1,5 @@
 """Streaming jobs under late data, restarts, and stops at the worst moment."""
 
-import json
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -121,8 +120,7 @@ def test_a_pair_matches_once_whichever_side_comes_first(spark, inbox, drain, tmp
     responses = Inbox(spark, tmp_path / "responses", "api_responses")
 
     def fetch(number, *time):
-        body = json.dumps({"status": "COMPLETED"})
-        return {"response_no": number, "order_id": "A", "fetched_at": utc(2024, *time), "http_status": 200, "body": body}
+        return {"response_no": number, "order_id": "A", "fetched_at": utc(2024, *time), "http_status": 200}
 
     responses.send(fetch(1, 3, 1, 12), fetch(2, 3, 1, 11, 59, 59))
     assert drain(fetch_match.append_fetch_matches, responses.stream).isEmpty()

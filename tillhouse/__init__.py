@@ -1,3 +1 @@
 """A PySpark lakehouse for e-commerce payment orders."""
-
-__version__ = "0.1.0"

@@ -3,11 +3,11 @@
 One reseller can hold a large share of all orders, so every sequence is read through a `Timeline`.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import non_empty
-from tillhouse.functions.times import plus_seconds, seconds_between
+from tillhouse.functions.times import plus_seconds, seconds_between, utc_date
 from tillhouse.lake.history import status_periods
 from tillhouse.lake.orders import current_orders
 from tillhouse.operators.ranks import lower_median, value_positions
@@ -109,6 +109,17 @@ def status_transitions(documents: DataFrame) -> DataFrame:
     )
 
 
+def daily_status_balances(documents: DataFrame) -> DataFrame:
+    """Per status and UTC day with a change: the orders that entered it, left it, and stood in it at midnight."""
+    ends = status_periods(documents).unpivot("status", ["valid_from", "valid_to"], "end", "at").dropna(subset="at")
+    days = ends.groupBy("status", utc_date("at").alias("status_date")).agg(
+        F.count_if(F.col("end") == "valid_from").alias("entered"),
+        F.count_if(F.col("end") == "valid_to").alias("exited"),
+    )
+    to_date = Window.partitionBy("status").orderBy("status_date")
+    return days.withColumn("closing_orders", F.sum(F.col("entered") - F.col("exited")).over(to_date))
+
+
 def audit_sample(documents: DataFrame, one_in: int = 100, seed: int = 42) -> DataFrame:
     """A repeatable random sample of current orders that covers every pair of status and currency."""
     orders = current_orders(documents, "status", "currency").select("order_id", "status", "currency")

@@ -37,9 +37,9 @@ def product_pairs(documents: DataFrame, min_baskets: int = 2) -> DataFrame:
     baskets, basket_count = _baskets(documents)
     products, pairs = islice(frequent_sets_by_size(baskets, min_baskets), 2)
     items = F.col("items")
-    pairs = pairs.select(items[0].alias("product_a"), items[1].alias("product_b"), F.col("support").alias("baskets_both"))
+    pairs = pairs.select(items[0], items[1], "support").toDF("product_a", "product_b", "baskets_both")
     for side, other in ("ab", "ba"):
-        supports = products.select(items[0].alias(f"product_{side}"), F.col("support").alias(f"baskets_{side}"))
+        supports = products.select(items[0], "support").toDF(f"product_{side}", f"baskets_{side}")
         pairs = balanced_join(pairs, supports, [f"product_{side}"], left_id=[f"product_{other}"])
     lift = F.col("baskets_both") * float(basket_count) / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
     return pairs.select("product_a", "product_b", "baskets_both", "baskets_a", "baskets_b", lift.alias("lift"))

@@ -72,6 +72,11 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.status_transitions(read_documents(spark, data_dir))
 
 
+def daily_status_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many orders stood in each status at the end of each day, such as the backlog of unpaid ones."""
+    return payments.daily_status_balances(read_documents(spark, data_dir))
+
+
 def stratified_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable one-percent audit sample of orders that covers every status and currency."""
     return payments.audit_sample(read_documents(spark, data_dir))

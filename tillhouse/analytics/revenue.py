@@ -28,7 +28,8 @@ def revenue_anomalies(
     silver: DataFrame, baseline_span: int = 28, min_baseline_days: int = 14, threshold: float = 3.0
 ) -> DataFrame:
     """The days on which a category's revenue is more than `threshold` deviations from its preceding days."""
-    baseline = Window.partitionBy("product_category").orderBy(F.unix_date("order_date")).rangeBetween(-baseline_span, -1)
+    by_day = Window.partitionBy("product_category").orderBy(F.unix_date("order_date"))
+    baseline = by_day.rangeBetween(-baseline_span, -1)
     days = daily_totals(silver, "product_category").withColumns(
         {
             "baseline_days": F.count("*").over(baseline).cast("int"),

@@ -22,7 +22,7 @@ from tillhouse.lake.incremental import CurrentOrders, DailySummary
 from tillhouse.lake.raw_files import current_files, rebuild_silver_from_files
 from tillhouse.lake.silver import read_silver, rebuild_silver
 from tillhouse.models import outcomes
-from tillhouse.plans.daily import DailyRun, Lake, MissingDataError
+from tillhouse.plans.daily import STEPS, DailyRun, Lake, MissingDataError
 from tillhouse.quality import gates, listings, report
 from tillhouse.reporting.serving import refresh_serving
 from tillhouse.reporting.transactions import ReportingTables
@@ -41,6 +41,8 @@ log = logging.getLogger(__name__)
 
 COMMANDS: dict[str, Callable[..., bool | None]] = {}
 
+Layout = Literal["folder", "table", "landed"]
+
 _STREAMS = {
     "silver": ingest.append_to_silver,
     "distinct-states": ingest.append_distinct_states,
@@ -88,9 +90,7 @@ def build_silver(spark: SparkSession, bronze: str, silver: str) -> None:
 
 
 @command
-def import_files(
-    spark: SparkSession, files: str, silver: str, quarantine: str, layout: Literal["folder", "table"] = "folder"
-) -> None:
+def import_files(spark: SparkSession, files: str, silver: str, quarantine: str, layout: Layout = "folder") -> None:
     """Replace Silver with the usable records of raw JSON files.
 
     The files are a folder of .json files at any depth, or a Parquet table of uploads.
@@ -135,8 +135,11 @@ def build_reports(spark: SparkSession, bronze: str, reports: str) -> None:
 
 
 @command
-def check(spark: SparkSession, files: str, silver: str, gold: str, layout: Literal["folder", "table"] = "folder") -> bool:
-    """Run the twenty quality checks on raw JSON files, Silver and Gold; fail if any check does."""
+def check(spark: SparkSession, files: str, silver: str, gold: str, layout: Layout = "folder") -> bool:
+    """Run the twenty quality checks on Bronze files, Silver and Gold; fail if any check does.
+
+    The files are a folder of raw .json files, a Parquet table of uploads, or the Bronze that `land` wrote.
+    """
     with cached(report.quality_report(_raw_files(spark, files, layout), silver, gold)) as results:
         verdict = report.verdict_of(results)
         results.show(verdict.total, truncate=False)
@@ -161,12 +164,20 @@ def daily(
     lake: str,
     run_id: str,
     run_date: date,
+    bronze: str | None = None,
+    silver: str | None = None,
+    gold: str | None = None,
     database: str = "serving",
     jdbc: str | None = None,
-    stop_after: Literal["bronze", "silver", "gold", "serving"] = "serving",
+    stop_after: Literal[*STEPS] = "serving",
 ) -> bool:
-    """Land, rebuild, check and publish; started again with the same run id, go on where it stopped."""
-    run = DailyRun(spark, Lake.under(lake), _database(spark, database, f"{lake}/serving", jdbc), run_id, run_date)
+    """Land, rebuild, check and publish; started again with the same run id, go on where it stopped.
+
+    The layers lie under the lake's location, except those that are given one of their own.
+    """
+    usual = Lake.under(lake)
+    layers = Lake(bronze or usual.bronze, silver or usual.silver, gold or usual.gold, usual.runs)
+    run = DailyRun(spark, layers, _database(spark, database, f"{lake}/serving", jdbc), run_id, run_date)
     try:
         run.execute(_documents(spark, documents), stop_after)
     except MissingDataError as error:
@@ -267,9 +278,11 @@ def _documents(spark: SparkSession, location: str) -> DataFrame:
     return read_as(spark, location, "bronze_orders")
 
 
-def _raw_files(spark: SparkSession, location: str, layout: str) -> DataFrame:
+def _raw_files(spark: SparkSession, location: str, layout: Layout) -> DataFrame:
     if layout == "folder":
         return read_json_files(spark, location)
+    if layout == "landed":
+        return bronze_layer.landed_files(spark, location)
     return current_files(read_as(spark, location, "bronze_files"))
 
 

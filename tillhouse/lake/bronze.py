@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.times import utc_date
 from tillhouse.schemas import DOCUMENT, TEXT, record
+from tillhouse.sources.folders import read_json_files
 
 log = logging.getLogger(__name__)
 
@@ -33,8 +34,8 @@ def transactions_folder(bronze: str) -> str:
 def land_documents(documents: DataFrame, bronze: str, documents_per_file: int = DOCUMENTS_PER_FILE) -> int:
     """Write documents as JSON Lines by upload year, month and batch, and return how many were written.
 
-    Only the folders of the batches at hand are replaced, so landing a batch again is harmless. Rebalancing
-    gathers a small batch into one file and shares a large one between tasks.
+    Only the folders of the batches at hand are replaced, so landing a batch again is harmless. Nothing is
+    shuffled: each task writes the documents that it read, and a large batch is written by many.
     """
     upload_day = utc_date("ingested_at")
     folders = {
@@ -46,7 +47,6 @@ def land_documents(documents: DataFrame, bronze: str, documents_per_file: int =
     (
         documents.select(*DOCUMENT.fieldNames())
         .withColumns(folders)
-        .hint("rebalance", *folders)
         .observe(landed, F.count("*").alias("documents"))
         .write.mode("overwrite")
         .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=documents_per_file, **_JSON_OPTIONS)
@@ -67,6 +67,13 @@ def read_landed(spark: SparkSession, bronze: str) -> DataFrame:
     return spark.read.schema(LANDED).option("mode", "FAILFAST").json(transactions_folder(bronze))
 
 
+def landed_files(spark: SparkSession, bronze: str) -> DataFrame:
+    """The landed files with their lines joined into JSON arrays, the form that the checks on raw files take."""
+    lines = F.replace(F.btrim("content", F.lit("\n")), F.lit("\n"), F.lit(","))
+    as_array = F.when(F.col("content") != "", F.concat(F.lit("["), lines, F.lit("]"))).otherwise("")
+    return read_json_files(spark, bronze).withColumn("content", as_array)
+
+
 def landing_inventory(landed: DataFrame) -> DataFrame:
     """Count the documents, purchase units and distinct order ids of each landed batch."""
     return landed.groupBy("year", "month", "batch_id").agg(

@@ -80,9 +80,11 @@ class DailySummary:
         load, upload = self.next_load(), _UPLOAD.fieldNames()
         offered = documents.select(*upload).distinct()
         new_uploads = self.ledger.write(load, offered.join(self.ledger.read(before=load), upload, "left_anti"))
-        applied = new_uploads.count()
+        applied, earliest = new_uploads.agg(F.count("*"), F.unix_micros(F.min("ingested_at"))).first()
         if applied:
-            self._add(balanced_join(documents, new_uploads, upload, left_id=["doc_no"]), load)
+            # The join alone would pick the same documents; this filter lets the scan skip the older files.
+            recent = documents.where(F.col("ingested_at") >= F.timestamp_micros(F.lit(earliest)))
+            self._add(balanced_join(recent, new_uploads, upload, left_id=["doc_no"]), load)
         log.info("Daily summary at %s: applied %d new uploads", self.days.root, applied)
         return applied
 

@@ -18,7 +18,7 @@ DECEMBER = datetime(2024, 12, 1, tzinfo=UTC)
 
 def bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all documents as JSON, land the last batch again as a retry would, and count what Bronze holds."""
-    documents, location = read_documents(spark, data_dir), scratch_folder(spark, "bronze")
+    documents, location = read_documents(spark, data_dir, use_all_cores=True), scratch_folder(spark, "bronze")
     bronze.land_documents(documents, location)
     last_batch = documents.agg(F.max("batch_id")).first()[0]
     bronze.land_documents(documents.where(F.col("batch_id") == F.lit(last_batch)), location)
@@ -28,7 +28,7 @@ def bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the documents, flatten the landed JSON into stored Silver, and return Silver."""
     lake = scratch_folder(spark, "lake")
-    bronze.land_documents(read_documents(spark, data_dir), f"{lake}/bronze")
+    bronze.land_documents(read_documents(spark, data_dir, use_all_cores=True), f"{lake}/bronze")
     rebuild_silver(bronze.read_landed(spark, f"{lake}/bronze"), f"{lake}/silver")
     return read_silver(spark, f"{lake}/silver")
 
@@ -67,6 +67,11 @@ def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return _summary(spark, data_dir, gold.DAILY_REVENUE)
 
 
+def daily_revenue_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, revenue and refunds per day and currency, so that no two currencies are added together."""
+    return gold.summarize(to_silver(read_documents(spark, data_dir)), gold.DAILY_REVENUE, also_by=["currency"])
+
+
 def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, completed revenue and refund rate per product category."""
     return _summary(spark, data_dir, gold.CATEGORY_SUMMARY)

@@ -117,7 +117,7 @@ def backtest(documents: DataFrame, outcome: Outcome, cutoff: date, location: str
 
 
 def evaluate(scores: DataFrame, label: str) -> Evaluation:
-    """Judge a `score` column against a boolean label.
+    """Compare a `score` column with a boolean label.
 
     The area under the ROC curve is exact: the share of pairs in which the positive order outscores the negative
     one, ties counting half, taken from running counts over the distinct scores.

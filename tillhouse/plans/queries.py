@@ -14,7 +14,7 @@ RUN_DATE = date(2025, 1, 31)
 
 def daily_refresh(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Do the daily run from landing to serving, with a stop and a restart after Silver, and sum it up."""
-    documents, root = read_documents(spark, data_dir), scratch_folder(spark, "lake")
+    documents, root = read_documents(spark, data_dir, use_all_cores=True), scratch_folder(spark, "lake")
     run = DailyRun(spark, Lake.under(root), scratch_database(spark, f"{root}/serving"), f"daily-{run_date}", run_date)
     run.execute(documents, stop_after="silver")
     run.execute(documents)

@@ -64,6 +64,21 @@ def repeated_order_ids(documents: DataFrame) -> DataFrame:
     return orders.where(F.col("extra_rows") > 0)
 
 
+def order_id_collisions(documents: DataFrame) -> DataFrame:
+    """The order ids that different orders share. Tables keyed by order id keep only one of them.
+
+    An order's documents all have the same creation instant, so each further instant is another order.
+    """
+    states = order_states(documents.where(~rules.missing_id()), "created_at")
+    ids = states.groupBy("order_id").agg(
+        F.count_distinct("created_at").alias("orders"),
+        F.count("*").alias("documents"),
+        F.min("created_at").alias("first_created_at"),
+        F.max("created_at").alias("last_created_at"),
+    )
+    return ids.where(F.col("orders") > 1)
+
+
 def revenue_overcount(documents: DataFrame) -> DataFrame:
     """Split each day's completed revenue into that of current documents, superseded ones and those without id."""
     states = order_states(documents.where(F.col("id").isNotNull()), "status", "created_at", "amount").select(

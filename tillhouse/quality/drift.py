@@ -3,10 +3,12 @@
 import json
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
+_FIELD_COUNTS = pa.list_(pa.struct({"field_path": pa.string(), "json_type": pa.string(), "occurrences": pa.int64()}))
 
 
 def schema_drift(files: DataFrame) -> DataFrame:
@@ -26,15 +28,14 @@ def schema_drift(files: DataFrame) -> DataFrame:
 def _field_counts(content: Column) -> Column:
     """Count the values in one file's records by path and type.
 
-    Spark's own functions cannot descend to an unknown depth in one pass, so this walk is done in Python. Being
-    a local function, it is sent to the executors whole and they need not have this package.
+    Spark's own functions cannot descend to an unknown depth in one pass, so this walk is done in Python. The
+    functions are local so that they are sent to the executors whole, which then need not have this package.
     """
 
     def refuse(constant: str) -> None:
         raise ValueError(f"{constant} is not JSON")
 
-    @F.udf("array<struct<field_path:string,json_type:string,occurrences:long>>", useArrow=False)
-    def count_fields(text):
+    def count_fields(text: str) -> list[tuple[bytes, str, int]]:
         try:
             top = json.loads(text, parse_int=float, parse_constant=refuse)
         except (ValueError, RecursionError):
@@ -49,6 +50,10 @@ def _field_counts(content: Column) -> Column:
                 pending += [(f"{path}.{key}", child) for key, child in value.items()]
             elif isinstance(value, list):
                 pending += [(f"{path}[]", child) for child in value]
-        return [(path, _JSON_TYPES[kind], occurrences) for (path, kind), occurrences in counts.items()]
+        return [(path.encode(errors="replace"), _JSON_TYPES[kind], count) for (path, kind), count in counts.items()]
 
-    return count_fields(content)
+    @F.arrow_udf("array<struct<field_path: string, json_type: string, occurrences: long>>")
+    def count_in_batch(texts: pa.Array) -> pa.Array:
+        return pa.array([count_fields(text.as_py()) for text in texts], _FIELD_COUNTS)
+
+    return count_in_batch(content)

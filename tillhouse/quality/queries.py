@@ -79,6 +79,11 @@ def dq_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounting.repeated_order_ids(read_documents(spark, data_dir))
 
 
+def order_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order ids that were given to more than one order."""
+    return accounting.order_id_collisions(read_documents(spark, data_dir))
+
+
 def revenue_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each day's reported revenue comes from resent documents and outdated states."""
     return accounting.revenue_overcount(read_documents(spark, data_dir))

@@ -13,6 +13,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillhouse.sources import storage
 from tillhouse.sources.tables import no_rows
 
 
@@ -43,15 +44,15 @@ class CatalogDatabase:
 
     def create_if_absent(self, table: str, schema: StructType) -> None:
         """Create the database and an empty table unless they exist."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._name()} LOCATION {_literal(self.location)}")
-        folder = _literal(f"{self.location}/{table}/empty")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._name()} LOCATION {_literal(self._folder())}")
+        folder = _literal(self._folder(table, "empty"))
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._name(table)} ({schema.toDDL()}) USING parquet LOCATION {folder}"
         )
 
     def replace_rows(self, table: str, rows: DataFrame) -> None:
         """Write the rows beside the old ones, then switch the table over in one catalog update."""
-        folder = f"{self.location}/{table}/load-{uuid.uuid4().hex}"
+        folder = self._folder(table, f"load-{uuid.uuid4().hex}")
         rows.to(self.read(table).schema).write.parquet(folder)
         self.spark.sql(f"ALTER TABLE {self._name(table)} SET LOCATION {_literal(folder)}")
         self.spark.catalog.refreshTable(self._name(table))
@@ -60,6 +61,10 @@ class CatalogDatabase:
         """The table's rows."""
         return self.spark.table(self._name(table))
 
+    def _folder(self, *parts: str) -> str:
+        # The catalog would take a relative location to lie in its own warehouse.
+        return storage.qualified(self.spark, "/".join([self.location, *parts]))
+
     def _name(self, *table: str) -> str:
         return ".".join("`" + part.replace("`", "``") + "`" for part in (*self.name.split("."), *table))
 
@@ -83,7 +88,7 @@ class JdbcDatabase:
 
     def replace_rows(self, table: str, rows: DataFrame) -> None:
         """Stage the rows, then delete the old ones and insert the new ones in one transaction."""
-        staging = f"{table}_{uuid.uuid4().hex[:12]}"
+        staging, expected = f"{table}_{uuid.uuid4().hex[:12]}", rows.count()
         dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
         columns = ", ".join(dialect.quoteIdentifier(name) for name in rows.columns)
         rows.limit(0).write.jdbc(self.url, staging, "error", dict(self.options))
@@ -93,7 +98,7 @@ class JdbcDatabase:
                 statement.executeUpdate(f"DELETE FROM {table}")
                 inserted = statement.executeUpdate(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
                 # A task that is retried after its commit stages its rows twice.
-                if inserted != rows.count():
+                if inserted != expected:
                     raise RuntimeError(f"staged rows of {table} do not match the input; kept the old rows")
         finally:
             with self._transaction() as statement:

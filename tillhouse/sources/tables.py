@@ -1,6 +1,6 @@
 """Plain Parquet tables, among them the inputs: files or folders named `<table>.parquet` in one data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,33 +22,35 @@ TABLE_SCHEMAS = {
 }
 
 _SMALLEST_SPLIT_BYTES = 2 * 1024 * 1024
+_DOCUMENTS_KEPT_TOGETHER = 1000
 
 
-def read_as(spark: SparkSession, location: str, table: str, *, use_all_cores: bool = False) -> DataFrame:
-    """Read Parquet at any location with the declared schema of one of the input tables.
+def read_as(spark: SparkSession, location: str, table: str) -> DataFrame:
+    """Read Parquet at any location with the declared schema of one of the input tables."""
+    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(location)
 
-    `use_all_cores` is for jobs that do much work per row. It deals a table that is too small to give every core
-    a split out by its first column, and leaves a larger one as it is.
-    """
-    rows, cores = spark.read.schema(TABLE_SCHEMAS[table]).parquet(location), spark.sparkContext.defaultParallelism
-    if use_all_cores and storage.total_bytes(spark, location) < cores * _SMALLEST_SPLIT_BYTES:
-        return rows.repartition(cores, rows.columns[0])
-    return rows
 
+def read_table(spark: SparkSession, data_dir: str, table: str, deal_by: Column | None = None) -> DataFrame:
+    """Read one input table from the data folder.
 
-def read_table(spark: SparkSession, data_dir: str, table: str, *, use_all_cores: bool = False) -> DataFrame:
-    """Read one input table from the data folder."""
-    return read_as(spark, f"{data_dir}/{table}.parquet", table, use_all_cores=use_all_cores)
+    A table too small to give every core a split is dealt out by `deal_by`, if given. A larger one never is.
+    """
+    location, cores = f"{data_dir}/{table}.parquet", spark.sparkContext.defaultParallelism
+    rows = read_as(spark, location, table)
+    if deal_by is not None and storage.total_bytes(spark, location) < cores * _SMALLEST_SPLIT_BYTES:
+        return rows.repartition(cores, deal_by)
+    return rows
 
 
 def read_documents(spark: SparkSession, data_dir: str, *, use_all_cores: bool = False) -> DataFrame:
-    """Read the order documents as they were received."""
-    return read_table(spark, data_dir, "bronze_orders", use_all_cores=use_all_cores)
+    """Read the order documents as they were received. `use_all_cores` pays off if each is much work."""
+    arrival_run = F.floor(F.col("doc_no") / _DOCUMENTS_KEPT_TOGETHER)
+    return read_table(spark, data_dir, "bronze_orders", arrival_run if use_all_cores else None)
 
 
 def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the uploads of raw JSON files, each of which is much work to parse."""
-    return read_table(spark, data_dir, "bronze_files", use_all_cores=True)
+    return read_table(spark, data_dir, "bronze_files", F.col("upload_no"))
 
 
 def overwrite(rows: DataFrame, location: str) -> DataFrame:

@@ -23,12 +23,6 @@ _VERSION = "_version"
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
 
-def _read_folders(spark: SparkSession, root: str, folders: Sequence[str], schema: StructType) -> DataFrame:
-    if not folders:
-        return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(*[f"{root}/{folder}" for folder in folders])
-
-
 class AppendLog:
     """A table that only grows. Writing an entry again replaces it, so a retry adds nothing."""
 
@@ -38,7 +32,7 @@ class AppendLog:
     def write(self, number: int, rows: DataFrame) -> DataFrame:
         """Store the rows as entry `number` and return them as stored."""
         folder = f"{number:012d}"
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/{folder}")
+        _write_step(rows.select(*self.schema.fieldNames()), f"{self.root}/{folder}")
         return _read_folders(self.spark, self.root, [folder], self.schema)
 
     def write_unseen(self, number: int, rows: DataFrame) -> DataFrame:
@@ -99,13 +93,15 @@ class KeyedTable:
     def merge(self, changes: DataFrame, version: int | None = None) -> bool:
         """Insert or replace the rows, one per key; delete those whose optional `DELETED` column is true.
 
-        Returns False, and writes nothing, if the table already has the given version.
+        Returns False, and writes nothing, if this repeats the table's last version, as a retried batch does.
         """
         folders = self._live_folders()
         next_version = _version_of(folders[-1]) + 1 if folders else 0
         version = next_version if version is None else version
-        if version < next_version:
+        if version == next_version - 1:
             return False
+        if version < next_version:
+            raise ValueError(f"{self.root} is past version {version}; a stream must keep its table's checkpoint")
 
         def stamped(rows: DataFrame) -> DataFrame:
             deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
@@ -115,7 +111,7 @@ class KeyedTable:
         rows, kind = stamped(changes), _CHANGES
         if not 0 < len(folders) < self.snapshot_every:
             rows, kind = self._applied(stamped(self.read()), rows), _SNAPSHOT
-        rows.write.mode("overwrite").parquet(f"{self.root}/{version:012d}-{kind}")
+        _write_step(rows, f"{self.root}/{version:012d}-{kind}")
         return True
 
     def obsolete_folders(self) -> list[str]:
@@ -137,6 +133,17 @@ class KeyedTable:
         return changes.where(~F.col(DELETED)).unionByName(untouched)
 
 
+def _write_step(rows: DataFrame, folder: str) -> None:
+    """Write over whatever a stopped attempt left, and mark the folder finished even if the cluster would not."""
+    rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+
+
+def _read_folders(spark: SparkSession, root: str, folders: Sequence[str], schema: StructType) -> DataFrame:
+    if not folders:
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(*[f"{root}/{folder}" for folder in folders])
+
+
 def _version_of(folder: str) -> int:
     return int(folder.partition("-")[0])
 
