@@ -43,7 +43,7 @@ def test_the_layers_step_by_step(spark, run, tables, tmp_path):
 def test_a_daily_run_on_invented_orders(spark, run, empty_dir):
     daily = "daily --lake {out}/lake --gold {out}/apart --run-id a --run-date 2025-01-31 --database new --documents "
     assert run(daily + f"{empty_dir}/bronze_orders.parquet") == 1
-    assert run("generate --catalog {product_catalog} --output {out}/new --upload-date 2025-01-31 --count 500") == 0
+    assert run("generate --catalog {product_catalog} --output {out}/new --day 2025-01-31 --count 500") == 0
     assert run(daily + "{out}/new --stop-after silver") == 0
     assert run(daily + "{out}/new") == 0
     assert_rows(spark.sql("SELECT sum(total_orders) FROM new.payment_summary"), [(500,)])
@@ -64,6 +64,20 @@ def test_the_check_exits_non_zero_once_a_file_is_broken(run, tmp_path, capsys):
     assert run(check + "{bronze_files} --layout table") == 1
 
 
+def test_a_mistyped_location_destroys_nothing(run, tmp_path, capsys):
+    kept = tmp_path / "lake/bronze/kept.json"
+    kept.parent.mkdir(parents=True)
+    kept.write_text("[]")
+    with pytest.raises(SystemExit):
+        run("build-silver --bronze {out}/lake/bronze --silver file:{out}/lake/")
+    assert "writing --silver would overwrite --bronze" in capsys.readouterr().err
+    with pytest.raises(FileNotFoundError):
+        run("import-files --files {out}/absent --silver {out}/lake --quarantine {out}/quarantine")
+    with pytest.raises(ValueError, match="lacks doc_no"):
+        run("sample --documents {saved_orders} --output {out}/lake")
+    assert kept.exists()
+
+
 def test_the_incremental_and_history_tables(spark, run, tables, tmp_path):
     run("merge-orders --documents {bronze_orders} --table {out}/orders")
     run("refresh-daily-revenue --documents {bronze_orders} --table {out}/days")

@@ -24,7 +24,7 @@ def test_a_restart_does_only_the_unfinished_steps_and_a_rerun_changes_no_row(spa
         patch.setattr(daily, "rebuild_gold", lambda *_: 1 / 0)
         run.execute(received)
     assert run.execute(received) == ["gold", "serving"]
-    assert run.execute(received) == []
+    assert run.execute(received) == ["serving"]
 
     summary = tuples(run.summary().select("dataset", "row_count", "completed_revenue"))
     assert summary[:3] == [("bronze", 2, None), ("silver", 2, 10), ("gold.daily_revenue", 1, 10)]

@@ -78,7 +78,7 @@ def test_a_batch_at_the_limit_is_published_and_one_beyond_it_is_held_unchanged(s
     beyond = [order(batch_id="beyond")] * 18 + [order(None, batch_id="beyond")]
     received, silver, held = documents(spark, *at_limit, *beyond), str(tmp_path / "silver"), str(tmp_path / "held")
 
-    lenient = gates.publish_batches(received, silver, held, max_bad_percent=Decimal("5.3"))
+    lenient = gates.publish_batches(received, silver, held, max_bad_percent=5.3)
     assert_rows(lenient.select("published", "silver_rows"), [(True, 20), (True, 18)])
     audit = gates.publish_batches(received, silver, held)
     assert_rows(audit, [("at", 20, 1, 1, 1, True, 20), ("beyond", 19, 1, 0, 1, False, 0)])

@@ -3,25 +3,30 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from itertools import permutations
 from typing import Literal, get_args, get_origin
 
 from pyspark.sql import SparkSession
 
 from tillhouse import __doc__ as summary
-from tillhouse.commands import COMMANDS
+from tillhouse.commands import COMMANDS, Location, Output
 from tillhouse.session import build_session
+from tillhouse.sources import storage
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status: 1 if a check failed, otherwise 0."""
-    options = vars(build_parser().parse_args(arguments))
-    command = options.pop("command")
+    parser = build_parser()
+    options = vars(parser.parse_args(arguments))
+    name = options.pop("command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(f"tillhouse {command}")
-    return 1 if COMMANDS[command](spark, **options) is False else 0
+    spark = SparkSession.getActiveSession() or build_session(f"tillhouse {name}")
+    if clash := _clash(spark, COMMANDS[name], options):
+        parser.error(clash)
+    return 1 if COMMANDS[name](spark, **options) is False else 0
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -30,17 +35,42 @@ def build_parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, command in COMMANDS.items():
         description = inspect.getdoc(command)
-        _add_options(subparsers.add_parser(name, help=description.splitlines()[0], description=description), command)
+        subparser = subparsers.add_parser(name, help=description.splitlines()[0], description=description)
+        for parameter in _parameters(command):
+            default = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
+            subparser.add_argument(_flag(parameter), **default, **_accepted_values(parameter))
     return parser
 
 
-def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
-    for parameter in list(inspect.signature(command).parameters.values())[1:]:
-        hint, is_required = parameter.annotation, parameter.default is parameter.empty
-        if get_origin(hint) is Literal:
-            accepted = {"choices": get_args(hint)}
-        else:
-            value_type = get_args(hint)[0] if get_args(hint) else hint
-            accepted = {"type": date.fromisoformat if value_type is date else value_type}
-        flag = "--" + parameter.name.replace("_", "-")
-        parser.add_argument(flag, required=is_required, default=None if is_required else parameter.default, **accepted)
+def _parameters(command: Callable) -> list[inspect.Parameter]:
+    """A command's parameters after the session."""
+    return list(inspect.signature(command).parameters.values())[1:]
+
+
+def _flag(parameter: inspect.Parameter) -> str:
+    return "--" + parameter.name.replace("_", "-")
+
+
+def _value_type(parameter: inspect.Parameter) -> type:
+    """The parameter's type without `| None`."""
+    return (get_args(parameter.annotation) or [parameter.annotation])[0]
+
+
+def _accepted_values(parameter: inspect.Parameter) -> dict:
+    if get_origin(parameter.annotation) is Literal:
+        return {"choices": get_args(parameter.annotation)}
+    value_type = _value_type(parameter)
+    return {"type": date.fromisoformat if value_type is date else value_type, "metavar": value_type.__name__.upper()}
+
+
+def _clash(spark: SparkSession, command: Callable, options: Mapping[str, str]) -> str | None:
+    """A complaint if another of the command's locations lies in an output, where a write would destroy it."""
+    folders = [
+        (parameter, storage.qualified(spark, options[parameter.name]).rstrip("/") + "/")
+        for parameter in _parameters(command)
+        if _value_type(parameter) in (Location, Output) and options[parameter.name] is not None
+    ]
+    for (outer, outer_folder), (inner, inner_folder) in permutations(folders, 2):
+        if _value_type(outer) is Output and inner_folder.startswith(outer_folder):
+            return f"writing {_flag(outer)} would overwrite {_flag(inner)}"
+    return None

@@ -1,4 +1,4 @@
-"""The jobs that a scheduler or a person starts. Locations are any that Spark can read and write.
+"""The jobs that a scheduler or a person starts.
 
 A command that returns False makes the process exit with a non-zero status.
 """
@@ -7,17 +7,16 @@ import json
 import logging
 from collections.abc import Callable
 from datetime import date
-from decimal import Decimal
 from pathlib import Path
-from typing import Literal
+from typing import Literal, NewType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import all_queries
 from tillhouse.functions.times import midnight
-from tillhouse.lake import bronze as bronze_layer
-from tillhouse.lake import history as histories
+from tillhouse.lake.bronze import SAMPLE_SIZE, export_sample, land_documents, landed_files, read_landed
 from tillhouse.lake.gold import RefundRule, rebuild_gold
+from tillhouse.lake.history import order_status_history, payer_history
 from tillhouse.lake.incremental import CurrentOrders, DailySummary
 from tillhouse.lake.raw_files import current_files, rebuild_silver_from_files
 from tillhouse.lake.silver import read_silver, rebuild_silver
@@ -29,6 +28,7 @@ from tillhouse.reporting.transactions import ReportingTables
 from tillhouse.schemas import API_RESPONSE, DOCUMENT
 from tillhouse.service import creation
 from tillhouse.service.lookup import store_lookup
+from tillhouse.sources import storage
 from tillhouse.sources.databases import CatalogDatabase, Database, JdbcDatabase
 from tillhouse.sources.folders import list_lake, read_json_files
 from tillhouse.sources.scratch import cached
@@ -39,10 +39,14 @@ from tillhouse.streaming.runtime import StreamRun, read_inbox
 
 log = logging.getLogger(__name__)
 
-COMMANDS: dict[str, Callable[..., bool | None]] = {}
-
+# Any path or URI that Spark can reach. An output is the command's own: it may replace whatever is there.
+Location = NewType("Location", str)
+Output = NewType("Output", str)
 Layout = Literal["folder", "table", "landed"]
 
+COMMANDS: dict[str, Callable[..., bool | None]] = {}
+
+_FILES_PER_BATCH = 1000
 _STREAMS = {
     "silver": ingest.append_to_silver,
     "distinct-states": ingest.append_distinct_states,
@@ -53,7 +57,7 @@ _STREAMS = {
     "sessions": sessions.maintain_payer_sessions,
 }
 _OUTCOMES = {"refund": outcomes.REFUND, "payment": outcomes.PAYMENT}
-_HISTORIES = {"statuses": histories.order_status_history, "payers": histories.payer_history}
+_HISTORIES = {"statuses": order_status_history, "payers": payer_history}
 
 
 def command(function: Callable) -> Callable:
@@ -63,63 +67,58 @@ def command(function: Callable) -> Callable:
 
 
 @command
-def generate(
-    spark: SparkSession, catalog: str, output: str, upload_date: date, count: int = 100_000, first_doc_no: int = 1
-) -> None:
-    """Write one upload of invented order documents for the products of a catalog."""
-    products = read_as(spark, catalog, "product_catalog")
-    overwrite(generate_documents(products, count, f"run-{upload_date}", midnight(upload_date), first_doc_no), output)
-
-
-@command
-def land(spark: SparkSession, documents: str, bronze: str) -> None:
-    """Land a Parquet table of order documents in Bronze, replacing only the batches it holds."""
-    bronze_layer.land_documents(_documents(spark, documents), bronze)
-
-
-@command
-def sample(spark: SparkSession, documents: str, output: str, size: int = bronze_layer.SAMPLE_SIZE) -> None:
-    """Export the first documents as one JSON file."""
-    bronze_layer.export_sample(_documents(spark, documents), output, size)
-
-
-@command
-def build_silver(spark: SparkSession, bronze: str, silver: str) -> None:
-    """Replace Silver with the rows of the landed documents."""
-    rebuild_silver(bronze_layer.read_landed(spark, bronze), silver)
-
-
-@command
-def import_files(spark: SparkSession, files: str, silver: str, quarantine: str, layout: Layout = "folder") -> None:
-    """Replace Silver with the usable records of raw JSON files.
+def daily(
+    spark: SparkSession,
+    documents: Location,
+    lake: Location,
+    run_id: str,
+    run_date: date,
+    bronze: Output | None = None,
+    silver: Output | None = None,
+    gold: Output | None = None,
+    database: str = "serving",
+    jdbc: Path | None = None,
+    stop_after: Literal[*STEPS] = "serving",
+) -> bool:
+    """Land, rebuild, check and publish; started again with the same run id, go on where it stopped.
 
-    The files are a folder of .json files at any depth, or a Parquet table of uploads.
+    The layers lie under the lake's location, except those that are given one of their own.
     """
-    rebuild_silver_from_files(_raw_files(spark, files, layout), silver, quarantine)
+    usual = Lake.under(lake)
+    layers = Lake(bronze or usual.bronze, silver or usual.silver, gold or usual.gold, usual.runs)
+    run = DailyRun(spark, layers, _database(spark, database, f"{lake}/serving", jdbc), run_id, run_date)
+    try:
+        run.execute(_documents(spark, documents), stop_after)
+    except MissingDataError as error:
+        log.error("%s", error)
+        return False
+    if stop_after == "serving":
+        run.summary().show(truncate=False)
+    return True
 
 
 @command
-def quarantine_units(spark: SparkSession, documents: str, silver: str, quarantine: str) -> None:
-    """Replace Silver with the units that pass every quality rule, and quarantine the others."""
-    gates.quarantine_units(_documents(spark, documents), silver, quarantine)
+def land(spark: SparkSession, documents: Location, bronze: Output) -> None:
+    """Land a Parquet table of order documents in Bronze, replacing only the batches it holds."""
+    land_documents(_documents(spark, documents), bronze)
 
 
 @command
-def gate_batches(
-    spark: SparkSession, documents: str, silver: str, held: str, max_bad_percent: Decimal = gates.MAX_BAD_PERCENT
-) -> None:
-    """Replace Silver with the upload batches that pass their audit, and hold the others back."""
-    gates.publish_batches(_documents(spark, documents), silver, held, max_bad_percent).where("NOT published").show()
+def build_silver(spark: SparkSession, bronze: Location, silver: Output) -> None:
+    """Replace Silver with the rows of the landed documents."""
+    rebuild_silver(read_landed(spark, bronze), silver)
 
 
 @command
-def build_gold(spark: SparkSession, silver: str, gold: str, refunds: RefundRule = "refunded") -> None:
+def build_gold(spark: SparkSession, silver: Location, gold: Output, refunds: RefundRule = "refunded") -> None:
     """Replace the four Gold tables with summaries of Silver."""
     rebuild_gold(read_silver(spark, silver), gold, refunds=refunds)
 
 
 @command
-def serve(spark: SparkSession, gold: str, serving: str, database: str = "serving", jdbc: str | None = None) -> None:
+def serve(
+    spark: SparkSession, gold: Location, serving: Output, database: str = "serving", jdbc: Path | None = None
+) -> None:
     """Load Gold into the serving tables.
 
     The tables are those of a catalog database with its files under the serving location, unless --jdbc names a
@@ -129,103 +128,69 @@ def serve(spark: SparkSession, gold: str, serving: str, database: str = "serving
 
 
 @command
-def build_reports(spark: SparkSession, bronze: str, reports: str) -> None:
-    """Replace the transactions table and the reports by date and payment method."""
-    ReportingTables(reports).load_all(bronze_layer.read_landed(spark, bronze))
-
-
-@command
-def check(spark: SparkSession, files: str, silver: str, gold: str, layout: Layout = "folder") -> bool:
-    """Run the twenty quality checks on Bronze files, Silver and Gold; fail if any check does.
+def import_files(
+    spark: SparkSession, files: Location, silver: Output, quarantine: Output, layout: Layout = "folder"
+) -> None:
+    """Replace Silver with the usable records of raw JSON files.
 
-    The files are a folder of raw .json files, a Parquet table of uploads, or the Bronze that `land` wrote.
+    The files are a folder of .json files at any depth, a Parquet table of uploads, or the Bronze that `land` wrote.
     """
-    with cached(report.quality_report(_raw_files(spark, files, layout), silver, gold)) as results:
-        verdict = report.verdict_of(results)
-        results.show(verdict.total, truncate=False)
-    print(verdict)
-    return verdict.ok
+    if not storage.exists(spark, files):
+        raise FileNotFoundError(files)
+    rebuild_silver_from_files(_raw_files(spark, files, layout), silver, quarantine)
 
 
 @command
-def check_storage(spark: SparkSession, bronze: str, silver: str, gold: str) -> bool:
-    """List a lake's folders and show what is missing or stale; fail if a layer has no data file."""
-    with cached(list_lake(spark, {"bronze": bronze, "silver": silver, "gold": gold})) as listing:
-        listings.stale_files(listing).show(truncate=False)
-        verdicts = listings.check_listings(listing)
-        verdicts.show(truncate=False)
-        return not verdicts.where("may_proceed").isEmpty()
+def quarantine_units(spark: SparkSession, documents: Location, silver: Output, quarantine: Output) -> None:
+    """Replace Silver with the units that pass every quality rule, and quarantine the others."""
+    gates.quarantine_units(_documents(spark, documents), silver, quarantine)
 
 
 @command
-def daily(
+def gate_batches(
     spark: SparkSession,
-    documents: str,
-    lake: str,
-    run_id: str,
-    run_date: date,
-    bronze: str | None = None,
-    silver: str | None = None,
-    gold: str | None = None,
-    database: str = "serving",
-    jdbc: str | None = None,
-    stop_after: Literal[*STEPS] = "serving",
-) -> bool:
-    """Land, rebuild, check and publish; started again with the same run id, go on where it stopped.
-
-    The layers lie under the lake's location, except those that are given one of their own.
-    """
-    usual = Lake.under(lake)
-    layers = Lake(bronze or usual.bronze, silver or usual.silver, gold or usual.gold, usual.runs)
-    run = DailyRun(spark, layers, _database(spark, database, f"{lake}/serving", jdbc), run_id, run_date)
-    try:
-        run.execute(_documents(spark, documents), stop_after)
-    except MissingDataError as error:
-        log.error("%s", error)
-        return False
-    if stop_after == "serving":
-        run.summary().show(truncate=False)
-    return True
-
-
-@command
-def merge_orders(spark: SparkSession, documents: str, table: str) -> None:
-    """Merge a load of documents into the table of each order's latest state."""
-    CurrentOrders(spark, table).merge(_documents(spark, documents))
+    documents: Location,
+    silver: Output,
+    held: Output,
+    max_bad_percent: float = gates.MAX_BAD_PERCENT,
+) -> None:
+    """Replace Silver with the upload batches that pass their audit, and hold the others back."""
+    audit = gates.publish_batches(_documents(spark, documents), silver, held, max_bad_percent)
+    audit.where("NOT published").show()
 
 
 @command
-def refresh_daily_revenue(spark: SparkSession, documents: str, table: str) -> None:
-    """Add the uploads that the stored daily summary does not include yet."""
-    DailySummary(spark, table).apply(_documents(spark, documents))
+def build_reports(spark: SparkSession, bronze: Location, reports: Output) -> None:
+    """Replace the transactions table and the reports by date and payment method."""
+    ReportingTables(reports).load_all(read_landed(spark, bronze))
 
 
 @command
-def build_history(spark: SparkSession, of: Literal[*_HISTORIES], documents: str, table: str) -> None:
+def build_history(spark: SparkSession, of: Literal[*_HISTORIES], documents: Location, table: Output) -> None:
     """Replace the history of order statuses or of payers' details."""
     overwrite(_HISTORIES[of](_documents(spark, documents)), table)
 
 
 @command
-def save_receipts(spark: SparkSession, requests: str, receipts: str) -> None:
-    """Replace the list of created orders with the receipts of a Parquet table of requests."""
-    creation.save_receipts(read_as(spark, requests, "order_requests"), receipts)
+def merge_orders(spark: SparkSession, documents: Location, table: Output) -> None:
+    """Merge a load of documents into the table of each order's latest state."""
+    CurrentOrders(spark, table).merge(_documents(spark, documents))
 
 
 @command
-def look_up(spark: SparkSession, receipts: str, responses: str, output: str) -> None:
-    """Store the fetched details of every order in a saved list of receipts."""
-    store_lookup(creation.read_receipts(spark, receipts), read_as(spark, responses, "api_responses"), output)
+def refresh_daily_revenue(spark: SparkSession, documents: Location, table: Output) -> None:
+    """Add the uploads that the stored daily summary does not include yet."""
+    DailySummary(spark, table).apply(_documents(spark, documents))
 
 
 @command
 def stream(
     spark: SparkSession,
     job: Literal[*_STREAMS],
-    inbox: str,
-    table: str,
-    checkpoint: str,
-    files_per_batch: int = 1000,
+    inbox: Location,
+    table: Output,
+    checkpoint: Output,
+    files_per_batch: int = _FILES_PER_BATCH,
     interval: str | None = None,
 ) -> None:
     """Bring a table up to date with the Parquet files of documents that have arrived in an inbox.
@@ -238,11 +203,11 @@ def stream(
 @command
 def stream_matches(
     spark: SparkSession,
-    inbox: str,
-    responses_inbox: str,
-    table: str,
-    checkpoint: str,
-    files_per_batch: int = 1000,
+    inbox: Location,
+    responses_inbox: Location,
+    table: Output,
+    checkpoint: Output,
+    files_per_batch: int = _FILES_PER_BATCH,
     interval: str | None = None,
 ) -> None:
     """Match the documents and the API responses that have arrived in two inboxes."""
@@ -252,20 +217,70 @@ def stream_matches(
 
 
 @command
-def train(spark: SparkSession, outcome: Literal[*_OUTCOMES], documents: str, model: str, cutoff: date) -> None:
+def check(spark: SparkSession, files: Location, silver: Location, gold: Location, layout: Layout = "folder") -> bool:
+    """Run the twenty quality checks on Bronze files, Silver and Gold; fail if any check does.
+
+    The files are a folder of .json files at any depth, a Parquet table of uploads, or the Bronze that `land` wrote.
+    """
+    with cached(report.quality_report(_raw_files(spark, files, layout), silver, gold)) as results:
+        verdict = report.verdict_of(results)
+        results.show(verdict.total, truncate=False)
+    print(verdict)
+    return verdict.ok
+
+
+@command
+def check_storage(spark: SparkSession, bronze: Location, silver: Location, gold: Location) -> bool:
+    """List a lake's folders and show what is there, stale or missing; fail if a layer has no data file."""
+    with cached(list_lake(spark, {"bronze": bronze, "silver": silver, "gold": gold})) as listing:
+        verdicts = listings.check_listings(listing)
+        for findings in (listings.layer_manifest(listing), listings.stale_files(listing), verdicts):
+            findings.drop("listing_id").show(truncate=False)
+        return not verdicts.where("may_proceed").isEmpty()
+
+
+@command
+def save_receipts(spark: SparkSession, requests: Location, receipts: Output) -> None:
+    """Replace the list of created orders with the receipts of a Parquet table of requests."""
+    creation.save_receipts(read_as(spark, requests, "order_requests"), receipts)
+
+
+@command
+def look_up(spark: SparkSession, receipts: Location, responses: Location, output: Output) -> None:
+    """Store the fetched details of every order in a saved list of receipts."""
+    store_lookup(creation.read_receipts(spark, receipts), read_as(spark, responses, "api_responses"), output)
+
+
+@command
+def train(spark: SparkSession, outcome: Literal[*_OUTCOMES], documents: Location, model: Output, cutoff: date) -> None:
     """Train and store a model on the orders before the cutoff, and evaluate it on the later ones."""
     outcomes.backtest(_documents(spark, documents), _OUTCOMES[outcome], cutoff, model)
 
 
 @command
-def score(spark: SparkSession, documents: str, model: str, output: str) -> None:
+def score(spark: SparkSession, documents: Location, model: Location, output: Output) -> None:
     """Store each current order's score under a stored model."""
     orders = outcomes.checkout_orders(_documents(spark, documents))
     overwrite(outcomes.OutcomeModel.load(spark, model).score(orders).select("order_id", "score"), output)
 
 
 @command
-def query(spark: SparkSession, name: Literal[*all_queries()], data: str, output: str | None = None) -> None:
+def generate(
+    spark: SparkSession, catalog: Location, output: Output, day: date, count: int = 100_000, first_doc_no: int = 1
+) -> None:
+    """Write one day's upload of invented order documents for the products of a catalog."""
+    products = read_as(spark, catalog, "product_catalog")
+    overwrite(generate_documents(products, count, f"run-{day}", midnight(day), first_doc_no), output)
+
+
+@command
+def sample(spark: SparkSession, documents: Location, output: Output, size: int = SAMPLE_SIZE) -> None:
+    """Export the first documents as one JSON file."""
+    export_sample(_documents(spark, documents), output, size)
+
+
+@command
+def query(spark: SparkSession, name: Literal[*all_queries()], data: Location, output: Output | None = None) -> None:
     """Run a ready-made query on a folder of input tables; store its result, or show the first rows."""
     result = all_queries()[name](spark, data)
     if output is None:
@@ -282,12 +297,12 @@ def _raw_files(spark: SparkSession, location: str, layout: Layout) -> DataFrame:
     if layout == "folder":
         return read_json_files(spark, location)
     if layout == "landed":
-        return bronze_layer.landed_files(spark, location)
+        return landed_files(spark, location)
     return current_files(read_as(spark, location, "bronze_files"))
 
 
-def _database(spark: SparkSession, name: str, location: str, jdbc_file: str | None) -> Database:
+def _database(spark: SparkSession, name: str, location: str, jdbc_file: Path | None) -> Database:
     if jdbc_file is None:
         return CatalogDatabase(spark, name, location)
-    options = {key: str(value) for key, value in json.loads(Path(jdbc_file).read_text()).items()}
+    options = {key: str(value) for key, value in json.loads(jdbc_file.read_text()).items()}
     return JdbcDatabase(spark, options.pop("url"), options)

@@ -21,7 +21,8 @@ from tillhouse.sources.databases import Database
 
 log = logging.getLogger(__name__)
 
-STEPS = ("bronze", "silver", "gold", "serving")
+_LAYERS = ("bronze", "silver", "gold")
+STEPS = (*_LAYERS, "serving")
 
 
 class MissingDataError(RuntimeError):
@@ -45,10 +46,10 @@ class Lake:
 
 @dataclass(frozen=True)
 class DailyRun:
-    """One run of the chain. Started again under the same `run_id`, it goes on after its last finished step.
+    """One run of the chain. Started again under the same `run_id`, it goes on after its last finished layer.
 
-    Every step replaces its own output, so a step that was cut short is simply done again. `run_date` labels
-    the run and filters nothing.
+    Every step replaces its own output, so one that was cut short is simply done again. Publishing is cheap and is
+    always repeated. `run_date` labels the run and filters nothing.
     """
 
     spark: SparkSession
@@ -67,10 +68,12 @@ class DailyRun:
             "serving": self._publish,
         }
         finished = storage.read_note(spark, self._progress_note)
-        pending = STEPS[STEPS.index(finished) + 1 if finished in STEPS else 0 : STEPS.index(stop_after) + 1]
+        first = _LAYERS.index(finished) + 1 if finished in _LAYERS else 0
+        pending = STEPS[first : STEPS.index(stop_after) + 1]
         for step in pending:
             actions[step]()
-            storage.write_note(spark, self._progress_note, step)
+            if step in _LAYERS:
+                storage.write_note(spark, self._progress_note, step)
             log.info("Run %s of %s: finished %s", self.run_id, self.run_date, step)
         return list(pending)
 
@@ -92,7 +95,7 @@ class DailyRun:
 
     @property
     def _progress_note(self) -> str:
-        return f"{self._folder}/last-finished-step"
+        return f"{self._folder}/last-finished-layer"
 
     def _publish(self) -> None:
         if missing := self._datasets_without_rows():

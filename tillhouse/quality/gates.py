@@ -12,7 +12,7 @@ from tillhouse.quality import rules
 from tillhouse.sources.scratch import checkpointed
 from tillhouse.sources.tables import overwrite
 
-MAX_BAD_PERCENT = Decimal(5)
+MAX_BAD_PERCENT = 5
 
 
 def quarantine_units(documents: DataFrame, silver: str, quarantine: str) -> DataFrame:
@@ -39,7 +39,7 @@ def quarantine_units(documents: DataFrame, silver: str, quarantine: str) -> Data
     return overwrite(faulty.hint("rebalance"), quarantine)
 
 
-def audit_batches(documents: DataFrame, max_bad_percent: Decimal = MAX_BAD_PERCENT) -> DataFrame:
+def audit_batches(documents: DataFrame, max_bad_percent: float = MAX_BAD_PERCENT) -> DataFrame:
     """Count each batch's documents without an id or a known status, and say if it may be `published`."""
     counts = documents.groupBy("batch_id").agg(
         F.count("*").alias("documents"),
@@ -47,11 +47,12 @@ def audit_batches(documents: DataFrame, max_bad_percent: Decimal = MAX_BAD_PERCE
         F.count_if(rules.bad_status()).alias("invalid_statuses"),
         F.count_if(rules.missing_id() | rules.bad_status()).alias("bad_documents"),
     )
-    return counts.withColumn("published", F.col("bad_documents") * 100 <= F.col("documents") * max_bad_percent)
+    exact_percent = Decimal(str(max_bad_percent))
+    return counts.withColumn("published", F.col("bad_documents") * 100 <= F.col("documents") * exact_percent)
 
 
 def publish_batches(
-    documents: DataFrame, silver: str, held: str, max_bad_percent: Decimal = MAX_BAD_PERCENT
+    documents: DataFrame, silver: str, held: str, max_bad_percent: float = MAX_BAD_PERCENT
 ) -> DataFrame:
     """Audit the batches, then replace Silver with those that pass and `held` with the others, unchanged.
 

@@ -79,13 +79,14 @@ def check_bronze(files: DataFrame) -> DataFrame:
 def check_silver(spark: SparkSession, silver: str) -> DataFrame:
     """Check the columns and rows of stored Silver."""
     rows = read_silver(spark, silver) if storage.exists(spark, silver) else no_rows(spark, SILVER)
-    stored_columns = spark.read.parquet(silver).columns if rows.inputFiles() else []
+    file_count = len(rows.inputFiles())
+    stored_columns = spark.read.parquet(silver).columns if file_count else []
     absent = F.lit(len(set(REQUIRED_SILVER_COLUMNS) - set(stored_columns)))
     row, count = F.lit(True), F.count("*")
     required = F.when(count > 0, len(REQUIRED_SILVER_COLUMNS)).otherwise(0)
     repeats = count - F.count_distinct(F.struct("order_id"))
     checks = [
-        _presence("silver_files", F.when(count > 0, len(rows.inputFiles())).otherwise(0), "Parquet files"),
+        _presence("silver_files", F.when(count > 0, file_count).otherwise(0), "Parquet files"),
         _presence("silver_rows", count, "rows"),
         _result("silver_columns", absent, required, "required columns are missing"),
         _rule("silver_ids", row, F.col("order_id").isNull(), "rows have no order id"),

@@ -44,10 +44,12 @@ class CatalogDatabase:
 
     def create_if_absent(self, table: str, schema: StructType) -> None:
         """Create the database and an empty table unless they exist."""
+        no_files = self._folder(table, "empty")
+        storage.make_folder(self.spark, no_files)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._name()} LOCATION {_literal(self._folder())}")
-        folder = _literal(self._folder(table, "empty"))
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._name(table)} ({schema.toDDL()}) USING parquet LOCATION {folder}"
+            f"CREATE TABLE IF NOT EXISTS {self._name(table)} ({schema.toDDL()}) "
+            f"USING parquet LOCATION {_literal(no_files)}"
         )
 
     def replace_rows(self, table: str, rows: DataFrame) -> None:

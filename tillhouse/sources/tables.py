@@ -26,8 +26,11 @@ _DOCUMENTS_KEPT_TOGETHER = 1000
 
 
 def read_as(spark: SparkSession, location: str, table: str) -> DataFrame:
-    """Read Parquet at any location with the declared schema of one of the input tables."""
-    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(location)
+    """Read Parquet at any location as one of the input tables. Without the check, a wrong one would read as nulls."""
+    schema, found = TABLE_SCHEMAS[table], spark.read.parquet(location).columns
+    if missing := [name for name in schema.fieldNames() if name not in found]:
+        raise ValueError(f"{location} is no {table} table: it lacks {', '.join(missing)}")
+    return spark.read.schema(schema).parquet(location)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str, deal_by: Column | None = None) -> DataFrame:
@@ -36,7 +39,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str, deal_by: Column |
     A table too small to give every core a split is dealt out by `deal_by`, if given. A larger one never is.
     """
     location, cores = f"{data_dir}/{table}.parquet", spark.sparkContext.defaultParallelism
-    rows = read_as(spark, location, table)
+    rows = spark.read.schema(TABLE_SCHEMAS[table]).parquet(location)
     if deal_by is not None and storage.total_bytes(spark, location) < cores * _SMALLEST_SPLIT_BYTES:
         return rows.repartition(cores, deal_by)
     return rows
