@@ -23,6 +23,7 @@ Aggregate = Literal["sum", "min", "max"]
 Reach = Literal["before", "after", "overall"]
 
 _SLICE = "_slice"
+_KEY_HASH = "_key_hash"
 _ELSEWHERE = "_elsewhere"
 
 
@@ -88,19 +89,20 @@ class Timeline:
 
         The cuts come from a sample, so the slices are checkpointed to make every later read agree on them.
         """
-        sliced = checkpointed(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
-        key = F.struct(*keys)
-        edge_keys = F.array_distinct(F.array(F.xxhash64(F.min(key)), F.xxhash64(F.max(key))))
-        edges = sliced.groupBy(_SLICE).agg(edge_keys.alias("hashes")).collect()
-        slices_touched = Counter(key_hash for edge in edges for key_hash in edge.hashes)
+        marks = {_SLICE: F.spark_partition_id(), _KEY_HASH: F.xxhash64(F.struct(*keys))}
+        sliced = checkpointed(rows.repartitionByRange(*keys, *order).withColumns(marks))
+
+        key = F.struct(*keys, _KEY_HASH)
+        edges = sliced.groupBy(_SLICE).agg(F.min(key)[_KEY_HASH], F.max(key)[_KEY_HASH]).collect()
+        slices_touched = Counter(key_hash for _, first, last in edges for key_hash in {first, last})
         split = sorted(key_hash for key_hash, slices in slices_touched.items() if slices > 1)
-        slice_count = max((edge[_SLICE] for edge in edges), default=0) + 1
-        return cls(sliced, tuple(keys), tuple(order), slice_count, tuple(split))
+        slice_count = max((number for number, _, _ in edges), default=0) + 1
+        return cls(sliced, (_KEY_HASH, *keys), tuple(order), slice_count, tuple(split))
 
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.sliced.drop(_SLICE)
+        return self.sliced.drop(_SLICE, _KEY_HASH)
 
     def previous(self, *columns: str | Column) -> Scan:
         """A struct of the order columns and `columns` of the row just before; null for a key's first row."""
@@ -117,7 +119,7 @@ class Timeline:
 
     def scan(self, **scans: Scan) -> Timeline:
         """Add one column for each scan."""
-        place = (_SLICE, *self.keys)
+        place = (*self.keys, _SLICE)
         # Each slice gets a task of its own; left to hashing, several would share one.
         placed = self.sliced if self.is_scanned else self.sliced.repartitionById(self.slice_count, _SLICE)
         scanned = placed.withColumns({name: scan.over(place, self.order) for name, scan in scans.items()})
@@ -134,7 +136,7 @@ class Timeline:
 
         Only a slice's first and last key can be split, so this has at most two rows per slice.
         """
-        split_rows = self.sliced.where(F.xxhash64(F.struct(*self.keys)).isin(*self.split_key_hashes))
+        split_rows = self.sliced.where(F.col(_KEY_HASH).isin(*self.split_key_hashes))
         totals = split_rows.groupBy(_SLICE, *self.keys).agg(
             *[scan.total().alias(name) for name, scan in scans.items()]
         )

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit the jobs. They give the same results in any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,3 +16,16 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     for key, value in _SQL_DEFAULTS.items():
         spark.conf.set(key, spark.conf.get(key, value))
     return spark
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings for which the session has no value of its own."""
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    try:
+        for key, value in unset.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

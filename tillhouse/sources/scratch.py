@@ -10,6 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import default_settings
 from tillhouse.sources import storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -54,7 +55,9 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors within the block. Lost parts are computed again from their lineage."""
-    rows.persist()
+    # Without this, the rows would keep one partition per shuffle task, however few they are.
+    with default_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tillhouse.session import default_settings
+
 # For state that grows with the data: keep it on disk, and upload only what each batch changes.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -37,18 +39,11 @@ class StreamRun:
 
     def execute(self, writer: DataStreamWriter, settings: Mapping[str, str] | None = None) -> None:
         """Run the stream until it ends. `settings` apply to this stream, unless the session has its own."""
-        conf = self.spark.conf
         # Spark cannot merge small partitions of state, so its default of 200 suits few clusters.
-        defaults = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        unset = {key: value for key, value in {**defaults, **(settings or {})}.items() if not conf.get(key, None)}
+        defaults = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism), **(settings or {})}
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        try:
-            for key, value in unset.items():
-                conf.set(key, value)
+        with default_settings(self.spark, defaults):
             query = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
-        finally:
-            for key in unset:
-                conf.unset(key)
         try:
             query.awaitTermination()
         finally:
