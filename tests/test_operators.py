@@ -10,9 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows, tuples
-from tillhouse.operators import joins
+from tillhouse.operators import itemsets, joins
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.itemsets import frequent_sets_by_size
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.periods import periods
 from tillhouse.operators.ranks import lower_median, rank_descending, value_positions
@@ -141,11 +140,14 @@ def test_components_join_long_chains_stars_and_cycles(spark):
     assert_rows(connected_components(spark.createDataFrame(edges, "a int, b int"), "a", "b"), expected)
 
 
-def test_frequent_sets_equal_counting_every_subset(spark):
+@pytest.mark.parametrize("giant_size", [0, 4, 200])
+def test_frequent_sets_equal_counting_every_subset(spark, monkeypatch, giant_size):
+    monkeypatch.setattr(itemsets, "GIANT_SIZE", giant_size)
     dice = random.Random(9)
     baskets = [(number, dice.sample("abcdefghijk", dice.randint(1, 7)), dice.randint(1, 3)) for number in range(60)]
+    baskets += [(number, dice.sample("jkstuvwxyz", 6), 1) for number in range(60, 120)]
     frame = spark.createDataFrame(baskets, "basket_id long, items array<string>, weight long")
-    for size, found in enumerate(islice(frequent_sets_by_size(frame, 7), 4), 1):
+    for size, found in enumerate(islice(itemsets.frequent_sets_by_size(frame, 7), 4), 1):
         supports = Counter(
             subset for _, items, weight in baskets for subset in list(combinations(sorted(items), size)) * weight
         )
@@ -154,6 +156,13 @@ def test_frequent_sets_equal_counting_every_subset(spark):
         assert_rows(found, expected)
 
 
+def test_a_giant_basket_is_counted_without_listing_its_billions_of_pairs(spark):
+    small = spark.range(0, 100_000, 2).select("id", F.array("id", F.col("id") + 1), F.lit(1))
+    giant = spark.range(-1, 0).select("id", F.sequence(F.col("id") + 1, F.lit(99_999)), F.lit(1))
+    _, pairs = islice(itemsets.frequent_sets_by_size(small.union(giant).toDF("basket_id", "items", "weight"), 2), 2)
+    assert_rows(pairs.groupBy("support").count(), [(2, 50_000)])
+
+
 def test_the_sample_has_exact_sizes_and_depends_only_on_the_seed(spark):
     rows = spark.range(30_101).select("id", F.when(F.col("id") >= 101, "big").when(F.col("id") == 0, "one").alias("s"))
     sample = tuples(stratified_sample(rows, ["s"], "id", 100, seed=42))

@@ -1,7 +1,10 @@
 """Exact frequent item sets of bounded size, grown one item at a time.
 
-MLlib's FP-growth has no bound on the size of a set, so a few large baskets with many items in common make it
-list billions of sets. Here a set is extended only while it is frequent, and only by items that are.
+MLlib's FP-growth has no bound on the size of a set, so a few large baskets with many items in common make it list
+billions of sets. Here a set is extended only while it is frequent, and only by items that are.
+
+Giant baskets are not taken apart into sets at all. Each item carries a bit for every giant that holds it, and a
+set found elsewhere counts the giants in which all its items have their bit.
 """
 
 from collections.abc import Iterator
@@ -12,23 +15,52 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import balanced_join
 from tillhouse.sources.scratch import checkpointed
 
+# A basket with more items than this is a giant. Beyond the largest that fit one word of bits, it counts as ordinary.
+GIANT_SIZE = 200
+_MOST_GIANTS = 63
+
 
 def frequent_sets_by_size(baskets: DataFrame, min_support: int) -> Iterator[DataFrame]:
-    """Yield the sets of 1, 2, 3, ... items found in at least `min_support` baskets: `items`, `support`.
+    """Yield the sets of 1, 2, 3, ... items found in at least `min_support` baskets: sorted `items`, `support`.
 
-    `baskets` must be stored rows of a unique `basket_id`, distinct `items` and a `weight`, the number of
-    equal baskets that the row stands for. Each size is computed only when it is asked for.
+    `baskets` must be stored rows of a unique `basket_id`, distinct `items` and a `weight`, the number of equal
+    baskets that the row stands for. Each size is computed only when it is asked for.
     """
-    members = baskets.select("basket_id", "weight", F.explode("items").alias("item"))
-    candidates = members.select("basket_id", "weight", F.array("item").alias("items"))
+    candidates = _members(baskets, min_support).select(
+        "basket_id", "weight", F.array(F.struct("name", "giants")).alias("items")
+    )
+    giants_with_all = F.aggregate("items.giants", F.lit(-1).cast("long"), lambda bits, more: bits.bitwiseAND(more))
+    support = F.sum("weight") + F.bit_count(giants_with_all)
     while True:
-        supports = candidates.groupBy("items").agg(F.sum("weight").alias("support"))
+        supports = candidates.groupBy("items").agg(support.alias("support"))
         frequent = checkpointed(supports.where(F.col("support") >= min_support))
-        yield frequent
+        yield frequent.select(F.col("items.name").alias("items"), "support")
         survivors = balanced_join(candidates, frequent.select("items"), ["items"], left_id=["basket_id"])
         candidates = _extensions(survivors)
 
 
+def _members(baskets: DataFrame, min_support: int) -> DataFrame:
+    """One row per basket and item `name`, with the bits of the `giants` that hold the item.
+
+    A giant keeps only the items that giants alone make frequent, so that sets found in no ordinary basket are still
+    proposed. Its weight becomes 0, since the bits count it.
+    """
+    members = baskets.select("basket_id", "weight", F.explode("items").alias("name"))
+    oversized = baskets.where((F.size("items") > GIANT_SIZE) & (F.col("weight") == 1))
+    giants = oversized.orderBy(F.size("items").desc(), "basket_id").select("basket_id").take(_MOST_GIANTS)
+    if not giants:
+        return members.withColumn("giants", F.lit(0).cast("long"))
+
+    own_bit = F.coalesce(*[F.when(F.col("basket_id") == row.basket_id, 1 << at) for at, row in enumerate(giants)])
+    bits = members.where(own_bit.isNotNull()).groupBy("name").agg(F.sum(own_bit).alias("giants"))
+    return (
+        balanced_join(members, checkpointed(bits), ["name"], "left", left_id=["basket_id"])
+        .fillna(0, "giants")
+        .where(own_bit.isNull() | (F.bit_count("giants") >= min_support))
+        .withColumn("weight", F.when(own_bit.isNull(), F.col("weight")).otherwise(0))
+    )
+
+
 def _extensions(survivors: DataFrame) -> DataFrame:
     """The sets one item larger that unite two of a basket's frequent sets differing in their last item."""
     stem = F.slice("items", 1, F.size("items") - 1).alias("stem")
