@@ -104,7 +104,7 @@ def test_segments_are_compact_and_ordered_by_spending(spark, data_dir):
     means = np.array([points[segments == segment].mean(0) for segment in range(5)])
     assert ((points - means[segments]) ** 2).sum() <= 0.4 * (points**2).sum()
     assert (((points[:, None] - means) ** 2).sum(2).argmin(1) == segments).mean() >= 0.95
-    assert list(means[:, 2]) == sorted(means[:, 2])
+    assert list(means[:, 2]) == sorted(means[:, 2]) and np.bincount(segments).min() > 1
 
 
 def test_equal_payers_share_a_segment_even_if_there_are_few(spark, awkward_dir):

@@ -5,9 +5,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.sources.parallel import in_parallel
 from tillhouse.sources.scratch import checkpointed
 
 MEASURES = ("recency_days", "frequency", "monetary")
+# One start in ten or so spends a whole segment on a single outlier, so the best of several is kept.
+STARTS = 3
 
 
 def segment_payers(rfm_measures: DataFrame, segments: int = 5, seed: int = 42) -> DataFrame:
@@ -23,7 +26,10 @@ def segment_payers(rfm_measures: DataFrame, segments: int = 5, seed: int = 42) -
 
     coordinates = [(log - mean) / (deviation or 1.0) for log, mean, deviation in zip(logs, means, deviations)]
     points = payers.withColumn("features", array_to_vector(F.array(*coordinates)))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points)
+    attempts = [KMeans(k=segments, seed=seed + start, maxIter=50, tol=0.01) for start in range(STARTS)]
+    fits = in_parallel(points.sparkSession, lambda attempt: attempt.fit(points), attempts)
+    model = min(fits, key=lambda fit: fit.summary.trainingCost)
+
     spending = [centre[-1] for centre in model.clusterCenters()]
     by_spending = sorted(range(len(spending)), key=spending.__getitem__)
     segment = F.array_position(F.lit(by_spending), F.col("prediction")) - 1

@@ -82,14 +82,15 @@ def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     sides = left.select(key_hash, F.lit(True).alias("is_left")).union(right.select(key_hash, F.lit(False)))
     most_groups = _MOST_GROUPS_PER_TASK * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def groups(side: Column) -> Column:
-        return F.greatest(F.least(F.ceil(F.count_if(side) / ROWS_PER_GROUP), F.lit(most_groups)), F.lit(1))
-
-    sizes = sides.groupBy("_key_hash").agg(
-        groups(F.col("is_left")).alias("_left"), groups(~F.col("is_left")).alias("_right")
+    def groups(rows: Column) -> Column:
+        return F.greatest(F.least(F.ceil(rows / ROWS_PER_GROUP), F.lit(most_groups)), F.lit(1))
+
+    rows, left_rows = F.col("rows"), F.col("left_rows")
+    sizes = sides.groupBy("_key_hash").agg(F.count("*").alias("rows"), F.count_if("is_left").alias("left_rows"))
+    hottest = sizes.where(rows > ROWS_PER_GROUP).orderBy(rows.desc()).limit(_MOST_HOT_KEYS)
+    return checkpointed(
+        hottest.select("_key_hash", groups(left_rows).alias("_left"), groups(rows - left_rows).alias("_right"))
     )
-    size = F.col("_left") + F.col("_right")
-    return checkpointed(sizes.where(size > 2).orderBy(size.desc(), "_key_hash").limit(_MOST_HOT_KEYS))
 
 
 def with_group_aggregate(

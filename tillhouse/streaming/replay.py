@@ -23,12 +23,13 @@ def replay(job: Callable[..., DataFrame], *tables: DataFrame) -> DataFrame:
     """
     spark = tables[0].sparkSession
     output = scratch_folder(spark, "stream")
+    run = StreamRun(spark, f"{output}/checkpoint")
     with temporary_folder(spark, "replay") as folder:
         feeds = [_Feed(table, f"{folder}/feed-{number}") for number, table in enumerate(tables)]
         for wave in WAVES:
             for feed in feeds:
                 feed.deliver(wave)
-            result = job(*[feed.stream for feed in feeds], output, StreamRun(spark, f"{folder}/checkpoint"))
+            result = job(*[feed.stream for feed in feeds], f"{output}/table", run)
     return result
 
 
