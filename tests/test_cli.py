@@ -26,7 +26,7 @@ def run(spark, tables, tmp_path):
     return lambda line: main([word.format(**locations) for word in line.split()])
 
 
-def test_the_layers_step_by_step(spark, run, tables, tmp_path):
+def test_the_layers_step_by_step(spark, run, tables, tmp_path, capsys):
     check_storage = "check-storage --bronze {out}/bronze --silver {out}/silver --gold {out}/gold"
     assert run("land --documents {bronze_orders} --bronze {out}/bronze") == 0
     assert run("build-silver --bronze {out}/bronze --silver {out}/silver") == 0
@@ -39,6 +39,11 @@ def test_the_layers_step_by_step(spark, run, tables, tmp_path):
     stored = spark.read.parquet(f"{tmp_path}/reports/daily_revenue_report").drop("created_at")
     assert_matches_sql(stored, tables, statement("daily_revenue_report"))
 
+    capsys.readouterr()
+    assert run("show-dashboard --reports {out}/reports --as-of 2025-01-01") == 0
+    shown = capsys.readouterr().out
+    assert "2024-12-" in shown and "2024-11-" not in shown and "REFUNDED" in shown
+
 
 def test_a_daily_run_on_invented_orders(spark, run, empty_dir):
     daily = "daily --lake {out}/lake --gold {out}/apart --run-id a --run-date 2025-01-31 --database new --documents "

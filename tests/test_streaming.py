@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support.compare import assert_rows, run_sql
+from tests.support.compare import assert_rows, run_sql, tuples
 from tests.support.rows import arrow_table, order, stamped, unit, utc
 from tillhouse.sources.tables import TABLE_SCHEMAS, read_documents
 from tillhouse.sources.versioned import KeyedTable
@@ -75,6 +75,19 @@ def test_each_state_passes_once_as_a_whole_document(spark, awkward_dir):
     assert stored.exceptAll(received).isEmpty()
 
 
+def test_a_replay_delivers_every_row_once_in_several_batches_and_two_runs(spark, awkward_dir):
+    batches_per_run = []
+
+    def job(stream, _location, run):
+        batches_per_run.append([])
+        run.execute(stream.writeStream.foreachBatch(lambda rows, _: batches_per_run[-1].append(tuples(rows))))
+
+    replay(job, read_documents(spark, awkward_dir))
+    assert [len(batches) for batches in batches_per_run] == [2, 1]
+    delivered = [row for batches in batches_per_run for batch in batches for row in batch]
+    assert_rows(read_documents(spark, awkward_dir), delivered)
+
+
 def test_large_state_is_kept_on_disk_without_changing_the_session(spark, inbox, drain, tmp_path):
     settings = spark.conf.getAll
     inbox.send(order())

@@ -21,6 +21,7 @@ def daily_totals(silver: DataFrame, *keys: str) -> DataFrame:
     days = silver.groupBy(*keys, utc_date("created_at").alias("order_date")).agg(
         F.count("created_at").alias("total_orders"), money_sum("revenue").alias("net_revenue")
     )
+    # Filtering the rows instead would parse each creation time twice.
     return days.where(F.col("total_orders") > 0)
 
 
@@ -79,9 +80,9 @@ def rolling_trend(silver: DataFrame) -> DataFrame:
 def monthly_category_growth(silver: DataFrame) -> DataFrame:
     """Each category's completed revenue per month, its growth over the month before, and its rank."""
     months = (
-        silver.where(F.col("created_at").isNotNull())
-        .groupBy("product_category", utc_month("created_at").alias("order_month"))
-        .agg(money_sum("revenue").alias("total_revenue"))
+        daily_totals(silver, "product_category")
+        .groupBy("product_category", F.trunc("order_date", "month").alias("order_month"))
+        .agg(money_sum("net_revenue").alias("total_revenue"))
     )
     by_category = Window.partitionBy("product_category").orderBy("order_month")
     is_adjacent = F.lag("order_month").over(by_category) == F.add_months("order_month", -1)

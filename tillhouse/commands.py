@@ -6,7 +6,7 @@ A command that returns False makes the process exit with a non-zero status.
 import json
 import logging
 from collections.abc import Callable
-from datetime import date
+from datetime import UTC, date, datetime
 from pathlib import Path
 from typing import Literal, NewType
 
@@ -23,8 +23,9 @@ from tillhouse.lake.silver import read_silver, rebuild_silver
 from tillhouse.models import outcomes
 from tillhouse.plans.daily import STEPS, DailyRun, Lake, MissingDataError
 from tillhouse.quality import gates, listings, report
+from tillhouse.reporting import dashboard
 from tillhouse.reporting.serving import refresh_serving
-from tillhouse.reporting.transactions import ReportingTables
+from tillhouse.reporting.transactions import DAILY_REPORT, METHOD_VOLUMES, TRANSACTIONS, ReportingTables
 from tillhouse.schemas import API_RESPONSE, DOCUMENT
 from tillhouse.service import creation
 from tillhouse.service.lookup import store_lookup
@@ -46,6 +47,7 @@ Layout = Literal["folder", "table", "landed"]
 
 COMMANDS: dict[str, Callable[..., bool | None]] = {}
 
+_DASHBOARD_ROWS = 50
 _FILES_PER_BATCH = 1000
 _STREAMS = {
     "silver": ingest.append_to_silver,
@@ -165,6 +167,15 @@ def build_reports(spark: SparkSession, bronze: Location, reports: Output) -> Non
     ReportingTables(reports).load_all(read_landed(spark, bronze))
 
 
+@command
+def show_dashboard(spark: SparkSession, reports: Location, as_of: date | None = None) -> None:
+    """Show the revenue trend, the payment methods and the statuses from the stored reporting tables."""
+    tables, now = ReportingTables(reports), midnight(as_of) if as_of else datetime.now(UTC)
+    dashboard.revenue_trend(tables.read(spark, DAILY_REPORT), now).show(_DASHBOARD_ROWS)
+    dashboard.methods_by_volume(tables.read(spark, METHOD_VOLUMES)).show(_DASHBOARD_ROWS)
+    dashboard.status_breakdown(tables.read(spark, TRANSACTIONS)).show(_DASHBOARD_ROWS)
+
+
 @command
 def build_history(spark: SparkSession, of: Literal[*_HISTORIES], documents: Location, table: Output) -> None:
     """Replace the history of order statuses or of payers' details."""

@@ -28,13 +28,18 @@ def parse_amount(text: Column) -> Column:
     )
 
 
+def numeric_amounts(texts: Column) -> Column:
+    """The entries of an array of texts that are amounts, as money."""
+    return F.array_compact(F.transform(texts, parse_amount))
+
+
 def sum_of_amounts(texts: Column) -> Column:
-    """Add up the numeric entries of an array of amount texts; null if there is none."""
-    amounts = F.transform(texts, parse_amount)
+    """Add up the `numeric_amounts` of an array of texts; null if there is none."""
+    wide = "decimal(28,2)"
     return F.aggregate(
-        amounts,
-        F.lit(None).cast("decimal(28,2)"),
-        lambda total, amount: F.coalesce(total + amount, total, amount).cast("decimal(28,2)"),
+        numeric_amounts(texts),
+        F.lit(None).cast(wide),
+        lambda total, amount: F.coalesce(total + amount, amount).cast(wide),
     ).cast(MONEY)
 
 

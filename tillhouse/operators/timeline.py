@@ -5,6 +5,9 @@ burst or a resent document fills a single bucket. A timeline instead range-parti
 order, which cuts them into even slices whatever their distribution, and runs the window within each slice.
 The few keys that cross a cut get the totals of their other slices from a summary that has at most two rows
 per slice.
+
+    timeline = Timeline.of(orders, keys=["payer_id"], order=["created_at", "order_id"])
+    timeline.scan(last_order=timeline.previous("amount"), spent_so_far=before("sum", F.col("amount"))).rows
 """
 
 from __future__ import annotations
@@ -81,7 +84,7 @@ class Timeline:
     order: tuple[str, ...]
     slice_count: int
     split_key_hashes: tuple[int, ...]
-    is_scanned: bool = False
+    is_placed: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
@@ -120,16 +123,21 @@ class Timeline:
     def scan(self, **scans: Scan) -> Timeline:
         """Add one column for each scan."""
         place = (*self.keys, _SLICE)
-        # Each slice gets a task of its own; left to hashing, several would share one.
-        placed = self.sliced if self.is_scanned else self.sliced.repartitionById(self.slice_count, _SLICE)
-        scanned = placed.withColumns({name: scan.over(place, self.order) for name, scan in scans.items()})
-        if self.split_key_hashes:
-            elsewhere = F.col(_ELSEWHERE)
-            same_place = [F.col(name).eqNullSafe(elsewhere[name]) for name in place]
-            merged = {name: scan.merge(F.col(name), elsewhere[name]) for name, scan in scans.items()}
-            joined = scanned.join(F.broadcast(self._across_slices(scans)), same_place, "left")
-            scanned = joined.withColumns(merged).drop(_ELSEWHERE)
-        return replace(self, sliced=scanned, is_scanned=True)
+        within_slice = {name: scan.over(place, self.order) for name, scan in scans.items()}
+        if not self.split_key_hashes:
+            return replace(self, sliced=self.sliced.withColumns(within_slice))
+
+        # Each slice gets a task of its own; left to hashing, several slices of a hot key would share one.
+        placed = self.sliced if self.is_placed else self.sliced.repartitionById(self.slice_count, _SLICE)
+        elsewhere = F.col(_ELSEWHERE)
+        same_place = [F.col(name).eqNullSafe(elsewhere[name]) for name in place]
+        scanned = (
+            placed.withColumns(within_slice)
+            .join(F.broadcast(self._across_slices(scans)), same_place, "left")
+            .withColumns({name: scan.merge(F.col(name), elsewhere[name]) for name, scan in scans.items()})
+            .drop(_ELSEWHERE)
+        )
+        return replace(self, sliced=scanned, is_placed=True)
 
     def _across_slices(self, scans: dict[str, Scan]) -> DataFrame:
         """Run the scans over the split keys' slices, as if each slice were one row.

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import money_sum, percentage
+from tillhouse.functions.evaluation import evaluated_once
+from tillhouse.functions.money import money_sum, numeric_amounts, percentage
 from tillhouse.functions.times import parse_time, utc_date, utc_month
 from tillhouse.lake.orders import RECENCY, order_states
-from tillhouse.lake.silver import belongs_in_silver, is_unit, opens_document, purchase_units, to_silver
+from tillhouse.lake.silver import belongs_in_silver, is_unit, opens_document, purchase_units
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.quality import rules
 from tillhouse.schemas import COMPLETED
@@ -51,9 +52,13 @@ def repeated_order_ids(documents: DataFrame) -> DataFrame:
     More rows than `documents` means several units, more documents than `versions` means resends, and several
     versions mean that the order changed.
     """
-    rows = to_silver(documents, "doc_no", "status", "update_time")
-    versions = rows.groupBy("order_id", "status", "update_time").agg(
-        F.count("*").alias("silver_rows"), F.count_distinct("doc_no").alias("documents")
+    silver_rows = F.array_size(numeric_amounts(F.col("purchase_units.amount.value")))
+    versions = (
+        documents.where(F.col("id").isNotNull())
+        .withColumn("silver_rows", evaluated_once(silver_rows))
+        .where(F.col("silver_rows") > 0)
+        .groupBy(F.col("id").alias("order_id"), "status", "update_time")
+        .agg(F.sum("silver_rows").alias("silver_rows"), F.count("*").alias("documents"))
     )
     orders = versions.groupBy("order_id").agg(
         F.sum("silver_rows").alias("silver_rows"),

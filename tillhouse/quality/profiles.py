@@ -6,8 +6,6 @@ from pyspark.sql.types import StringType, StructField, TimestampType
 
 from tillhouse.operators.joins import balanced_join
 
-_AUDIT_COUNTS = ("units", "missing_price", "below_range", "above_range", "wrong_category", "total_mismatch")
-
 
 def column_profile(table: DataFrame) -> DataFrame:
     """One row per column of a flat table: its nulls, exact distinct values and, for text, empties and length.
@@ -46,29 +44,21 @@ def unit_price_audit(silver: DataFrame, catalog: DataFrame) -> DataFrame:
 
     Products that were never sold are listed too, and one row with a null name covers all unlisted products.
     """
-    price = F.col("unit_price")
-    # A product too large for its type cannot equal the total either.
-    expected_total = F.try_multiply(price, F.col("quantity").cast("decimal(19,0)"))
-    is_mismatch = price.isNotNull() & F.col("quantity").isNotNull() & ~expected_total.eqNullSafe(F.col("total_amount"))
-    sold = silver.groupBy("product_name", "product_category", "unit_price").agg(
-        F.count("*").alias("units"), F.count_if(is_mismatch).alias("total_mismatch")
-    )
     listed = catalog.withColumn("listed_name", F.col("product_name"))
-    matched = balanced_join(sold, listed, ["product_name"], "left", left_id=["product_category", "unit_price"])
-
-    def units(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("units")))
+    sold = balanced_join(silver, listed, ["product_name"], "left", left_id=["order_id", "updated_at"])
 
-    audit = (
-        matched.unionByName(listed, allowMissingColumns=True)
+    price, quantity, total = F.col("unit_price"), F.col("quantity"), F.col("total_amount")
+    # A product too large for its type is null here, and cannot equal the total either.
+    adds_up = F.try_multiply(price, quantity.cast("decimal(19,0)")).eqNullSafe(total)
+    return (
+        sold.unionByName(listed, allowMissingColumns=True)
         .groupBy(F.col("listed_name").alias("product_name"))
         .agg(
-            F.sum("units").alias("units"),
-            units(price.isNull()).alias("missing_price"),
-            units(price < F.col("min_price")).alias("below_range"),
-            units(price > F.col("max_price")).alias("above_range"),
-            units(F.col("product_category") != F.col("category")).alias("wrong_category"),
-            F.sum("total_mismatch").alias("total_mismatch"),
+            F.count(total).alias("units"),
+            F.count_if(total.isNotNull() & price.isNull()).alias("missing_price"),
+            F.count_if(price < F.col("min_price")).alias("below_range"),
+            F.count_if(price > F.col("max_price")).alias("above_range"),
+            F.count_if(F.col("product_category") != F.col("category")).alias("wrong_category"),
+            F.count_if(price.isNotNull() & quantity.isNotNull() & ~adds_up).alias("total_mismatch"),
         )
     )
-    return audit.fillna(0, _AUDIT_COUNTS)

@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money_sum
@@ -16,6 +16,10 @@ from tillhouse.sources.tables import overwrite
 
 log = logging.getLogger(__name__)
 
+TRANSACTIONS = "transactions_gold"
+REJECTED = "transactions_rejected"
+DAILY_REPORT = "daily_revenue_report"
+METHOD_VOLUMES = "payment_method_summary"
 LOAD_TIME = "created_at"
 
 # The constraints of the transactions table: its not-null columns, and the longest text that each column takes.
@@ -39,18 +43,18 @@ class ReportingTables:
     def load_transactions(self, documents: DataFrame) -> DataFrame:
         """Store the orders that meet the constraints, and set the others aside with their violations."""
         with cached(candidate_transactions(documents)) as candidates:
-            accepted = self._store(candidates.where(_meets_constraints()), "transactions_gold")
+            accepted = self._store(candidates.where(_meets_constraints()), TRANSACTIONS)
             rejected = candidates.where(~_meets_constraints()).withColumn("violations", _violations())
-            self._store(rejected.hint("rebalance"), "transactions_rejected")
+            self._store(rejected.hint("rebalance"), REJECTED)
         return accepted
 
     def load_daily_report(self, transactions: DataFrame) -> DataFrame:
         """Store the report keyed by date."""
-        return self._store(daily_report(transactions), "daily_revenue_report")
+        return self._store(daily_report(transactions), DAILY_REPORT)
 
     def load_method_volumes(self, transactions: DataFrame) -> DataFrame:
         """Store the report keyed by payment method."""
-        return self._store(method_volumes(transactions), "payment_method_summary")
+        return self._store(method_volumes(transactions), METHOD_VOLUMES)
 
     def load_all(self, documents: DataFrame) -> None:
         """Store the transactions, and from the stored rows both reports."""
@@ -58,6 +62,10 @@ class ReportingTables:
         self.load_daily_report(transactions)
         self.load_method_volumes(transactions)
 
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """A stored table's rows without their stamp."""
+        return spark.read.parquet(f"{self.location}/{table}").drop(LOAD_TIME)
+
     def _store(self, rows: DataFrame, table: str) -> DataFrame:
         """Replace a table and return its stored rows without their stamp."""
         stamp = F.current_timestamp() if self.load_time is None else F.lit(self.load_time)
