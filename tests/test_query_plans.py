@@ -74,5 +74,5 @@ def test_chained_scans_of_a_timeline_share_one_shuffle(spark, plan):
 def test_a_small_update_does_not_shuffle_a_keyed_table(spark, tmp_path, plan):
     table = KeyedTable(spark, str(tmp_path), record(id=LONG), ["id"])
     table.merge(spark.range(1000))
-    text = plan(table.read(needed=spark.range(3)))
+    text = plan(table.read_for_update(spark.range(3)))
     assert shuffles(text) == 0 and "BroadcastHashJoin" in text

@@ -96,7 +96,7 @@ def test_a_keyed_table_equals_a_dictionary_through_merges_and_snapshots(spark, t
     for version, state in enumerate(states):
         assert_rows(table.read(before=version), list(state.items()))
     assert table.obsolete_folders() == sorted(map(str, tmp_path.iterdir()))[:3]
-    assert_rows(table.read(needed=pairs(spark, ("b", 0)).select("key")), [("b", 7)])
+    assert_rows(table.read_for_update(pairs(spark, ("b", 0), (None, 0)).select("key")), [("b", 7)])
 
 
 def test_a_stopped_merge_leaves_the_table_and_a_repeated_one_does_nothing(spark, tmp_path):

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.lake.gold import ADDITIVE_FIGURES, DAILY_REVENUE, additive_figures, with_order_date
-from tillhouse.lake.orders import RECENCY, current_orders
+from tillhouse.lake.orders import current_orders, supersedes
 from tillhouse.lake.silver import to_silver
 from tillhouse.operators.joins import balanced_join
-from tillhouse.operators.latest import latest_per_key
 from tillhouse.schemas import DATE, INSTANT, LONG, MONEY, TEXT, record
 from tillhouse.sources.scratch import cached
 from tillhouse.sources.versioned import AppendLog, KeyedTable
@@ -46,18 +45,12 @@ class CurrentOrders:
         """Insert unknown orders, and update those for which the load has a newer state or an earlier arrival."""
         attributes = ("status", "payer_id", "created_at", "amount", "ingested_at")
         load = current_orders(documents, *attributes, first_ingested_at=F.min("ingested_at")).drop("ingested_at")
+        stored, first_arrival = F.col("stored"), F.least("first_ingested_at", "stored.first_ingested_at")
+        kept = F.when(supersedes(stored), F.struct(*_ORDER.fieldNames())).otherwise(stored)
+        merged = kept.withField("first_ingested_at", first_arrival)
         with cached(load) as incoming:
-            stored = self.table.read(needed=incoming.select("order_id"))
-            identity = F.struct("doc_no", "first_ingested_at")
-            contenders = stored.withColumn("as_stored", identity).unionByName(incoming, allowMissingColumns=True)
-            merged = latest_per_key(
-                contenders,
-                ["order_id"],
-                RECENCY,
-                first_ingested_at=F.min("first_ingested_at"),
-                as_stored=F.max("as_stored"),
-            )
-            self.table.merge(merged.where(~identity.eqNullSafe(F.col("as_stored"))))
+            changed = self.table.with_stored(incoming).where(~merged.eqNullSafe(stored))
+            self.table.merge(changed.select(merged.alias("order")).select("order.*"))
 
 
 class DailySummary:

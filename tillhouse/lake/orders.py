@@ -60,3 +60,8 @@ def current_orders(documents: DataFrame, *attributes: str, **aggregates: Column)
     """
     states = order_states(documents.where(non_empty("id")), *attributes)
     return latest_per_key(states, ["order_id"], RECENCY, **aggregates)
+
+
+def supersedes(other: Column) -> Column:
+    """Whether a row of `order_states` is later than `other`, a struct of another state or null."""
+    return other.isNull() | (F.struct(*RECENCY) > F.struct(*[other[name].alias(name) for name in RECENCY]))

@@ -75,20 +75,32 @@ class KeyedTable:
         folders = self._live_folders()
         return _version_of(folders[-1]) + 1 if folders else 0
 
-    def read(self, before: int | None = None, needed: DataFrame | None = None) -> DataFrame:
-        """The table's rows now, or as they were before version `before`.
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table's rows now, or as they were before version `before`."""
+        folders = self._live_folders(before)
+        rows = self._read(folders[:1])
+        if len(folders) > 1:
+            rows = self._applied(rows, latest_per_key(self._read(folders[1:]), self.keys, [_VERSION]))
+        return rows.select(*self.schema.fieldNames())
 
-        `needed` holds stored or cached values of some key columns. If they are few enough to broadcast, all
-        other rows are left out at the scan, so that a small update does not shuffle a large table.
+    def read_for_update(self, needed: DataFrame, before: int | None = None) -> DataFrame:
+        """At least the rows that match `needed`, stored or cached values of some key columns.
+
+        If those are few enough to broadcast, all other rows are left out at the scan, so that a small update does
+        not shuffle a large table.
         """
         folders = self._live_folders(before)
-        snapshot = _read_folders(self.spark, self.root, folders[:1], self._stored_schema)
-        changes = _read_folders(self.spark, self.root, folders[1:], self._stored_schema)
-        if needed is not None and folders and fits_broadcast(needed):
-            snapshot, changes = (_key_join(part, F.broadcast(needed), "left_semi") for part in (snapshot, changes))
+        rows = self._read(folders)
+        if folders and fits_broadcast(needed):
+            rows = _key_join(rows, F.broadcast(needed), "left_semi")
         if len(folders) > 1:
-            snapshot = self._applied(snapshot, latest_per_key(changes, self.keys, [_VERSION]))
-        return snapshot.select(*self.schema.fieldNames())
+            rows = latest_per_key(rows, self.keys, [_VERSION]).where(~F.col(DELETED))
+        return rows.select(*self.schema.fieldNames())
+
+    def with_stored(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """Add `stored` to cached rows with distinct, non-null keys: the table's row for that key, or null."""
+        stored = self.read_for_update(rows.select(*self.keys), before)
+        return rows.join(stored.select(*self.keys, F.struct("*").alias("stored")), list(self.keys), "left")
 
     def merge(self, changes: DataFrame, version: int | None = None) -> bool:
         """Insert or replace the rows, one per key; delete those whose optional `DELETED` column is true.
@@ -128,6 +140,9 @@ class KeyedTable:
                 live = [folder] if folder.endswith(_SNAPSHOT) else [*live, folder]
         return live
 
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        return _read_folders(self.spark, self.root, folders, self._stored_schema)
+
     def _applied(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = _key_join(rows, changes.select(*self.keys), "left_anti")
         return changes.where(~F.col(DELETED)).unionByName(untouched)

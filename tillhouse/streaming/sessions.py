@@ -30,7 +30,7 @@ class PayerSessions:
     def update(self, events: DataFrame, batch: int) -> None:
         """Apply one batch. It sees both tables as they were before it, so a retry computes the same changes."""
         new_events = self.events.write_unseen(batch, events)
-        stored = self.sessions.read(before=batch, needed=new_events.select("payer_id").distinct())
+        stored = self.sessions.read_for_update(new_events.select("payer_id").distinct(), before=batch)
         self.sessions.merge(_session_changes(stored, new_events), batch)
 
 

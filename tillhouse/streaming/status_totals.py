@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money_sum
-from tillhouse.lake.orders import RECENCY, current_orders
+from tillhouse.lake.orders import current_orders, supersedes
 from tillhouse.schemas import INSTANT, LONG, MONEY, TEXT, record
 from tillhouse.sources.scratch import cached
 from tillhouse.sources.versioned import DELETED, KeyedTable
@@ -28,17 +28,16 @@ class StatusTotals:
 
     def update(self, documents: DataFrame, batch: int) -> None:
         """Apply one batch. It sees both tables as they were before it, so a retry computes the same changes."""
-        with cached(current_orders(documents, *_GROUP, "amount")) as arrived:
-            known = self.states.read(before=batch, needed=arrived.select("order_id"))
-            paired = arrived.join(known.select("order_id", F.struct("*").alias("old")), "order_id", "left")
-            is_newer = F.struct(*RECENCY) > F.struct(*[f"old.{name}" for name in RECENCY])
-            with cached(paired.where(F.col("old").isNull() | is_newer)) as moves:
-                self.states.merge(moves, batch)
-                self.totals.merge(self._moved_totals(moves, batch), batch)
+        with (
+            cached(current_orders(documents, *_GROUP, "amount")) as arrived,
+            cached(self.states.with_stored(arrived, before=batch).where(supersedes(F.col("stored")))) as moves,
+        ):
+            self.states.merge(moves, batch)
+            self.totals.merge(self._moved_totals(moves, batch), batch)
 
     def _moved_totals(self, moves: DataFrame, batch: int) -> DataFrame:
         entering = moves.select(*_GROUP, F.lit(1), "amount")
-        leaving = moves.where(F.col("old").isNotNull()).select("old.*").select(*_GROUP, F.lit(-1), -F.col("amount"))
+        leaving = moves.dropna(subset="stored").select("stored.*").select(*_GROUP, F.lit(-1), -F.col("amount"))
         return (
             self.totals.read(before=batch)
             .union(entering)
