@@ -78,7 +78,8 @@ def test_rebuilding_silver_leaves_nothing_of_the_run_before(spark, edge_orders,
 
 def test_gold_figures_and_their_order(edge_orders):
     day, category, method, country = (
-        tuples(table.sorted(gold.summarize(to_silver(edge_orders), table))) for table in gold.GOLD_TABLES
+        tuples(gold.summarize(to_silver(edge_orders), table).orderBy(table.reading_order()))
+        for table in gold.GOLD_TABLES
     )
     assert day == figures(
         (None, 1, 4.0, 0.0, 4.0, 0),

@@ -59,9 +59,10 @@ class GoldTable:
         measures = [F.col(figure).alias(column) for column, figure in self.measures.items()]
         return figures.select(self.key, *measures, *extra_columns)
 
-    def sorted(self, summary: DataFrame) -> DataFrame:
-        """The summary in reading order: by its ranking column, descending, then by key with null first."""
-        return summary.orderBy(*([F.desc(self.ranked_by)] if self.ranked_by else []), self.key)
+    def reading_order(self) -> list[Column]:
+        """The sort order: by the ranking column, descending, then by key with null first."""
+        ranking = [F.desc(self.ranked_by)] if self.ranked_by else []
+        return [*ranking, F.asc(self.key)]
 
 
 # `total_revenue` covers all statuses in the daily table, but only completed orders in the other three.
@@ -121,7 +122,7 @@ def rebuild_gold(
 
     def write(table: GoldTable) -> None:
         summary = table.present(totals.where(F.col("grouped_by") == table.key))
-        table.sorted(summary).write.mode("overwrite").parquet(f"{gold}/{table.name}")
+        summary.sortWithinPartitions(table.reading_order()).write.mode("overwrite").parquet(f"{gold}/{table.name}")
 
     in_parallel(silver.sparkSession, write, tables)
     log.info("Gold at %s: wrote %s", gold, ", ".join(table.name for table in tables))

@@ -123,4 +123,4 @@ def payer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _summary(spark: SparkSession, data_dir: str, table: gold.GoldTable) -> DataFrame:
-    return table.sorted(gold.summarize(to_silver(read_documents(spark, data_dir)), table))
+    return gold.summarize(to_silver(read_documents(spark, data_dir)), table).orderBy(table.reading_order())

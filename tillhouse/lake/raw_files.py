@@ -116,8 +116,8 @@ def scan_records(files: DataFrame) -> DataFrame:
 def rebuild_silver_from_files(files: DataFrame, silver: str, quarantine: str) -> FileLoad:
     """Replace Silver with the files' usable records, and the quarantine with what could not be used.
 
-    A quarantine row names a `path` and a `reason`, and for a skipped record holds its position and JSON text.
-    Parsing is the bulk of the work, so it is done once for both outputs.
+    A quarantine row names a `path` and a `reason`, and for a skipped record holds its position and its JSON, with
+    fractions in quotes. Parsing is the bulk of the work, so it is done once for both outputs.
     """
     is_record, is_skipped = F.col("record_index").isNotNull(), F.col("order").isNull()
     reason = (

@@ -67,7 +67,7 @@ def category_share(silver: DataFrame) -> DataFrame:
 
 def top_countries(silver: DataFrame, count: int = 10) -> DataFrame:
     """The payer countries with the most completed revenue, numbered from 1."""
-    leaders = COUNTRY_SUMMARY.sorted(summarize(silver, COUNTRY_SUMMARY)).limit(count)
+    leaders = summarize(silver, COUNTRY_SUMMARY).orderBy(COUNTRY_SUMMARY.reading_order()).limit(count)
     entry = F.struct((-F.col("total_revenue")).alias("negated_revenue"), *leaders.columns)
     table = leaders.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     placed = table.select(F.posexplode("entries").alias("index", "entry"))

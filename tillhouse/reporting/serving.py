@@ -3,18 +3,20 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VarcharType
 
 from tillhouse.lake.gold import GOLD_TABLES, GoldTable, read_gold
+from tillhouse.schemas import TEXT
 from tillhouse.sources.databases import Database
 from tillhouse.sources.parallel import in_parallel
+from tillhouse.sources.tables import overwrite
 
 log = logging.getLogger(__name__)
 
 # The longest key, in characters, that each serving table takes.
-KEY_LENGTHS = {"product_category": 100, "payment_method": 100, "country_code": 10}
+KEY_LENGTHS = {"order_date": 100, "product_category": 100, "payment_method": 100, "country_code": 10}
 
 
 @dataclass(frozen=True)
@@ -29,12 +31,9 @@ class TableLoad:
 
 def serving_schema(table: GoldTable) -> StructType:
     """The Gold table's columns, with a length limit on a text key."""
-    return StructType(
-        [
-            StructField(column.name, VarcharType(KEY_LENGTHS[column.name])) if column.name in KEY_LENGTHS else column
-            for column in table.schema
-        ]
-    )
+    key, *measures = table.schema.fields
+    key_type = VarcharType(KEY_LENGTHS[key.name]) if key.dataType == TEXT else key.dataType
+    return StructType([StructField(key.name, key_type), *measures])
 
 
 def refresh_serving(spark: SparkSession, gold: str, database: Database, set_aside: str) -> list[TableLoad]:
@@ -47,7 +46,8 @@ def refresh_serving(spark: SparkSession, gold: str, database: Database, set_asid
         database.create_if_absent(table.name, serving_schema(table))
     loads = in_parallel(spark, lambda table: _load(spark, gold, table, database, set_aside), GOLD_TABLES)
     for load in loads:
-        log.log(logging.INFO if load.replaced and not load.rows_set_aside else logging.WARNING, "Serving: %s", load)
+        is_complete = load.replaced and not load.rows_set_aside
+        log.log(logging.INFO if is_complete else logging.WARNING, "Serving: %s", load)
     return loads
 
 
@@ -55,10 +55,11 @@ def _load(spark: SparkSession, gold: str, table: GoldTable, database: Database,
     summary = read_gold(spark, gold, table)
     if summary is None:
         return TableLoad(table.name, replaced=False)
-    too_long = F.lit(False)
-    if table.key in KEY_LENGTHS:
-        too_long = F.coalesce(F.length(table.key), F.lit(0)) > KEY_LENGTHS[table.key]
-        summary.where(too_long).write.mode("overwrite").parquet(f"{set_aside}/{table.name}")
-    rows_loaded, rows_set_aside = summary.agg(F.count_if(~too_long), F.count_if(too_long)).first()
+    key_length = F.coalesce(F.length(F.col(table.key).cast("string")), F.lit(0))
+    too_long, counts = key_length > KEY_LENGTHS[table.key], Observation()
+    counted = summary.observe(
+        counts, F.count_if(~too_long).alias("rows_loaded"), F.count_if(too_long).alias("rows_set_aside")
+    )
+    overwrite(counted.where(too_long), f"{set_aside}/{table.name}")
     database.replace_rows(table.name, summary.where(~too_long))
-    return TableLoad(table.name, True, rows_loaded, rows_set_aside)
+    return TableLoad(table.name, replaced=True, **counts.get)

@@ -36,7 +36,7 @@ def _empty_files(scan: DataFrame) -> DataFrame:
     spark = scan.sparkSession
     listed = spark.createDataFrame([(unquote(uri),) for uri in scan.inputFiles()], "uri string")
     skipped = listed.join(scan.select("path"), _plain_uri(F.col("uri")) == _plain_uri(F.col("path")), "left_anti")
-    rows = [(row.uri, 0, storage.modified_at(spark, row.uri), "") for row in skipped.toLocalIterator()]
+    rows = [(row.uri, *storage.size_and_time(spark, row.uri), "") for row in skipped.toLocalIterator()]
     return spark.createDataFrame(rows, _FILE)
 
 

@@ -31,10 +31,11 @@ def total_bytes(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
-def modified_at(spark: SparkSession, location: str) -> datetime:
-    """When a file was last changed."""
+def size_and_time(spark: SparkSession, location: str) -> tuple[int, datetime]:
+    """A file's length in bytes, and when it was last changed."""
     file_system, path = resolve(spark, location)
-    return datetime.fromtimestamp(file_system.getFileStatus(path).getModificationTime() / 1000, UTC)
+    status = file_system.getFileStatus(path)
+    return status.getLen(), datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
 
 
 def finished_writes(spark: SparkSession, root: str) -> list[str]:

@@ -10,41 +10,45 @@ from tillhouse.streaming.replay import replay
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver, appended to as documents arrive, exactly once across restarts."""
-    return replay(ingest.append_to_silver, read_documents(spark, data_dir))
+    return replay(ingest.append_to_silver, _documents(spark, data_dir))
 
 
 def stream_order_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state of an order passed on once, however often the source sends it."""
-    states = replay(ingest.append_distinct_states, read_documents(spark, data_dir))
+    states = replay(ingest.append_distinct_states, _documents(spark, data_dir))
     return states.select(F.col("id").alias("order_id"), "status", "update_time", "doc_no")
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily revenue summary, kept current with late orders counted on their own date."""
-    return replay(summaries.maintain_daily_revenue, read_documents(spark, data_dir))
+    return replay(summaries.maintain_daily_revenue, _documents(spark, data_dir))
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the quality rules per upload day, counted as documents arrive."""
-    return replay(summaries.maintain_quality_counts, read_documents(spark, data_dir))
+    return replay(summaries.maintain_quality_counts, _documents(spark, data_dir))
 
 
 def stream_refund_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's refund rate over a sliding week of order updates."""
-    return replay(summaries.maintain_refund_rates, read_documents(spark, data_dir))
+    return replay(summaries.maintain_refund_rates, _documents(spark, data_dir))
 
 
 def stream_status_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live totals of orders and money per status, in which an order moves when its status changes."""
-    return replay(status_totals.maintain_status_totals, read_documents(spark, data_dir))
+    return replay(status_totals.maintain_status_totals, _documents(spark, data_dir))
 
 
 def stream_payer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payer's shopping sessions, merged when a late order bridges two."""
-    return replay(sessions.maintain_payer_sessions, read_documents(spark, data_dir))
+    return replay(sessions.maintain_payer_sessions, _documents(spark, data_dir))
 
 
 def stream_fetch_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order documents matched with the API responses fetched within a day of their update."""
     responses = read_table(spark, data_dir, "api_responses")
-    return replay(fetch_match.append_fetch_matches, read_documents(spark, data_dir), responses)
+    return replay(fetch_match.append_fetch_matches, _documents(spark, data_dir), responses)
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_documents(spark, data_dir, use_all_cores=True)
