@@ -19,12 +19,13 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session gets a temporary one if it has none."""
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    checkpoints = context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or checkpoints
     if not folder:
         if not context.master.startswith("local"):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tillhouse-")
-    if context.getCheckpointDir() is None:
+    if checkpoints is None or not checkpoints.startswith(storage.qualified(spark, folder)):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
