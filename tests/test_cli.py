@@ -3,9 +3,11 @@
 import json
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from tests.support.compare import assert_matches_sql, assert_rows
-from tests.support.rows import order
+from tests.support.rows import order, stamped, write_tables
 from tillhouse.cli import main
 from tillhouse.lake.incremental import CurrentOrders, DailySummary
 from tillhouse.lake.silver import read_silver
@@ -73,9 +75,17 @@ def test_a_mistyped_location_destroys_nothing(run, tmp_path, capsys):
     kept = tmp_path / "lake/bronze/kept.json"
     kept.parent.mkdir(parents=True)
     kept.write_text("[]")
-    with pytest.raises(SystemExit):
-        run("build-silver --bronze {out}/lake/bronze --silver file:{out}/lake/")
-    assert "writing --silver would overwrite --bronze" in capsys.readouterr().err
+    daily = "daily --lake {out}/lake --run-id a --run-date 2025-01-31 --documents "
+    overlapping = [
+        "build-silver --bronze {out}/lake/bronze --silver file:{out}/lake/",
+        "query --name daily_revenue --data {out}/lake --output {out}/lake/bronze",
+        daily + "{out}/lake/silver/inbox",
+        daily + "{bronze_orders} --silver {out}/lake/bronze",
+    ]
+    for line in overlapping:
+        with pytest.raises(SystemExit):
+            run(line)
+        assert "would overwrite" in capsys.readouterr().err
     with pytest.raises(FileNotFoundError):
         run("import-files --files {out}/absent --silver {out}/lake --quarantine {out}/quarantine")
     with pytest.raises(ValueError, match="lacks doc_no"):
@@ -83,6 +93,15 @@ def test_a_mistyped_location_destroys_nothing(run, tmp_path, capsys):
     assert kept.exists()
 
 
+@pytest.mark.parametrize(
+    "job", ["gate-batches --silver {out}/silver --held {out}/held", "refresh-daily-revenue --table {out}/days"]
+)
+def test_a_document_without_a_batch_fails_the_job(run, tmp_path, job):
+    write_tables(tmp_path, bronze_orders=stamped([order(), order(batch_id=None)]))
+    with pytest.raises((PySparkException, Py4JJavaError), match="lacks doc_no, batch_id or ingested_at"):
+        run(job + " --documents {out}/bronze_orders.parquet")
+
+
 def test_the_incremental_and_history_tables(spark, run, tables, tmp_path):
     run("merge-orders --documents {bronze_orders} --table {out}/orders")
     run("refresh-daily-revenue --documents {bronze_orders} --table {out}/days")

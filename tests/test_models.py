@@ -55,6 +55,19 @@ def test_a_score_ignores_how_its_order_ended_and_copes_with_missing_values(spark
     assert len(refunded) == 2 and all(0 < score < 1 for score in refunded.values())
 
 
+def test_a_failed_retraining_leaves_the_stored_model_whole(spark, tmp_path, monkeypatch):
+    def labelled(*statuses):
+        orders = [order(str(n), status, payer=payer(f"P{n % 2}")) for n, status in enumerate(statuses * 6)]
+        return outcomes.labelled_orders(documents(spark, *orders), outcomes.REFUND)
+
+    orders = labelled("REFUNDED", "COMPLETED")
+    scores = tuples(outcomes.OutcomeModel.train(orders, str(tmp_path)).score(orders))
+    monkeypatch.setattr(outcomes.PipelineModel, "write", lambda _: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        outcomes.OutcomeModel.train(labelled("COMPLETED", "REFUNDED"), str(tmp_path))
+    assert_rows(outcomes.OutcomeModel.load(spark, str(tmp_path)).score(orders), scores)
+
+
 def test_the_forecast_is_close_to_what_happened(spark, large_dir):
     _, errors = forecast.backtest(to_silver(read_documents(spark, large_dir)), FORECAST_START)
     assert errors.actual_orders >= 10_000

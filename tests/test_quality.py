@@ -12,7 +12,9 @@ from tillhouse.lake.silver import read_silver, rebuild_silver, to_silver
 from tillhouse.plain_sql import statement
 from tillhouse.quality import gates, queries
 from tillhouse.quality.drift import schema_drift
+from tillhouse.quality.listings import stale_files
 from tillhouse.quality.report import Verdict, quality_report, verdict_of
+from tillhouse.sources.folders import list_lake
 
 
 def raw_files(spark, *contents):
@@ -85,6 +87,14 @@ def test_a_batch_at_the_limit_is_published_and_one_beyond_it_is_held_unchanged(s
     assert_rows(spark.read.parquet(held), received.where("batch_id = 'beyond'"))
 
 
+def test_a_partition_left_over_in_a_real_silver_folder_is_stale(spark, tmp_path):
+    for status in ("REFUNDED", "COMPLETED"):
+        rows = to_silver(documents(spark, order(status=status)))
+        rows.write.mode("append").partitionBy("order_status").parquet(str(tmp_path))
+    stale = stale_files(list_lake(spark, {"silver": str(tmp_path)}))
+    assert_rows(stale.select(F.substring_index("path", "/", 2)), [("silver/order_status=REFUNDED",)])
+
+
 def test_drift_descends_to_any_depth_and_skips_what_is_not_json(spark):
     files = raw_files(spark, '{"a":' + "[" * 60 + "true" + "]" * 60 + "}", '{"b":NaN}', '[[{"c":1}]]')
     found = dict(tuples(schema_drift(files).select("field_path", "json_type")))

@@ -55,6 +55,13 @@ def test_a_local_session_without_a_shared_folder_gets_one():
     assert Path(shared_folder(session_on("local[2]", None))).is_dir()
 
 
+def test_checkpoints_follow_the_sessions_setting(spark):
+    folder = shared_folder(spark)
+    spark.sparkContext.setCheckpointDir(f"{folder}-old")
+    assert shared_folder(spark) == folder
+    assert f"{folder}/" in spark.sparkContext.getCheckpointDir()
+
+
 def test_a_temporary_folder_goes_and_its_neighbours_stay(spark):
     with temporary_folder(spark, "outer") as outer:
         with temporary_folder(spark, "inner") as inner:

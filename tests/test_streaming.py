@@ -78,9 +78,9 @@ def test_each_state_passes_once_as_a_whole_document(spark, awkward_dir):
 def test_a_replay_delivers_every_row_once_in_several_batches_and_two_runs(spark, awkward_dir):
     batches_per_run = []
 
-    def job(stream, _location, run):
+    def job(stream, location, run):
         batches_per_run.append([])
-        run.execute(stream.writeStream.foreachBatch(lambda rows, _: batches_per_run[-1].append(tuples(rows))))
+        run.execute(stream.writeStream.foreachBatch(lambda rows, _: batches_per_run[-1].append(tuples(rows))), location)
 
     replay(job, read_documents(spark, awkward_dir))
     assert [len(batches) for batches in batches_per_run] == [2, 1]
@@ -88,6 +88,16 @@ def test_a_replay_delivers_every_row_once_in_several_batches_and_two_runs(spark,
     assert_rows(read_documents(spark, awkward_dir), delivered)
 
 
+@pytest.mark.parametrize(("table", "checkpoint"), [("table", "another"), ("another", "checkpoint")])
+def test_a_table_and_its_checkpoint_only_run_together(spark, inbox, drain, tmp_path, table, checkpoint):
+    inbox.send(order())
+    drain(ingest.append_to_silver)
+    inbox.send(order())
+    with pytest.raises(ValueError, match="was not written from"):
+        ingest.append_to_silver(inbox.stream, str(tmp_path / table), StreamRun(spark, str(tmp_path / checkpoint)))
+    assert drain(ingest.append_to_silver).count() == 2
+
+
 def test_large_state_is_kept_on_disk_without_changing_the_session(spark, inbox, drain, tmp_path):
     settings = spark.conf.getAll
     inbox.send(order())

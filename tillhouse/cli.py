@@ -5,7 +5,6 @@ import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
-from itertools import permutations
 from typing import Literal, get_args, get_origin
 
 from pyspark.sql import SparkSession
@@ -24,9 +23,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"tillhouse {name}")
-    if clash := _clash(spark, COMMANDS[name], options):
-        parser.error(clash)
-    return 1 if COMMANDS[name](spark, **options) is False else 0
+    command = COMMANDS[name]
+    try:
+        storage.require_apart(spark, _given(command, options, Output), _given(command, options, Location))
+        return 1 if command(spark, **options) is False else 0
+    except storage.OverlapError as error:
+        parser.error(str(error))
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -63,14 +65,10 @@ def _accepted_values(parameter: inspect.Parameter) -> dict:
     return {"type": date.fromisoformat if value_type is date else value_type, "metavar": value_type.__name__.upper()}
 
 
-def _clash(spark: SparkSession, command: Callable, options: Mapping[str, str]) -> str | None:
-    """A complaint if another of the command's locations lies in an output, where a write would destroy it."""
-    folders = [
-        (parameter, storage.qualified(spark, options[parameter.name]).rstrip("/") + "/")
+def _given(command: Callable, options: Mapping[str, str], value_type: type) -> dict[str, str]:
+    """The options of one type that have a value, by flag."""
+    return {
+        _flag(parameter): options[parameter.name]
         for parameter in _parameters(command)
-        if _value_type(parameter) in (Location, Output) and options[parameter.name] is not None
-    ]
-    for (outer, outer_folder), (inner, inner_folder) in permutations(folders, 2):
-        if _value_type(outer) is Output and inner_folder.startswith(outer_folder):
-            return f"writing {_flag(outer)} would overwrite {_flag(inner)}"
-    return None
+        if _value_type(parameter) is value_type and options[parameter.name] is not None
+    }

@@ -6,11 +6,13 @@ A command that returns False makes the process exit with a non-zero status.
 import json
 import logging
 from collections.abc import Callable
+from dataclasses import asdict
 from datetime import UTC, date, datetime
 from pathlib import Path
 from typing import Literal, NewType
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.catalog import all_queries
 from tillhouse.functions.times import midnight
@@ -75,9 +77,9 @@ def daily(
     lake: Location,
     run_id: str,
     run_date: date,
-    bronze: Output | None = None,
-    silver: Output | None = None,
-    gold: Output | None = None,
+    bronze: Location | None = None,
+    silver: Location | None = None,
+    gold: Location | None = None,
     database: str = "serving",
     jdbc: Path | None = None,
     stop_after: Literal[*STEPS] = "serving",
@@ -88,7 +90,9 @@ def daily(
     """
     usual = Lake.under(lake)
     layers = Lake(bronze or usual.bronze, silver or usual.silver, gold or usual.gold, usual.runs)
-    run = DailyRun(spark, layers, _database(spark, database, f"{lake}/serving", jdbc), run_id, run_date)
+    serving = f"{lake}/serving"
+    storage.require_apart(spark, asdict(layers) | {"serving": serving}, {"documents": documents})
+    run = DailyRun(spark, layers, _database(spark, database, serving, jdbc), run_id, run_date)
     try:
         run.execute(_documents(spark, documents), stop_after)
     except MissingDataError as error:
@@ -301,7 +305,10 @@ def query(spark: SparkSession, name: Literal[*all_queries()], data: Location, ou
 
 
 def _documents(spark: SparkSession, location: str) -> DataFrame:
-    return read_as(spark, location, "bronze_orders")
+    """The documents at a location. One without its arrival stamps fails the job rather than vanishing in a join."""
+    is_stamped = F.col("doc_no").isNotNull() & F.col("batch_id").isNotNull() & F.col("ingested_at").isNotNull()
+    complaint = f"a document in {location} lacks doc_no, batch_id or ingested_at"
+    return read_as(spark, location, "bronze_orders").where(F.assert_true(is_stamped, complaint).isNull())
 
 
 def _raw_files(spark: SparkSession, location: str, layout: Layout) -> DataFrame:

@@ -47,7 +47,7 @@ def money_sum(amount: str | Column, where: Column | None = None) -> Column:
     """Aggregate: the sum of `amount` over the rows that meet `where`, 0 if there are none."""
     amount = F.col(amount) if isinstance(amount, str) else amount
     counted = amount if where is None else F.when(where, amount)
-    return F.coalesce(F.sum(counted).cast(MONEY), zero())
+    return F.coalesce(F.sum(counted), zero()).cast(MONEY)
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

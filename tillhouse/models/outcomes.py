@@ -28,6 +28,7 @@ PAYER_PRIOR_ORDERS = 5
 _TEXT_FEATURES = ("payment_method", "category", "country_code", "currency")
 _NUMBER_FEATURES = ("log_amount", "log_amount_squared", "lacks_amount", "log_units", "payer_tendency")
 _TYPICAL_AMOUNT = 100
+_WEIGHT_PRECISION = 4
 
 
 @dataclass(frozen=True)
@@ -66,23 +67,22 @@ class OutcomeModel:
         order_count, base_rate = orders.agg(F.count("*"), F.avg("label")).first()
         surprise = F.col("label") - F.lit(base_rate or 0.0)
         records = orders.where(non_empty("payer_id")).groupBy("payer_id")
-        payers = overwrite(
-            records.agg(F.count("*").alias("payer_orders"), F.sum(surprise).alias("payer_surprise")),
-            f"{location}/payers",
-        )
+        payers = checkpointed(records.agg(F.count("*").alias("payer_orders"), F.sum(surprise).alias("payer_surprise")))
         # An order's own outcome is taken out of its payer's record, as it will be unknown when scoring.
         examples = _with_features(orders, payers, own_orders=F.lit(1), own_surprise=surprise)
-        regression = LogisticRegression(regParam=4 / (order_count + 1), standardization=False, maxIter=25, tol=1e-5)
-        hasher = FeatureHasher(inputCols=[*_TEXT_FEATURES, *_NUMBER_FEATURES], outputCol="features", numFeatures=8192)
-        pipeline = Pipeline(stages=[hasher, regression]).fit(_with_laplace_prior(examples))
+        pipeline = _estimator(order_count).fit(_with_laplace_prior(examples))
+
+        # The payers go first and under the pipeline's id, so a stop cannot pair a pipeline with another's table.
+        payers.write.parquet(f"{location}/payers/{pipeline.uid}")
         pipeline.write().overwrite().save(f"{location}/pipeline")
         # A freshly fitted model refers to its session, which cannot be sent to tasks once it has observed metrics.
-        return cls(PipelineModel.load(f"{location}/pipeline"), payers)
+        return cls.load(orders.sparkSession, location)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "OutcomeModel":
         """Read a stored model."""
-        return cls(PipelineModel.load(f"{location}/pipeline"), spark.read.parquet(f"{location}/payers"))
+        pipeline = PipelineModel.load(f"{location}/pipeline")
+        return cls(pipeline, spark.read.parquet(f"{location}/payers/{pipeline.uid}"))
 
     def score(self, orders: DataFrame) -> DataFrame:
         """Add `score`, the outcome's probability, to `checkout_orders`. Missing and unseen values are neutral."""
@@ -138,6 +138,13 @@ def evaluate(scores: DataFrame, label: str) -> Evaluation:
     return Evaluation(*figures.first())
 
 
+def _estimator(order_count: int) -> Pipeline:
+    """The penalty is a fixed prior on each weight, so it tames rare values and fades as the orders grow."""
+    hasher = FeatureHasher(inputCols=[*_TEXT_FEATURES, *_NUMBER_FEATURES], outputCol="features", numFeatures=8192)
+    penalty = _WEIGHT_PRECISION / (order_count + 1)
+    return Pipeline(stages=[hasher, LogisticRegression(regParam=penalty, standardization=False, maxIter=25, tol=1e-5)])
+
+
 def _with_features(orders: DataFrame, payers: DataFrame, own_orders: Column, own_surprise: Column) -> DataFrame:
     tendency = (F.col("payer_surprise") - own_surprise) / (F.col("payer_orders") - own_orders + PAYER_PRIOR_ORDERS)
     log_amount = F.when(F.col("amount") > 0, F.log(F.col("amount").cast("double") / _TYPICAL_AMOUNT))

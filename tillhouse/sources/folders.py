@@ -52,12 +52,17 @@ def read_json_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def list_lake(spark: SparkSession, layers: Mapping[str, str], listing_id: int = 0) -> DataFrame:
-    """List the files in each layer's folder, in the form of the stored `lake_listings` table."""
+    """List the files in each layer's folder, in the form of the stored `lake_listings` table.
+
+    There, a path starts with its table's folder. A layer that is itself one partitioned table, as Silver is, gets the
+    layer's name put in that place.
+    """
+    starts_with_partition = F.substring_index("path", "/", 1).contains("=")
     listings = [
         read_files(spark, folder).select(
             F.lit(listing_id).cast("long").alias("listing_id"),
             F.lit(layer).alias("layer"),
-            "path",
+            F.concat_ws("/", F.when(starts_with_partition, layer), "path").alias("path"),
             F.lit(False).alias("is_directory"),
             "content_length",
             "modified_at",

@@ -25,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tillhouse-")
-    if checkpoints is None or not checkpoints.startswith(storage.qualified(spark, folder)):
+    if checkpoints is None or not storage.lies_within(spark, checkpoints, folder):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

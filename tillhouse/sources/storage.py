@@ -1,12 +1,18 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
 import re
+from collections.abc import Mapping
 from datetime import UTC, datetime
+from itertools import product
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class OverlapError(ValueError):
+    """An output overlaps another location, which a write to it could destroy."""
+
+
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a location, and the location as a Hadoop path."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -19,6 +25,19 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def lies_within(spark: SparkSession, location: str, folder: str) -> bool:
+    """Whether a location is the folder or anything under it."""
+    inner, outer = (qualified(spark, path).rstrip("/") + "/" for path in (location, folder))
+    return inner.startswith(outer)
+
+
+def require_apart(spark: SparkSession, outputs: Mapping[str, str], inputs: Mapping[str, str]) -> None:
+    """Raise `OverlapError` if one of the named outputs holds, or lies in, any other of the locations."""
+    for (name, output), (other_name, other) in product(outputs.items(), {**inputs, **outputs}.items()):
+        if name != other_name and (lies_within(spark, other, output) or lies_within(spark, output, other)):
+            raise OverlapError(f"writing {name} would overwrite {other_name}")
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
     file_system, path = resolve(spark, location)

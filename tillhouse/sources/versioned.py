@@ -113,7 +113,7 @@ class KeyedTable:
         if version == next_version - 1:
             return False
         if version < next_version:
-            raise ValueError(f"{self.root} is past version {version}; a stream must keep its table's checkpoint")
+            raise ValueError(f"{self.root} is past version {version}")
 
         def stamped(rows: DataFrame) -> DataFrame:
             deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)

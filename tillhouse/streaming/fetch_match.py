@@ -62,7 +62,8 @@ def append_fetch_matches(documents: DataFrame, responses: DataFrame, location: s
         "response_no", "order_id", "fetched_at", js.text_at(F.col("order"), "$.status").alias("api_status")
     )
     tables = FetchMatches(documents.sparkSession, location)
-    run.execute(updates.unionByName(fetches, allowMissingColumns=True).writeStream.foreachBatch(tables.update))
+    arrivals = updates.unionByName(fetches, allowMissingColumns=True)
+    run.execute(arrivals.writeStream.foreachBatch(tables.update), location)
     return tables.matches.read()
 
 

@@ -14,7 +14,8 @@ STATE_KEY = ("id", "status", "update_time")
 
 def append_to_silver(documents: DataFrame, silver: str, run: StreamRun) -> DataFrame:
     """Append the arriving documents' rows to Silver, and return the stored table."""
-    run.execute(to_silver(documents).writeStream.format("parquet").partitionBy(PARTITION_COLUMN).option("path", silver))
+    writer = to_silver(documents).writeStream.format("parquet").partitionBy(PARTITION_COLUMN)
+    run.execute(writer.option("path", silver), silver)
     return read_silver(documents.sparkSession, silver)
 
 
@@ -31,5 +32,5 @@ def append_distinct_states(documents: DataFrame, location: str, run: StreamRun)
         .drop("_salt")
         .dropDuplicates(list(STATE_KEY))
     )
-    run.execute(distinct.writeStream.format("parquet").option("path", location), LARGE_STATE)
+    run.execute(distinct.writeStream.format("parquet").option("path", location), location, LARGE_STATE)
     return documents.sparkSession.read.schema(documents.schema).parquet(location)

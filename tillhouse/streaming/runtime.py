@@ -1,5 +1,6 @@
 """Reading an inbox folder as a stream, and running a stream from its checkpoint."""
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -8,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tillhouse.session import default_settings
+from tillhouse.sources import storage
 
 # For state that grows with the data: keep it on disk, and upload only what each batch changes.
 LARGE_STATE = {
@@ -17,6 +19,8 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_PAIRING_NOTE = "_stream"
+
 
 def read_inbox(spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that appear at any depth under a folder."""
@@ -37,8 +41,9 @@ class StreamRun:
     checkpoint: str
     interval: str | None = None
 
-    def execute(self, writer: DataStreamWriter, settings: Mapping[str, str] | None = None) -> None:
-        """Run the stream until it ends. `settings` apply to this stream, unless the session has its own."""
+    def execute(self, writer: DataStreamWriter, table: str, settings: Mapping[str, str] | None = None) -> None:
+        """Run the stream that writes `table` until it ends. `settings` apply unless the session has its own."""
+        self._pair_with(table)
         # Spark cannot merge small partitions of state, so its default of 200 suits few clusters.
         defaults = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism), **(settings or {})}
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -48,3 +53,17 @@ class StreamRun:
             query.awaitTermination()
         finally:
             query.stop()
+
+    def _pair_with(self, table: str) -> None:
+        """Mark table and checkpoint as a pair on the first start, and insist on that pair ever after.
+
+        A new checkpoint numbers its batches from 0 again, and the table would skip them as already written.
+        """
+        own_note, table_note = f"{self.checkpoint}/{_PAIRING_NOTE}", f"{table}/{_PAIRING_NOTE}"
+        own_mark, table_mark = (storage.read_note(self.spark, note) for note in (own_note, table_note))
+        if not table_mark and not storage.exists(self.spark, f"{self.checkpoint}/offsets"):
+            mark = uuid.uuid4().hex
+            storage.write_note(self.spark, own_note, mark)
+            storage.write_note(self.spark, table_note, mark)
+        elif own_mark != table_mark:
+            raise ValueError(f"{table} was not written from {self.checkpoint}; start over with both new")

@@ -42,7 +42,7 @@ def maintain_payer_sessions(documents: DataFrame, location: str, run: StreamRun)
         .select(*_EVENT.fieldNames())
     )
     tables = PayerSessions(documents.sparkSession, location)
-    run.execute(events.writeStream.foreachBatch(tables.update))
+    run.execute(events.writeStream.foreachBatch(tables.update), location)
     return tables.sessions.read()
 
 

@@ -51,5 +51,5 @@ class StatusTotals:
 def maintain_status_totals(documents: DataFrame, location: str, run: StreamRun) -> DataFrame:
     """Keep the number and amount of current orders per status and currency up to date, and return them."""
     tables = StatusTotals(documents.sparkSession, location)
-    run.execute(documents.writeStream.foreachBatch(tables.update))
+    run.execute(documents.writeStream.foreachBatch(tables.update), location)
     return tables.totals.read()

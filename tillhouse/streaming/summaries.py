@@ -51,5 +51,5 @@ def _maintain(aggregate: DataFrame, keys: Sequence[str], location: str, run: Str
                 # The table has this batch from before a stop, but Spark's state advances only if it is read.
                 changes.count()
 
-    run.execute(aggregate.writeStream.outputMode("update").foreachBatch(store))
+    run.execute(aggregate.writeStream.outputMode("update").foreachBatch(store), location)
     return table.read()
