@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.sources.tables import TABLE_SCHEMAS
 
@@ -40,6 +41,12 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     assert_rows(actual, expected)
 
 
+def busiest_task_share(rows: DataFrame) -> float:
+    """The greatest share of the rows that any one task produces."""
+    sizes = [size for _, size in tuples(rows.groupBy(F.spark_partition_id()).count())]
+    return max(sizes) / sum(sizes)
+
+
 def _plain(value):
     if isinstance(value, datetime):
         return value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)

@@ -9,7 +9,7 @@ from itertools import combinations, groupby, islice
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_rows, tuples
+from tests.support.compare import assert_rows, busiest_task_share, tuples
 from tillhouse.operators import itemsets, joins
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.latest import latest_per_key
@@ -38,11 +38,6 @@ def in_order(events):
     return [sorted(event for event in events if event[0] == key) for key in {event[0] for event in events}]
 
 
-def busiest_task_share(rows):
-    sizes = [size for _, size in tuples(rows.groupBy(F.spark_partition_id()).count())]
-    return max(sizes) / sum(sizes)
-
-
 def test_latest_per_key_ranks_null_lowest_and_aggregates_all_rows(spark):
     rows = as_frame(spark, [("a", None, 9, 7), ("a", 1, 1, None), ("b", None, 2, 8)])
     latest = latest_per_key(rows, ["key"], ["time", "number"], rows=F.count("*"))

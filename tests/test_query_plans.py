@@ -5,12 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support.compare import busiest_task_share
 from tests.support.rows import documents, order
 from tillhouse.analytics import queries as analytics
 from tillhouse.lake import gold, raw_files
 from tillhouse.lake.orders import current_orders
 from tillhouse.lake.silver import read_silver, rebuild_silver, to_silver
+from tillhouse.operators.joins import repeat_rows
 from tillhouse.operators.periods import periods
+from tillhouse.operators.timeline import Timeline, before
 from tillhouse.schemas import LONG, record
 from tillhouse.sources.tables import read_documents, read_table
 from tillhouse.sources.versioned import KeyedTable
@@ -71,6 +74,13 @@ def test_chained_scans_of_a_timeline_share_one_shuffle(spark, plan):
     assert shuffles(plan(periods(rows, ["key"], "time", "id", ["value"]))) == 1
 
 
+def test_adaptive_execution_does_not_merge_a_hot_keys_tasks_again(spark):
+    copies = spark.range(8000).select(F.lit("hot").alias("key"), "id")
+    counted = Timeline.of(copies, ["key"], ["id"]).scan(position=before("sum", F.lit(1))).rows
+    assert busiest_task_share(counted.where("position = id")) < 0.2
+    assert busiest_task_share(repeat_rows(spark.range(1).withColumn("copies", F.lit(3_000_000)), "copies")) < 0.2
+
+
 def test_a_small_update_does_not_shuffle_a_keyed_table(spark, tmp_path, plan):
     table = KeyedTable(spark, str(tmp_path), record(id=LONG), ["id"])
     table.merge(spark.range(1000))

@@ -126,7 +126,7 @@ def evaluate(scores: DataFrame, label: str) -> Evaluation:
     levels = scores.groupBy("score").agg(
         F.count_if(label).cast("double").alias("positives"), F.count_if(~F.col(label)).cast("double").alias("negatives")
     )
-    ranked = Timeline.of(levels, [], ["score"]).scan(negatives_below=before("sum", negatives)).rows
+    ranked = Timeline.of(levels, [], ["score"], likely_small=True).scan(negatives_below=before("sum", negatives)).rows
     orders = F.sum(positives + negatives)
     won_pairs = F.sum(positives * (F.col("negatives_below") + negatives / 2))
     figures = ranked.agg(

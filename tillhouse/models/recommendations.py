@@ -77,5 +77,5 @@ def _shelves(owned: DataFrame) -> DataFrame:
     )
     shelf = F.explode(F.array_compact(F.array("category", F.lit(_ALL_PRODUCTS))))
     stocked = products.select(shelf.alias("shelf"), "product_name", "buyers", (-F.col("buyers")).alias("rarity"))
-    timeline = Timeline.of(stocked, ["shelf"], ["rarity", "product_name"])
+    timeline = Timeline.of(stocked, ["shelf"], ["rarity", "product_name"], likely_small=True)
     return timeline.scan(place=before("sum", F.lit(1)), shelf_buyers=overall("sum", F.col("buyers"))).rows

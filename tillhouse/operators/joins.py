@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import checkpointed
 
 # The most that a side may measure and still be broadcast.
@@ -80,7 +81,7 @@ def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     """
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     sides = left.select(key_hash, F.lit(True).alias("is_left")).union(right.select(key_hash, F.lit(False)))
-    most_groups = _MOST_GROUPS_PER_TASK * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_groups = _MOST_GROUPS_PER_TASK * shuffle_partitions(left.sparkSession)
 
     def groups(rows: Column) -> Column:
         return F.greatest(F.least(F.ceil(rows / ROWS_PER_GROUP), F.lit(most_groups)), F.lit(1))
@@ -120,6 +121,7 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """
     count = F.col(copies)
     shares = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), count, F.lit(ROWS_PER_GROUP))))
-    spread = shares.repartition(*shares.columns)
+    # The number of tasks is fixed, as Spark would size them by the rows before they are repeated.
+    spread = shares.repartition(shuffle_partitions(rows.sparkSession), *shares.columns)
     last = F.least(count, F.col("_first") + (ROWS_PER_GROUP - 1))
     return spread.withColumn("_first", F.explode(F.sequence("_first", last))).drop("_first", copies)

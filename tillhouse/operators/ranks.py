@@ -15,7 +15,7 @@ def value_positions(rows: DataFrame, keys: Sequence[str], value: str) -> DataFra
     `group_size` all of them.
     """
     histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("rows_equal"))
-    timeline = Timeline.of(histogram, keys, (value,))
+    timeline = Timeline.of(histogram, keys, (value,), likely_small=True)
     weight = F.col("rows_equal")
     return timeline.scan(rows_below=before("sum", weight), group_size=overall("sum", weight)).rows
 
@@ -31,7 +31,8 @@ def rank_descending(rows: DataFrame, keys: Sequence[str], value: str, tie_break:
 
     `tie_break` must be unique within a group. It spreads equal values over tasks; they still share a rank.
     """
-    timeline = Timeline.of(rows.withColumn("_negated", -F.col(value)), keys, ("_negated", tie_break))
+    negated = rows.withColumn("_negated", -F.col(value))
+    timeline = Timeline.of(negated, keys, ("_negated", tie_break), likely_small=True)
     placed = timeline.scan(
         _ahead=before("sum", F.lit(1)),
         _nearest=before("min", F.col(value)),

@@ -20,6 +20,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import checkpointed
 
 Aggregate = Literal["sum", "min", "max"]
@@ -87,13 +88,17 @@ class Timeline:
     is_placed: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, likely_small: bool = False) -> Timeline:
         """Slice the rows, which should hold only the columns needed. `order` must be unique within a key.
 
         The cuts come from a sample, so the slices are checkpointed to make every later read agree on them.
+
+        `likely_small` lets Spark merge small slices, which suits aggregated rows. It does so by compressed size, and
+        would put the raw copies of a resent document back into one task.
         """
+        slices = () if likely_small else (shuffle_partitions(rows.sparkSession),)
         marks = {_SLICE: F.spark_partition_id(), _KEY_HASH: F.xxhash64(F.struct(*keys))}
-        sliced = checkpointed(rows.repartitionByRange(*keys, *order).withColumns(marks))
+        sliced = checkpointed(rows.repartitionByRange(*slices, *keys, *order).withColumns(marks))
 
         key = F.struct(*keys, _KEY_HASH)
         edges = sliced.groupBy(_SLICE).agg(F.min(key)[_KEY_HASH], F.max(key)[_KEY_HASH]).collect()

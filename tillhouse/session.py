@@ -18,6 +18,11 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle before it merges any."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of the settings for which the session has no value of its own."""

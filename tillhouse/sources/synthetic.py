@@ -35,7 +35,8 @@ def generate_documents(
     Every value is a hash of the seed and the document's number, so the rows do not depend on partitioning and a
     retried task gives the same ones. Give later uploads a `first_doc_no` beyond the earlier ones.
     """
-    products = checkpointed(Timeline.of(catalog, [], ["product_name"]).scan(product=before("sum", F.lit(1))).rows)
+    by_name = Timeline.of(catalog, [], ["product_name"], likely_small=True)
+    products = checkpointed(by_name.scan(product=before("sum", F.lit(1))).rows)
     product_count = products.count()
     if product_count == 0:
         raise ValueError("the catalog has no products")
