@@ -23,6 +23,7 @@ _EMAILS = [None, "", " ", "a@example.test", " A@EXAMPLE.test", "É@example.test"
 _COUNTRIES = ["US"] * 6 + ["DE", "us", "", "United States", None]
 # The second start lies in the hour that Los Angeles repeats, the third just before a month ends.
 _STARTS = [utc(2024, 3, 1), utc(2024, 11, 3, 8, 30), utc(2024, 11, 30, 23, 50), utc(2024, 12, 2), utc(2025, 1, 1)]
+_FAR_TIMES = ["1969-12-31T23:59:59.5Z", "1582-10-10T12:00:00Z", "0001-02-01", "9999-12-31T00:00:00Z"]
 _LIMITS = [0, 0, 600, 1800, 3600, 86_400, 604_800]
 _UPLOADS = [utc(2024, 3, 2), utc(2024, 6, 30, 23, 59, 59, 999_999), utc(2024, 7, 1), utc(2024, 12, 1)]
 _HTTP_STATUSES = [200] * 5 + [201, 299, 199, 300, 429, 500, None]
@@ -50,7 +51,7 @@ class _Dice(random.Random):
 
     def time_text(self) -> str | None:
         if self.random() < 0.08:
-            return self.choice([None, "", "soon", "2024", "2024-02-30T00:00:00Z", "1969-12-31T23:59:59.5Z"])
+            return self.choice([None, "", "soon", "2024", "2024-02-30T00:00:00Z", *_FAR_TIMES])
         instant = self.instant()
         elsewhere = instant.astimezone(timezone(timedelta(hours=5, minutes=30)))
         return self.choice([instant.isoformat(), elsewhere.isoformat(), f" {instant.replace(tzinfo=None)} "])

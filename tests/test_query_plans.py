@@ -14,9 +14,9 @@ from tillhouse.lake.silver import read_silver, rebuild_silver, to_silver
 from tillhouse.operators.joins import repeat_rows
 from tillhouse.operators.periods import periods
 from tillhouse.operators.timeline import Timeline, before
-from tillhouse.schemas import LONG, record
+from tillhouse.schemas import DATE, LONG, record
 from tillhouse.sources.tables import read_documents, read_table
-from tillhouse.sources.versioned import KeyedTable
+from tillhouse.sources.versioned import AppendLog, KeyedTable
 
 
 @pytest.fixture
@@ -81,6 +81,13 @@ def test_adaptive_execution_does_not_merge_a_hot_keys_tasks_again(spark):
     assert busiest_task_share(repeat_rows(spark.range(1).withColumn("copies", F.lit(3_000_000)), "copies")) < 0.2
 
 
+def test_a_lookup_in_a_log_reads_only_its_days(spark, tmp_path, plan):
+    log = AppendLog(spark, str(tmp_path), record(day=DATE), day="day")
+    days = log.write(0, spark.range(100).select(F.date_from_unix_date(F.col("id").cast("int")).alias("day")))
+    found = log.read_days(days.where("day < '1970-01-03'"))
+    assert found.count() == 2 and "PushedFilters: [In(day, [1970-01-01,1970-01-02])]" in plan(found, "formatted")
+
+
 def test_a_small_update_does_not_shuffle_a_keyed_table(spark, tmp_path, plan):
     table = KeyedTable(spark, str(tmp_path), record(id=LONG), ["id"])
     table.merge(spark.range(1000))

@@ -11,11 +11,11 @@ from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructT
 
 from tillhouse.functions.evaluation import evaluated_once
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING = r'"(?:[^"\\]+|\\.)*+"'
 _PLAIN_INTEGER = r"(?:0|-?[1-9][0-9]{0,18}+)(?![0-9.eE])"
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 # From the end of the last match, skip everything up to the next number that is not a plain integer.
-_NEXT_FRACTION = rf'\G((?:[^"0-9-]++|{_STRING}|{_PLAIN_INTEGER})*+)({_NUMBER})(?!\s*+:)'
+_NEXT_FRACTION = rf'\G((?:[^"0-9-]+|{_STRING}|{_PLAIN_INTEGER})*+)({_NUMBER})(?!\s*+:)'
 
 
 def with_json(rows: DataFrame, name: str, text: Column, *, fractions_as_text: bool = False) -> DataFrame:
@@ -73,19 +73,17 @@ def fits(value: Column, data_type: DataType, path: str = "$") -> Column:
 
     Null and absent values fit every type, numbers fit text, and keys that a struct lacks are ignored.
     """
-    found = value_at(value, path)
-    is_blank = F.is_variant_null(found) | found.isNull()
     if isinstance(data_type, StructType):
         all_fit = is_object(value, path)
         for field in data_type:
             all_fit &= fits(value, field.dataType, f"{path}.{field.name}")
-        return all_fit | is_blank
+        return all_fit | text_at(value, path).isNull()
     if isinstance(data_type, ArrayType):
         all_fit = F.forall(elements(value, path), lambda element: fits(element, data_type.elementType))
-        return F.coalesce(all_fit, is_blank)
-    kind = F.coalesce(F.substring_index(F.schema_of_variant(found), "(", 1), F.lit("VOID"))
+        return F.coalesce(all_fit, text_at(value, path).isNull())
+    kind = F.coalesce(F.schema_of_variant(value_at(value, path)), F.lit("VOID"))
     if isinstance(data_type, StringType):
-        return kind.isin("STRING", "VOID", "BIGINT", "DECIMAL", "DOUBLE")
+        return kind.isin("STRING", "VOID", "BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
     if isinstance(data_type, LongType):
         return kind.isin("BIGINT", "VOID")
     raise TypeError(f"no JSON rule for {data_type.simpleString()}")

@@ -5,8 +5,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Order data compresses so well that a megabyte of Parquet is already worth a task of its own.
-_SQL_DEFAULTS = {"spark.sql.files.openCostInBytes": "512k", "spark.sql.session.timeZone": "UTC"}
+_SQL_DEFAULTS = {
+    # Order data compresses so well that a megabyte of Parquet is already worth a task of its own.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Unlike Spark's default encoding, this one lets a filter on a time skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.session.timeZone": "UTC",
+}
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -24,15 +24,18 @@ _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
 
 class AppendLog:
-    """A table that only grows. Writing an entry again replaces it, so a retry adds nothing."""
+    """A table that only grows. Writing an entry again replaces it, so a retry adds nothing.
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType) -> None:
-        self.spark, self.root, self.schema = spark, root, schema
+    If the rows have a `day` column, entries are sorted by it, and a lookup reads only the days that it needs.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, day: str | None = None) -> None:
+        self.spark, self.root, self.schema, self.day = spark, root, schema, day
 
     def write(self, number: int, rows: DataFrame) -> DataFrame:
         """Store the rows as entry `number` and return them as stored."""
-        folder = f"{number:012d}"
-        _write_step(rows.select(*self.schema.fieldNames()), f"{self.root}/{folder}")
+        folder, entry = f"{number:012d}", rows.select(*self.schema.fieldNames())
+        _write_step(entry.sortWithinPartitions(self.day) if self.day else entry, f"{self.root}/{folder}")
         return _read_folders(self.spark, self.root, [folder], self.schema)
 
     def write_unseen(self, number: int, rows: DataFrame) -> DataFrame:
@@ -44,6 +47,8 @@ class AppendLog:
         if not earlier.inputFiles():
             return self.write(number, offered)
         with cached(offered):
+            if self.day:
+                earlier = self.read_days(offered.select(self.day), before=number)
             if fits_broadcast(offered):
                 earlier = _key_join(earlier, F.broadcast(offered), "left_semi")
             return self.write(number, _key_join(offered, earlier, "left_anti"))
@@ -54,6 +59,13 @@ class AppendLog:
         wanted = [folder for folder in folders if before is None or int(folder) < before]
         return _read_folders(self.spark, self.root, wanted, self.schema)
 
+    def read_days(self, days: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of the days in a one-column frame. The list of days is passed down to the Parquet scan."""
+        # Days travel as text, because Python's and Java's dates cover fewer years than Spark's.
+        wanted = days.distinct().select(F.col(days.columns[0]).cast("string")).collect()
+        literals = ", ".join(f"DATE '{day}'" for (day,) in wanted)
+        return self.read(before).where(f"{self.day} IN ({literals or 'NULL'})")
+
 
 class KeyedTable:
     """A table with one row per key, which takes inserts, updates and deletions all at once or not at all.

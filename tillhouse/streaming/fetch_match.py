@@ -2,10 +2,10 @@
 
 Without a watermark, Spark's stream-to-stream join would keep both inputs in its state for ever, with all rows
 of a hot order in one task. Here both sides are kept as narrow stored tables instead, and each batch joins its
-new rows against them.
+new rows with the stored ones of the same and the neighbouring day.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import json_values as js
@@ -13,42 +13,45 @@ from tillhouse.functions.text import non_empty
 from tillhouse.functions.times import SECONDS_PER_DAY, plus_seconds, seconds_between, utc_date
 from tillhouse.lake.orders import order_states
 from tillhouse.operators.joins import balanced_join
-from tillhouse.schemas import INSTANT, LONG, TEXT, record
+from tillhouse.schemas import DATE, INSTANT, LONG, TEXT, record
 from tillhouse.service.http import succeeded
 from tillhouse.sources.scratch import cached
 from tillhouse.sources.versioned import AppendLog
 from tillhouse.streaming.runtime import StreamRun
 
-_UPDATE = record(doc_no=LONG, order_id=TEXT, updated_at=INSTANT, lake_status=TEXT)
-_FETCH = record(response_no=LONG, order_id=TEXT, fetched_at=INSTANT, api_status=TEXT)
+_UPDATE = record(doc_no=LONG, order_id=TEXT, updated_at=INSTANT, update_date=DATE, lake_status=TEXT)
+_FETCH = record(response_no=LONG, order_id=TEXT, fetched_at=INSTANT, fetch_date=DATE, api_status=TEXT)
 _MATCH = record(doc_no=LONG, response_no=LONG, order_id=TEXT, delay_seconds=LONG, lake_status=TEXT, api_status=TEXT)
-_JOIN_KEY = ("order_id", "fetch_date")
+_JOIN_KEY = ("order_id", "update_date")
 
 
 class FetchMatches:
     """The stored matches, and the updates and fetches that later arrivals may still match."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self.updates = AppendLog(spark, f"{location}/updates", _UPDATE)
-        self.fetches = AppendLog(spark, f"{location}/fetches", _FETCH)
+        self.updates = AppendLog(spark, f"{location}/updates", _UPDATE, day="update_date")
+        self.fetches = AppendLog(spark, f"{location}/fetches", _FETCH, day="fetch_date")
         self.matches = AppendLog(spark, f"{location}/matches", _MATCH)
 
     def update(self, arrivals: DataFrame, batch: int) -> None:
         """Apply one batch. A pair is matched in the batch that brings its later half, and so only once."""
         with cached(arrivals):
-            new_updates = self.updates.write(batch, arrivals.where(F.col("doc_no").isNotNull()))
-            new_fetches = self.fetches.write_unseen(batch, arrivals.where(F.col("response_no").isNotNull()))
-        earlier_updates, all_fetches = self.updates.read(before=batch), self.fetches.read(before=batch + 1)
-
-        by_update = balanced_join(
-            _dated(all_fetches), _spanned(new_updates), _JOIN_KEY, left_id=["response_no"], right_id=["doc_no"]
-        )
-        by_fetch = balanced_join(
-            _spanned(earlier_updates), _dated(new_fetches), _JOIN_KEY, left_id=["doc_no"], right_id=["response_no"]
-        )
+            updates = self.updates.write(batch, arrivals.where(F.col("doc_no").isNotNull()))
+            fetches = self.fetches.write_unseen(batch, arrivals.where(F.col("response_no").isNotNull()))
+        pairs = self._with_all_fetches(updates, batch).unionByName(self._with_earlier_updates(fetches, batch))
         in_time = F.col("fetched_at").between(F.col("updated_at"), plus_seconds("updated_at", SECONDS_PER_DAY))
-        matches = by_update.unionByName(by_fetch).where(in_time)
-        self.matches.write(batch, matches.withColumn("delay_seconds", seconds_between("updated_at", "fetched_at")))
+        matches = pairs.where(in_time).withColumn("delay_seconds", seconds_between("updated_at", "fetched_at"))
+        self.matches.write(batch, matches)
+
+    def _with_all_fetches(self, updates: DataFrame, batch: int) -> DataFrame:
+        fetches = self.fetches.read_days(updates.select(_two_days("update_date", +1)), before=batch + 1)
+        confirming = fetches.withColumn("update_date", _two_days("fetch_date", -1))
+        return balanced_join(confirming, updates, _JOIN_KEY, left_id=["response_no"], right_id=["doc_no"])
+
+    def _with_earlier_updates(self, fetches: DataFrame, batch: int) -> DataFrame:
+        confirming = fetches.withColumn("update_date", _two_days("fetch_date", -1))
+        updates = self.updates.read_days(confirming.select("update_date"), before=batch)
+        return balanced_join(updates, confirming, _JOIN_KEY, left_id=["doc_no"], right_id=["response_no"])
 
 
 def append_fetch_matches(documents: DataFrame, responses: DataFrame, location: str, run: StreamRun) -> DataFrame:
@@ -57,9 +60,12 @@ def append_fetch_matches(documents: DataFrame, responses: DataFrame, location: s
         order_states(documents, "status")
         .where(non_empty("order_id") & F.col("updated_at").isNotNull())
         .withColumnRenamed("status", "lake_status")
+        .withColumn("update_date", utc_date("updated_at"))
     )
-    fetches = js.with_json(responses.where(succeeded()), "order", F.col("body"), fractions_as_text=True).select(
-        "response_no", "order_id", "fetched_at", js.text_at(F.col("order"), "$.status").alias("api_status")
+    fetches = (
+        js.with_json(responses.where(succeeded()), "order", F.col("body"), fractions_as_text=True)
+        .withColumns({"api_status": js.text_at(F.col("order"), "$.status"), "fetch_date": utc_date("fetched_at")})
+        .select(*_FETCH.fieldNames())
     )
     tables = FetchMatches(documents.sparkSession, location)
     arrivals = updates.unionByName(fetches, allowMissingColumns=True)
@@ -67,11 +73,6 @@ def append_fetch_matches(documents: DataFrame, responses: DataFrame, location: s
     return tables.matches.read()
 
 
-def _dated(fetches: DataFrame) -> DataFrame:
-    return fetches.withColumn("fetch_date", utc_date("fetched_at"))
-
-
-def _spanned(updates: DataFrame) -> DataFrame:
-    """Each update on both dates on which a fetch can confirm it, so that only nearby fetches are compared."""
-    day = utc_date("updated_at")
-    return updates.withColumn("fetch_date", F.explode(F.array(day, F.date_add(day, 1))))
+def _two_days(day: str, step: int) -> Column:
+    """One row for the day itself and one for the day `step` away."""
+    return F.explode(F.array(day, F.date_add(day, step)))

@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import non_empty
-from tillhouse.functions.times import plus_seconds
+from tillhouse.functions.times import plus_seconds, utc_date
 from tillhouse.lake.orders import order_states
-from tillhouse.schemas import INSTANT, LONG, TEXT, record
+from tillhouse.schemas import DATE, INSTANT, LONG, TEXT, record
 from tillhouse.sources.versioned import DELETED, AppendLog, KeyedTable
 from tillhouse.streaming.runtime import StreamRun
 
 GAP_SECONDS = 30 * 60
 
-_EVENT = record(payer_id=TEXT, order_id=TEXT, created_at=INSTANT)
+_EVENT = record(payer_id=TEXT, order_id=TEXT, created_at=INSTANT, order_date=DATE)
 _SESSION = record(payer_id=TEXT, session_start=INSTANT, session_end=INSTANT, orders=LONG)
 
 
@@ -24,7 +24,7 @@ class PayerSessions:
     """The stored sessions, and the events already counted in them."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self.events = AppendLog(spark, f"{location}/events", _EVENT)
+        self.events = AppendLog(spark, f"{location}/events", _EVENT, day="order_date")
         self.sessions = KeyedTable(spark, f"{location}/sessions", _SESSION, ["payer_id", "session_start"])
 
     def update(self, events: DataFrame, batch: int) -> None:
@@ -39,6 +39,7 @@ def maintain_payer_sessions(documents: DataFrame, location: str, run: StreamRun)
     events = (
         order_states(documents, "payer_id", "created_at")
         .where(non_empty("order_id") & non_empty("payer_id") & F.col("created_at").isNotNull())
+        .withColumn("order_date", utc_date("created_at"))
         .select(*_EVENT.fieldNames())
     )
     tables = PayerSessions(documents.sparkSession, location)
