@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.rows import order, stamped, write_tables
 from tillhouse.cli import main
-from tillhouse.lake.incremental import CurrentOrders, DailySummary
+from tillhouse.lake.incremental import CurrentOrders
 from tillhouse.lake.silver import read_silver
 from tillhouse.plain_sql import statement
 from tillhouse.sources.tables import TABLE_SCHEMAS, read_table
@@ -94,7 +94,7 @@ def test_a_mistyped_location_destroys_nothing(run, tmp_path, capsys):
 
 
 @pytest.mark.parametrize(
-    "job", ["gate-batches --silver {out}/silver --held {out}/held", "refresh-daily-revenue --table {out}/days"]
+    "job", ["gate-batches --silver {out}/silver --held {out}/held", "refresh-gold --totals {out}/a --gold {out}/b"]
 )
 def test_a_document_without_a_batch_fails_the_job(run, tmp_path, job):
     write_tables(tmp_path, bronze_orders=stamped([order(), order(batch_id=None)]))
@@ -104,11 +104,10 @@ def test_a_document_without_a_batch_fails_the_job(run, tmp_path, job):
 
 def test_the_incremental_and_history_tables(spark, run, tables, tmp_path):
     run("merge-orders --documents {bronze_orders} --table {out}/orders")
-    run("refresh-daily-revenue --documents {bronze_orders} --table {out}/days")
+    run("refresh-gold --documents {bronze_orders} --totals {out}/totals --gold {out}/gold")
     run("build-history --of payers --documents {bronze_orders} --table {out}/payers")
     assert_matches_sql(CurrentOrders(spark, f"{tmp_path}/orders").read(), tables, statement("stored_orders"))
-    days = DailySummary(spark, f"{tmp_path}/days").read()
-    assert_matches_sql(days.drop("change"), tables, statement("daily_revenue"))
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/gold/daily_revenue"), tables, statement("daily_revenue"))
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/payers"), tables, statement("payer_history"))
 
 

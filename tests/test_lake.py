@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_rows, tuples
 from tests.support.rows import documents, frame, order, payer, unit, utc
 from tillhouse.lake import bronze, gold, raw_files
-from tillhouse.lake.incremental import CurrentOrders, DailySummary
+from tillhouse.lake.incremental import CurrentOrders, IncrementalSummary, refresh_gold
 from tillhouse.lake.silver import SilverLoad, read_silver, rebuild_silver, to_silver
 from tillhouse.schemas import DOCUMENT
 from tillhouse.sources.folders import read_json_files
@@ -156,16 +156,24 @@ def test_the_order_of_loads_does_not_matter_and_a_replay_writes_no_rows(spark, a
 def test_the_daily_summary_stores_only_touched_days_and_survives_a_stop(spark, tmp_path, monkeypatch):
     old = [order(created="2024-03-01"), order(created="2024-03-02")]
     new = [order(created=day, batch_id="run-2") for day in ("2024-03-02", "2024-03-03")]
-    summary = DailySummary(spark, str(tmp_path))
+    summary, totals = IncrementalSummary(spark, str(tmp_path)), tmp_path / "daily_revenue/totals"
     assert summary.apply(documents(spark, *old)) == 1
-    first_files = files_under(tmp_path / "days", "*.parquet")
+    first_files = files_under(totals, "*.parquet")
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(summary.days, "merge", lambda *_: 1 / 0)
+        patch.setattr(summary.totals, "merge", lambda *_: 1 / 0)
         summary.apply(documents(spark, *old, *new))
     assert [summary.apply(documents(spark, *old, *new)) for _ in range(2)] == [1, 0]
 
     changes = summary.read(changes_since=1).select(F.day("order_date"), "total_orders", "change")
     assert_rows(changes, [(1, 1, "unchanged"), (2, 2, "restated"), (3, 1, "new")])
-    assert first_files.items() <= files_under(tmp_path / "days", "*.parquet").items()
-    assert spark.read.parquet(str(max((tmp_path / "days").iterdir()))).count() == 2
+    assert first_files.items() <= files_under(totals, "*.parquet").items()
+    assert spark.read.parquet(str(max(totals.iterdir()))).count() == 2
+
+
+def test_refreshing_gold_upload_by_upload_equals_rebuilding_it(spark, awkward_dir, tmp_path):
+    received, location = read_documents(spark, awkward_dir), str(tmp_path / "gold")
+    for uploads in ("batch_id >= 'run-2'", "batch_id < 'run-3'"):
+        refresh_gold(received.where(uploads), str(tmp_path / "totals"), location)
+    for table in gold.GOLD_TABLES:
+        assert_rows(gold.read_gold(spark, location, table), gold.summarize(to_silver(received), table))

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.catalog import all_queries
 from tillhouse.functions.times import midnight
+from tillhouse.lake import incremental
 from tillhouse.lake.bronze import SAMPLE_SIZE, export_sample, land_documents, landed_files, read_landed
 from tillhouse.lake.gold import RefundRule, rebuild_gold
 from tillhouse.lake.history import order_status_history, payer_history
-from tillhouse.lake.incremental import CurrentOrders, DailySummary
 from tillhouse.lake.raw_files import current_files, rebuild_silver_from_files
 from tillhouse.lake.silver import read_silver, rebuild_silver
 from tillhouse.models import outcomes
@@ -189,13 +189,13 @@ def build_history(spark: SparkSession, of: Literal[*_HISTORIES], documents: Loca
 @command
 def merge_orders(spark: SparkSession, documents: Location, table: Output) -> None:
     """Merge a load of documents into the table of each order's latest state."""
-    CurrentOrders(spark, table).merge(_documents(spark, documents))
+    incremental.CurrentOrders(spark, table).merge(_documents(spark, documents))
 
 
 @command
-def refresh_daily_revenue(spark: SparkSession, documents: Location, table: Output) -> None:
-    """Add the uploads that the stored daily summary does not include yet."""
-    DailySummary(spark, table).apply(_documents(spark, documents))
+def refresh_gold(spark: SparkSession, documents: Location, totals: Output, gold: Output) -> None:
+    """Bring Gold up to date from stored running totals and the uploads that they do not include yet."""
+    incremental.refresh_gold(_documents(spark, documents), totals, gold)
 
 
 @command

@@ -25,9 +25,9 @@ log = logging.getLogger(__name__)
 
 RefundRule = Literal["refunded", "every_row"]
 
-# The figures that a summary can show. The first four can be added up across loads; the others follow from them.
-_FIGURES = {"rows": LONG, "gross": MONEY, "completed": MONEY, "refunds": LONG, "mean": MONEY, "refund_pct": MONEY}
-ADDITIVE_FIGURES = ("rows", "gross", "completed", "refunds")
+# The figures that a summary can show: those that can be added up across loads, and those that follow from them.
+ADDITIVE_FIGURES = {"rows": LONG, "gross": MONEY, "completed": MONEY, "refunds": LONG}
+_FIGURES = ADDITIVE_FIGURES | {"mean": MONEY, "refund_pct": MONEY}
 
 
 @dataclass(frozen=True)
@@ -121,11 +121,15 @@ def rebuild_gold(
     totals = checkpointed(groups.agg(grouped_by, *additive_figures(refunds)))
 
     def write(table: GoldTable) -> None:
-        summary = table.present(totals.where(F.col("grouped_by") == table.key))
-        summary.sortWithinPartitions(table.reading_order()).write.mode("overwrite").parquet(f"{gold}/{table.name}")
+        write_gold(table.present(totals.where(F.col("grouped_by") == table.key)), gold, table)
 
     in_parallel(silver.sparkSession, write, tables)
-    log.info("Gold at %s: wrote %s", gold, ", ".join(table.name for table in tables))
+
+
+def write_gold(summary: DataFrame, gold: str, table: GoldTable) -> None:
+    """Replace the folder of one Gold table."""
+    summary.sortWithinPartitions(table.reading_order()).write.mode("overwrite").parquet(f"{gold}/{table.name}")
+    log.info("Gold at %s: wrote %s", gold, table.name)
 
 
 def read_gold(spark: SparkSession, gold: str, table: GoldTable) -> DataFrame | None:

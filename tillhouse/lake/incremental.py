@@ -5,11 +5,20 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.lake.gold import ADDITIVE_FIGURES, DAILY_REVENUE, additive_figures, with_order_date
+from tillhouse.lake.gold import (
+    ADDITIVE_FIGURES,
+    DAILY_REVENUE,
+    GOLD_TABLES,
+    GoldTable,
+    additive_figures,
+    with_order_date,
+    write_gold,
+)
 from tillhouse.lake.orders import current_orders, supersedes
 from tillhouse.lake.silver import to_silver
 from tillhouse.operators.joins import balanced_join
-from tillhouse.schemas import DATE, INSTANT, LONG, MONEY, TEXT, record
+from tillhouse.schemas import INSTANT, LONG, MONEY, TEXT, record
+from tillhouse.sources.parallel import in_parallel
 from tillhouse.sources.scratch import cached
 from tillhouse.sources.versioned import AppendLog, KeyedTable
 
@@ -25,9 +34,6 @@ _ORDER = record(
     amount=MONEY,
     first_ingested_at=INSTANT,
 )
-_DAY = record(
-    order_date=DATE, rows=LONG, gross=MONEY, completed=MONEY, refunds=LONG, first_load=LONG, last_load=LONG
-)
 _UPLOAD = record(batch_id=TEXT, ingested_at=INSTANT)
 
 
@@ -53,23 +59,25 @@ class CurrentOrders:
             self.table.merge(changed.select(merged.alias("order")).select("order.*"))
 
 
-class DailySummary:
-    """The stored daily revenue summary, with a ledger of the uploads that it already includes.
+class IncrementalSummary:
+    """A Gold table kept as running totals, with a ledger of the uploads that it already includes.
 
     An upload is a `batch_id` and `ingested_at`, and must be applied whole. A load's ledger entry is written
-    first but counts only once the summary has that load too, so the two cannot disagree after a stop.
+    first but counts only once the totals have that load too, so the two cannot disagree after a stop.
     """
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
-        self.days = KeyedTable(spark, f"{location}/days", _DAY, ["order_date"])
-        self.ledger = AppendLog(spark, f"{location}/uploads", _UPLOAD)
+    def __init__(self, spark: SparkSession, location: str, table: GoldTable = DAILY_REVENUE) -> None:
+        schema = record(**{table.key: table.key_type}, **ADDITIVE_FIGURES, first_load=LONG, last_load=LONG)
+        self.table = table
+        self.totals = KeyedTable(spark, f"{location}/{table.name}/totals", schema, [table.key])
+        self.ledger = AppendLog(spark, f"{location}/{table.name}/uploads", _UPLOAD)
 
     def next_load(self) -> int:
         """The number that the next load with new uploads will get."""
-        return self.days.next_version()
+        return self.totals.next_version()
 
     def apply(self, documents: DataFrame) -> int:
-        """Add the uploads that were not applied before to the days they touch, and return how many they were."""
+        """Add the uploads that were not applied before to the groups they touch, and return how many they were."""
         load, upload = self.next_load(), _UPLOAD.fieldNames()
         offered = documents.select(*upload).distinct()
         new_uploads = self.ledger.write(load, offered.join(self.ledger.read(before=load), upload, "left_anti"))
@@ -78,25 +86,39 @@ class DailySummary:
             # The join alone would pick the same documents; this filter lets the scan skip the older files.
             recent = documents.where(F.col("ingested_at") >= F.timestamp_micros(F.lit(earliest)))
             self._add(balanced_join(recent, new_uploads, upload, left_id=["doc_no"]), load)
-        log.info("Daily summary at %s: applied %d new uploads", self.days.root, applied)
+        log.info("Summary at %s: applied %d new uploads", self.totals.root, applied)
         return applied
 
     def read(self, changes_since: int = 0) -> DataFrame:
-        """The summary, with `change` telling what the loads numbered from `changes_since` did to each day."""
+        """The Gold table, with `change` telling what the loads numbered from `changes_since` did to each group."""
         change = (
             F.when(F.col("first_load") >= changes_since, "new")
             .when(F.col("last_load") >= changes_since, "restated")
             .otherwise("unchanged")
         )
-        return DAILY_REVENUE.present(self.days.read().withColumn("change", change), "change")
+        return self.table.present(self.totals.read().withColumn("change", change), "change")
 
     def _add(self, documents: DataFrame, load: int) -> None:
-        increment = with_order_date(to_silver(documents)).groupBy("order_date").agg(*additive_figures())
+        increment = with_order_date(to_silver(documents)).groupBy(self.table.key).agg(*additive_figures())
         stamped = increment.withColumns({"first_load": F.lit(load), "last_load": F.lit(load)})
-        days = self.days.read().unionByName(stamped).groupBy("order_date")
-        totals = days.agg(
+        groups = self.totals.read().unionByName(stamped).groupBy(self.table.key)
+        totals = groups.agg(
             *[F.sum(figure).alias(figure) for figure in ADDITIVE_FIGURES],
             F.min("first_load").alias("first_load"),
             F.max("last_load").alias("last_load"),
         )
-        self.days.merge(totals.where(F.col("last_load") == load), load)
+        self.totals.merge(totals.where(F.col("last_load") == load), load)
+
+
+def refresh_gold(documents: DataFrame, totals: str, gold: str) -> None:
+    """Add new uploads to the running totals of all four Gold tables, and replace Gold with the result.
+
+    This gives the same tables as `rebuild_gold`, at the cost of the new uploads rather than of all history.
+    """
+
+    def refresh(table: GoldTable) -> None:
+        summary = IncrementalSummary(documents.sparkSession, totals, table)
+        summary.apply(documents)
+        write_gold(summary.read().drop("change"), gold, table)
+
+    in_parallel(documents.sparkSession, refresh, GOLD_TABLES)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.lake import bronze, gold, history, raw_files
-from tillhouse.lake.incremental import CurrentOrders, DailySummary
+from tillhouse.lake.incremental import CurrentOrders, IncrementalSummary
 from tillhouse.lake.silver import read_silver, rebuild_silver, to_silver
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import overwrite, read_documents, read_uploads
@@ -103,7 +103,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     The refresh is offered all documents; the ledger of applied uploads leaves just the new ones.
     """
     documents = read_documents(spark, data_dir)
-    summary = DailySummary(spark, scratch_folder(spark, "daily-summary"))
+    summary = IncrementalSummary(spark, scratch_folder(spark, "gold-totals"), gold.DAILY_REVENUE)
     summary.apply(documents.where(F.col("ingested_at") < DECEMBER))
     refresh = summary.next_load()
     summary.apply(documents)
