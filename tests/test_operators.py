@@ -135,6 +135,17 @@ def test_components_join_long_chains_stars_and_cycles(spark):
     assert_rows(connected_components(spark.createDataFrame(edges, "a int, b int"), "a", "b"), expected)
 
 
+def test_components_of_a_sparse_random_graph_equal_merging_sets(spark):
+    dice = random.Random(6)
+    edges = [(dice.randrange(600), dice.randrange(600)) for _ in range(330)]
+    component_of = {node: {node} for node in range(600)}
+    for one, other in edges:
+        merged = component_of[one] | component_of[other]
+        component_of.update(dict.fromkeys(merged, merged))
+    expected = [(node, min(component)) for node, component in component_of.items() if node != min(component)]
+    assert_rows(connected_components(spark.createDataFrame(edges, "a int, b int"), "a", "b"), expected)
+
+
 @pytest.mark.parametrize("giant_size", [0, 4, 200])
 def test_frequent_sets_equal_counting_every_subset(spark, monkeypatch, giant_size):
     monkeypatch.setattr(itemsets, "GIANT_SIZE", giant_size)

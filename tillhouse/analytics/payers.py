@@ -10,7 +10,7 @@ from tillhouse.functions.text import folded, non_empty
 from tillhouse.functions.times import midnight, utc_date, utc_month
 from tillhouse.lake.orders import current_orders
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import with_group_aggregate
+from tillhouse.operators.joins import balanced_join
 from tillhouse.operators.ranks import value_positions
 from tillhouse.schemas import COMPLETED, REFUNDED
 from tillhouse.sources.scratch import checkpointed
@@ -112,21 +112,13 @@ def identity_clusters(documents: DataFrame) -> DataFrame:
         .where(non_empty("payer_id"))
         .distinct()
     )
-    links = with_group_aggregate(
-        uses.where(non_empty("email")), ["email"], "first_payer", "min", F.col("payer_id"), row_id=["payer_id"]
-    )
+    addresses = uses.groupBy("email").agg(F.min("payer_id").alias("first_payer"), F.count("*").alias("payers"))
+    shared = checkpointed(addresses.where(non_empty("email") & (F.col("payers") > 1)))
+    links = balanced_join(uses, shared, ["email"], left_id=["payer_id"])
     members = connected_components(links, "payer_id", "first_payer").toDF("payer_id", "cluster_id")
-    roots = members.select(F.col("cluster_id").alias("payer_id"), "cluster_id").distinct()
-    linked = with_group_aggregate(
-        members.union(roots), ["cluster_id"], "cluster_size", "sum", F.lit(1), row_id=["payer_id"]
-    )
-    return (
-        uses.select("payer_id")
-        .distinct()
-        .join(linked, "payer_id", "left")
-        .select(
-            "payer_id",
-            F.coalesce("cluster_id", "payer_id").alias("cluster_id"),
-            F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
-        )
-    )
+
+    payers = uses.select("payer_id").distinct().join(members, "payer_id", "left")
+    clustered = payers.withColumn("cluster_id", F.coalesce("cluster_id", "payer_id"))
+    sizes = checkpointed(members.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size")))
+    sized = balanced_join(clustered, sizes, ["cluster_id"], "left", left_id=["payer_id"])
+    return sized.select("payer_id", "cluster_id", F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"))

@@ -1,7 +1,8 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). It needs a
-number of passes that grows with the logarithm of a chain's length, and never adds edges.
+number of passes that grows with the logarithm of a chain's length, and never adds links. A link is a pair of
+nodes, `high` and `low`.
 """
 
 from itertools import count
@@ -9,21 +10,31 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import with_group_aggregate
+from tillhouse.operators.joins import balanced_join, with_group_aggregate
 from tillhouse.sources.scratch import checkpointed, temporary_folder
 from tillhouse.sources.tables import overwrite
 
 
 def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
-    """Give `node` and `root`, its component's smallest node, for every linked node that is not a root."""
+    """Give `node` and `root`, its component's smallest node, for every linked node that is not a root.
+
+    Most nodes tend to be leaves, whose only link is to a smaller node. They sit the passes out, and take their
+    neighbour's root at the end.
+    """
     with temporary_folder(edges.sparkSession, "components") as folder:
         locations = (f"{folder}/{step}" for step in count())
         ordered = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
         links = _stored(ordered, next(locations))
-        while not _are_stars(links):
-            links = _stored(_large_star(links), next(locations))
-            links = _stored(_small_star(links), next(locations))
-        return checkpointed(links.toDF("node", "root"))
+        leaves = checkpointed(_non_roots(links).where(F.col("links") == 1).drop("links").toDF("high", "parent"))
+
+        marked = balanced_join(links, leaves, ["high"], "left", left_id=["low"])
+        core = overwrite(marked.where(F.col("parent").isNull()).drop("parent"), next(locations))
+        while not _non_roots(core).where(F.col("links") > 1).isEmpty():
+            core = _stored(_large_star(core), next(locations))
+            core = _stored(_small_star(core), next(locations))
+
+        attached = balanced_join(leaves, core.toDF("parent", "root"), ["parent"], "left", left_id=["high"])
+        return checkpointed(core.union(attached.select("high", F.coalesce("root", "parent"))).toDF("node", "root"))
 
 
 def _stored(links: DataFrame, location: str) -> DataFrame:
@@ -31,13 +42,25 @@ def _stored(links: DataFrame, location: str) -> DataFrame:
     return overwrite(links.where(F.col("high") != F.col("low")).distinct(), location)
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """Point each node's larger neighbours at the least among the node and its neighbours."""
+def _both_ways(links: DataFrame) -> DataFrame:
     upward = F.struct(F.col("low").alias("node"), F.col("high").alias("neighbour"))
     downward = F.struct(F.col("high").alias("node"), F.col("low").alias("neighbour"))
-    around = links.select(F.inline(F.array(upward, downward)))
+    return links.select(F.inline(F.array(upward, downward)))
+
+
+def _non_roots(links: DataFrame) -> DataFrame:
+    """The nodes that have a smaller neighbour, with the `least` one and their number of `links`.
+
+    Once each of them has a single link, every component is a star around its root.
+    """
+    nodes = _both_ways(links).groupBy("node").agg(F.min("neighbour").alias("least"), F.count("*").alias("links"))
+    return nodes.where(F.col("least") < F.col("node"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Point each node's larger neighbours at the least among the node and its neighbours."""
     least = F.least("node", "neighbour")
-    marked = with_group_aggregate(around, ["node"], "low", "min", least, row_id=["neighbour"])
+    marked = with_group_aggregate(_both_ways(links), ["node"], "low", "min", least, row_id=["neighbour"])
     return marked.where(F.col("neighbour") > F.col("node")).select(F.col("neighbour").alias("high"), "low")
 
 
@@ -46,10 +69,3 @@ def _small_star(links: DataFrame) -> DataFrame:
     marked = with_group_aggregate(links, ["high"], "least", "min", F.col("low"), row_id=["low"])
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return marked.select(moved.alias("high"), F.col("least").alias("low"))
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node with a smaller neighbour has no other link."""
-    ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.count("*").alias("links"), F.max("is_high").alias("is_high"))
-    return degrees.where((F.col("is_high") == 1) & (F.col("links") > 1)).isEmpty()
