@@ -7,7 +7,7 @@ from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VarcharType
 
-from tillhouse.lake.gold import GOLD_TABLES, GoldTable, read_gold
+from tillhouse.lake.gold import COUNTRY_SUMMARY, GOLD_TABLES, GoldTable, read_gold
 from tillhouse.schemas import TEXT
 from tillhouse.sources.databases import Database
 from tillhouse.sources.parallel import in_parallel
@@ -15,9 +15,6 @@ from tillhouse.sources.tables import overwrite
 
 log = logging.getLogger(__name__)
 
-# The longest key, in characters, that each serving table takes.
-KEY_LENGTHS = {"order_date": 100, "product_category": 100, "payment_method": 100, "country_code": 10}
-
 
 @dataclass(frozen=True)
 class TableLoad:
@@ -29,10 +26,15 @@ class TableLoad:
     rows_set_aside: int = 0
 
 
+def max_key_length(table: GoldTable) -> int:
+    """The longest key, in characters, that the serving table takes."""
+    return 10 if table == COUNTRY_SUMMARY else 100
+
+
 def serving_schema(table: GoldTable) -> StructType:
     """The Gold table's columns, with a length limit on a text key."""
     key, *measures = table.schema.fields
-    key_type = VarcharType(KEY_LENGTHS[key.name]) if key.dataType == TEXT else key.dataType
+    key_type = VarcharType(max_key_length(table)) if key.dataType == TEXT else key.dataType
     return StructType([StructField(key.name, key_type), *measures])
 
 
@@ -56,7 +58,7 @@ def _load(spark: SparkSession, gold: str, table: GoldTable, database: Database,
     if summary is None:
         return TableLoad(table.name, replaced=False)
     key_length = F.coalesce(F.length(F.col(table.key).cast("string")), F.lit(0))
-    too_long, counts = key_length > KEY_LENGTHS[table.key], Observation()
+    too_long, counts = key_length > max_key_length(table), Observation()
     counted = summary.observe(
         counts, F.count_if(~too_long).alias("rows_loaded"), F.count_if(too_long).alias("rows_set_aside")
     )
