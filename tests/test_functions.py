@@ -25,9 +25,9 @@ def applied(spark, function, texts):
     return dict(tuples(rows.select("t", function(F.col("t")))))
 
 
-def parsed(spark, function, texts, **options):
+def parsed(spark, function, texts, parse=js.with_json_object, **options):
     """Map each text to the function's value for the parsed JSON."""
-    rows = js.with_json(spark.createDataFrame([(text,) for text in texts], "t string"), "v", F.col("t"), **options)
+    rows = parse(spark.createDataFrame([(text,) for text in texts], "t string"), "v", F.col("t"), **options)
     return dict(tuples(rows.select("t", function(F.col("v")))))
 
 
@@ -121,16 +121,22 @@ def test_only_one_complete_strict_value_is_json(spark):
     valid = ["[]", " {} \n", "null", "12", '"a"', '{"a":1,"a":2}', "[1.50,-0,1e2]"]
     lenient = ["{'a':1}", "[NaN]", "[1,]", "[01]", "[01.5]", "[1.]", "{1.5:2}", '["\x01"]', "[/**/]", "\ufeff[]"]
     incomplete = [None, "", " ", "[1", '{"a":"b', "<html>"]
-    trailing = ["[1] x", "[1]]", "[1][2]", "1,2", "1,2]", "{} {}"]
+    trailing = ["[1] x", "[1]]", "[1][2]", "[1],[2]", "[1],null", "1,2", "1,2]", "1],[2", "{} {}", "{},{}"]
+    texts = valid + lenient + incomplete + trailing
     for fractions_as_text in (False, True):
-        found = parsed(spark, F.isnotnull, valid + lenient + incomplete + trailing, fractions_as_text=fractions_as_text)
+        found = parsed(spark, F.isnotnull, texts, js.with_json_items, fractions_as_text=fractions_as_text)
         assert [text for text, is_json in found.items() if is_json] == valid
 
 
+def test_only_an_object_is_an_object(spark):
+    expected = {"\n{}": True, "[{}]": False, '"{}"': False, "null": False, "{": False}
+    assert parsed(spark, F.isnotnull, expected) == expected
+
+
 def test_numbers_can_be_read_as_written(spark):
     numbers = ["12.50", "1e2", "-0", "-7", "100", "1000000000000000000000", "9223372036854775810", "0.10E-3"]
     texts = [f'{{"note":"1.0 \\" 2.0","skip":[3,4.0],"n":{number}}}' for number in numbers]
-    found = parsed(spark, lambda value: js.text_at(value, "$.n"), texts, fractions_as_text=True)
+    found = parsed(spark, lambda value: js.text_at(value, "$.n"), texts)
     assert list(found.values()) == numbers
 
 
@@ -155,7 +161,7 @@ def test_values_fit_the_order_schema_only_if_nothing_is_lost(spark):
         '{"purchase_units":["{}"]}',
         *[f'{{"purchase_units":[{{"quantity":{value}}}]}}' for value in ('"2"', "2.0", "9223372036854775808")],
     ]
-    found = parsed(spark, lambda value: js.fits(value, ORDER), fitting + unfit, fractions_as_text=True)
+    found = parsed(spark, lambda value: js.fits(value, ORDER), fitting + unfit)
     assert found == dict.fromkeys(fitting, True) | dict.fromkeys(unfit, False)
 
 
@@ -167,10 +173,10 @@ _JSON = st.recursive(_LEAVES, lambda inner: st.lists(inner, max_size=4) | st.dic
 @given(st.lists(_JSON, min_size=10, max_size=20))
 def test_quoting_fractions_changes_nothing_else(spark, values):
     texts = [json.dumps([value], indent=1) for value in values]
-    found = parsed(spark, F.to_json, texts, fractions_as_text=True)
+    found = parsed(spark, F.to_json, texts, js.with_json_items, fractions_as_text=True)
     assert all(json.loads(found[text]) == json.loads(text, parse_float=str) for text in texts)
 
 
 def test_a_very_long_text_parses_whole(spark):
     text = json.dumps([{"description": 'x\\"' * 200_000, "n": 1}] + [1] * 200_000 + [2.5])
-    assert parsed(spark, lambda value: F.size(js.elements(value)), [text], fractions_as_text=True)[text] == 200_002
+    assert parsed(spark, F.size, [text], js.with_json_items, fractions_as_text=True)[text] == 200_002

@@ -62,7 +62,7 @@ def test_current_orders_are_reduced_before_their_one_shuffle(spark, data_dir, pl
 
 def test_raw_files_are_parsed_once_and_their_contents_never_shuffled(spark, data_dir, plan):
     text = plan(raw_files.scan_records(raw_files.current_files(read_table(spark, data_dir, "bronze_files"))))
-    assert shuffles(text) == 0 and text.count("parseJson") == 1 and "Python" not in text
+    assert shuffles(text) == 0 and text.count("from_json") == 1 and "Python" not in text
 
 
 def test_top_products_are_cut_down_before_they_meet_per_country(spark, data_dir, plan):

@@ -1,7 +1,7 @@
 """Strict JSON parsing into Spark's VARIANT type, and tests on the parsed values.
 
-`from_json` cannot do this work: it accepts trailing text, reads an absent key and a JSON null alike, and
-loses a whole file to one mistyped record. A variant keeps each value's own type, so records can be judged
+Parsing straight into a struct cannot do this work: it accepts trailing text, reads an absent key and a JSON null
+alike, and loses a whole file to one mistyped record. A variant keeps each value's own type, so records can be judged
 one by one without leaving the JVM.
 """
 
@@ -16,10 +16,13 @@ _PLAIN_INTEGER = r"(?:0|-?[1-9][0-9]{0,18}+)(?![0-9.eE])"
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 # From the end of the last match, skip everything up to the next number that is not a plain integer.
 _NEXT_FRACTION = rf'\G((?:[^"0-9-]+|{_STRING}|{_PLAIN_INTEGER})*+)({_NUMBER})(?!\s*+:)'
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def with_json(rows: DataFrame, name: str, text: Column, *, fractions_as_text: bool = False) -> DataFrame:
-    """Add the variant column `name`: the parsed `text`, or null unless it is exactly one JSON value.
+def with_json_items(rows: DataFrame, name: str, text: Column, *, fractions_as_text: bool = False) -> DataFrame:
+    """Add `name`, an array of variants: the elements of the JSON array in `text`, or else its one value.
+
+    It is null unless the text is exactly one JSON value in strict syntax.
 
     A variant forgets how a number was spelled. With `fractions_as_text`, all numbers but plain integers
     become strings first, so that `12.50` is still `12.50` when it is read as text.
@@ -31,10 +34,25 @@ def with_json(rows: DataFrame, name: str, text: Column, *, fractions_as_text: bo
     source = F.regexp_replace(text, _NEXT_FRACTION, '$1"$2"') if fractions_as_text else text
     # The parser stops after the first value. Putting the text's own hash behind it reveals trailing text.
     seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), source, F.lit(","), seal, F.lit("]")))
-    is_whole = F.try_variant_get(name, "$[1]", "string") == seal
-    parsed = rows.withColumn(name, evaluated_once(sealed))
-    return parsed.withColumn(name, F.when(is_whole, value_at(F.col(name), "$[0]")))
+    opening, closing = (F.when(opens_array(text), "").otherwise(bracket) for bracket in "[]")
+    sealed = F.concat(F.lit("["), opening, source, closing, F.lit(",["), seal, F.lit("]]"))
+    parsed = rows.withColumn(name, evaluated_once(F.from_json(sealed, "array<array<variant>>", _STRICT)))
+
+    items, found_seal = F.get(name, 0), F.get(F.get(name, 1), 0)
+    is_whole = (text_at(found_seal, "$") == seal) & (opens_array(text) | (F.size(items) == 1))
+    return parsed.withColumn(name, F.when(is_whole, items))
+
+
+def with_json_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add the variant `name`: the JSON object in `text` with its numbers as written, or null if it is not one."""
+    value = F.get(name, 0)
+    parsed = with_json_items(rows, name, text, fractions_as_text=True)
+    return parsed.withColumn(name, F.when(~opens_array(text) & is_object(value), value))
+
+
+def opens_array(text: Column) -> Column:
+    """Whether the text begins like a JSON array."""
+    return text.rlike(r"\A[ \t\r\n]*\[")
 
 
 def value_at(value: Column, path: str) -> Column:

@@ -57,20 +57,20 @@ def parse_files(files: DataFrame, *, fractions_as_text: bool = False) -> DataFra
     `shape` is empty, invalid, array, object or scalar. `records` holds an array's elements, or a lone object,
     as variants; it is null for the other shapes.
     """
-    value, array = F.col("value"), F.col("array")
+    content, items = F.col("content"), F.col("items")
     shape = (
-        F.when(F.col("content") == "", "empty")
-        .when(value.isNull(), "invalid")
-        .when(array.isNotNull(), "array")
-        .when(js.is_object(value), "object")
+        F.when(content == "", "empty")
+        .when(items.isNull(), "invalid")
+        .when(js.opens_array(content), "array")
+        .when(js.is_object(F.get(items, 0)), "object")
         .otherwise("scalar")
     )
     return (
-        js.with_json(files, "value", F.col("content"), fractions_as_text=fractions_as_text)
-        .withColumn("array", js.elements(value))
-        .withColumns({"size_bytes": F.octet_length("content").cast("long"), "shape": shape})
-        .withColumn("records", F.when(F.col("shape") == "object", F.array(value)).otherwise(array))
-        .drop("content", "value", "array")
+        js.with_json_items(files, "items", content, fractions_as_text=fractions_as_text)
+        .withColumn("size_bytes", F.octet_length(content).cast("long"))
+        .withColumn("shape", evaluated_once(shape))
+        .withColumn("records", F.when(F.col("shape").isin("array", "object"), items))
+        .drop("content", "items")
     )
 
 

@@ -34,8 +34,8 @@ def order_payloads(requests: DataFrame) -> DataFrame:
 def order_receipts(requests: DataFrame) -> DataFrame:
     """One receipt per request that succeeded with a readable reply. The amount is text like `$18.40 EUR`."""
     answer = F.col("answer")
-    answered = js.with_json(requests.where(succeeded()), "answer", F.col("reply"), fractions_as_text=True)
-    return answered.where(js.is_object(answer)).select(
+    answered = js.with_json_object(requests.where(succeeded()), "answer", F.col("reply"))
+    return answered.where(answer.isNotNull()).select(
         "request_no",
         js.text_at(answer, "$.id", if_absent=NOT_AVAILABLE).alias("order_id"),
         "description",

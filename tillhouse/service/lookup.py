@@ -38,10 +38,8 @@ def fetched_orders(responses: DataFrame) -> DataFrame:
     latest = latest_per_key(successes, ["order_id"], ["fetched_at", "response_no"])
     order = F.col("order")
     has_usable_unit = js.is_object(order, _UNIT) & (js.is_absent(order, _AMOUNT) | js.is_object(order, _AMOUNT))
-    fault = F.when(~js.is_object(order), "bad_body").when(
-        ~(js.is_absent(order, _UNITS) | has_usable_unit), "bad_units"
-    )
-    return js.with_json(latest, "order", F.col("body"), fractions_as_text=True).select(
+    fault = F.when(order.isNull(), "bad_body").when(~(js.is_absent(order, _UNITS) | has_usable_unit), "bad_units")
+    return js.with_json_object(latest, "order", F.col("body")).select(
         F.col("order_id").alias("saved_id"),
         js.text_at(order, "$.id").alias("order_id"),
         js.text_at(order, "$.status").alias("status"),

@@ -63,7 +63,7 @@ def append_fetch_matches(documents: DataFrame, responses: DataFrame, location: s
         .withColumn("update_date", utc_date("updated_at"))
     )
     fetches = (
-        js.with_json(responses.where(succeeded()), "order", F.col("body"), fractions_as_text=True)
+        js.with_json_object(responses.where(succeeded()), "order", F.col("body"))
         .withColumns({"api_status": js.text_at(F.col("order"), "$.status"), "fetch_date": utc_date("fetched_at")})
         .select(*_FETCH.fieldNames())
     )
