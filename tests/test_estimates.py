@@ -3,12 +3,15 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 
 from tests.support.compare import run_sql, tuples
+from tests.support.rows import documents, order, unit
 from tillhouse.analytics import queries
-from tillhouse.analytics.estimates import HEAVY_KEY_COLUMNS, QUANTILES
+from tillhouse.analytics.estimates import HEAVY_KEY_COLUMNS, QUANTILES, amount_quantiles
+from tillhouse.lake.silver import to_silver
 from tillhouse.plain_sql import statement
 
 
@@ -67,6 +70,12 @@ def test_amount_quantiles(spark, tables):
             assert first <= last and first - slack <= quantile * len(values) <= last + slack
 
 
+@pytest.mark.parametrize("outlier", ["1234567890123456.78", "9999999999999999.99"])
+def test_an_absurd_amount_comes_back_unchanged_as_a_quantile(spark, outlier):
+    silver = to_silver(documents(spark, order(purchase_units=[unit("5"), unit("5"), unit(outlier)])))
+    assert tuples(amount_quantiles(silver).select("p50", "p99")) == [(5, Decimal(outlier))]
+
+
 def test_heavy_keys(spark, tables):
     rows = select(tables, ", ".join(HEAVY_KEY_COLUMNS))
     exact = Counter(key for row in rows for key in zip(HEAVY_KEY_COLUMNS, row) if key[1])

@@ -128,6 +128,27 @@ def test_only_one_complete_strict_value_is_json(spark):
         assert [text for text, is_json in found.items() if is_json] == valid
 
 
+def test_randomly_damaged_json_is_valid_exactly_when_python_finds_it_so(spark):
+    dice, texts = random.Random(4), set()
+    while len(texts) < 5000:
+        text = dice.choice(['[{"a":-1.50,"b":[true,null,2e3]},"x\\"y",0]', '{"a":{"b":10.5},"c":""}', "[1]", "1.0"])
+        for _ in range(dice.randint(1, 3)):
+            at = dice.randrange(len(text) + 1)
+            text = text[:at] + dice.choice(["", *'[]{},:"\\ \n-+.e01']) + text[at + dice.randrange(2) :]
+        texts.add(text)
+
+    def is_json(text):
+        try:
+            json.loads(text)
+        except ValueError:
+            return False
+        return True
+
+    for fractions_as_text in (False, True):
+        found = parsed(spark, F.isnotnull, texts, js.with_json_items, fractions_as_text=fractions_as_text)
+        assert [text for text in texts if found[text] != is_json(text)] == []
+
+
 def test_only_an_object_is_an_object(spark):
     expected = {"\n{}": True, "[{}]": False, '"{}"': False, "null": False, "{": False}
     assert parsed(spark, F.isnotnull, expected) == expected

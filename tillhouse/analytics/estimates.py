@@ -67,8 +67,16 @@ def amount_quantiles(silver: DataFrame) -> DataFrame:
     groups = silver.groupBy("product_category", "currency").agg(
         F.count("*").alias("units"),
         F.percentile_approx("total_amount", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
+        F.max("total_amount").alias("greatest"),
     )
-    return groups.withColumns({name: F.col("quantiles")[at] for at, name in enumerate(QUANTILES)}).drop("quantiles")
+
+    def quantile(at: int) -> Column:
+        # The sketch holds doubles, which blur an amount of over 15 digits. The greatest amount is restored exactly.
+        estimate = F.col("quantiles")[at]
+        return F.when(estimate.cast("double") < F.col("greatest").cast("double"), estimate).otherwise(F.col("greatest"))
+
+    quantiles = [quantile(at).alias(name) for at, name in enumerate(QUANTILES)]
+    return groups.select("product_category", "currency", "units", *quantiles)
 
 
 def heavy_keys(silver: DataFrame, min_share: float = 0.005, columns: Sequence[str] = HEAVY_KEY_COLUMNS) -> DataFrame:
