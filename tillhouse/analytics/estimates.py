@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import non_empty
 from tillhouse.functions.times import utc_date, utc_month
+from tillhouse.schemas import MONEY
 
 # HyperLogLog with 2^14 registers: 8 KB per sketch and a standard error of 0.8 percent.
 SKETCH_BITS = 14
@@ -64,16 +65,17 @@ def rolling_payers(daily_sketches: DataFrame, spans: Sequence[int] = (1, 7, 30))
 
 def amount_quantiles(silver: DataFrame) -> DataFrame:
     """The median and the high quantiles of unit amounts per category and currency; each is an actual amount."""
+    # The sketch holds doubles, which blur an amount of over 15 digits and can round it up by one digit more.
+    roomy_amount, greatest = F.col("total_amount").cast("decimal(19,2)"), F.col("greatest")
     groups = silver.groupBy("product_category", "currency").agg(
         F.count("*").alias("units"),
-        F.percentile_approx("total_amount", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
+        F.percentile_approx(roomy_amount, list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
         F.max("total_amount").alias("greatest"),
     )
 
     def quantile(at: int) -> Column:
-        # The sketch holds doubles, which blur an amount of over 15 digits. The greatest amount is restored exactly.
         estimate = F.col("quantiles")[at]
-        return F.when(estimate.cast("double") < F.col("greatest").cast("double"), estimate).otherwise(F.col("greatest"))
+        return F.when(estimate.cast("double") < greatest.cast("double"), estimate.try_cast(MONEY)).otherwise(greatest)
 
     quantiles = [quantile(at).alias(name) for at, name in enumerate(QUANTILES)]
     return groups.select("product_category", "currency", "units", *quantiles)
