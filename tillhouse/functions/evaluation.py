@@ -1,5 +1,7 @@
 """Control over how often an expression is computed."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,3 +12,8 @@ def evaluated_once(costly: Column) -> Column:
     The optimizer copies a column's expression into every filter on it, but never past a generator.
     """
     return F.explode(F.array(costly))
+
+
+def let(costly: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(costly)`, with `costly` computed once even where `use` reads it for each element of an array."""
+    return F.transform(F.array(costly), lambda value: use(value))[0]

@@ -14,6 +14,8 @@ from tillhouse.sources.scratch import checkpointed
 BROADCAST_BYTES = 32 * 1024 * 1024
 # A key with more rows than this is split into groups of about this size.
 ROWS_PER_GROUP = 10_000
+# In a many-to-many join, two groups that meet make about this many pairs at most.
+PAIRS_PER_GROUP = 50_000
 # Where keys are salted without being counted, the most parts that one key falls into.
 SALTS = 1024
 
@@ -49,48 +51,72 @@ def balanced_join(
     left_id: Sequence[str],
     right_id: Sequence[str] = (),
 ) -> DataFrame:
-    """Join on equal keys: by broadcast if `right` is small, else by a shuffle that splits the hot keys.
+    """A `salted_join`, except that a small `right` with one row per key is broadcast instead.
+
+    A many-to-many join is never broadcast, as a hot key's pairs would then be made wherever its left rows lie.
+    `right` is read more than once, so it should be stored or cached.
+    """
+    if not right_id and fits_broadcast(right):
+        return left.join(F.broadcast(right), list(keys), how)
+    return salted_join(left, right, keys, how, left_id=left_id, right_id=right_id)
+
+
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: Literal["inner", "left"] = "inner",
+    *,
+    left_id: Sequence[str],
+    right_id: Sequence[str] = (),
+) -> DataFrame:
+    """Join on equal keys by a shuffle that splits the keys with many rows or many pairs.
 
     A hot key's rows are dealt into groups by a hash of `left_id` and `right_id`, columns that tell them
     apart, and every left group meets every right group under a key of its own. Leave `right_id` empty if
-    `right` has one row per key. Both sides are read more than once, so `right` should be stored or cached.
+    `right` has one row per key. The keys are counted first, so `left` is read twice.
     """
     if how == "left" and right_id:
         raise ValueError("a left join needs one right row per key")
-    if fits_broadcast(right):
-        return left.join(F.broadcast(right), list(keys), how)
-
     hot_keys = F.broadcast(_hot_keys(left, right if right_id else right.limit(0), keys))
+    cell = [*keys, "_left", "_right"]
 
     def dealt(rows: DataFrame, row_id: Sequence[str], own: str, other: str) -> DataFrame:
         marked = rows.join(hot_keys, F.xxhash64(*keys) == F.col("_key_hash"), "left")
         own_groups, other_groups = (F.coalesce(side, F.lit(1)) for side in (own, other))
         grouped = marked.withColumn(own, F.pmod(F.xxhash64(*keys, *row_id), own_groups))
-        return grouped.withColumn(other, F.explode(F.sequence(F.lit(0), other_groups - 1))).drop("_key_hash")
+        cells = grouped.withColumn(other, F.explode(F.sequence(F.lit(0), other_groups - 1))).drop("_key_hash")
+        # Spark sizes tasks by the bytes that go in, and would merge the cells however many pairs come out.
+        return cells.repartition(shuffle_partitions(rows.sparkSession), *cell) if right_id else cells
 
     left_groups = dealt(left, left_id, "_left", "_right")
     right_groups = dealt(right, right_id, "_right", "_left").hint("merge")
-    return left_groups.join(right_groups, [*keys, "_left", "_right"], how).drop("_left", "_right")
+    return left_groups.join(right_groups, cell, how).drop("_left", "_right")
 
 
 def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """How many groups each side of a hot key needs.
 
-    Only the hottest keys are listed, which bounds the broadcast. Any other key holds less than a
-    ten-thousandth of the rows, and is joined whole.
+    Only the hottest keys are listed, which bounds the broadcast. Any other key makes less than a
+    ten-thousandth of the work, and is joined whole.
     """
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     sides = left.select(key_hash, F.lit(True).alias("is_left")).union(right.select(key_hash, F.lit(False)))
     most_groups = _MOST_GROUPS_PER_TASK * shuffle_partitions(left.sparkSession)
 
-    def groups(rows: Column) -> Column:
-        return F.greatest(F.least(F.ceil(rows / ROWS_PER_GROUP), F.lit(most_groups)), F.lit(1))
+    def groups(own: Column, other: Column) -> Column:
+        within_pairs = F.greatest(PAIRS_PER_GROUP / F.greatest(other, F.lit(1)), F.sqrt(F.lit(PAIRS_PER_GROUP)))
+        needed = F.ceil(own / F.least(within_pairs, F.lit(ROWS_PER_GROUP)))
+        return F.greatest(F.least(needed, F.lit(most_groups)), F.lit(1))
 
-    rows, left_rows = F.col("rows"), F.col("left_rows")
-    sizes = sides.groupBy("_key_hash").agg(F.count("*").alias("rows"), F.count_if("is_left").alias("left_rows"))
-    hottest = sizes.where(rows > ROWS_PER_GROUP).orderBy(rows.desc()).limit(_MOST_HOT_KEYS)
+    lefts, rights = F.col("lefts").cast("double"), F.col("rights").cast("double")
+    sizes = sides.groupBy("_key_hash").agg(
+        F.count_if("is_left").alias("lefts"), F.count_if(~F.col("is_left")).alias("rights")
+    )
+    hot = sizes.where((lefts + rights > ROWS_PER_GROUP) | (lefts * rights > PAIRS_PER_GROUP))
+    hottest = hot.orderBy(((lefts + 1) * (rights + 1)).desc()).limit(_MOST_HOT_KEYS)
     return checkpointed(
-        hottest.select("_key_hash", groups(left_rows).alias("_left"), groups(rows - left_rows).alias("_right"))
+        hottest.select("_key_hash", groups(lefts, rights).alias("_left"), groups(rights, lefts).alias("_right"))
     )
 
 

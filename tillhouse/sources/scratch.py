@@ -5,8 +5,9 @@ Everything lies in the shared folder that the cluster names in `spark.checkpoint
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,9 @@ from tillhouse.sources import storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Writes rows as a table and returns them as stored.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session gets a temporary one if it has none."""
@@ -47,6 +51,27 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(path, True)
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write the rows as a new table in the shared folder and read them from there."""
+    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def working_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """Give a function like `stored` whose tables last only until the block ends."""
+    with temporary_folder(spark, purpose) as folder:
+        numbers = count()
+        yield lambda rows: _written(rows, f"{folder}/{next(numbers)}")
+
+
+def _written(rows: DataFrame, location: str) -> DataFrame:
+    """Once the table is there, nothing needs the shuffle files that led to it, so their disk is given back."""
+    spark = rows.sparkSession
+    with default_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(location, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(location)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows now and read them from the shared folder from here on."""
     shared_folder(rows.sparkSession)
