@@ -148,7 +148,8 @@ def _list_anchors(batches: arrays.Batches, window: int, anchor: int) -> Iterator
         hashes, passage = runs.anchor[order], runs.passage[order]
         surplus = np.zeros(len(order), bool)
         surplus[2:] = hashes[2:] == hashes[:-2]
-        listed = arrays.run_starts(hashes, passage, surplus)
+        listed = ~surplus
+        listed[arrays.run_starts(hashes, passage)] = True
         keys = {name: batch[name].take(passage[listed]) for name in _PASSAGE}
         yield pa.record_batch(keys | {"anchor": hashes[listed], "surplus": surplus[listed]})
 
