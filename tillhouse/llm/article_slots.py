@@ -9,8 +9,9 @@ from collections.abc import Iterator
 from tillhouse.llm.html_tokens import FURNITURE, tag_of
 from tillhouse.llm.wrappers import TEXT, Pattern, matched_blocks
 
-# A text that was the same on this many pages belongs to the template.
+# A text that never changes belongs to the template if this many pages, and this share of the site's, have it.
 _TEMPLATE_PAGES = 3
+_TEMPLATE_SHARE = 0.25
 # The article lies within one part of an element if that part has this share of its prose.
 _DOMINANT_SHARE = 0.6
 # What template text, and repeated records such as teasers and comments, count for beside other prose.
@@ -23,7 +24,9 @@ _WITHIN_ARTICLES = frozenset("#text blockquote dl figure h1 h2 h3 h4 h5 h6 ol p
 
 def article_blocks(wrapper: Pattern) -> list[int]:
     """The sorted numbers of the article's blocks, given a wrapper that was aligned with the page at hand."""
-    region = _region(_without_furniture(wrapper, _prose(wrapper)))
+    # The page at hand was counted twice: when the wrapper was inferred, and again when it was aligned with it.
+    page = _as_on_page(wrapper, 1 + max(_TEMPLATE_PAGES, _TEMPLATE_SHARE * wrapper.pages))
+    region = _region(_without_furniture(page, _prose(page)))
     texts = list(_content(region))
     varying = [text for text in texts if not _is_template(text)]
     # Where a site shows nothing but copies of one article, that is no reason to lose it.
@@ -33,27 +36,28 @@ def article_blocks(wrapper: Pattern) -> list[int]:
     within = [number for headline in _elements(region, "h1") for number in matched_blocks(headline)]
     above = [
         number
-        for headline in _elements(wrapper, "h1")
+        for headline in _elements(page, "h1")
         for text in _content(headline)
         for number in matched_blocks(text)
-        if number < first and not _is_template(text) and not text.linked
+        if number < first and not text.linked and not (varying and _is_template(text))
     ]
     return sorted(numbers.union(within or sorted(above)[-1:]))
 
 
-def _on_page(pattern: Pattern) -> list[Pattern]:
-    return [part for part in pattern.parts if part.matched]
+def _as_on_page(pattern: Pattern, template_pages: float) -> Pattern:
+    """The patterns that the page at hand matched. A text stays constant only if it was so on enough pages."""
+    parts = tuple(_as_on_page(part, template_pages) for part in pattern.parts if part.matched)
+    return pattern._replace(parts=parts, constant=pattern.constant if pattern.pages >= template_pages else None)
 
 
 def _elements(pattern: Pattern, tag: str) -> Iterator[Pattern]:
     """The outermost patterns with a tag."""
-    for part in _on_page(pattern):
+    for part in pattern.parts:
         yield from [part] if tag_of(part.label) == tag else _elements(part, tag)
 
 
 def _is_template(text: Pattern) -> bool:
-    """The page at hand was counted twice: when the wrapper was inferred, and again when it was aligned with it."""
-    return text.constant is not None and text.pages > _TEMPLATE_PAGES
+    return text.constant is not None
 
 
 def _prose(pattern: Pattern) -> float:
@@ -61,7 +65,7 @@ def _prose(pattern: Pattern) -> float:
     if pattern.label == TEXT:
         return (pattern.chars - pattern.linked) / pattern.pages * (_TEMPLATE_WEIGHT if _is_template(pattern) else 1)
     is_record = pattern.repeated and len(pattern.parts) > 1 and tag_of(pattern.label) in ("article", "div", "li")
-    return sum(map(_prose, _on_page(pattern))) * (_RECORD_WEIGHT if is_record else 1)
+    return sum(map(_prose, pattern.parts)) * (_RECORD_WEIGHT if is_record else 1)
 
 
 def _without_furniture(pattern: Pattern, page_prose: float) -> Pattern:
@@ -74,7 +78,7 @@ def _without_furniture(pattern: Pattern, page_prose: float) -> Pattern:
 
     if not pattern.parts:
         return pattern
-    parts = tuple(_without_furniture(part, page_prose) for part in _on_page(pattern) if stays(part))
+    parts = tuple(_without_furniture(part, page_prose) for part in pattern.parts if stays(part))
     return pattern._replace(parts=parts)
 
 
@@ -96,7 +100,7 @@ def _region(page: Pattern) -> Pattern:
 
 def _content(region: Pattern) -> Iterator[Pattern]:
     """The texts of a region, except in lists and boxes that are mostly links."""
-    for part in _on_page(region):
+    for part in region.parts:
         if part.label != TEXT:
             yield from _content(part)
         elif 2 * part.linked <= part.chars or tag_of(region.label) in _WITHIN_ARTICLES:

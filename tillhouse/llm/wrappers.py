@@ -11,7 +11,7 @@ import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
-from tillhouse.llm.html_tokens import Block, Token
+from tillhouse.llm.html_tokens import Block, Token, tag_of
 
 TEXT = "#text"
 
@@ -44,7 +44,7 @@ class Pattern(NamedTuple):
         if self.label == TEXT:
             body = "SLOT" if self.constant is None else "CONSTANT"
         else:
-            body = f"({inner})" if _is_group(self) else f"<{self.label.rstrip('.')}>[{inner}]"
+            body = f"({inner})" if _is_group(self) else f"<{self.label.partition('>')[0].rstrip('.')}>[{inner}]"
         return body + ("", "?", "+", "*")[self.optional + 2 * self.repeated]
 
 
@@ -76,10 +76,15 @@ def page_pattern(tokens: Iterable[Token]) -> tuple[Pattern, list[str]]:
         else:
             label, parts = open_elements.pop()
             if parts:
-                _append(open_elements[-1][1], _holding(label, parts))
+                _append(open_elements[-1][1], _holding(_told_apart(label, parts), parts))
     return _holding(*open_elements[0]), texts
 
 
+def _told_apart(label: str, parts: Sequence[Pattern]) -> str:
+    """Layout boxes without a name are only alike if they also begin alike."""
+    return f"{label}>{tag_of(parts[0].label).lstrip('(')}" if label in ("div.", "table.", "td.") else label
+
+
 def _append(siblings: list[Pattern], last: Pattern) -> None:
     """Add a sibling, and fold the end of the list if it now repeats what stands before it."""
     if siblings and siblings[-1].label == last.label:
@@ -99,6 +104,11 @@ def _append(siblings: list[Pattern], last: Pattern) -> None:
 
 def aligned(one: Pattern, other: Pattern, same_page: bool = False, repeats: bool = False) -> Pattern:
     """The pattern that matches whatever either of two with equal labels does."""
+    # A text that repeats within a page is constant if the whole series is the same on every page.
+    if same_page and one.label == TEXT:
+        constant = hash((one.constant, other.constant))
+    else:
+        constant = one.constant if one.constant == other.constant else None
     return Pattern(
         one.label,
         tuple(_aligned_parts(one.parts, other.parts, same_page)),
@@ -107,7 +117,7 @@ def aligned(one: Pattern, other: Pattern, same_page: bool = False, repeats: bool
         1 if same_page else one.pages + other.pages,
         one.chars + other.chars,
         one.linked + other.linked,
-        one.constant if one.constant == other.constant else None,
+        constant,
         (one.matched, other.matched) if one.matched and other.matched else one.matched or other.matched,
     )
 
