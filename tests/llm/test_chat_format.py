@@ -42,7 +42,7 @@ def test_template_and_loss_mask(spark):
 
 
 def test_a_turn_is_escaped_no_further_than_needed(spark):
-    expected = [("a < b & [c]", "a < b & [c]", 0), ("a < [/INST]", "a < &lsqb;/INST]", 1), ("&lt;<s>", "&amp;lt;&lt;s>", 2)]
+    expected = [("< & [c]", "< & [c]", 0), ("a < [/INST]", "a < &lsqb;/INST]", 1), ("&lt;<s>", "&amp;lt;&lt;s>", 2)]
     turns = render_turns(table(spark, TURNS, [(1, 0, "user", text) for text, _, _ in expected]))
     rendered = [(text, f"[INST]{escaped}[/INST]", level) for text, escaped, level in expected]
     assert_rows(turns.select("text", "rendered", "escape_level"), rendered)
@@ -61,7 +61,8 @@ def test_texts_and_roles_made_of_control_strings(spark):
         return "".join(chance.choices(fragments, k=chance.randrange(6)))
 
     roles = ["user", "assistant", "system", None]
-    assert_round_trip(spark, [(number % 300, number, chance.choice(roles) or jumble(), jumble()) for number in range(3000)])
+    rows = [(number % 300, number, chance.choice(roles) or jumble(), jumble()) for number in range(3000)]
+    assert_round_trip(spark, rows)
 
 
 def test_odd_rows(spark):

@@ -9,7 +9,8 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def write_tables(spark, folder, texts=(), labels=(), items=()) -> str:
-    rows = [(doc_id, text, None, "web" if len(text or "") % 5 else None, text and len(text) or None) for doc_id, text in texts]
+    sized = [(doc_id, text, None if text is None else len(text)) for doc_id, text in texts]
+    rows = [(doc_id, text, None, "web" if size and size % 5 else None, size) for doc_id, text, size in sized]
     with_clashing_columns(table(spark, DOCUMENTS, rows)).write.parquet(f"{folder}/documents.parquet")
     table(spark, "doc_id long, quality int", labels).write.parquet(f"{folder}/labels.parquet")
     table(spark, "item_id long, text string", items).write.parquet(f"{folder}/benchmark.parquet")

@@ -78,7 +78,8 @@ def test_masks_that_could_miss_an_overlap_are_refused():
 
 def test_query(spark, data_root):
     folder = f"{data_root}/sf0.001"
-    rows, items = stored_rows(folder, "documents", "doc_id", "text"), stored_rows(folder, "benchmark", "item_id", "text")
+    rows = stored_rows(folder, "documents", "doc_id", "text")
+    items = stored_rows(folder, "benchmark", "item_id", "text")
     expected = [(doc_id, bool(found), ",".join(map(str, found))) for doc_id, found in brute_force(rows, items)]
     assert any(contaminated for _, contaminated, _ in expected)
     assert_rows(queries.benchmark_contamination(spark, folder).select("doc_id", "contaminated", "items"), expected)

@@ -18,12 +18,15 @@ from tillhouse.llm.html_tokens import tokens
 
 PAGES = "page_id long, url string, html string"
 LAYOUTS = {
-    "semantic": """<header><h1><a href="/">Site</a></h1></header><nav>{menu}</nav><main><article><header><h1>{title}</h1>
+    "semantic": """<header><h1><a href="/">Site</a></h1></header><nav>{menu}</nav>
+        <main><article><header><h1>{title}</h1>
         </header>{body}<aside>{noise}</aside><div class="adSlot">{noise}</div></article><section id="comments">
         <article><p>{chatter}</p></article></section></main><form><p>{noise}</p></form><footer>{noise}</footer>""",
-    "named": """<div class="cookie-bar">{noise}</div><div class="page has-sidebar"><div class="post-{number}"><h1>{title}
+    "named": """<div class="cookie-bar">{noise}</div><div class="page has-sidebar">
+        <div class="post-{number}"><h1>{title}
         </h1><div class="entry">{body}</div></div><div id="sidebar"><p>{noise}</p></div></div>""",
-    "anonymous": """<div class="a"><ul>{menu}</ul></div><div class="b"><h2>{title}</h2>{body}<div class="c">Enjoyed this?
+    "anonymous": """<div class="a"><ul>{menu}</ul></div>
+        <div class="b"><h2>{title}</h2>{body}<div class="c">Enjoyed this?
         Tell a friend.</div></div><div class="d"><div class="e"><h5>Ann</h5><p>{noise}</p></div><div class="e">
         <h5>Bo</h5><p>{noise}</p></div></div><div class="f">{legal}</div>""",
     "tabular": """<form><table><tr><td width=9><ul>{menu}</ul><td class=x><h1>{title}</h1>{body}<td class=y>{noise}
@@ -72,7 +75,8 @@ def test_mismatches_become_slots_options_and_repeats(pages, expression):
     assert str(wrappers.decode(wrappers.encode(wrapper))) == f"<page>[{expression}]"
 
 
-SOUP = st.lists(st.sampled_from("<p> </p> <div> </div> <h1> </h1> <li> <br> <nav> <!-- --> <a href=' ' > < x y".split()))
+FRAGMENTS = "<p> </p> <div> </div> <h1> </h1> <li> <br> <nav> <!-- --> <a href=' ' > < x y".split()
+SOUP = st.lists(st.sampled_from(FRAGMENTS))
 
 
 @settings(deadline=None, max_examples=300)
@@ -129,7 +133,8 @@ def test_no_rows(spark):
 
 def test_query(spark, data_dir):
     def article(page: str) -> str:
-        blocks = re.split("</?(?:p|h1|br)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1].replace("<b>", ""))
+        inside = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+        blocks = re.split("</?(?:p|h1|br)>", inside.replace("<b>", ""))
         return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
 
     pages = stored_rows(data_dir, "pages", "page_id", "url", "html")

@@ -52,7 +52,8 @@ class KneserNey:
         if self.frequency[gram] < self.min_count:
             return 0
         size, seen = min(self.counts[gram], 3), [self.classes[len(gram), count] for count in range(5)]
-        estimate = seen[size] and seen[1] and size - (size + 1) * seen[1] / (seen[1] + 2 * seen[2]) * seen[size + 1] / seen[size]
+        scale = seen[1] and seen[1] / (seen[1] + 2 * seen[2])
+        estimate = seen[size] and size - (size + 1) * scale * seen[size + 1] / seen[size]
         return self.counts[gram] - (estimate if 0 < estimate < size else size / 2)
 
     def probability(self, gram: tuple) -> float:

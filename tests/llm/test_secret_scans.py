@@ -30,7 +30,8 @@ def brute_force(text: str | None) -> str:
 
 
 def listed(scanned):
-    return scanned.selectExpr("doc_id", "array_join(transform(secrets, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
+    spans = "array_join(transform(secrets, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    return scanned.selectExpr("doc_id", spans)
 
 
 def test_odd_rows_and_limits(spark, tmp_path):
@@ -74,5 +75,7 @@ def test_no_rows(spark, tmp_path):
 
 def test_query(spark, data_dir):
     found = [(doc_id, brute_force(text)) for doc_id, text in stored_rows(data_dir, "documents", "doc_id", "text")]
-    expected = [(doc_id, *map(spans.count, BASE_KINDS), sha256(spans.encode()).hexdigest(), spans) for doc_id, spans in found]
+    expected = [
+        (doc_id, *map(spans.count, BASE_KINDS), sha256(spans.encode()).hexdigest(), spans) for doc_id, spans in found
+    ]
     assert_rows(queries.secret_findings(spark, data_dir), expected)

@@ -57,7 +57,8 @@ def test_tiled_search_connects_exactly_what_is_close(spark, monkeypatch, segment
         prints.append(chance.choice(prints) ^ sum(1 << bit for bit in bits))
     signed = table(spark, "fingerprint long", {(value - (value >> 63 << 64),) for value in prints})
     with working_tables(spark, "test") as store:
-        links = [(one % 2**64, other % 2**64) for one, other in tuples(simhash.hamming_links(signed, 3, segments, store))]
+        found = tuples(simhash.hamming_links(signed, 3, segments, store))
+        links = [(one % 2**64, other % 2**64) for one, other in found]
     assert components(prints, links) == close_components(set(prints))
 
 

@@ -63,7 +63,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, family: SeedF
     beyond either text's end differ. An item with fewer words than must agree has to occur whole, and one shorter than
     every mask is too common a phrase to count.
 
-    Adds `contaminated`, the sorted `item_ids`, and `overlaps`, the maximal spans of word positions that match. A null or
+    Adds `contaminated`, the sorted `item_ids`, and `overlaps`, the maximal spans of words that match. A null or
     empty text on either side matches nothing, repeated items count once, and an item without an id counts but is not
     listed. Texts of any length are read whole; an empty benchmark marks nothing, and no documents give no rows.
     `llm.documents` says how other odd rows and columns are read.

@@ -124,7 +124,7 @@ def _one_period(spark: SparkSession, shares: list[int]) -> DataFrame:
 
     def serve(state: Column, slot: Column) -> Column:
         def after(chosen: Column) -> Column:
-            served = F.transform(state["served"], lambda count, stream: count + (stream == chosen["stream"]).cast("int"))
+            served = F.transform(state["served"], lambda count, at: count + (at == chosen["stream"]).cast("int"))
             turn = F.struct(chosen["stream"].alias("stream"), chosen["turn"].alias("turn"))
             return F.struct(served.alias("served"), F.concat(state["turns"], F.array(turn)).alias("turns"))
 

@@ -26,7 +26,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
     def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        written = F.transform(secrets, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+        return F.array_join(written, ",")
 
     return ledger.scan(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
@@ -87,7 +88,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, what goes when every 50-word sequence is kept only in the first document that has it."""
     return remove_repeated_words(read_corpus_table(spark, data_dir, "documents"), window=50).select(
-        "doc_id", "n_words", spans.covered(F.col("removed")).alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256")
+        "doc_id",
+        "n_words",
+        spans.covered(F.col("removed")).alias("n_removed"),
+        F.sha2("kept", 256).alias("kept_sha256"),
     )
 
 

@@ -115,7 +115,9 @@ def fit_rule_ensemble(
 
     indicators = F.array(*(_holds(rule, F.col("statistics")) for rule in rules)).alias("features")
     patterns = examples.groupBy("label", indicators).count().withColumn("features", array_to_vector(F.col("features")))
-    lasso = LogisticRegression(elasticNetParam=1, regParam=penalty, standardization=False, weightCol="count", maxIter=50)
+    lasso = LogisticRegression(
+        elasticNetParam=1, regParam=penalty, standardization=False, weightCol="count", maxIter=50
+    )
     model = lasso.fit(checkpointed(patterns))
     weights = zip(rules, model.coefficients.toArray().tolist(), strict=True)
     return RuleEnsemble(model.intercept, {rule: weight for rule, weight in weights if weight})
@@ -148,7 +150,8 @@ def _candidate_rules(examples: DataFrame, trees: int, depth: int) -> list[Rule]:
     features = array_to_vector(F.array(*(F.col("statistics")[name] for name in names))).alias("features")
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=1024, seed=1)
     rules, path = set(), {}
-    for indent, feature, side, threshold in _SPLIT.findall(forest.fit(examples.select("label", features)).toDebugString):
+    outline = forest.fit(examples.select("label", features)).toDebugString
+    for indent, feature, side, threshold in _SPLIT.findall(outline):
         path = {level: condition for level, condition in path.items() if level < len(indent)}
         path[len(indent)] = Condition(names[int(feature)], side == ">", float(threshold))
         rules.add(tuple(sorted(path.values())))

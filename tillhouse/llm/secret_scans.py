@@ -23,6 +23,7 @@ from tillhouse.sources.scratch import stored, working_tables
 from tillhouse.sources.tables import no_rows
 
 _LEDGER_SCHEMA = "blob binary, rule string, start long, end long"
+_SECRET_TYPE = "struct<kind: string, start: long, end: long>"
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,12 @@ class SecretRule:
 
 # Assignments to telling names, cloud access key ids and long hex strings, then other publicly documented formats.
 RULES = (
-    SecretRule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    SecretRule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=8,
+    ),
     SecretRule("access", "AKIA[A-Z0-9]{12,}"),
     SecretRule("hex", "[0-9a-f]{32,}"),
     SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*-----END [A-Z ]*PRIVATE KEY-----"),
@@ -76,7 +82,7 @@ class SecretLedger:
         finding = F.struct("start", ranks[F.col("rule")].alias("rank"), "end")
         secrets = F.transform(
             F.sort_array(F.collect_set(finding)),
-            lambda one: F.struct(kinds[one["rank"]].alias("kind"), one["start"].alias("start"), one["end"].alias("end")),
+            lambda one: F.struct(kinds[one["rank"]], one["start"], one["end"]).cast(_SECRET_TYPE),
         )
         found = stored(self._entries().dropna().groupBy("blob").agg(secrets.alias("secrets")), "secrets")
         paths = boxed(versions, _blob(), F.xxhash64(F.struct("*").cast("string")).alias("path"))

@@ -100,7 +100,7 @@ def _fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def hamming_links(fingerprints: DataFrame, max_distance: int, segments: int, store: Store) -> DataFrame:
-    """Links between distinct values of `fingerprint`, `one` and `other`, that connect all within `max_distance` bits."""
+    """Links, `one` to `other`, that connect all distinct values of `fingerprint` within `max_distance` bits."""
     if segments < 2 or _BITS % segments or max_distance < 0:
         raise ValueError("the distance cannot be negative, and the 64 bits must fall into two or more equal segments")
     width, bucket = _BITS // segments, ["segment", "key"]

@@ -26,7 +26,7 @@ class Pattern(NamedTuple):
     """A text, an element with its `parts`, or a group of siblings, whose label is theirs in brackets.
 
     A text remembers on how many `pages` it occurred, its `chars` and `linked` characters on all of them, and a checksum
-    for as long as it is `constant`. `matched` leads to the blocks of the page at hand, as nested pairs of their numbers.
+    for as long as it is `constant`. `matched` holds the numbers of the blocks of the page at hand, in nested tuples.
     """
 
     label: str
