@@ -7,6 +7,7 @@ a third of the rows, and times cluster at the exact limits that the jobs test.
 import json
 import random
 from datetime import datetime, timedelta, timezone
+from decimal import Decimal
 from pathlib import Path
 
 from tests.support.rows import order, payer, unit, utc, write_tables
@@ -156,4 +157,13 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
             {"product_name": name, "category": "Home", "min_price": low, "max_price": 10}
             for name, low in [("Kettle", 10), ("Mug", 0), ("Unsold", 1)]
         ],
+        exchange_rates=[
+            {
+                "rate_no": number,
+                "rate_date": dice.choice([None, *(at.date() + timedelta(days) for at in _STARTS for days in (1, 7))]),
+                "currency": dice.choice(["EUR", "EUR", "USD", "usd", "", None]),
+                "usd_rate": dice.choice([None, *map(Decimal, ["0", "-1", "0.5", "1.000005", "0.333333"])]),
+            }
+            for number in range(150)
+        ],
     )

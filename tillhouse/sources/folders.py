@@ -1,54 +1,77 @@
-"""Folders on any file system as tables: recursive listings, and the texts of JSON files.
+"""Folders as tables: recursive listings, and the texts of JSON files.
 
-As everywhere in Spark, names that begin with a dot or an underscore are hidden.
+Spark's own readers skip empty files and names that begin with a dot or an underscore, and list every file on one
+machine. Here the tasks list and read for themselves, through Arrow's file systems, and see everything.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import reduce
-from urllib.parse import unquote
+from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillhouse.schemas import INSTANT, LONG, TEXT, record
+from tillhouse.schemas import FLAG, INSTANT, LONG, TEXT, record
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources import storage
+from tillhouse.sources.scratch import checkpointed
 from tillhouse.sources.tables import no_rows
 
-_FILE = record(path=TEXT, content_length=LONG, modified_at=INSTANT, content=TEXT)
+_ENTRY = record(path=TEXT, is_directory=FLAG, content_length=LONG, modified_at=INSTANT)
+# Hadoop's names for the stores that Arrow knows under another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """One row per matching file at any depth: `path` in the folder, `content_length`, `modified_at`, `content`.
+def _opener(spark: SparkSession, folder: str) -> Callable[[], fs.FileSystem]:
+    """A function that gives a task the folder as a file system of its own.
 
-    Files are opened only if `content` is used. A folder that does not exist has no files.
+    It is local, like the functions that call it, so that it is sent whole to executors that lack this package.
     """
-    if not storage.exists(spark, folder):
-        return no_rows(spark, _FILE)
-    root = storage.qualified(spark, folder).rstrip("/")
-    scan = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(root)
-    scanned = scan.select("path", "length", "modificationTime", F.col("content").cast("string"))
-    files = scanned.toDF(*_FILE.fieldNames()).unionByName(_empty_files(scan))
-    return files.withColumn("path", F.substr(_plain_uri(F.col("path")), F.length(_plain_uri(F.lit(root))) + 2))
+    scheme, rest = storage.qualified(spark, folder).split(":", 1)
+    uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
+    return lambda: fs.SubTreeFileSystem(*reversed(fs.FileSystem.from_uri(uri)))
 
 
-def _empty_files(scan: DataFrame) -> DataFrame:
-    """Spark's scans skip zero-byte files, so find them as the files that are listed but not scanned."""
-    spark = scan.sparkSession
-    listed = spark.createDataFrame([(unquote(uri),) for uri in scan.inputFiles()], "uri string")
-    skipped = listed.join(scan.select("path"), _plain_uri(F.col("uri")) == _plain_uri(F.col("path")), "left_anti")
-    rows = [(row.uri, *storage.size_and_time(spark, row.uri), "") for row in skipped.toLocalIterator()]
-    return spark.createDataFrame(rows, _FILE)
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file at any depth: its `path` in the folder, `is_directory`, `content_length` and `modified_at`.
 
+    The folders of each level are dealt out to tasks. A folder that does not exist has no files.
+    """
+    open_folder, arrow_schema = _opener(spark, folder), to_arrow_schema(_ENTRY)
+
+    def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system = open_folder()
+        for parent in (path for batch in batches for path in batch["path"].to_pylist()):
+            found = file_system.get_file_info(fs.FileSelector(parent))
+            entries = [(entry.path, entry.type == fs.FileType.Directory, entry.size, entry.mtime) for entry in found]
+            yield pa.RecordBatch.from_struct_array(pa.array(entries, pa.struct(arrow_schema)))
 
-def _plain_uri(uri: Column) -> Column:
-    """Spell `file:///a` and `file:/a` alike."""
-    return F.regexp_replace(uri, r"\A(\w+):///", "$1:/")
+    files = no_rows(spark, _ENTRY)
+    parents = spark.range(int(storage.exists(spark, folder))).select(F.lit("").alias("path"))
+    while waiting := parents.count():
+        dealt = parents.repartition(min(waiting, shuffle_partitions(spark)), "path")
+        level = checkpointed(dealt.mapInArrow(children, _ENTRY))
+        files, parents = files.union(level.where("NOT is_directory")), level.where("is_directory")
+    return files
 
 
 def read_json_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `path`, `uploaded_at` and `content` of every `.json` file under a folder."""
-    files = read_files(spark, folder, "*.json")
-    return files.select("path", F.col("modified_at").alias("uploaded_at"), "content")
+    """The `path`, `uploaded_at` and `content` of every file under a folder whose name ends in `.json`."""
+    open_folder = _opener(spark, folder)
+
+    def with_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system = open_folder()
+        for file in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
+            with file_system.open_input_file(file["path"][0].as_py()) as stream:
+                yield file.append_column("content", pa.array([stream.read()], pa.binary()))
+
+    names = list_files(spark, folder).where(F.col("path").endswith(".json")).select("path", "modified_at")
+    dealt = names.repartition(shuffle_partitions(spark), "path")
+    files = dealt.mapInArrow(with_contents, "path string, modified_at timestamp, content binary")
+    return files.select("path", F.col("modified_at").alias("uploaded_at"), F.col("content").cast("string"))
 
 
 def list_lake(spark: SparkSession, layers: Mapping[str, str], listing_id: int = 0) -> DataFrame:
@@ -59,11 +82,11 @@ def list_lake(spark: SparkSession, layers: Mapping[str, str], listing_id: int =
     """
     starts_with_partition = F.substring_index("path", "/", 1).contains("=")
     listings = [
-        read_files(spark, folder).select(
+        list_files(spark, folder).select(
             F.lit(listing_id).cast("long").alias("listing_id"),
             F.lit(layer).alias("layer"),
             F.concat_ws("/", F.when(starts_with_partition, layer), "path").alias("path"),
-            F.lit(False).alias("is_directory"),
+            "is_directory",
             "content_length",
             "modified_at",
         )

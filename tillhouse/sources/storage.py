@@ -2,11 +2,10 @@
 
 import re
 from collections.abc import Mapping
-from datetime import UTC, datetime
 from itertools import product
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class OverlapError(ValueError):
@@ -44,24 +43,23 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def total_bytes(spark: SparkSession, location: str) -> int:
-    """The size of a file, or of all files under a folder."""
-    file_system, path = resolve(spark, location)
-    return file_system.getContentSummary(path).getLength()
+def visible_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly in a folder that Spark's readers do not skip. For folders with few entries."""
+    file_system, path = resolve(spark, folder)
+    names = [entry.getPath().getName() for entry in file_system.listStatus(path)] if file_system.exists(path) else []
+    return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def size_and_time(spark: SparkSession, location: str) -> tuple[int, datetime]:
-    """A file's length in bytes, and when it was last changed."""
-    file_system, path = resolve(spark, location)
-    status = file_system.getFileStatus(path)
-    return status.getLen(), datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
+def matching_paths(spark: SparkSession, root: str, pattern: str) -> list[str]:
+    """The paths under a folder, relative to it, that match a glob pattern."""
+    file_system, glob = resolve(spark, re.sub(r"([\\*?\[\]{}])", r"\\\1", root) + f"/{pattern}")
+    depth = pattern.count("/") + 1
+    return ["/".join(found.getPath().toString().split("/")[-depth:]) for found in file_system.globStatus(glob) or []]
 
 
-def finished_writes(spark: SparkSession, root: str) -> list[str]:
-    """The sorted names of the folders directly under `root` that a Spark job has completely written."""
-    file_system, pattern = resolve(spark, re.sub(r"([\\*?\[\]{}])", r"\\\1", root) + "/*/_SUCCESS")
-    markers = file_system.globStatus(pattern) or []
-    return sorted(marker.getPath().getParent().getName() for marker in markers)
+def file_count(rows: DataFrame) -> int:
+    """How many files a DataFrame reads, without fetching their names."""
+    return len(rows._jdf.inputFiles())
 
 
 def make_folder(spark: SparkSession, location: str) -> None:

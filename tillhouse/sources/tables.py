@@ -1,11 +1,10 @@
 """Plain Parquet tables, among them the inputs: files or folders named `<table>.parquet` in one data folder."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, StructType
 
-from tillhouse.schemas import API_RESPONSE, DOCUMENT, FLAG, INSTANT, INT, LONG, TEXT, record
-from tillhouse.sources import storage
+from tillhouse.schemas import API_RESPONSE, DATE, DOCUMENT, FLAG, INSTANT, INT, LONG, TEXT, record
 
 TABLE_SCHEMAS = {
     "bronze_orders": DOCUMENT,
@@ -19,11 +18,9 @@ TABLE_SCHEMAS = {
         listing_id=LONG, layer=TEXT, path=TEXT, is_directory=FLAG, content_length=LONG, modified_at=INSTANT
     ),
     "product_catalog": record(product_name=TEXT, category=TEXT, min_price=INT, max_price=INT),
+    "exchange_rates": record(rate_no=LONG, rate_date=DATE, currency=TEXT, usd_rate=DecimalType(18, 6)),
 }
 
-_SMALLEST_SPLIT_BYTES = 2 * 1024 * 1024
-_DOCUMENTS_KEPT_TOGETHER = 1000
-
 
 def read_as(spark: SparkSession, location: str, table: str) -> DataFrame:
     """Read Parquet at any location as one of the input tables. Without the check, a wrong one would read as nulls."""
@@ -33,27 +30,19 @@ def read_as(spark: SparkSession, location: str, table: str) -> DataFrame:
     return spark.read.schema(schema).parquet(location)
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str, deal_by: Column | None = None) -> DataFrame:
-    """Read one input table from the data folder.
-
-    A table too small to give every core a split is dealt out by `deal_by`, if given. A larger one never is.
-    """
-    location, cores = f"{data_dir}/{table}.parquet", spark.sparkContext.defaultParallelism
-    rows = spark.read.schema(TABLE_SCHEMAS[table]).parquet(location)
-    if deal_by is not None and storage.total_bytes(spark, location) < cores * _SMALLEST_SPLIT_BYTES:
-        return rows.repartition(cores, deal_by)
-    return rows
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read one input table from the data folder."""
+    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
-def read_documents(spark: SparkSession, data_dir: str, *, use_all_cores: bool = False) -> DataFrame:
-    """Read the order documents as they were received. `use_all_cores` pays off if each is much work."""
-    arrival_run = F.floor(F.col("doc_no") / _DOCUMENTS_KEPT_TOGETHER)
-    return read_table(spark, data_dir, "bronze_orders", arrival_run if use_all_cores else None)
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the order documents as they were received."""
+    return read_table(spark, data_dir, "bronze_orders")
 
 
 def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the uploads of raw JSON files, each of which is much work to parse."""
-    return read_table(spark, data_dir, "bronze_files", F.col("upload_no"))
+    """Read the uploads of raw JSON files."""
+    return read_table(spark, data_dir, "bronze_files")
 
 
 def overwrite(rows: DataFrame, location: str) -> DataFrame:

@@ -51,4 +51,4 @@ def stream_fetch_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_documents(spark, data_dir, use_all_cores=True)
+    return read_documents(spark, data_dir)

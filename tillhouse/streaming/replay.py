@@ -44,7 +44,7 @@ class _Feed:
         dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(rows.columns[0]), F.lit(_DELIVERIES)))
         dealt.write.partitionBy("delivery").parquet(self._waiting)
         storage.make_folder(self._spark, self._inbox)
-        files = len(self._spark.read.schema(rows.schema).parquet(self._waiting).inputFiles())
+        files = storage.file_count(self._spark.read.schema(rows.schema).parquet(self._waiting))
         self.stream = read_inbox(self._spark, self._inbox, rows.schema, max(1, math.ceil(files / _DELIVERIES)))
 
     def deliver(self, deliveries: Sequence[int]) -> None:
