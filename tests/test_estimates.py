@@ -76,6 +76,12 @@ def test_an_absurd_amount_comes_back_unchanged_as_a_quantile(spark, outlier):
     assert tuples(amount_quantiles(silver).select("p50", "p99")) == [(5, Decimal(outlier))]
 
 
+def test_a_quantile_of_many_digits_is_a_value_of_its_group_even_below_the_greatest(spark):
+    amounts = ["1234567890123456.78", "1234567890123456.78", "2234567890123456.79"]
+    silver = to_silver(documents(spark, order(purchase_units=list(map(unit, amounts)))))
+    assert tuples(amount_quantiles(silver).select("p50", "p99")) == [(Decimal(amounts[0]), Decimal(amounts[2]))]
+
+
 def test_heavy_keys(spark, tables):
     rows = select(tables, ", ".join(HEAVY_KEY_COLUMNS))
     exact = Counter(key for row in rows for key in zip(HEAVY_KEY_COLUMNS, row) if key[1])

@@ -11,8 +11,8 @@ from tillhouse.schemas import MONEY
 
 # HyperLogLog with 2^14 registers: 8 KB per sketch and a standard error of 0.8 percent.
 SKETCH_BITS = 14
-# Quantile positions are off by at most one part in this many.
-QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this size is exact for as many values, and beyond that off by some 0.02 percent of the positions.
+QUANTILE_SKETCH_SIZE = 16_384
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 HEAVY_KEY_COLUMNS = ("payer_id", "payer_email", "product_name")
 
@@ -64,20 +64,19 @@ def rolling_payers(daily_sketches: DataFrame, spans: Sequence[int] = (1, 7, 30))
 
 
 def amount_quantiles(silver: DataFrame) -> DataFrame:
-    """The median and the high quantiles of unit amounts per category and currency; each is an actual amount."""
-    # The sketch holds doubles, which blur an amount of over 15 digits and can round it up by one digit more.
-    roomy_amount, greatest = F.col("total_amount").cast("decimal(19,2)"), F.col("greatest")
+    """The median and the high quantiles of unit amounts per category and currency.
+
+    The sketch keeps a sample of whole cents, so each estimate is an actual amount of its group, whatever its size.
+    """
     groups = silver.groupBy("product_category", "currency").agg(
         F.count("*").alias("units"),
-        F.percentile_approx(roomy_amount, list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
-        F.max("total_amount").alias("greatest"),
+        F.kll_sketch_agg_bigint((F.col("total_amount") * 100).cast("long"), QUANTILE_SKETCH_SIZE).alias("cents"),
     )
 
-    def quantile(at: int) -> Column:
-        estimate = F.col("quantiles")[at]
-        return F.when(estimate.cast("double") < greatest.cast("double"), estimate.try_cast(MONEY)).otherwise(greatest)
+    def quantile(share: float) -> Column:
+        return (F.kll_sketch_get_quantile_bigint("cents", F.lit(share)).cast("decimal(20,0)") / 100).cast(MONEY)
 
-    quantiles = [quantile(at).alias(name) for at, name in enumerate(QUANTILES)]
+    quantiles = [quantile(share).alias(name) for name, share in QUANTILES.items()]
     return groups.select("product_category", "currency", "units", *quantiles)
 
 

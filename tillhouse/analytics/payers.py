@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import money_sum, percentage
+from tillhouse.functions.money import money_sum, percentage, wide_sum
 from tillhouse.functions.text import folded, non_empty
 from tillhouse.functions.times import midnight, utc_date, utc_month
 from tillhouse.lake.orders import current_orders
@@ -27,8 +27,8 @@ def lifetime_value(documents: DataFrame) -> DataFrame:
         .groupBy("payer_id", "currency", method)
         .agg(
             F.count("*").alias("orders"),
-            money_sum("amount", status == COMPLETED).alias("completed_amount"),
-            money_sum("amount", status == REFUNDED).alias("refunded_amount"),
+            wide_sum("amount", status == COMPLETED).alias("completed_amount"),
+            wide_sum("amount", status == REFUNDED).alias("refunded_amount"),
             F.min("created_at").alias("first_order_at"),
             F.max("created_at").alias("last_order_at"),
         )

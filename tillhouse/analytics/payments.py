@@ -13,7 +13,7 @@ from tillhouse.lake.orders import current_orders
 from tillhouse.operators.ranks import lower_median, value_positions
 from tillhouse.operators.sampling import stratified_sample
 from tillhouse.operators.timeline import Timeline, before
-from tillhouse.schemas import CANCELLED, COMPLETED, CREATED
+from tillhouse.schemas import CANCELLED, COMPLETED, CREATED, MONEY
 
 HOUR = 3600
 VELOCITY_SPANS = {"orders_1h": HOUR, "orders_24h": 24 * HOUR}
@@ -38,7 +38,7 @@ def double_charge_candidates(documents: DataFrame, within_seconds: int = 600) ->
         F.col("previous.order_id").alias("previous_order_id"),
         "payer_id",
         "currency",
-        "amount",
+        F.col("amount").cast(MONEY),
         seconds_between("previous.created_at", "created_at").alias("gap_seconds"),
     )
 

@@ -8,7 +8,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import money_sum, percentage, ratio
+from tillhouse.functions.money import money_sum, percentage, ratio, wide_sum
 from tillhouse.functions.times import utc_date, utc_month
 from tillhouse.operators.ranks import rank_descending
 from tillhouse.schemas import MONEY
@@ -19,7 +19,7 @@ CUBE_DIMENSIONS = ("order_month", "product_category", "payment_method", "country
 def daily_totals(silver: DataFrame, *keys: str) -> DataFrame:
     """`total_orders` and completed `net_revenue` per key and `order_date`, for the rows that have a date."""
     days = silver.groupBy(*keys, utc_date("created_at").alias("order_date")).agg(
-        F.count("created_at").alias("total_orders"), money_sum("revenue").alias("net_revenue")
+        F.count("created_at").alias("total_orders"), wide_sum("revenue").alias("net_revenue")
     )
     # Filtering the rows instead would parse each creation time twice.
     return days.where(F.col("total_orders") > 0)
@@ -43,7 +43,7 @@ def revenue_anomalies(
     return days.where((count >= min_baseline_days) & (F.abs(z_score) > threshold)).select(
         "product_category",
         "order_date",
-        "net_revenue",
+        F.col("net_revenue").cast(MONEY),
         "baseline_days",
         ratio(total, count).alias("baseline_mean"),
         z_score.alias("z_score"),
@@ -114,8 +114,8 @@ def revenue_cube(silver: DataFrame) -> DataFrame:
         .groupBy("order_id", "currency", *CUBE_DIMENSIONS)
         .agg(
             F.count("*").alias("total_orders"),
-            money_sum("revenue").alias("total_revenue"),
-            money_sum("total_amount", F.col("is_refunded")).alias("refunded_amount"),
+            wide_sum("revenue").alias("total_revenue"),
+            wide_sum("total_amount", F.col("is_refunded")).alias("refunded_amount"),
         )
     )
     # An order has at most one row per cell here, so no window is larger than the cube itself.

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.schemas import MONEY
+from tillhouse.schemas import MONEY, WIDE_MONEY
 
 _DIGITS = r"(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)"
 _ZEROS = r"(?:0++(?:\.0*+)?|\.0++)"
@@ -34,20 +34,24 @@ def numeric_amounts(texts: Column) -> Column:
 
 
 def sum_of_amounts(texts: Column) -> Column:
-    """Add up the `numeric_amounts` of an array of texts; null if there is none."""
-    wide = "decimal(28,2)"
+    """Add up the `numeric_amounts` of an array of texts, as wide money; null if there is none."""
     return F.aggregate(
         numeric_amounts(texts),
-        F.lit(None).cast(wide),
-        lambda total, amount: F.coalesce(total + amount, amount).cast(wide),
-    ).cast(MONEY)
+        F.lit(None).cast(WIDE_MONEY),
+        lambda total, amount: F.coalesce(total + amount, amount).cast(WIDE_MONEY),
+    )
 
 
-def money_sum(amount: str | Column, where: Column | None = None) -> Column:
-    """Aggregate: the sum of `amount` over the rows that meet `where`, 0 if there are none."""
+def wide_sum(amount: str | Column, where: Column | None = None) -> Column:
+    """Aggregate: the sum of `amount` over the rows that meet `where`, as wide money; 0 if there are none."""
     amount = F.col(amount) if isinstance(amount, str) else amount
     counted = amount if where is None else F.when(where, amount)
-    return F.coalesce(F.sum(counted), zero()).cast(MONEY)
+    return F.coalesce(F.sum(counted), zero()).cast(WIDE_MONEY)
+
+
+def money_sum(amount: str | Column, where: Column | None = None) -> Column:
+    """A `wide_sum` that is itself a result, and so must fit plain money."""
+    return wide_sum(amount, where).cast(MONEY)
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from tillhouse.functions.money import money_sum, percentage, ratio
+from tillhouse.functions.money import percentage, ratio, wide_sum
 from tillhouse.functions.times import utc_date
-from tillhouse.schemas import DATE, LONG, MONEY, TEXT, record
+from tillhouse.schemas import DATE, LONG, MONEY, TEXT, WIDE_MONEY, record
 from tillhouse.sources import storage
 from tillhouse.sources.parallel import in_parallel
 from tillhouse.sources.scratch import checkpointed
@@ -25,9 +25,9 @@ log = logging.getLogger(__name__)
 
 RefundRule = Literal["refunded", "every_row"]
 
-# The figures that a summary can show: those that can be added up across loads, and those that follow from them.
-ADDITIVE_FIGURES = {"rows": LONG, "gross": MONEY, "completed": MONEY, "refunds": LONG}
-_FIGURES = ADDITIVE_FIGURES | {"mean": MONEY, "refund_pct": MONEY}
+# The figures that can be added up across loads, and all those that a summary can show.
+ADDITIVE_FIGURES = {"rows": LONG, "gross": WIDE_MONEY, "completed": WIDE_MONEY, "refunds": LONG}
+_FIGURES = {"rows": LONG, "gross": MONEY, "completed": MONEY, "refunds": LONG, "mean": MONEY, "refund_pct": MONEY}
 
 
 @dataclass(frozen=True)
@@ -56,7 +56,7 @@ class GoldTable:
         figures = totals.withColumns(
             {"mean": ratio(F.col("gross"), F.col("rows")), "refund_pct": percentage(F.col("refunds"), F.col("rows"))}
         )
-        measures = [F.col(figure).alias(column) for column, figure in self.measures.items()]
+        measures = [F.col(figure).cast(_FIGURES[figure]).alias(column) for column, figure in self.measures.items()]
         return figures.select(self.key, *measures, *extra_columns)
 
     def reading_order(self) -> list[Column]:
@@ -97,8 +97,8 @@ def additive_figures(refunds: RefundRule = "refunded") -> list[Column]:
     refund_counts = {"refunded": F.count_if("is_refunded"), "every_row": F.count("is_refunded")}
     return [
         F.count("*").alias("rows"),
-        money_sum("total_amount").alias("gross"),
-        money_sum("revenue").alias("completed"),
+        wide_sum("total_amount").alias("gross"),
+        wide_sum("revenue").alias("completed"),
         refund_counts[refunds].alias("refunds"),
     ]
 
@@ -138,7 +138,7 @@ def read_gold(spark: SparkSession, gold: str, table: GoldTable) -> DataFrame | N
     if not storage.exists(spark, location):
         return None
     stored = spark.read.schema(table.schema).option("pathGlobFilter", "*.parquet").parquet(location)
-    return stored if stored.inputFiles() else None
+    return stored if storage.file_count(stored) else None
 
 
 def stack_summaries(summaries: Mapping[str, DataFrame]) -> DataFrame:

@@ -42,7 +42,7 @@ _ATTRIBUTES: dict[str, Callable[[], Column]] = {
 def order_states(documents: DataFrame, *attributes: str) -> DataFrame:
     """One row per document: `order_id`, `updated_at`, `doc_no` and the named order-level attributes.
 
-    `amount` sums the units' numeric amounts and is null if there are none. `first_amount`, `currency`,
+    `amount` sums the units' numeric amounts as wide money, and is null if there are none. `first_amount`, `currency`,
     `payment_method` and `category` are the first unit's. `products` lists the distinct descriptions.
     """
     return documents.select(

@@ -5,7 +5,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import money_sum, percentage, ratio
+from tillhouse.functions.money import money_sum, percentage, ratio, wide_sum
 from tillhouse.functions.times import midnight
 from tillhouse.lake.gold import CATEGORY_SUMMARY, COUNTRY_SUMMARY, additive_figures, summarize
 from tillhouse.operators.ranks import rank_descending
@@ -41,7 +41,7 @@ def headline_kpis(silver: DataFrame) -> DataFrame:
         .agg(
             money_sum("completed").alias("total_revenue"),
             F.coalesce(F.sum("rows"), F.lit(0)).alias("total_orders"),
-            money_sum("gross").alias("gross"),
+            wide_sum("gross").alias("gross"),
             F.min(F.when(category.isNotNull(), standing)).alias("top"),
         )
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import money_sum
 from tillhouse.functions.times import utc_date
 from tillhouse.lake.orders import current_orders
-from tillhouse.schemas import COMPLETED, REFUNDED
+from tillhouse.schemas import COMPLETED, MONEY, REFUNDED
 from tillhouse.sources.scratch import cached
 from tillhouse.sources.tables import overwrite
 
@@ -43,7 +43,8 @@ class ReportingTables:
     def load_transactions(self, documents: DataFrame) -> DataFrame:
         """Store the orders that meet the constraints, and set the others aside with their violations."""
         with cached(candidate_transactions(documents)) as candidates:
-            accepted = self._store(candidates.where(_meets_constraints()), TRANSACTIONS)
+            valid = candidates.where(_meets_constraints())
+            accepted = self._store(valid.withColumn("amount", F.col("amount").cast(MONEY)), TRANSACTIONS)
             rejected = candidates.where(~_meets_constraints()).withColumn("violations", _violations())
             self._store(rejected.hint("rebalance"), REJECTED)
         return accepted

@@ -21,6 +21,8 @@ FLAG = BooleanType()
 DATE = DateType()
 INSTANT = TimestampType()
 MONEY = DecimalType(18, 2)
+# For sums on their way to a result, which may be far larger than the result itself.
+WIDE_MONEY = DecimalType(28, 2)
 
 # The states an order can be in, and the currencies the shop accepts.
 CREATED, COMPLETED, CANCELLED, REFUNDED = STATUSES = ("CREATED", "COMPLETED", "CANCELLED", "REFUNDED")

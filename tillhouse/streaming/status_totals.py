@@ -7,16 +7,16 @@ each batch adds the difference that it makes.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import money_sum
+from tillhouse.functions.money import wide_sum
 from tillhouse.lake.orders import current_orders, supersedes
-from tillhouse.schemas import INSTANT, LONG, MONEY, TEXT, record
+from tillhouse.schemas import INSTANT, LONG, MONEY, TEXT, WIDE_MONEY, record
 from tillhouse.sources.scratch import cached
 from tillhouse.sources.versioned import DELETED, KeyedTable
 from tillhouse.streaming.runtime import StreamRun
 
 _GROUP = ("status", "currency")
-_STATE = record(order_id=TEXT, updated_at=INSTANT, doc_no=LONG, status=TEXT, currency=TEXT, amount=MONEY)
-_TOTAL = record(status=TEXT, currency=TEXT, orders=LONG, total_amount=MONEY)
+_STATE = record(order_id=TEXT, updated_at=INSTANT, doc_no=LONG, status=TEXT, currency=TEXT, amount=WIDE_MONEY)
+_TOTAL = record(status=TEXT, currency=TEXT, orders=LONG, total_amount=WIDE_MONEY)
 
 
 class StatusTotals:
@@ -43,7 +43,7 @@ class StatusTotals:
             .union(entering)
             .union(leaving)
             .groupBy(*_GROUP)
-            .agg(F.sum("orders").alias("orders"), money_sum("total_amount").alias("total_amount"))
+            .agg(F.sum("orders").alias("orders"), wide_sum("total_amount").alias("total_amount"))
             .withColumn(DELETED, F.col("orders") == 0)
         )
 
@@ -52,4 +52,4 @@ def maintain_status_totals(documents: DataFrame, location: str, run: StreamRun)
     """Keep the number and amount of current orders per status and currency up to date, and return them."""
     tables = StatusTotals(documents.sparkSession, location)
     run.execute(documents.writeStream.foreachBatch(tables.update), location)
-    return tables.totals.read()
+    return tables.totals.read().withColumn("total_amount", F.col("total_amount").cast(MONEY))
