@@ -17,9 +17,10 @@ from tests.support.rows import frame, utc
 from tillhouse.lake.silver import to_silver
 from tillhouse.quality.profiles import unit_price_audit
 from tillhouse.schemas import DOCUMENT, LONG, MONEY, TEXT, record
-from tillhouse.sources import synthetic
+from tillhouse.sources import storage, synthetic
 from tillhouse.sources.databases import JdbcDatabase, scratch_database
 from tillhouse.sources.folders import list_lake, read_json_files
+from tillhouse.sources.partitioned import append_once
 from tillhouse.sources.scratch import SHARED_FOLDER_SETTING, shared_folder, temporary_folder
 from tillhouse.sources.versioned import DELETED, AppendLog, KeyedTable
 
@@ -71,9 +72,10 @@ def test_a_temporary_folder_goes_and_its_neighbours_stay(spark):
         assert spark.read.parquet(f"{outer}/rows").count() == 1
 
 
-def test_folders_are_read_at_any_depth_with_their_empty_files(spark, tmp_path):
+def test_folders_are_read_at_any_depth_with_their_empty_and_hidden_files(spark, tmp_path):
     folder = tmp_path / "a lake"
     json_files = {"top.json": "[]", "a b/c%20d+é/deep.json": '["é"]', "a b/empty +%.json": ""}
+    json_files |= {"_b.json": "[1]", "_late/c.json": "[2]", ".d.json": "[3]"}
     contents = json_files | {"x.JSON": "[]", "x.tmp": ""}
     for name, content in contents.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
@@ -94,18 +96,38 @@ def test_a_log_entry_written_twice_counts_once(spark, tmp_path):
     assert_rows(log.read(before=1), [("a", 1), (None, 2)])
 
 
-def test_a_keyed_table_equals_a_dictionary_through_merges_and_snapshots(spark, tmp_path):
-    table, states = KeyedTable(spark, str(tmp_path), PAIR, ["key"], snapshot_every=3), [{}]
+def test_a_keyed_table_equals_a_dictionary_through_merges_and_compactions(spark, tmp_path):
+    table, states = KeyedTable(spark, str(tmp_path), PAIR, ["key"]), [{}]
     merges = [{"a": 1, None: 2, "x": None}, {None: 3, "b": 4}, {"a": None}, {"c": 5}, {"a": 6, None: None}, {"b": 7}]
     for changes in merges:
         table.merge(pairs(spark, *changes.items()).withColumn(DELETED, F.col("value").isNull()))
         states.append({key: value for key, value in (states[-1] | changes).items() if value is not None})
     for version, state in enumerate(states):
         assert_rows(table.read(before=version), list(state.items()))
-    assert table.obsolete_folders() == sorted(map(str, tmp_path.iterdir()))[:3]
+    assert table.obsolete_folders() == sorted(map(str, tmp_path.iterdir()))[:4]
     assert_rows(table.read_for_update(pairs(spark, ("b", 0), (None, 0)).select("key")), [("b", 7)])
 
 
+def test_many_small_steps_leave_few_files_and_never_rewrite_a_large_one(spark, tmp_path):
+    log = AppendLog(spark, str(tmp_path), record(id=LONG))
+    large = set(log.write(0, spark.range(-1000, 1, numPartitions=1)).inputFiles())
+    for step in range(1, 25):
+        assert_rows(log.write(step, spark.range(step, step + 1, numPartitions=1)), [(step,)])
+    files = set(log.read().inputFiles())
+    assert large <= files and len(files) <= 8
+    assert_rows(log.read(), spark.range(-1000, 25))
+
+
+def test_a_load_that_stops_while_its_files_move_is_completed_and_never_doubled(spark, tmp_path, monkeypatch):
+    rows, move = pairs(spark, ("a", 1), ("b", 2), (None, 3)), storage.move
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(storage, "move", lambda *arguments: (move(*arguments), 1 / 0))
+        append_once(rows, str(tmp_path), "first", "key")
+    for _ in range(2):
+        append_once(rows, str(tmp_path), "first", "key")
+    assert_rows(spark.read.parquet(str(tmp_path)).select("key", "value"), rows)
+
+
 def test_a_stopped_merge_leaves_the_table_and_a_repeated_one_does_nothing(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIR, ["key"])
     table.merge(pairs(spark, ("a", 1)), version=0)

@@ -17,7 +17,7 @@ from tillhouse.lake.gold import (
 from tillhouse.lake.orders import current_orders, supersedes
 from tillhouse.lake.silver import to_silver
 from tillhouse.operators.joins import balanced_join
-from tillhouse.schemas import INSTANT, LONG, MONEY, TEXT, record
+from tillhouse.schemas import INSTANT, LONG, MONEY, TEXT, WIDE_MONEY, record
 from tillhouse.sources.parallel import in_parallel
 from tillhouse.sources.scratch import cached
 from tillhouse.sources.versioned import AppendLog, KeyedTable
@@ -31,10 +31,15 @@ _ORDER = record(
     payer_id=TEXT,
     created_at=INSTANT,
     updated_at=INSTANT,
-    amount=MONEY,
+    amount=WIDE_MONEY,
     first_ingested_at=INSTANT,
 )
-_UPLOAD = record(batch_id=TEXT, ingested_at=INSTANT)
+_UPLOAD = ["batch_id", "ingested_at"]
+_LEDGER_ENTRY = record(batch_id=TEXT, ingested_at=INSTANT, content=record(documents=LONG, checksum=LONG))
+
+
+class SplitUploadError(ValueError):
+    """An upload came again with other documents than when it was applied."""
 
 
 class CurrentOrders:
@@ -45,7 +50,7 @@ class CurrentOrders:
 
     def read(self) -> DataFrame:
         """One row per order."""
-        return self.table.read()
+        return self.table.read().withColumn("amount", F.col("amount").cast(MONEY))
 
     def merge(self, documents: DataFrame) -> None:
         """Insert unknown orders, and update those for which the load has a newer state or an earlier arrival."""
@@ -62,15 +67,16 @@ class CurrentOrders:
 class IncrementalSummary:
     """A Gold table kept as running totals, with a ledger of the uploads that it already includes.
 
-    An upload is a `batch_id` and `ingested_at`, and must be applied whole. A load's ledger entry is written
-    first but counts only once the totals have that load too, so the two cannot disagree after a stop.
+    An upload is a `batch_id` and `ingested_at`, and must be applied whole: the ledger notes which documents it had,
+    and a load that brings it with others fails before it changes anything. A load's ledger entry is written first
+    but counts only once the totals have that load too, so the two cannot disagree after a stop.
     """
 
     def __init__(self, spark: SparkSession, location: str, table: GoldTable = DAILY_REVENUE) -> None:
         schema = record(**{table.key: table.key_type}, **ADDITIVE_FIGURES, first_load=LONG, last_load=LONG)
         self.table = table
         self.totals = KeyedTable(spark, f"{location}/{table.name}/totals", schema, [table.key])
-        self.ledger = AppendLog(spark, f"{location}/{table.name}/uploads", _UPLOAD)
+        self.ledger = AppendLog(spark, f"{location}/{table.name}/uploads", _LEDGER_ENTRY)
 
     def next_load(self) -> int:
         """The number that the next load with new uploads will get."""
@@ -78,14 +84,21 @@ class IncrementalSummary:
 
     def apply(self, documents: DataFrame) -> int:
         """Add the uploads that were not applied before to the groups they touch, and return how many they were."""
-        load, upload = self.next_load(), _UPLOAD.fieldNames()
-        offered = documents.select(*upload).distinct()
-        new_uploads = self.ledger.write(load, offered.join(self.ledger.read(before=load), upload, "left_anti"))
+        load = self.next_load()
+        content = F.struct(F.count("*").alias("documents"), F.bit_xor(F.xxhash64("doc_no")).alias("checksum"))
+        known = self.ledger.read(before=load).withColumnRenamed("content", "known")
+        with cached(documents.groupBy(*_UPLOAD).agg(content.alias("content")).join(known, _UPLOAD, "left")) as offered:
+            if split := offered.where(F.col("content") != F.col("known")).first():
+                raise SplitUploadError(
+                    f"batch {split.batch_id} was applied with {split.known.documents} documents and now has "
+                    f"{split.content.documents} or different ones; build the totals anew at another location"
+                )
+            new_uploads = self.ledger.write(load, offered.where(F.col("known").isNull()))
         applied, earliest = new_uploads.agg(F.count("*"), F.unix_micros(F.min("ingested_at"))).first()
         if applied:
             # The join alone would pick the same documents; this filter lets the scan skip the older files.
             recent = documents.where(F.col("ingested_at") >= F.timestamp_micros(F.lit(earliest)))
-            self._add(balanced_join(recent, new_uploads, upload, left_id=["doc_no"]), load)
+            self._add(balanced_join(recent, new_uploads.select(*_UPLOAD), _UPLOAD, left_id=["doc_no"]), load)
         log.info("Summary at %s: applied %d new uploads", self.totals.root, applied)
         return applied
 

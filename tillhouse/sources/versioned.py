@@ -1,12 +1,21 @@
 """Parquet tables that jobs add to or update in numbered steps, safely against stops and retries.
 
-Each step is one ordinary Spark write to a folder of its own, so a job that stops halfway harms nothing that
-was written before. A table has one writer at a time.
+Each step is one ordinary Spark write to a folder of its own, so a job that stops halfway harms nothing that was
+written before. A step counts once it has its manifest, which names the folders that then make up the table. A table
+has one writer at a time.
+
+A step costs about what it brings. It takes in the newest folders only when that at least doubles them, so a table has
+a logarithmic number of folders. A large folder is divided by a hash of one column, and a lookup opens only the parts
+that it needs.
 """
 
+import json
+from bisect import bisect_left
 from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,96 +27,174 @@ from tillhouse.sources.scratch import cached
 from tillhouse.sources.tables import no_rows
 
 DELETED = "_deleted"
+# A folder is divided into parts of at most about this many rows.
+ROWS_PER_PART = 2_000_000
 
-_VERSION = "_version"
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+_VERSION, _PART = "_version", "hash_part"
+_FEWEST_MERGED = 4
 
 
-class AppendLog:
-    """A table that only grows. Writing an entry again replaces it, so a retry adds nothing.
+class _Folder(NamedTuple):
+    step: int
+    rows: int
+    parts: int
 
-    If the rows have a `day` column, entries are sorted by it, and a lookup reads only the days that it needs.
-    """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, day: str | None = None) -> None:
-        self.spark, self.root, self.schema, self.day = spark, root, schema, day
+class _SteppedTable:
+    """The folders and manifests of a table whose rows are looked up by the column `locator`."""
+
+    def __init__(self, spark: SparkSession, root: str, stored_schema: StructType, locator: str) -> None:
+        self.spark, self.root, self.locator, self._stored_schema = spark, root, locator, stored_schema
+
+    def next_version(self) -> int:
+        """The number of finished steps. They are numbered without gaps, so bisection finds it without a listing."""
+
+        def is_missing(step: int) -> bool:
+            return not storage.exists(self.spark, self._manifest(step))
+
+        bound = 1
+        while not is_missing(bound - 1):
+            bound *= 2
+        return bisect_left(range(bound), True, lo=bound // 2, key=is_missing)
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders whose Parquet files neither a reader nor a retry will need again. Their manifests must stay."""
+        steps = self.next_version()
+        needed = {folder.step for folder in self._live(steps) + self._live(steps - 1)}
+        return [self._location(step) for step in range(steps) if step not in needed]
+
+    def _location(self, step: int) -> str:
+        return f"{self.root}/{step:012d}"
+
+    def _manifest(self, step: int) -> str:
+        return f"{self._location(step)}/_manifest"
+
+    def _live(self, before: int | None = None) -> list[_Folder]:
+        """The table's folders, oldest first, now or as they were before a step."""
+        steps = self.next_version() if before is None else min(before, self.next_version())
+        listed = json.loads(storage.read_note(self.spark, self._manifest(steps - 1))) if steps > 0 else []
+        return [_Folder(*fields) for fields in listed]
+
+    def _part(self, parts: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.locator).cast(self._stored_schema[self.locator].dataType)), F.lit(parts))
+
+    def _read(self, folders: Sequence[_Folder], near: DataFrame | None = None) -> DataFrame:
+        """The folders' rows; with `near`, only the parts that can hold its values of the locator."""
+        reader = self.spark.read.schema(self._stored_schema)
+        whole = [self._location(folder.step) for folder in folders if folder.parts == 1]
+        frames = [reader.parquet(*whole) if whole else no_rows(self.spark, self._stored_schema)]
+        divided = [folder for folder in folders if folder.parts > 1]
+        if divided and near is not None:
+            # Numbers of parts are powers of two, so the finest division tells all the others.
+            finest = near.select(self._part(max(folder.parts for folder in divided))).distinct().collect()
+        for folder in divided:
+            rows = reader.parquet(self._location(folder.step))
+            wanted = F.lit(True) if near is None else F.col(_PART).isin({part % folder.parts for (part,) in finest})
+            frames.append(rows.where(wanted).drop(_PART))
+        return reduce(DataFrame.union, frames)
+
+    def _split(self, step: int) -> tuple[list[_Folder], list[_Folder]]:
+        """The folders that a step leaves alone, and those that it takes in."""
+        if step > self.next_version():
+            raise ValueError(f"{self.root} lacks the steps before {step}")
+        folders = self._live(step)
+        for place, oldest in enumerate(folders[: max(len(folders) - _FEWEST_MERGED + 1, 0)]):
+            if oldest.rows <= sum(folder.rows for folder in folders[place + 1 :]):
+                return folders[:place], folders[place:]
+        return folders, []
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self._stored_schema))
+
+    def _commit(self, step: int, rows: DataFrame, untouched: Sequence[_Folder]) -> None:
+        """Write over whatever a stopped attempt left, and then the manifest."""
+        with cached(rows):
+            count = rows.count()
+            folder = _Folder(step, count, 1 << (count // ROWS_PER_PART).bit_length())
+            if folder.parts > 1:
+                divided = rows.withColumn(_PART, self._part(folder.parts)).hint("rebalance", _PART)
+                writer = divided.sortWithinPartitions(_PART, self.locator).write.partitionBy(_PART)
+            else:
+                writer = rows.coalesce(1).sortWithinPartitions(self.locator).write
+            writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._location(step))
+        storage.write_note(self.spark, f"{self._manifest(step)}.new", json.dumps([*untouched, folder]))
+        storage.move(self.spark, f"{self._manifest(step)}.new", self._manifest(step))
+
+
+class AppendLog(_SteppedTable):
+    """A table that only grows. Writing its last entry again replaces it, so a retry adds nothing."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, locator: str | None = None) -> None:
+        stored_schema = StructType(schema.fields + record(**{_VERSION: LONG}).fields)
+        super().__init__(spark, root, stored_schema, locator or schema.names[0])
+        self.columns = schema.fieldNames()
 
     def write(self, number: int, rows: DataFrame) -> DataFrame:
         """Store the rows as entry `number` and return them as stored."""
-        folder, entry = f"{number:012d}", rows.select(*self.schema.fieldNames())
-        _write_step(entry.sortWithinPartitions(self.day) if self.day else entry, f"{self.root}/{folder}")
-        return _read_folders(self.spark, self.root, [folder], self.schema)
+        if number < self.next_version() - 1:
+            raise ValueError(f"{self.root} is past entry {number}")
+        untouched, merged = self._split(number)
+        self._commit(number, self._typed(rows.withColumn(_VERSION, F.lit(number))).union(self._read(merged)), untouched)
+        return self._read(self._live()[-1:]).where(F.col(_VERSION) == number).select(*self.columns)
 
     def write_unseen(self, number: int, rows: DataFrame) -> DataFrame:
         """Store, once each, those of the rows that no earlier entry holds, and return them as stored.
 
         A small entry is broadcast to pick out its matches among the earlier ones, so the log is not shuffled.
         """
-        offered, earlier = rows.select(*self.schema.fieldNames()).distinct(), self.read(before=number)
-        if not earlier.inputFiles():
+        offered = rows.select(*self.columns).distinct()
+        if number == 0:
             return self.write(number, offered)
         with cached(offered):
-            if self.day:
-                earlier = self.read_days(offered.select(self.day), before=number)
+            earlier = self._read(self._live(number), near=offered).select(*self.columns)
             if fits_broadcast(offered):
-                earlier = _key_join(earlier, F.broadcast(offered), "left_semi")
-            return self.write(number, _key_join(offered, earlier, "left_anti"))
+                earlier = key_join(earlier, F.broadcast(offered), "left_semi")
+            return self.write(number, key_join(offered, earlier, "left_anti"))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all finished entries, or of those numbered below `before`."""
-        folders = storage.finished_writes(self.spark, self.root)
-        wanted = [folder for folder in folders if before is None or int(folder) < before]
-        return _read_folders(self.spark, self.root, wanted, self.schema)
+        return self._read(self._live(before)).select(*self.columns)
 
     def read_days(self, days: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows of the days in a one-column frame. The list of days is passed down to the Parquet scan."""
+        """The rows whose locator is among the days in a one-column frame. The list is passed down to the scan."""
         # Days travel as text, because Python's and Java's dates cover fewer years than Spark's.
         wanted = days.distinct().select(F.col(days.columns[0]).cast("string")).collect()
         literals = ", ".join(f"DATE '{day}'" for (day,) in wanted)
-        return self.read(before).where(f"{self.day} IN ({literals or 'NULL'})")
+        rows = self._read(self._live(before), near=days.toDF(self.locator))
+        return rows.where(f"{self.locator} IN ({literals or 'NULL'})").select(*self.columns)
 
 
-class KeyedTable:
+class KeyedTable(_SteppedTable):
     """A table with one row per key, which takes inserts, updates and deletions all at once or not at all.
 
-    A merge writes only the rows that change. Every `snapshot_every` merges the whole table is written
-    instead, which bounds what a reader has to combine. Nothing is ever removed: `obsolete_folders` names
-    what a storage lifecycle rule may expire.
+    Rows are looked up by their first key column.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str], snapshot_every: int = 20
-    ) -> None:
-        self.spark, self.root, self.schema, self.keys = spark, root, schema, tuple(keys)
-        self.snapshot_every = snapshot_every
-        self._stored_schema = StructType(schema.fields + record(**{_VERSION: LONG, DELETED: FLAG}).fields)
-
-    def next_version(self) -> int:
-        """One more than the number of the last finished merge; 0 for a new table."""
-        folders = self._live_folders()
-        return _version_of(folders[-1]) + 1 if folders else 0
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str]) -> None:
+        stored_schema = StructType(schema.fields + record(**{_VERSION: LONG, DELETED: FLAG}).fields)
+        super().__init__(spark, root, stored_schema, keys[0])
+        self.columns, self.keys = schema.fieldNames(), tuple(keys)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows now, or as they were before version `before`."""
-        folders = self._live_folders(before)
+        folders = self._live(before)
         rows = self._read(folders[:1])
         if len(folders) > 1:
-            rows = self._applied(rows, latest_per_key(self._read(folders[1:]), self.keys, [_VERSION]))
-        return rows.select(*self.schema.fieldNames())
+            changes = self._newest(self._read(folders[1:]))
+            rows = changes.union(key_join(rows, changes.select(*self.keys), "left_anti"))
+        return rows.where(~F.col(DELETED)).select(*self.columns)
 
     def read_for_update(self, needed: DataFrame, before: int | None = None) -> DataFrame:
-        """At least the rows that match `needed`, stored or cached values of some key columns.
+        """At least the rows that match `needed`, stored or cached values of the first key column and maybe others.
 
-        If those are few enough to broadcast, all other rows are left out at the scan, so that a small update does
-        not shuffle a large table.
+        Only the parts that can hold them are read. If they are few enough to broadcast, the other rows of those parts
+        are dropped before any shuffle.
         """
-        folders = self._live_folders(before)
-        rows = self._read(folders)
+        folders = self._live(before)
+        rows = self._read(folders, near=needed)
         if folders and fits_broadcast(needed):
-            rows = _key_join(rows, F.broadcast(needed), "left_semi")
-        if len(folders) > 1:
-            rows = latest_per_key(rows, self.keys, [_VERSION]).where(~F.col(DELETED))
-        return rows.select(*self.schema.fieldNames())
+            rows = key_join(rows, F.broadcast(needed), "left_semi")
+        return (self._newest(rows) if len(folders) > 1 else rows).where(~F.col(DELETED)).select(*self.columns)
 
     def with_stored(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """Add `stored` to cached rows with distinct, non-null keys: the table's row for that key, or null."""
@@ -119,63 +206,27 @@ class KeyedTable:
 
         Returns False, and writes nothing, if this repeats the table's last version, as a retried batch does.
         """
-        folders = self._live_folders()
-        next_version = _version_of(folders[-1]) + 1 if folders else 0
+        next_version = self.next_version()
         version = next_version if version is None else version
         if version == next_version - 1:
             return False
         if version < next_version:
             raise ValueError(f"{self.root} is past version {version}")
 
-        def stamped(rows: DataFrame) -> DataFrame:
-            deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-            columns = rows.withColumns({_VERSION: F.lit(version), DELETED: deleted})
-            return columns.select(*[F.col(field.name).cast(field.dataType) for field in self._stored_schema])
-
-        rows, kind = stamped(changes), _CHANGES
-        if not 0 < len(folders) < self.snapshot_every:
-            rows, kind = self._applied(stamped(self.read()), rows), _SNAPSHOT
-        _write_step(rows, f"{self.root}/{version:012d}-{kind}")
+        deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
+        rows = self._typed(changes.withColumns({_VERSION: F.lit(version), DELETED: deleted}))
+        untouched, merged = self._split(version)
+        if merged:
+            rows = self._newest(rows.union(self._read(merged)))
+        # A deletion must be remembered for as long as an older folder may hold its row.
+        self._commit(version, rows if untouched else rows.where(~F.col(DELETED)), untouched)
         return True
 
-    def obsolete_folders(self) -> list[str]:
-        """The folders that neither a reader nor a retry of the last merge will need again."""
-        needed = self._live_folders(before=self.next_version() - 1)
-        folders = storage.finished_writes(self.spark, self.root)
-        return [f"{self.root}/{folder}" for folder in folders if needed and folder < needed[0]]
-
-    def _live_folders(self, before: int | None = None) -> list[str]:
-        """The latest snapshot, then the changes made since."""
-        live: list[str] = []
-        for folder in storage.finished_writes(self.spark, self.root):
-            if before is None or _version_of(folder) < before:
-                live = [folder] if folder.endswith(_SNAPSHOT) else [*live, folder]
-        return live
-
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        return _read_folders(self.spark, self.root, folders, self._stored_schema)
-
-    def _applied(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = _key_join(rows, changes.select(*self.keys), "left_anti")
-        return changes.where(~F.col(DELETED)).unionByName(untouched)
-
-
-def _write_step(rows: DataFrame, folder: str) -> None:
-    """Write over whatever a stopped attempt left, and mark the folder finished even if the cluster would not."""
-    rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
-
-
-def _read_folders(spark: SparkSession, root: str, folders: Sequence[str], schema: StructType) -> DataFrame:
-    if not folders:
-        return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(*[f"{root}/{folder}" for folder in folders])
-
-
-def _version_of(folder: str) -> int:
-    return int(folder.partition("-")[0])
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.keys, [_VERSION])
 
 
-def _key_join(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+def key_join(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """Filter rows by a frame of key values, where null equals null."""
     equal = [F.col(f"row.{name}").eqNullSafe(F.col(f"key.{name}")) for name in keys.columns]
     return rows.alias("row").join(keys.alias("key"), equal, how)

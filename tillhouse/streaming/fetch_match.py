@@ -12,7 +12,7 @@ from tillhouse.functions import json_values as js
 from tillhouse.functions.text import non_empty
 from tillhouse.functions.times import SECONDS_PER_DAY, plus_seconds, seconds_between, utc_date
 from tillhouse.lake.orders import order_states
-from tillhouse.operators.joins import balanced_join
+from tillhouse.operators.joins import salted_join
 from tillhouse.schemas import DATE, INSTANT, LONG, TEXT, record
 from tillhouse.service.http import succeeded
 from tillhouse.sources.scratch import cached
@@ -29,8 +29,8 @@ class FetchMatches:
     """The stored matches, and the updates and fetches that later arrivals may still match."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self.updates = AppendLog(spark, f"{location}/updates", _UPDATE, day="update_date")
-        self.fetches = AppendLog(spark, f"{location}/fetches", _FETCH, day="fetch_date")
+        self.updates = AppendLog(spark, f"{location}/updates", _UPDATE, locator="update_date")
+        self.fetches = AppendLog(spark, f"{location}/fetches", _FETCH, locator="fetch_date")
         self.matches = AppendLog(spark, f"{location}/matches", _MATCH)
 
     def update(self, arrivals: DataFrame, batch: int) -> None:
@@ -46,12 +46,12 @@ class FetchMatches:
     def _with_all_fetches(self, updates: DataFrame, batch: int) -> DataFrame:
         fetches = self.fetches.read_days(updates.select(_two_days("update_date", +1)), before=batch + 1)
         confirming = fetches.withColumn("update_date", _two_days("fetch_date", -1))
-        return balanced_join(confirming, updates, _JOIN_KEY, left_id=["response_no"], right_id=["doc_no"])
+        return salted_join(confirming, updates, _JOIN_KEY, left_id=["response_no"], right_id=["doc_no"])
 
     def _with_earlier_updates(self, fetches: DataFrame, batch: int) -> DataFrame:
         confirming = fetches.withColumn("update_date", _two_days("fetch_date", -1))
         updates = self.updates.read_days(confirming.select("update_date"), before=batch)
-        return balanced_join(updates, confirming, _JOIN_KEY, left_id=["doc_no"], right_id=["response_no"])
+        return salted_join(updates, confirming, _JOIN_KEY, left_id=["doc_no"], right_id=["response_no"])
 
 
 def append_fetch_matches(documents: DataFrame, responses: DataFrame, location: str, run: StreamRun) -> DataFrame:

@@ -24,7 +24,7 @@ class PayerSessions:
     """The stored sessions, and the events already counted in them."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self.events = AppendLog(spark, f"{location}/events", _EVENT, day="order_date")
+        self.events = AppendLog(spark, f"{location}/events", _EVENT, locator="order_date")
         self.sessions = KeyedTable(spark, f"{location}/sessions", _SESSION, ["payer_id", "session_start"])
 
     def update(self, events: DataFrame, batch: int) -> None:
