@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_rows, tuples
 from tests.support.rows import documents, frame, order, payer, unit, utc
 from tillhouse.lake import bronze, gold, raw_files
-from tillhouse.lake.incremental import CurrentOrders, IncrementalSummary, refresh_gold
+from tillhouse.lake.incremental import CurrentOrders, IncrementalSummary, SplitUploadError, refresh_gold
 from tillhouse.lake.silver import SilverLoad, read_silver, rebuild_silver, to_silver
 from tillhouse.schemas import DOCUMENT
 from tillhouse.sources.folders import read_json_files
@@ -62,6 +62,28 @@ def test_landing_caps_files_and_a_rerun_replaces_only_its_batch(spark, tmp_path)
     assert_rows(bronze.read_landed(spark, str(tmp_path)).groupBy("batch_id").count(), [("one", 5), ("two", 1)])
 
 
+def test_scattered_documents_land_in_one_file_per_batch(spark, tmp_path):
+    received = documents(spark, *[order(batch_id=f"run-{number % 5}") for number in range(200)])
+    bronze.land_documents(received.repartition(16), str(tmp_path))
+    assert len(files_under(tmp_path, "*.json")) == 5
+
+
+def test_a_batch_cannot_be_landed_again_under_another_month(spark, tmp_path):
+    bronze.land_documents(documents(spark, order()), str(tmp_path))
+    with pytest.raises(ValueError, match="landed before"):
+        bronze.land_documents(documents(spark, order(ingested_at=utc(2024, 4, 1))), str(tmp_path))
+    assert bronze.read_landed(spark, str(tmp_path)).count() == 1
+
+
+def test_any_status_reads_back_and_a_failed_rebuild_leaves_the_old_table(spark, tmp_path):
+    statuses = ["x" * 300, "__HIVE_DEFAULT_PARTITION__", "__OTHER__", "é\n\0", "a/b=%41 ", "7", "COMPLETED", None]
+    rebuild_silver(documents(spark, *[order(status=status) for status in statuses]), str(tmp_path))
+    with pytest.raises(Exception, match="broken on purpose"):
+        failing = documents(spark, order()).where("assert_true(id = '', 'broken on purpose') IS NULL")
+        rebuild_silver(failing, str(tmp_path))
+    assert_rows(read_silver(spark, str(tmp_path)).select("order_status"), list(zip(statuses)))
+
+
 def test_the_sample_is_one_file_of_whole_documents(spark, edge_orders, tmp_path):
     bronze.export_sample(edge_orders, str(tmp_path), size=5)
     sample = bronze.export_sample(edge_orders.repartition(4), str(tmp_path), size=3)
@@ -113,6 +135,7 @@ def test_a_folder_of_raw_files_gives_silver_and_a_quarantine(spark, tmp_path):
         "nothing.json": "[]",
         "cut.json": json.dumps([order("D"), order("E")])[:-40],
         "empty.json": "",
+        "deep.json": '[{"id": "[G", "extra": ' + "[" * 1100 + "]" * 1100 + "}]",
         "ignored.json.tmp": json.dumps([order("F")]),
     }
     for name, content in contents.items():
@@ -122,7 +145,7 @@ def test_a_folder_of_raw_files_gives_silver_and_a_quarantine(spark, tmp_path):
     for _ in range(2):
         load = raw_files.rebuild_silver_from_files(read_json_files(spark, str(tmp_path / "bronze")), silver, quarantine)
 
-    assert load == raw_files.FileLoad(files_read=5, files_unreadable=2, records_read=5, records_skipped=2, rows_kept=2)
+    assert load == raw_files.FileLoad(files_read=6, files_unreadable=3, records_read=5, records_skipped=2, rows_kept=2)
     assert_rows(read_silver(spark, silver).select("order_id", "total_amount"), figures(("A", 10.0), ("1.10", 12.51)))
     assert_rows(
         spark.read.parquet(quarantine).select("path", "record_index", "reason", F.col("raw").contains("guest")),
@@ -130,6 +153,7 @@ def test_a_folder_of_raw_files_gives_silver_and_a_quarantine(spark, tmp_path):
             ("a/b/mixed.json", 1, "mistyped_record", True),
             ("a/b/mixed.json", 2, "not_an_object", False),
             ("cut.json", None, "invalid_file", None),
+            ("deep.json", None, "too_deep_file", None),
             ("empty.json", None, "empty_file", None),
         ],
     )
@@ -171,6 +195,14 @@ def test_the_daily_summary_stores_only_touched_days_and_survives_a_stop(spark, t
     assert spark.read.parquet(str(max(totals.iterdir()))).count() == 2
 
 
+@pytest.mark.parametrize("second_load", ["doc_no <= 10", "doc_no > 6"])
+def test_an_upload_that_comes_in_parts_fails_loudly(spark, tmp_path, second_load):
+    upload, summary = documents(spark, *[order()] * 10), IncrementalSummary(spark, str(tmp_path))
+    summary.apply(upload.where("doc_no <= 4"))
+    with pytest.raises(SplitUploadError, match="applied with 4 documents"):
+        summary.apply(upload.where(second_load))
+
+
 def test_refreshing_gold_upload_by_upload_equals_rebuilding_it(spark, awkward_dir, tmp_path):
     received, location = read_documents(spark, awkward_dir), str(tmp_path / "gold")
     for uploads in ("batch_id >= 'run-2'", "batch_id < 'run-3'"):

@@ -5,9 +5,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from tests.support.compare import assert_rows, run_sql, tuples
-from tests.support.rows import arrow_table, order, stamped, unit, utc
+from tests.support.compare import assert_rows, busiest_task_share, run_sql, tuples
+from tests.support.rows import arrow_table, documents, order, stamped, unit, utc
+from tillhouse.lake.silver import rebuild_silver
 from tillhouse.sources.tables import TABLE_SCHEMAS, read_documents
 from tillhouse.sources.versioned import KeyedTable
 from tillhouse.streaming import fetch_match, ingest, sessions, status_totals, summaries
@@ -98,12 +100,39 @@ def test_a_table_and_its_checkpoint_only_run_together(spark, inbox, drain, tmp_p
     assert drain(ingest.append_to_silver).count() == 2
 
 
-def test_large_state_is_kept_on_disk_without_changing_the_session(spark, inbox, drain, tmp_path):
-    settings = spark.conf.getAll
+def test_a_stream_adds_to_the_silver_that_a_batch_job_built(spark, inbox, drain, tmp_path):
+    rebuild_silver(documents(spark, *[order()] * 100), str(tmp_path / "table"))
     inbox.send(order())
-    drain(ingest.append_distinct_states)
-    assert spark.conf.getAll == settings
-    assert list((tmp_path / "checkpoint/state").rglob("*.changelog"))
+    assert drain(ingest.append_to_silver).count() == spark.read.parquet(str(tmp_path / "table")).count() == 101
+
+
+@pytest.mark.parametrize("job", [ingest.append_to_silver, ingest.append_distinct_states])
+def test_a_stream_refuses_a_folder_with_other_files(spark, drain, tmp_path, job):
+    spark.range(1).write.parquet(str(tmp_path / "table"))
+    with pytest.raises(ValueError, match="cannot add to"):
+        drain(job)
+
+
+def test_deduplication_keeps_one_set_of_keys_on_disk_without_changing_the_session(spark, inbox, drain, tmp_path):
+    settings = spark.conf.getAll
+    inbox.send(order("A"), order("A"))
+    inbox.send(order("A"), order("B", None))
+    assert_rows(drain(ingest.append_distinct_states).select("id", "doc_no"), [("A", 1), ("B", 4)])
+    assert spark.conf.getAll == settings and not (tmp_path / "checkpoint/state").exists()
+    assert sum(pq.read_metadata(file).num_rows for file in (tmp_path / "table/_seen").rglob("*.parquet")) == 2
+
+
+def test_the_matches_of_a_hot_order_are_made_by_many_tasks(spark, tmp_path):
+    stamps = {"order_id": F.lit("hot"), "lake_status": F.lit("A"), "api_status": F.lit("A")}
+    stamps |= dict.fromkeys(["updated_at", "fetched_at"], F.lit(utc(2024, 3, 1)))
+    stamps |= dict.fromkeys(["update_date", "fetch_date"], F.lit(utc(2024, 3, 1).date()))
+    sides = spark.range(12_500, numPartitions=1).selectExpr(
+        "if(id < 12000, id, NULL) AS doc_no", "if(id < 12000, NULL, id) AS response_no"
+    )
+    tables, made = fetch_match.FetchMatches(spark, str(tmp_path)), []
+    tables.matches.write = lambda batch, matches: made.append(matches)
+    tables.update(sides.withColumns(stamps), 0)
+    assert made[0].count() == 6_000_000 and busiest_task_share(made[0]) < 1 / 3
 
 
 def test_a_summary_counts_a_late_order_once_despite_a_crash(inbox, drain, crash):

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.times import utc_date
 from tillhouse.schemas import DOCUMENT, TEXT, record
+from tillhouse.sources import storage
 from tillhouse.sources.folders import read_json_files
 
 log = logging.getLogger(__name__)
@@ -34,8 +35,9 @@ def transactions_folder(bronze: str) -> str:
 def land_documents(documents: DataFrame, bronze: str, documents_per_file: int = DOCUMENTS_PER_FILE) -> int:
     """Write documents as JSON Lines by upload year, month and batch, and return how many were written.
 
-    Only the folders of the batches at hand are replaced, so landing a batch again is harmless. Nothing is
-    shuffled: each task writes the documents that it read, and a large batch is written by many.
+    Only the folders of the batches at hand are replaced, so landing a batch again is harmless. The documents are
+    rebalanced by folder, so a small batch becomes one file however the input is spread, and a large one is written
+    by many tasks.
     """
     upload_day = utc_date("ingested_at")
     folders = {
@@ -43,10 +45,10 @@ def land_documents(documents: DataFrame, bronze: str, documents_per_file: int =
         "month": F.lpad(F.month(upload_day).cast("string"), 2, "0"),
         "batch": _folder_name(F.col("batch_id")),
     }
-    landed = Observation()
+    filed, landed = documents.select(*DOCUMENT.fieldNames()).withColumns(folders), Observation()
+    _refuse_moved_batches(filed, bronze)
     (
-        documents.select(*DOCUMENT.fieldNames())
-        .withColumns(folders)
+        filed.hint("rebalance", *folders)
         .observe(landed, F.count("*").alias("documents"))
         .write.mode("overwrite")
         .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=documents_per_file, **_JSON_OPTIONS)
@@ -57,6 +59,18 @@ def land_documents(documents: DataFrame, bronze: str, documents_per_file: int =
     return landed.get["documents"]
 
 
+def _refuse_moved_batches(filed: DataFrame, bronze: str) -> None:
+    """A batch that comes again under another month would not replace its earlier copy, and would count twice."""
+    spark, root = filed.sparkSession, transactions_folder(bronze)
+    if not storage.exists(spark, root):
+        return
+    folders = filed.select(*_FOLDERS.fieldNames()).distinct().collect()
+    batches = ",".join({batch for _, _, batch in folders})
+    earlier = storage.matching_paths(spark, root, f"year=*/month=*/batch={{{batches}}}")
+    if left_behind := set(earlier) - {f"year={year}/month={month}/batch={batch}" for year, month, batch in folders}:
+        raise ValueError(f"a batch was landed before with other upload times, at {root}/{min(left_behind)}")
+
+
 def _folder_name(batch_id: Column) -> Column:
     """The batch id if every file system accepts it as a name, otherwise its digest."""
     return F.when(batch_id.rlike(r"\A[A-Za-z0-9][\w.-]{0,62}\z"), batch_id).otherwise(F.sha2(batch_id, 256))

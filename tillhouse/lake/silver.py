@@ -5,17 +5,22 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.evaluation import evaluated_once
 from tillhouse.functions.money import parse_amount, zero
 from tillhouse.functions.times import parse_time
-from tillhouse.schemas import COMPLETED, REFUNDED, SILVER
+from tillhouse.schemas import COMPLETED, REFUNDED, SILVER, TEXT, record
+from tillhouse.sources import storage
+from tillhouse.sources.partitioned import NULL_PARTITION, append_once, replace_partitions
 
 log = logging.getLogger(__name__)
 
 SILVER_COLUMNS = tuple(SILVER.fieldNames())
 PARTITION_COLUMN = "order_status"
 
+_ODD_STATUSES = "__OTHER__"
+_STATUS_TEXT = "order_status_text"
 _UNIT_FIELDS = {
     "product_name": "description",
     "product_category": "category",
@@ -92,17 +97,38 @@ def to_silver(documents: DataFrame, *extra_columns: str) -> DataFrame:
 
 
 def write_silver(rows: DataFrame, location: str) -> int:
-    """Replace the stored Silver table, partitioned by status, and return the number of rows written."""
-    written = Observation()
-    counted = rows.observe(written, F.count("*").alias("rows"))
-    writer = counted.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(PARTITION_COLUMN).parquet(location)
-    return written.get["rows"]
+    """Replace stored Silver, partitioned by status, and return the rows written. A failed job leaves the old table."""
+    return replace_partitions(_as_stored(rows), location, PARTITION_COLUMN)
+
+
+def append_silver(rows: DataFrame, location: str, load: str) -> None:
+    """Add rows to stored Silver, unless a load of this name was added before."""
+    append_once(_as_stored(rows), location, load, PARTITION_COLUMN)
+
+
+def _as_stored(rows: DataFrame) -> DataFrame:
+    """Statuses that cannot name a folder everywhere share one, and keep their text in a column of their own."""
+    status = F.col(PARTITION_COLUMN)
+    is_odd = ~status.rlike(r"\A[ -~]{1,64}\z") | status.isin(NULL_PARTITION, _ODD_STATUSES)
+    return rows.withColumns(
+        {_STATUS_TEXT: F.when(is_odd, status), PARTITION_COLUMN: F.when(is_odd, _ODD_STATUSES).otherwise(status)}
+    )
 
 
 def read_silver(spark: SparkSession, location: str) -> DataFrame:
     """Read stored Silver from its root, which is what restores the status from the folder names."""
-    return spark.read.schema(SILVER).parquet(location).select(*SILVER_COLUMNS)
+    stored = spark.read.schema(StructType(SILVER.fields + record(**{_STATUS_TEXT: TEXT}).fields)).parquet(location)
+    if storage.exists(spark, f"{location}/{PARTITION_COLUMN}={_ODD_STATUSES}"):
+        # As two branches rather than one expression, a filter on the status still skips the other folders.
+        is_odd = F.col(PARTITION_COLUMN).eqNullSafe(_ODD_STATUSES)
+        stored = stored.where(~is_odd).union(stored.where(is_odd).withColumn(PARTITION_COLUMN, F.col(_STATUS_TEXT)))
+    return stored.select(*SILVER_COLUMNS)
+
+
+def is_silver_folder(spark: SparkSession, location: str) -> bool:
+    """Whether a folder holds only partitions of Silver, and no file sink's log that would hide new files."""
+    partitions_only = all(name.startswith(f"{PARTITION_COLUMN}=") for name in storage.visible_names(spark, location))
+    return partitions_only and not storage.exists(spark, f"{location}/_spark_metadata")
 
 
 def rebuild_silver(documents: DataFrame, location: str) -> SilverLoad:

@@ -1,36 +1,44 @@
-"""Streams that append to a table. Spark's file sink commits each batch exactly once."""
+"""Streams that append to a plain Parquet table, each batch exactly once."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import non_empty
-from tillhouse.lake.silver import PARTITION_COLUMN, read_silver, to_silver
-from tillhouse.operators.joins import SALTS
-from tillhouse.streaming.runtime import LARGE_STATE, StreamRun
+from tillhouse.lake.silver import append_silver, is_silver_folder, read_silver, to_silver
+from tillhouse.sources.partitioned import append_once
+from tillhouse.sources.scratch import cached
+from tillhouse.sources.versioned import AppendLog, key_join
+from tillhouse.streaming.runtime import StreamRun
 
 # Documents that agree in these fields, as written, are copies of one state of an order.
 STATE_KEY = ("id", "status", "update_time")
 
 
 def append_to_silver(documents: DataFrame, silver: str, run: StreamRun) -> DataFrame:
-    """Append the arriving documents' rows to Silver, and return the stored table."""
-    writer = to_silver(documents).writeStream.format("parquet").partitionBy(PARTITION_COLUMN)
-    run.execute(writer.option("path", silver), silver)
-    return read_silver(documents.sparkSession, silver)
+    """Append the arriving documents' rows to Silver, which a batch job may have built, and return the stored table."""
+    spark = documents.sparkSession
+    stream = run.pair_with(silver, may_have_rows=is_silver_folder(spark, silver))
+
+    def append(rows: DataFrame, batch: int) -> None:
+        append_silver(rows, silver, f"stream-{stream}/{batch}")
+
+    run.execute(to_silver(documents).writeStream.foreachBatch(append), silver)
+    return read_silver(spark, silver)
 
 
 def append_distinct_states(documents: DataFrame, location: str, run: StreamRun) -> DataFrame:
     """Append one whole document per state of an order, however far apart its copies come, and return the table.
 
-    Streaming deduplication sends all copies to one task. A first, salted stage therefore thins them out to at
-    most `SALTS` per state.
+    Each task first reduces its own copies, so a document that is resent very often makes no hot key. The states
+    passed so far are kept as one narrow table.
     """
-    distinct = (
-        documents.where(non_empty("id"))
-        .withColumn("_salt", F.pmod(F.xxhash64("doc_no"), F.lit(SALTS)))
-        .dropDuplicates([*STATE_KEY, "_salt"])
-        .drop("_salt")
-        .dropDuplicates(list(STATE_KEY))
-    )
-    run.execute(distinct.writeStream.format("parquet").option("path", location), location, LARGE_STATE)
-    return documents.sparkSession.read.schema(documents.schema).parquet(location)
+    spark = documents.sparkSession
+    seen = AppendLog(spark, f"{location}/_seen", documents.select(*STATE_KEY).schema)
+
+    def append(arrived: DataFrame, batch: int) -> None:
+        with cached(arrived.groupBy(*STATE_KEY).agg(F.min_by(F.struct("*"), "doc_no").alias("document"))) as states:
+            unseen = key_join(states, seen.write_unseen(batch, states), "left_semi")
+            append_once(unseen.select("document.*"), location, str(batch))
+
+    run.execute(documents.where(non_empty("id")).writeStream.foreachBatch(append), location)
+    return spark.read.schema(documents.schema).parquet(location)

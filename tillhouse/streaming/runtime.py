@@ -1,7 +1,6 @@
 """Reading an inbox folder as a stream, and running a stream from its checkpoint."""
 
 import uuid
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +10,6 @@ from pyspark.sql.types import StructType
 from tillhouse.session import default_settings
 from tillhouse.sources import storage
 
-# For state that grows with the data: keep it on disk, and upload only what each batch changes.
-LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 _PAIRING_NOTE = "_stream"
 
 
@@ -34,36 +25,41 @@ def read_inbox(spark: SparkSession, inbox: str, schema: StructType, files_per_ba
 class StreamRun:
     """How to run a job: from which checkpoint, and whether to keep going.
 
-    Without an `interval`, such as "1 minute", the job processes what has arrived and stops.
+    Without an `interval`, such as "1 minute", the job processes what has arrived and stops. `state_partitions` applies
+    unless the session sets its shuffle partitions, and is fixed for good by a checkpoint's first start. It defaults to
+    the cores present then, so give it where executors are allocated dynamically.
     """
 
     spark: SparkSession
     checkpoint: str
     interval: str | None = None
+    state_partitions: int | None = None
 
-    def execute(self, writer: DataStreamWriter, table: str, settings: Mapping[str, str] | None = None) -> None:
-        """Run the stream that writes `table` until it ends. `settings` apply unless the session has its own."""
-        self._pair_with(table)
-        # Spark cannot merge small partitions of state, so its default of 200 suits few clusters.
-        defaults = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism), **(settings or {})}
+    def execute(self, writer: DataStreamWriter, table: str) -> None:
+        """Run the stream that writes `table` until it ends."""
+        self.pair_with(table)
+        partitions = self.state_partitions or self.spark.sparkContext.defaultParallelism
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with default_settings(self.spark, defaults):
+        with default_settings(self.spark, {"spark.sql.shuffle.partitions": str(partitions)}):
             query = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
-    def _pair_with(self, table: str) -> None:
-        """Mark table and checkpoint as a pair on the first start, and insist on that pair ever after.
+    def pair_with(self, table: str, *, may_have_rows: bool = False) -> str:
+        """Mark table and checkpoint as a pair on the first start, insist on that pair ever after, and name it.
 
         A new checkpoint numbers its batches from 0 again, and the table would skip them as already written.
         """
         own_note, table_note = f"{self.checkpoint}/{_PAIRING_NOTE}", f"{table}/{_PAIRING_NOTE}"
-        own_mark, table_mark = (storage.read_note(self.spark, note) for note in (own_note, table_note))
+        mark, table_mark = (storage.read_note(self.spark, note) for note in (own_note, table_note))
         if not table_mark and not storage.exists(self.spark, f"{self.checkpoint}/offsets"):
+            if not may_have_rows and storage.visible_names(self.spark, table):
+                raise ValueError(f"{table} holds files that this stream cannot add to")
             mark = uuid.uuid4().hex
             storage.write_note(self.spark, own_note, mark)
             storage.write_note(self.spark, table_note, mark)
-        elif own_mark != table_mark:
+        elif mark != table_mark:
             raise ValueError(f"{table} was not written from {self.checkpoint}; start over with both new")
+        return mark
