@@ -13,7 +13,7 @@ from tillhouse.plain_sql import statement
 from tillhouse.quality import gates, queries
 from tillhouse.quality.drift import schema_drift
 from tillhouse.quality.listings import stale_files
-from tillhouse.quality.report import Verdict, quality_report, verdict_of
+from tillhouse.quality.report import Verdict, check_silver, quality_report, verdict_of
 from tillhouse.sources.folders import list_lake
 
 
@@ -64,6 +64,14 @@ def test_every_content_check_can_fail(spark, tmp_path):
     assert found == {f"{layer}_{name}": count for layer, checks in layers.items() for name, count in checks.items()}
 
 
+def test_one_silver_file_without_required_columns_fails_the_check_but_nulls_do_not(spark, tmp_path):
+    rebuild_silver(documents(spark, order(payer=None), order(status="VOIDED")), str(tmp_path))
+    assert violations(check_silver(spark, str(tmp_path)))["silver_columns"] == 0
+    narrow = to_silver(documents(spark, order())).drop("order_status", "payer_email", "total_amount")
+    narrow.write.parquet(str(tmp_path / "order_status=REFUNDED"))
+    assert violations(check_silver(spark, str(tmp_path)))["silver_columns"] == 2
+
+
 def test_every_unit_is_either_clean_or_quarantined_with_its_raw_values(spark, tmp_path):
     received = documents(spark, order("A", purchase_units=[unit(), unit("1,5", "usd")]), order("", purchase_units=[]))
     for _ in range(2):

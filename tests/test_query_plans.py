@@ -1,21 +1,25 @@
 """The physical plans that make the jobs cheap on large data."""
 
+import json
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import busiest_task_share
+from tests.support.compare import assert_rows, busiest_task_share
 from tests.support.rows import documents, order
 from tillhouse.analytics import queries as analytics
-from tillhouse.lake import gold, raw_files
+from tillhouse.lake import queries as lake
+from tillhouse.lake import raw_files
 from tillhouse.lake.orders import current_orders
 from tillhouse.lake.silver import read_silver, rebuild_silver, to_silver
 from tillhouse.operators.joins import repeat_rows
 from tillhouse.operators.periods import periods
 from tillhouse.operators.timeline import Timeline, before
 from tillhouse.schemas import DATE, LONG, record
-from tillhouse.sources.tables import read_documents, read_table
+from tillhouse.sources import versioned
+from tillhouse.sources.tables import read_documents
 from tillhouse.sources.versioned import AppendLog, KeyedTable
 
 
@@ -41,11 +45,12 @@ def test_silver_needs_no_shuffle_and_no_python(spark, data_dir, plan):
 
 
 def test_a_summary_reads_four_leaf_columns_and_parses_each_amount_once(spark, data_dir, plan):
-    summary = gold.summarize(to_silver(read_documents(spark, data_dir)), gold.CATEGORY_SUMMARY)
+    summary = lake.category_summary(spark, data_dir)
     units = "array<struct<category:string,amount:struct<value:string>>>"
     assert f"ReadSchema: struct<id:string,status:string,purchase_units:{units}>" in plan(summary, "formatted")
     assert "PushedFilters: [IsNotNull(id)]" in plan(summary, "formatted")
-    assert shuffles(plan(summary)) == 1 and plan(summary).count("try_cast(amount_text") == 1
+    assert re.findall(r"- Exchange (\w+)", plan(summary)) == ["rangepartitioning", "hashpartitioning"]
+    assert plan(summary).count("try_cast(amount_text") == 1
 
 
 def test_a_filter_on_status_prunes_silvers_folders(spark, tmp_path, plan):
@@ -60,9 +65,15 @@ def test_current_orders_are_reduced_before_their_one_shuffle(spark, data_dir, pl
     assert "update_time:string,payer:struct<payer_id:string>>" in plan(orders, "formatted")
 
 
-def test_raw_files_are_parsed_once_and_their_contents_never_shuffled(spark, data_dir, plan):
-    text = plan(raw_files.scan_records(raw_files.current_files(read_table(spark, data_dir, "bronze_files"))))
-    assert shuffles(text) == 0 and text.count("from_json") == 1 and "Python" not in text
+def test_raw_files_are_parsed_once_and_only_their_records_shuffled(spark, data_dir, plan):
+    after, before_shuffle = plan(lake.bronze_json_scan(spark, data_dir)).split("- Exchange ")
+    assert before_shuffle.count("from_json") == 1 and "from_json" not in after
+    assert "Python" not in after + before_shuffle
+
+
+def test_the_records_of_one_large_file_are_checked_by_many_tasks(spark):
+    files = spark.createDataFrame([("large.json", json.dumps([order()] * 2000))], "path string, content string")
+    assert busiest_task_share(raw_files.typed_records(files)) < 0.2
 
 
 def test_top_products_are_cut_down_before_they_meet_per_country(spark, data_dir, plan):
@@ -82,7 +93,7 @@ def test_adaptive_execution_does_not_merge_a_hot_keys_tasks_again(spark):
 
 
 def test_a_lookup_in_a_log_reads_only_its_days(spark, tmp_path, plan):
-    log = AppendLog(spark, str(tmp_path), record(day=DATE), day="day")
+    log = AppendLog(spark, str(tmp_path), record(day=DATE), locator="day")
     days = log.write(0, spark.range(100).select(F.date_from_unix_date(F.col("id").cast("int")).alias("day")))
     found = log.read_days(days.where("day < '1970-01-03'"))
     assert found.count() == 2 and "PushedFilters: [In(day, [1970-01-01,1970-01-02])]" in plan(found, "formatted")
@@ -93,3 +104,16 @@ def test_a_small_update_does_not_shuffle_a_keyed_table(spark, tmp_path, plan):
     table.merge(spark.range(1000))
     text = plan(table.read_for_update(spark.range(3)))
     assert shuffles(text) == 0 and "BroadcastHashJoin" in text
+
+
+def test_a_one_row_update_opens_one_part_of_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "ROWS_PER_PART", 100)
+    table = KeyedTable(spark, str(tmp_path), record(id=LONG), ["id"])
+    table.merge(spark.range(3000))
+    assert_rows(table.read(), spark.range(3000))
+    others = [file for file in tmp_path.rglob("*.parquet") if 7 not in pq.ParquetFile(file).read()["id"].to_pylist()]
+    assert len(others) == 31
+    # Every other file is damaged on purpose, so that opening one would fail.
+    for file in others:
+        file.write_text("no Parquet")
+    assert_rows(table.read_for_update(spark.range(7, 8)), [(7,)])

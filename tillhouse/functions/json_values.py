@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructType
 
 from tillhouse.functions.evaluation import evaluated_once
+from tillhouse.session import DUPLICATE_JSON_KEYS, apply_defaults
 
 _STRING = r'"(?:[^"\\]+|\\.)*+"'
 _PLAIN_INTEGER = r"(?:0|-?[1-9][0-9]{0,18}+)(?![0-9.eE])"
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 # From the end of the last match, skip everything up to the next number that is not a plain integer.
 _NEXT_FRACTION = rf'\G((?:[^"0-9-]+|{_STRING}|{_PLAIN_INTEGER})*+)({_NUMBER})(?!\s*+:)'
+# The parser refuses 1,000 levels of nesting, and `with_json_items` adds up to two.
+_DEEPEST = 997
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -27,10 +30,10 @@ def with_json_items(rows: DataFrame, name: str, text: Column, *, fractions_as_te
     A variant forgets how a number was spelled. With `fractions_as_text`, all numbers but plain integers
     become strings first, so that `12.50` is still `12.50` when it is read as text.
 
-    If an object repeats a key, its last value counts. Spark has only a session setting for that, which this
-    function switches on.
+    If an object repeats a key, its last value counts. Spark has only a session setting for that, which `build_session`
+    makes. It is read when the rows are computed, so any other session that has no value for it is given one here.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    apply_defaults(rows.sparkSession, DUPLICATE_JSON_KEYS)
     source = F.regexp_replace(text, _NEXT_FRACTION, '$1"$2"') if fractions_as_text else text
     # The parser stops after the first value. Putting the text's own hash behind it reveals trailing text.
     seal = F.xxhash64(text).cast("string")
@@ -55,6 +58,16 @@ def opens_array(text: Column) -> Column:
     return text.rlike(r"\A[ \t\r\n]*\[")
 
 
+def nests_too_deeply(text: Column) -> Column:
+    """Whether the text's brackets go deeper than the parser follows, so that even valid JSON cannot be read."""
+    brackets = F.split(F.regexp_replace(text, rf'{_STRING}|"[\s\S]*|[^"\[\]{{}}]++', ""), "")
+
+    def descend(depth: Column, bracket: Column) -> Column:
+        return F.when(depth > _DEEPEST, depth).when(bracket.isin("[", "{"), depth + 1).otherwise(depth - 1)
+
+    return F.aggregate(brackets, F.lit(0), descend) > _DEEPEST
+
+
 def value_at(value: Column, path: str) -> Column:
     """The variant at a JSON path: null if it is absent, but not if it holds JSON null."""
     return F.try_variant_get(value, path, "variant")

@@ -15,6 +15,7 @@ from tillhouse.functions.evaluation import evaluated_once
 from tillhouse.lake.silver import to_silver, write_silver
 from tillhouse.operators.joins import balanced_join
 from tillhouse.schemas import ORDER
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import cached, checkpointed
 
 log = logging.getLogger(__name__)
@@ -52,10 +53,10 @@ def current_files(uploads: DataFrame) -> DataFrame:
 
 
 def parse_files(files: DataFrame, *, fractions_as_text: bool = False) -> DataFrame:
-    """Replace each file's `content` by `size_bytes`, `shape` and `records`.
+    """Replace each file's `content` by `size_bytes`, `shape`, `records` and `is_too_deep`.
 
     `shape` is empty, invalid, array, object or scalar. `records` holds an array's elements, or a lone object,
-    as variants; it is null for the other shapes.
+    as variants; it is null for the other shapes. `is_too_deep` marks the invalid files that the parser gave up on.
     """
     content, items = F.col("content"), F.col("items")
     shape = (
@@ -70,6 +71,7 @@ def parse_files(files: DataFrame, *, fractions_as_text: bool = False) -> DataFra
         .withColumn("size_bytes", F.octet_length(content).cast("long"))
         .withColumn("shape", evaluated_once(shape))
         .withColumn("records", F.when(F.col("shape").isin("array", "object"), items))
+        .withColumn("is_too_deep", (F.col("shape") == "invalid") & js.nests_too_deeply(content))
         .drop("content", "items")
     )
 
@@ -89,10 +91,14 @@ def opens_file() -> Column:
 
 
 def typed_records(files: DataFrame) -> DataFrame:
-    """`file_records` with `order`: the record in the declared order schema, or null if it does not fit it."""
-    record = F.col("record")
+    """`file_records` with `order`: the record in the declared order schema, or null if it does not fit it.
+
+    Checking types takes far longer than parsing, so the records are dealt out first and a large file holds up no task.
+    """
+    record, tasks = F.col("record"), shuffle_partitions(files.sparkSession)
     order = F.when(js.is_object(record) & js.fits(record, ORDER), record.try_cast(ORDER))
-    return file_records(files, fractions_as_text=True).withColumn("order", evaluated_once(order))
+    records = file_records(files, fractions_as_text=True).repartition(tasks, "path", "record_index")
+    return records.withColumn("order", evaluated_once(order))
 
 
 def scan_records(files: DataFrame) -> DataFrame:
@@ -113,32 +119,45 @@ def scan_records(files: DataFrame) -> DataFrame:
     )
 
 
-def rebuild_silver_from_files(files: DataFrame, silver: str, quarantine: str) -> FileLoad:
-    """Replace Silver with the files' usable records, and the quarantine with what could not be used.
+def judged_records(files: DataFrame, *more_columns: Column) -> DataFrame:
+    """Per `typed_records` row: `path`, `record_index`, `order`, and the `reason` and `raw` JSON of an unusable one.
 
-    A quarantine row names a `path` and a `reason`, and for a skipped record holds its position and its JSON, with
-    fractions in quotes. Parsing is the bulk of the work, so it is done once for both outputs.
+    Parsing is the bulk of the work, so whatever else is needed from the records should come along in `more_columns`.
     """
     is_record, is_skipped = F.col("record_index").isNotNull(), F.col("order").isNull()
     reason = (
-        F.when(~F.col("shape").isin("array", "object"), F.concat("shape", F.lit("_file")))
+        F.when(F.col("is_too_deep"), "too_deep_file")
+        .when(~F.col("shape").isin("array", "object"), F.concat("shape", F.lit("_file")))
         .when(is_record & is_skipped & js.is_object(F.col("record")), "mistyped_record")
         .when(is_record & is_skipped, "not_an_object")
     )
-    judged = typed_records(files).select(
-        "path", "record_index", "order", reason.alias("reason"), F.when(is_skipped, F.to_json("record")).alias("raw")
+    raw = F.when(is_skipped, F.to_json("record")).alias("raw")
+    return typed_records(files).select("path", "record_index", "order", reason.alias("reason"), raw, *more_columns)
+
+
+def store_records(records: DataFrame, silver: str, quarantine: str) -> FileLoad:
+    """Replace Silver with the usable ones of cached `judged_records`, and the quarantine with the others.
+
+    A quarantine row names a `path` and a `reason`, and for a skipped record holds its position and its JSON, with
+    fractions in quotes.
+    """
+    is_record, has_fault, read = F.col("record_index").isNotNull(), F.col("reason").isNotNull(), Observation()
+    counted = records.observe(
+        read,
+        F.count_if(opens_file()).alias("files_read"),
+        F.count_if(has_fault & ~is_record).alias("files_unreadable"),
+        F.count_if(is_record).alias("records_read"),
+        F.count_if(has_fault & is_record).alias("records_skipped"),
     )
-    has_fault, read = F.col("reason").isNotNull(), Observation()
-    with cached(judged) as records:
-        counted = records.observe(
-            read,
-            F.count_if(opens_file()).alias("files_read"),
-            F.count_if(has_fault & ~is_record).alias("files_unreadable"),
-            F.count_if(is_record).alias("records_read"),
-            F.count_if(has_fault & is_record).alias("records_skipped"),
-        )
-        rows_kept = write_silver(to_silver(counted.select("order.*")), silver)
-        records.where(has_fault).drop("order").hint("rebalance").write.mode("overwrite").parquet(quarantine)
+    rows_kept = write_silver(to_silver(counted.select("order.*")), silver)
+    faults = records.where(has_fault).select("path", "record_index", "reason", "raw")
+    faults.hint("rebalance").write.mode("overwrite").parquet(quarantine)
     load = FileLoad(**read.get, rows_kept=rows_kept)
     log.info("Silver at %s: %s", silver, load)
     return load
+
+
+def rebuild_silver_from_files(files: DataFrame, silver: str, quarantine: str) -> FileLoad:
+    """Replace Silver with the files' usable records, and the quarantine with what could not be used."""
+    with cached(judged_records(files)) as records:
+        return store_records(records, silver, quarantine)

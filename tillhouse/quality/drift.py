@@ -14,7 +14,8 @@ _FIELD_COUNTS = pa.list_(pa.struct({"field_path": pa.string(), "json_type": pa.s
 def schema_drift(files: DataFrame) -> DataFrame:
     """One row per field path and JSON type: how often it occurs, in how many files, and from when to when.
 
-    A path joins keys with dots and marks a list's elements with `[]`, as in `purchase_units[].amount.value`.
+    A path joins keys with dots and marks a list's elements with `[]`, as in `purchase_units[].amount.value`. Files
+    nested too deeply to be walked are counted under an empty path and the type `too_deep`.
     """
     fields = files.select("uploaded_at", F.inline(_field_counts(F.col("content"))))
     return fields.groupBy("field_path", "json_type").agg(
@@ -38,8 +39,10 @@ def _field_counts(content: Column) -> Column:
     def count_fields(text: str) -> list[tuple[bytes, str, int]]:
         try:
             top = json.loads(text, parse_int=float, parse_constant=refuse)
-        except (ValueError, RecursionError):
+        except ValueError:
             return []
+        except RecursionError:
+            return [(b"", "too_deep", 1)]
         records = [record for record in (top if isinstance(top, list) else [top]) if isinstance(record, dict)]
         pending = [field for record in records for field in record.items()]
         counts = Counter()

@@ -4,19 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.lake.gold import rebuild_gold
-from tillhouse.lake.raw_files import current_files, rebuild_silver_from_files
+from tillhouse.lake.raw_files import current_files, judged_records, store_records
 from tillhouse.lake.silver import read_silver, to_silver
 from tillhouse.quality import accounting, drift, files, gates, listings, profiles, report
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.scratch import cached, scratch_folder
 from tillhouse.sources.tables import overwrite, read_documents, read_table, read_uploads
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build Silver and Gold from the raw files, run the twenty checks on all three, and store the report."""
-    lake, raw_files = scratch_folder(spark, "lake"), _raw_files(spark, data_dir)
-    rebuild_silver_from_files(raw_files, f"{lake}/silver", f"{lake}/quarantine")
-    rebuild_gold(read_silver(spark, f"{lake}/silver"), f"{lake}/gold")
-    results = overwrite(report.quality_report(raw_files, f"{lake}/silver", f"{lake}/gold"), f"{lake}/report")
+    lake = scratch_folder(spark, "lake")
+    with cached(judged_records(_raw_files(spark, data_dir), report.bronze_facts())) as records:
+        store_records(records, f"{lake}/silver", f"{lake}/quarantine")
+        rebuild_gold(read_silver(spark, f"{lake}/silver"), f"{lake}/gold")
+        results = overwrite(report.report_on_records(records, f"{lake}/silver", f"{lake}/gold"), f"{lake}/report")
     report.verdict_of(results)
     return results
 
@@ -58,14 +59,14 @@ def stale_layer_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean purchase units as Silver, quarantine the rest, and list those with their reasons."""
-    documents, lake = read_documents(spark, data_dir, use_all_cores=True), scratch_folder(spark, "lake")
+    documents, lake = read_documents(spark, data_dir), scratch_folder(spark, "lake")
     quarantined = gates.quarantine_units(documents, f"{lake}/silver", f"{lake}/quarantine")
     return quarantined.select("doc_no", "unit_index", F.col("id").alias("order_id"), "reasons")
 
 
 def batch_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish to Silver only the upload batches with few bad documents, and return each batch's audit."""
-    documents, lake = read_documents(spark, data_dir, use_all_cores=True), scratch_folder(spark, "lake")
+    documents, lake = read_documents(spark, data_dir), scratch_folder(spark, "lake")
     return gates.publish_batches(documents, f"{lake}/silver", f"{lake}/held")
 
 
@@ -96,7 +97,7 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, distinct and longest values of every Silver column."""
-    return profiles.column_profile(to_silver(read_documents(spark, data_dir, use_all_cores=True)))
+    return profiles.column_profile(to_silver(read_documents(spark, data_dir)))
 
 
 def unit_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:

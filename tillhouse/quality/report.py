@@ -4,20 +4,21 @@ The checks on one table are compiled into a single aggregate, so each table is r
 """
 
 import logging
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tillhouse.functions import json_values as js
 from tillhouse.lake.gold import DAILY_REVENUE, GOLD_TABLES, read_gold, stack_summaries
 from tillhouse.lake.raw_files import file_records, opens_file
-from tillhouse.lake.silver import read_silver
 from tillhouse.quality import rules
 from tillhouse.quality.files import is_array_element, missing_keys
-from tillhouse.schemas import SILVER
+from tillhouse.schemas import MONEY, TEXT
 from tillhouse.sources import storage
 from tillhouse.sources.tables import no_rows
 
@@ -47,8 +48,13 @@ class Verdict:
 
 def quality_report(files: DataFrame, silver: str, gold: str) -> DataFrame:
     """One row per check of the raw files and the stored layers: `check_name`, `status`, `violations`, `details`."""
-    spark = files.sparkSession
-    return reduce(DataFrame.union, [check_bronze(files), check_silver(spark, silver), check_gold(spark, gold)])
+    return report_on_records(file_records(files).select(bronze_facts()), silver, gold)
+
+
+def report_on_records(records: DataFrame, silver: str, gold: str) -> DataFrame:
+    """The `quality_report` for files that are already parsed into records with their `bronze_facts`."""
+    spark = records.sparkSession
+    return reduce(DataFrame.union, [check_bronze(records), check_silver(spark, silver), check_gold(spark, gold)])
 
 
 def verdict_of(report: DataFrame) -> Verdict:
@@ -61,32 +67,62 @@ def verdict_of(report: DataFrame) -> Verdict:
     return verdict
 
 
-def check_bronze(files: DataFrame) -> DataFrame:
-    """Check the raw files, and the elements of those that are valid JSON arrays."""
-    record, shape = F.col("record"), F.col("shape")
-    file, element = opens_file(), is_array_element()
+def bronze_facts() -> Column:
+    """`facts`: all that the checks need to know of a row of `file_records`."""
+    record = F.col("record")
+    return F.struct(
+        "shape",
+        opens_file().alias("opens_file"),
+        is_array_element().alias("is_element"),
+        (missing_keys(record) != "").alias("lacks_key"),
+        rules.missing_id(js.text_at(record, "$.id")).alias("lacks_id"),
+        rules.bad_status(js.text_at(record, "$.status")).alias("has_bad_status"),
+    ).alias("facts")
+
+
+def check_bronze(records: DataFrame) -> DataFrame:
+    """Check the raw files, and the elements of those that are valid JSON arrays, by their `bronze_facts`."""
+    file, element, shape = F.col("opens_file"), F.col("is_element"), F.col("shape")
     checks = [
         _presence("bronze_files", F.count_if(file), "JSON files"),
         _rule("bronze_empty", file, shape == "empty", "files are empty"),
         _rule("bronze_array", file, shape != "array", "files are no valid JSON array"),
-        _rule("bronze_fields", element, missing_keys(record) != "", "records lack a required key"),
-        _rule("bronze_ids", element, rules.missing_id(js.text_at(record, "$.id")), "records have no id"),
-        _rule("bronze_status", element, rules.bad_status(js.text_at(record, "$.status")), "statuses are unknown"),
+        _rule("bronze_fields", element, F.col("lacks_key"), "records lack a required key"),
+        _rule("bronze_ids", element, F.col("lacks_id"), "records have no id"),
+        _rule("bronze_status", element, F.col("has_bad_status"), "statuses are unknown"),
     ]
-    return _run(file_records(files), checks)
+    return _run(records.select("facts.*"), checks)
+
+
+def _required_columns(spark: SparkSession, silver: str) -> DataFrame:
+    """Silver's required columns, with `lacks` telling which of them a row's own file does not have.
+
+    Parquet's reader fills a column that a file lacks with the column's declared default, but leaves stored nulls
+    alone. So a random default, which no row will hold, reveals the gap in every file, within the same scan.
+    """
+    text, amount = (TEXT, f"'{uuid.uuid4()}'"), (MONEY, f"9{uuid.uuid4().int % 10**15:015}.01")
+    marks = {name: amount if name == "total_amount" else text for name in REQUIRED_SILVER_COLUMNS}
+    fields = [StructField(name, kind, metadata={"EXISTS_DEFAULT": mark}) for name, (kind, mark) in marks.items()]
+    if storage.exists(spark, silver):
+        rows, is_first = spark.read.schema(StructType(fields)).parquet(silver), F.col("_metadata.row_index") == 0
+    else:
+        rows, is_first = no_rows(spark, StructType(fields)), F.lit(False)
+    return rows.select(
+        *(F.nullif(name, F.expr(mark)).alias(name) for name, (_, mark) in marks.items()),
+        F.array(*(F.col(name).eqNullSafe(F.expr(mark)) for name, (_, mark) in marks.items())).alias("lacks"),
+        is_first.alias("opens_file"),
+    )
 
 
 def check_silver(spark: SparkSession, silver: str) -> DataFrame:
-    """Check the columns and rows of stored Silver."""
-    rows = read_silver(spark, silver) if storage.exists(spark, silver) else no_rows(spark, SILVER)
-    file_count = len(rows.inputFiles())
-    stored_columns = spark.read.parquet(silver).columns if file_count else []
-    absent = F.lit(len(set(REQUIRED_SILVER_COLUMNS) - set(stored_columns)))
+    """Check the columns of every file of stored Silver, and every row."""
+    rows = _required_columns(spark, silver)
+    absent = sum(F.max(F.col("lacks")[place].cast("int")) for place in range(len(REQUIRED_SILVER_COLUMNS)))
     row, count = F.lit(True), F.count("*")
     required = F.when(count > 0, len(REQUIRED_SILVER_COLUMNS)).otherwise(0)
     repeats = count - F.count_distinct(F.struct("order_id"))
     checks = [
-        _presence("silver_files", F.when(count > 0, file_count).otherwise(0), "Parquet files"),
+        _presence("silver_files", F.count_if("opens_file"), "Parquet files"),
         _presence("silver_rows", count, "rows"),
         _result("silver_columns", absent, required, "required columns are missing"),
         _rule("silver_ids", row, F.col("order_id").isNull(), "rows have no order id"),

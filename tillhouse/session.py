@@ -5,7 +5,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_SQL_DEFAULTS = {
+# Of a key that a JSON object repeats, the last value counts.
+DUPLICATE_JSON_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+_SQL_DEFAULTS = DUPLICATE_JSON_KEYS | {
     # Order data compresses so well that a megabyte of Parquet is already worth a task of its own.
     "spark.sql.files.openCostInBytes": "512k",
     # Unlike Spark's default encoding, this one lets a filter on a time skip row groups.
@@ -18,11 +21,16 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     """Start a session. The master, the shared checkpoint folder and all sizing are left to the cluster."""
     builder = SparkSession.builder.appName(name).config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     spark = builder.config(map=dict(settings or {})).getOrCreate()
-    for key, value in _SQL_DEFAULTS.items():
-        spark.conf.set(key, spark.conf.get(key, value))
+    apply_defaults(spark, _SQL_DEFAULTS)
     return spark
 
 
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Apply, for good, those of the settings for which the session has no value of its own."""
+    for key, value in defaults.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle before it merges any."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
