@@ -169,6 +169,15 @@ def test_a_giant_basket_is_counted_without_listing_its_billions_of_pairs(spark):
     assert_rows(pairs.groupBy("support").count(), [(2, 50_000)])
 
 
+def test_any_number_of_giants_of_any_weight_is_counted_without_listing_their_pairs(spark):
+    first = F.col("id") * 8000
+    small = spark.range(70).select(F.col("id") + 70, F.array(first, first + 1), F.lit(1))
+    giants = spark.range(70).select("id", F.sequence(first, first + 7999), F.lit(2))
+    baskets = small.union(giants).toDF("basket_id", "items", "weight").coalesce(1)
+    _, pairs = islice(itemsets.frequent_sets_by_size(baskets, 3), 2)
+    assert_rows(pairs.groupBy("support").count(), [(3, 70)])
+
+
 def test_the_sample_has_exact_sizes_and_depends_only_on_the_seed(spark):
     rows = spark.range(30_101).select("id", F.when(F.col("id") >= 101, "big").when(F.col("id") == 0, "one").alias("s"))
     sample = tuples(stratified_sample(rows, ["s"], "id", 100, seed=42))

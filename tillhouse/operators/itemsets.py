@@ -3,21 +3,24 @@
 MLlib's FP-growth has no bound on the size of a set, so a few large baskets with many items in common make it list
 billions of sets. Here a set is extended only while it is frequent, and only by items that are.
 
-Giant baskets are not taken apart into sets at all. Each item carries a bit for every giant that holds it, and a
-set found elsewhere counts the giants in which all its items have their bit.
+Giant baskets, however many, are not taken apart into sets. Each item has a bitmap of the giants that hold it, stored
+as one row per word of 64 bits, and a set found elsewhere counts the giants in which all its items have their bit.
 """
 
 from collections.abc import Iterator
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import balanced_join
+from tillhouse.operators.joins import balanced_join, salted_join
 from tillhouse.sources.scratch import checkpointed
 
-# A basket with more items than this is a giant. Beyond the largest that fit one word of bits, it counts as ordinary.
+# A basket with more items than this is a giant.
 GIANT_SIZE = 200
-_MOST_GIANTS = 63
+
+# The giants that share a word of bits have the same weight.
+_WORD = ["word", "weight"]
 
 
 def frequent_sets_by_size(baskets: DataFrame, min_support: int) -> Iterator[DataFrame]:
@@ -26,39 +29,57 @@ def frequent_sets_by_size(baskets: DataFrame, min_support: int) -> Iterator[Data
     `baskets` must be stored rows of a unique `basket_id`, distinct `items` and a `weight`, the number of equal
     baskets that the row stands for. Each size is computed only when it is asked for.
     """
-    candidates = _members(baskets, min_support).select(
-        "basket_id", "weight", F.array(F.struct("name", "giants")).alias("items")
-    )
-    giants_with_all = F.aggregate("items.giants", F.lit(-1).cast("long"), lambda bits, more: bits.bitwiseAND(more))
-    support = F.sum("weight") + F.bit_count(giants_with_all)
-    while True:
-        supports = candidates.groupBy("items").agg(support.alias("support"))
+    is_giant = F.size("items") > GIANT_SIZE
+    members = baskets.where(~is_giant).select("basket_id", "weight", F.explode("items").alias("name"))
+    has_giants = not baskets.where(is_giant).isEmpty()
+    if has_giants:
+        bitmaps = checkpointed(_bitmaps(baskets.where(is_giant)))
+        members = members.union(_proposals(baskets.where(is_giant), bitmaps, min_support))
+
+    candidates = members.select("basket_id", "weight", F.array("name").alias("items"))
+    for size in count(1):
+        supports = candidates.groupBy("items").agg(F.sum("weight").alias("support"))
+        if has_giants:
+            supports = _with_giants(checkpointed(supports), size, bitmaps)
         frequent = checkpointed(supports.where(F.col("support") >= min_support))
-        yield frequent.select(F.col("items.name").alias("items"), "support")
+        yield frequent
         survivors = balanced_join(candidates, frequent.select("items"), ["items"], left_id=["basket_id"])
         candidates = _extensions(survivors)
 
 
-def _members(baskets: DataFrame, min_support: int) -> DataFrame:
-    """One row per basket and item `name`, with the bits of the `giants` that hold the item.
+def _bitmaps(giants: DataFrame) -> DataFrame:
+    """Per item `name` and word, the `bits` of the giants that hold the item."""
+    numbered = checkpointed(giants.sortWithinPartitions("weight").withColumn("number", F.monotonically_increasing_id()))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("number") % 64).cast("int"))
+    members = numbered.withColumns({"word": F.shiftright("number", 6), "name": F.explode("items")})
+    return members.groupBy("name", *_WORD).agg(F.bit_or(bit).alias("bits"))
+
+
+def _baskets_in_bits() -> Column:
+    return F.bit_count("bits") * F.col("weight")
 
-    A giant keeps only the items that giants alone make frequent, so that sets found in no ordinary basket are still
-    proposed. Its weight becomes 0, since the bits count it.
+
+def _proposals(giants: DataFrame, bitmaps: DataFrame, min_support: int) -> DataFrame:
+    """The giants' items that giants alone make frequent, so that sets found in no ordinary basket are still proposed.
+
+    Their weight is 0, since the bits count them.
     """
-    members = baskets.select("basket_id", "weight", F.explode("items").alias("name"))
-    oversized = baskets.where((F.size("items") > GIANT_SIZE) & (F.col("weight") == 1))
-    giants = oversized.orderBy(F.size("items").desc(), "basket_id").select("basket_id").take(_MOST_GIANTS)
-    if not giants:
-        return members.withColumn("giants", F.lit(0).cast("long"))
-
-    own_bit = F.coalesce(*[F.when(F.col("basket_id") == row.basket_id, 1 << at) for at, row in enumerate(giants)])
-    bits = members.where(own_bit.isNotNull()).groupBy("name").agg(F.sum(own_bit).alias("giants"))
-    return (
-        balanced_join(members, checkpointed(bits), ["name"], "left", left_id=["basket_id"])
-        .fillna(0, "giants")
-        .where(own_bit.isNull() | (F.bit_count("giants") >= min_support))
-        .withColumn("weight", F.when(own_bit.isNull(), F.col("weight")).otherwise(0))
-    )
+    supports = bitmaps.groupBy("name").agg(F.sum(_baskets_in_bits()).alias("support"))
+    frequent = checkpointed(supports.where(F.col("support") >= min_support).select("name"))
+    members = giants.select("basket_id", F.explode("items").alias("name"))
+    return balanced_join(members, frequent, ["name"], left_id=["basket_id"]).select("basket_id", F.lit(0), "name")
+
+
+def _with_giants(supports: DataFrame, size: int, bitmaps: DataFrame) -> DataFrame:
+    """Add to each set's support the giants that hold all of it."""
+    firsts = supports.select("items", F.col("items")[0].alias("name"))
+    held = salted_join(firsts, bitmaps, ["name"], left_id=["items"], right_id=_WORD)
+    for place in range(1, size):
+        named = held.withColumn("name", F.col("items")[place]).withColumnRenamed("bits", "so_far")
+        joined = balanced_join(named, bitmaps, ["name", *_WORD], left_id=["items"])
+        held = joined.selectExpr("items", *_WORD, "bits & so_far AS bits").where("bits != 0")
+    both = supports.union(held.select("items", _baskets_in_bits()))
+    return both.groupBy("items").agg(F.sum("support").alias("support"))
 
 
 def _extensions(survivors: DataFrame) -> DataFrame:

@@ -143,11 +143,13 @@ def with_group_aggregate(
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Repeat each row as often as its column `copies` says, sharing out large counts between tasks.
 
-    Counting equal rows before a join and repeating them after it keeps copies out of the join's shuffle.
+    Counting equal rows before a join and repeating them after it keeps copies out of the join's shuffle. Only
+    the rows with large counts are shuffled again.
     """
-    count = F.col(copies)
-    shares = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), count, F.lit(ROWS_PER_GROUP))))
+    count, is_hot = F.col(copies), F.col(copies) > ROWS_PER_GROUP
+    shares = rows.where(is_hot).withColumn("_first", F.explode(F.sequence(F.lit(1), count, F.lit(ROWS_PER_GROUP))))
     # The number of tasks is fixed, as Spark would size them by the rows before they are repeated.
     spread = shares.repartition(shuffle_partitions(rows.sparkSession), *shares.columns)
+    both = rows.where(~is_hot).withColumn("_first", F.lit(1)).union(spread)
     last = F.least(count, F.col("_first") + (ROWS_PER_GROUP - 1))
-    return spread.withColumn("_first", F.explode(F.sequence("_first", last))).drop("_first", copies)
+    return both.withColumn("_first", F.explode(F.sequence("_first", last))).drop("_first", copies)
