@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows, run_sql, tuples
-from tests.support.rows import documents, order, payer, unit
+from tests.support.rows import documents, frame, order, payer, stamped, unit
 from tillhouse.functions.text import non_empty
 from tillhouse.functions.times import midnight
 from tillhouse.lake.silver import to_silver
@@ -87,6 +87,13 @@ def test_the_forecast_follows_trend_and_weekdays_but_not_a_sale_or_the_future(sp
     assert set(revenue) == {0.0}
 
 
+@pytest.mark.parametrize("days", [range(-730, -365), range(-5, 0)], ids=["old", "short"])
+def test_old_and_short_histories_both_carry_the_forecast(spark, days):
+    rows = [(FORECAST_START + timedelta(day), 1000 + day % 3, Decimal(0)) for day in days]
+    daily = spark.createDataFrame(rows, "order_date date, total_orders long, net_revenue decimal(18,2)")
+    assert all(500 < orders < 1100 for _, orders, _ in tuples(forecast.forecast(daily, FORECAST_START)))
+
+
 def test_predicted_categories_match_held_out_rows(spark, data_dir):
     silver = to_silver(read_documents(spark, data_dir))
     predicted = queries.category_imputation(spark, data_dir)
@@ -185,3 +192,24 @@ def test_an_order_is_unusual_only_for_its_own_payer(spark):
     assert [row[0] for row in rows] == list(range(1, 306))
     assert all(order_id == reason for _, order_id, reason, _ in rows[:4])
     assert [row[3] for row in rows] == sorted((row[3] for row in rows), reverse=True) and rows[-1][3] == 0
+
+
+def test_planted_orders_rank_in_the_top_percent_and_bad_amounts_do_not(spark, data_dir):
+    def habit(order_id, who, day, value="10", time="12:00:00", method="Rare", units=1):
+        created = f"{date(2024, 1, 1) + timedelta(day)}T{time}"
+        return order(order_id, created=created, payer=payer(who), purchase_units=[unit(value, method=method)] * units)
+
+    reasons = ("amount", "basket", "method", "timing")
+    planted = [
+        *(habit(f"{who} {week}", who, 7 * week) for who in reasons for week in range(50)),
+        habit("amount", "amount", 3, value="4000"),
+        habit("basket", "basket", 3, value="0.40", units=25),
+        habit("method", "method", 3, method="Rarer"),
+        habit("timing", "timing", 7, time="12:00:20"),
+        habit("burst", "timing", 7, time="12:00:40"),
+    ]
+    given = read_documents(spark, data_dir)
+    scored = anomalies.score_orders(given.union(frame(spark, "bronze_orders", stamped(planted, 10**9)))).collect()
+    leaders = {(row.order_id, row.main_reason) for row in scored if row.anomaly_rank <= len(scored) / 100}
+    assert leaders >= set(zip(reasons, reasons))
+    assert sum(row.has_bad_amount for row in scored if row.anomaly_rank <= 100) <= 5

@@ -1,127 +1,135 @@
 """Ranking orders by how unusual they are for their payer.
 
-An order is compared with its payer's other orders, blended with all payers' orders so that a newcomer is held
-to the common habits and a regular to their own. Each trait gives a surprise, which grows as the logarithm of how
-unlikely the order's value is, and the score is their sum. A missing value surprises nobody.
+Each of four traits gives a surprise, which grows as the logarithm of how unlikely the order is given the payer's other
+orders. The surprises have different scales, so each is turned into a rarity: one over the share of all orders that are
+at least as surprising in that trait. The score is the logarithm of the mean rarity, which lets one extreme trait
+suffice and keeps any single trait from filling the top. A missing value surprises nobody.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import non_empty
-from tillhouse.functions.times import utc_hour
+from tillhouse.functions.times import SECONDS_PER_DAY, utc_hour
 from tillhouse.lake.orders import current_orders
-from tillhouse.operators.joins import balanced_join
-from tillhouse.operators.timeline import Timeline, before
+from tillhouse.operators.joins import balanced_join, broadcast_if_small
+from tillhouse.operators.timeline import Timeline, after, before, overall
+from tillhouse.schemas import MONEY
 from tillhouse.sources.scratch import checkpointed
 
 # All payers' habits count as much as this many of the payer's own orders.
 PRIOR_ORDERS = 3
 
-# Numeric traits, each taken to be normally distributed for a payer.
 _MAGNITUDES = ("log_amount", "log_units")
-# The other traits, and how many of their commonest values a profile tells apart; the rest count as one value.
-_CHOICES = {"category": 12, "method": 6, "shift": 6}
-_RARE_SLOT = 0
+_CHOICES = ("category", "method", "shift")
+# Magnitudes follow Student's t with this many degrees of freedom, so that no outlier is boundlessly surprising.
+_TAIL_DEGREES = 4
 _MIN_VARIANCE = 0.05
 _HOURS_PER_SHIFT = 4
+# The gap between orders that is expected of a newcomer.
+_PRIOR_LOG_GAP = math.log(30 * SECONDS_PER_DAY)
 
 
 def score_orders(documents: DataFrame) -> DataFrame:
-    """Every current order with its four surprises, their sum, the greatest of them by name, and its rank."""
-    traits = checkpointed(_traits(documents))
-    orders = traits.withColumns(_slots(traits))
-    everyone = orders.agg(*_profile()).first()
-    profiles = checkpointed(orders.where(non_empty("payer_id")).groupBy("payer_id").agg(*_profile()))
-    compared = balanced_join(orders, profiles, ["payer_id"], "left", left_id=["order_id"])
+    """Every current order with its four surprises, its score, its rarest trait by name, and its rank.
 
-    def magnitude(trait: str) -> Column:
-        return _magnitude_surprise(F.col(trait), F.col(f"{trait}_profile"), everyone[f"{trait}_profile"])
+    An amount of zero or less is a fault in the data rather than a sign of fraud. It sets `has_bad_amount` and is
+    otherwise taken as missing.
+    """
+    orders = checkpointed(_with_payer_habits(_traits(documents)))
+    moments = (F.array(F.avg(trait), F.avg(F.pow(trait, 2))).alias(trait) for trait in _MAGNITUDES)
+    everyone = orders.agg(*moments).first()
+    compared = orders
+    for trait in _CHOICES:
+        compared = balanced_join(compared, _novelties(orders, trait), ["payer_id", trait], "left", left_id=["order_id"])
 
-    def choice(trait: str) -> Column:
-        return _choice_surprise(F.col(trait), F.col(f"{trait}_profile"), everyone[f"{trait}_profile"])
+    def novelty(trait: str) -> Column:
+        return F.coalesce(f"{trait}_novelty", F.lit(0.0))
 
     reasons = {
-        "amount": magnitude("log_amount"),
-        "basket": magnitude("log_units") + choice("category"),
-        "method": choice("method"),
-        "timing": choice("shift"),
+        "amount": _magnitude_surprise("log_amount", *everyone["log_amount"]),
+        "basket": _magnitude_surprise("log_units", *everyone["log_units"]) + novelty("category"),
+        "method": novelty("method"),
+        "timing": _haste("gap_before") + _haste("gap_after") + novelty("shift"),
     }
-    surprises = [F.round(value, 4).alias(f"{reason}_surprise") for reason, value in reasons.items()]
-    return _ranked(compared.select("order_id", "payer_id", "created_at", "amount", *surprises), list(reasons))
+    surprised = compared.select(
+        "order_id",
+        "payer_id",
+        "created_at",
+        F.col("amount").try_cast(MONEY).alias("amount"),
+        F.coalesce(F.col("amount") <= 0, F.lit(False)).alias("has_bad_amount"),
+        *(F.round(value, 2).alias(f"{reason}_surprise") for reason, value in reasons.items()),
+    )
+    return _ranked(checkpointed(surprised), list(reasons))
 
 
 def _traits(documents: DataFrame) -> DataFrame:
     orders = current_orders(documents, "payer_id", "created_at", "amount", "unit_count", "category", "payment_method")
-    amount = F.col("amount").cast("double")
     return orders.select(
         "order_id",
         "payer_id",
+        # An order without a payer has no history, and so is a group of its own.
+        F.when(F.coalesce("payer_id", F.lit("")) == "", F.col("order_id")).alias("guest"),
         "created_at",
         "amount",
-        (F.signum(amount) * F.log1p(F.abs(amount))).alias("log_amount"),
-        F.log1p("unit_count").alias("log_units"),
+        F.when(F.col("amount") > 0, F.log1p(F.col("amount").cast("double"))).alias("log_amount"),
+        F.when(F.col("unit_count") > 0, F.log1p("unit_count")).alias("log_units"),
         "category",
         F.col("payment_method").alias("method"),
         F.floor(utc_hour("created_at") / _HOURS_PER_SHIFT).cast("string").alias("shift"),
     )
 
 
-def _slots(traits: DataFrame) -> dict[str, Column]:
-    """For each choice, the position of an order's value among the commonest ones, or `_RARE_SLOT`."""
-    values = traits.unpivot([], list(_CHOICES), "trait", "value").dropna().groupBy("trait", "value").count()
-    place = F.row_number().over(Window.partitionBy("trait").orderBy(F.desc("count"), "value"))
-    leaders = values.withColumn("place", place).where(F.col("place") <= max(_CHOICES.values())).collect()
-    common = {
-        trait: [row.value for row in leaders if row.trait == trait and row.place <= size]
-        for trait, size in _CHOICES.items()
-    }
-    return {
-        trait: F.array_position(F.lit(values).cast("array<string>"), F.col(trait)).cast("int")
-        for trait, values in common.items()
-    }
-
+def _with_payer_habits(traits: DataFrame) -> DataFrame:
+    """Add the log gaps to the payer's neighbouring orders, their `usual_gap`, and their sums of each magnitude."""
+    second, gap = F.unix_seconds("created_at"), F.log1p(F.unix_seconds("created_at") - F.col("earlier"))
+    sums = {f"{trait}_sum{power}": overall("sum", F.pow(trait, power)) for trait in _MAGNITUDES for power in range(3)}
+    timeline = Timeline.of(traits, ["payer_id", "guest"], ["created_at", "order_id"])
+    linked = timeline.scan(earlier=before("max", second), later=after("min", second), **sums)
+    paced = linked.scan(gaps=overall("sum", gap.isNotNull().cast("int")), gap_sum=overall("sum", gap)).rows
+    usual = (F.col("gap_sum") + PRIOR_ORDERS * _PRIOR_LOG_GAP) / (F.col("gaps") + PRIOR_ORDERS)
+    return paced.withColumns({"gap_before": gap, "gap_after": F.log1p(F.col("later") - second), "usual_gap": usual})
 
-def _profile() -> list[Column]:
-    """Aggregates that sum up some orders' habits, as one array per trait.
 
-    Each array starts with the number of orders that have a value. For a magnitude the sum and the sum of squares
-    follow, for a choice the orders in each slot.
-    """
-    tallies = {trait: [F.sum(trait), F.sum(F.col(trait) * F.col(trait))] for trait in _MAGNITUDES} | {
-        trait: [F.count_if(F.col(trait) == slot) for slot in range(_RARE_SLOT, size + 1)]
-        for trait, size in _CHOICES.items()
-    }
-    return [F.array(F.count(trait), *sums).alias(f"{trait}_profile") for trait, sums in tallies.items()]
+def _magnitude_surprise(trait: str, common_mean: float | None, common_square: float | None) -> Column:
+    """Against the payer's other orders, blended with everyone's so that a newcomer is held to the common habits."""
+    value, others = F.col(trait), F.col(f"{trait}_sum0") - 1 + PRIOR_ORDERS
+    mean = (F.col(f"{trait}_sum1") - value + PRIOR_ORDERS * F.lit(common_mean)) / others
+    square = (F.col(f"{trait}_sum2") - value * value + PRIOR_ORDERS * F.lit(common_square)) / others
+    deviation = F.pow(value - mean, 2) / F.greatest(square - mean * mean, F.lit(_MIN_VARIANCE))
+    return F.coalesce((_TAIL_DEGREES + 1) / 2 * F.log1p(deviation / _TAIL_DEGREES), F.lit(0.0))
 
 
-def _blended(profile: Column, index: int | Column, own: Column, common_mean: float | Column) -> Column:
-    """The mean of one tally over the payer's other orders and `PRIOR_ORDERS` average ones."""
-    others, total = F.coalesce(profile[0] - 1, F.lit(0)), F.coalesce(F.get(profile, index) - own, F.lit(0))
-    return (total + PRIOR_ORDERS * common_mean) / (others + PRIOR_ORDERS)
+def _novelties(orders: DataFrame, trait: str) -> DataFrame:
+    """Per payer and value that they use less often than their other values on average, the log of how much less."""
+    uses = checkpointed(orders.where(non_empty("payer_id") & non_empty(trait)).groupBy("payer_id", trait).count())
+    habits = uses.groupBy("payer_id").agg(F.sum("count").alias("total"), F.count("*").alias("values"))
+    varied = balanced_join(uses, checkpointed(habits.where(F.col("values") > 1)), ["payer_id"], left_id=[trait])
+    novelty = F.log(F.try_divide(F.col("total") - F.col("count"), (F.col("values") - 1) * F.col("count")))
+    return checkpointed(varied.where(novelty > 0).select("payer_id", trait, novelty.alias(f"{trait}_novelty")))
 
 
-def _magnitude_surprise(value: Column, profile: Column, everyone: list[float]) -> Column:
-    orders, total, squares = everyone
-    if not orders:
-        return F.lit(0.0)
-    mean = _blended(profile, 1, value, total / orders)
-    variance = _blended(profile, 2, value * value, squares / orders) - F.pow(mean, 2)
-    return F.coalesce(F.pow(value - mean, 2) / (2 * F.greatest(variance, F.lit(_MIN_VARIANCE))), F.lit(0.0))
-
-
-def _choice_surprise(slot: Column, profile: Column, everyone: list[int]) -> Column:
-    common_shares = F.lit([count / max(everyone[0], 1) for count in everyone])
-    share = _blended(profile, slot + 1, F.lit(1), F.get(common_shares, slot + 1))
-    return F.coalesce(F.abs(F.log(share)), F.lit(0.0))
+def _haste(gap: str) -> Column:
+    """The log of how many times shorter a gap is than the payer's usual one; zero for a longer one."""
+    return F.greatest(F.col("usual_gap") - F.col(gap), F.lit(0.0))
 
 
 def _ranked(orders: DataFrame, reasons: list[str]) -> DataFrame:
-    surprises = {reason: F.col(f"{reason}_surprise") for reason in reasons}
-    named = [F.struct(value.alias("surprise"), F.lit(reason).alias("reason")) for reason, value in surprises.items()]
-    scored = orders.withColumns(
-        {"anomaly_score": F.round(sum(surprises.values()), 4), "main_reason": F.greatest(*named)["reason"]}
-    )
+    rated = orders
+    for reason in reasons:
+        # Surprises are rounded logarithms, so these windows hold a few thousand rows at most.
+        descending = Window.partitionBy(F.lit(reason)).orderBy(F.desc(f"{reason}_surprise"))
+        everything = descending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        rarity = (F.sum("count").over(everything) / F.sum("count").over(descending)).alias(f"{reason}_rarity")
+        rarities = orders.groupBy(f"{reason}_surprise").count().select(f"{reason}_surprise", rarity)
+        rated = rated.join(broadcast_if_small(checkpointed(rarities)), f"{reason}_surprise")
+
+    named = [F.struct(F.col(f"{reason}_rarity").alias("rarity"), F.lit(reason).alias("reason")) for reason in reasons]
+    score = F.round(F.log(sum(F.col(f"{reason}_rarity") for reason in reasons) / len(reasons)), 4)
+    main_reason = F.greatest(*named)["reason"].alias("main_reason")
+    scored = rated.select(*orders.columns, score.alias("anomaly_score"), main_reason)
     timeline = Timeline.of(scored.withColumn("normality", -F.col("anomaly_score")), [], ["normality", "order_id"])
     placed = timeline.scan(ahead=before("sum", F.lit(1))).rows
     return placed.select(*scored.columns, (F.col("ahead") + 1).alias("anomaly_rank"))

@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.revenue import daily_totals
@@ -13,10 +13,16 @@ from tillhouse.sources.scratch import checkpointed
 log = logging.getLogger(__name__)
 
 HORIZON_DAYS = 28
-HISTORY_DAYS = 364
-# A slope fitted to fewer days than this is mostly noise.
-MIN_TREND_DAYS = 56
-OUTLIER_DEVIATIONS = 3
+# A day counts half as much as one that is this much more recent.
+HALF_LIFE_DAYS = 182
+# A slope fitted to this many days is halved, as it is partly noise. With more days the shrinking soon fades.
+TREND_DAYS = 28
+# A day is compared with the median of its weekday over this many days either way.
+MEDIAN_DAYS = 56
+# It counts half if it misses that median by this many times the mean miss.
+OUTLIER_MISSES = 2
+# So many days without orders count as zeros. In a longer silence the shop was not trading, which says nothing.
+QUIET_DAYS = 27
 REVENUE_TOLERANCE = 0.25
 
 
@@ -33,24 +39,26 @@ class ForecastErrors:
 def forecast(daily: DataFrame, start: date, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Forecast orders and completed revenue for each day from `start`, from the `daily_totals` before it.
 
-    The model is fitted twice, the second time without the days that the first fit missed by far, so that sales
-    and outages do not bend it. Each window holds one series of at most a year plus the horizon.
+    Every earlier day counts, the recent ones most. A day counts less the further it lies from its neighbours' median,
+    so that sales, outages and stray dates do not bend the fit. The windows hold one row per day.
     """
-    day = F.col("day")
+    day, whole = F.col("day"), Window.partitionBy("measure")
     observed = daily.select(
         F.datediff("order_date", F.lit(start)).alias("day"),
         F.col("total_orders").cast("double").alias("orders"),
         F.col("net_revenue").cast("double").alias("revenue"),
-    ).where(day.between(-HISTORY_DAYS, -1))
-    calendar = daily.sparkSession.range(-HISTORY_DAYS, horizon, numPartitions=1).select(F.col("id").alias("day"))
-    series = calendar.join(observed, "day", "left").unpivot("day", ["orders", "revenue"], "measure", "value")
-
-    whole = Window.partitionBy("measure")
-    first_day = F.min(F.when(F.col("value").isNotNull(), day)).over(whole)
-    history = series.withColumn("value", F.when(day.between(first_day, -1), F.coalesce("value", F.lit(0.0))))
-    miss = F.col("value") - F.col("fitted")
-    is_ordinary = F.abs(miss) <= OUTLIER_DEVIATIONS * F.sqrt(F.avg(miss * miss).over(whole))
-    fitted = _fit(_fit(history).withColumn("value", F.when(is_ordinary, F.col("value"))))
+    ).where(day < 0)
+    trading = observed.select(F.explode(F.sequence(day, F.least(day + QUIET_DAYS, F.lit(-1)))).alias("day"))
+    calendar = trading.union(daily.sparkSession.range(horizon, numPartitions=1)).distinct()
+    series = calendar.join(observed, "day", "left").fillna(0).unpivot("day", ["orders", "revenue"], "measure", "value")
+
+    age = F.max(F.when(day < 0, day)).over(whole) - day
+    weekday = Window.partitionBy("measure", F.pmod(day, F.lit(7)))
+    neighbours = weekday.orderBy(day).rangeBetween(-MEDIAN_DAYS, MEDIAN_DAYS)
+    miss = F.abs(F.col("value") - F.percentile(F.when(day < 0, F.col("value")), 0.5).over(neighbours))
+    aged = series.withColumns({"weight": F.when(day < 0, 0.5 ** (age / HALF_LIFE_DAYS)), "miss": miss})
+    excess = F.coalesce(F.try_divide("miss", OUTLIER_MISSES * _mean(F.col("miss"), whole)), F.lit(0.0))
+    fitted = _fit(aged.withColumn("weight", F.col("weight") / (1 + excess * excess)))
 
     def predicted(measure: str) -> Column:
         return F.max(F.when(F.col("measure") == measure, F.col("fitted"))).alias(f"forecast_{measure}")
@@ -59,14 +67,25 @@ def forecast(daily: DataFrame, start: date, horizon: int = HORIZON_DAYS) -> Data
     return days.agg(predicted("orders"), predicted("revenue"))
 
 
+def _mean(value: Column, days: WindowSpec) -> Column:
+    """The mean by `weight` of the values that are not null."""
+    weight = F.when(value.isNotNull(), F.col("weight"))
+    return F.try_divide(F.sum(weight * value).over(days), F.sum(weight).over(days))
+
+
 def _fit(series: DataFrame) -> DataFrame:
-    """Set `fitted` on every day of each series, from the days whose `value` is not null."""
+    """Set `fitted` on every day of each series, by weighted ridge regression on the days that have a `weight`."""
     whole, weekday = Window.partitionBy("measure"), Window.partitionBy("measure", F.pmod("day", F.lit(7)))
-    factor = F.coalesce(F.try_divide(F.avg("value").over(weekday), F.avg("value").over(whole)), F.lit(1.0))
-    levelled = series.withColumn("factor", factor).withColumn("level", F.try_divide("value", "factor"))
-    line = F.regr_intercept("level", "day").over(whole) + F.regr_slope("level", "day").over(whole) * F.col("day")
-    trend = F.when(F.count("level").over(whole) >= MIN_TREND_DAYS, line).otherwise(F.avg("level").over(whole))
-    return levelled.withColumn("fitted", F.greatest(trend * F.col("factor"), F.lit(0.0)))
+    value, level, offset = F.col("value"), F.col("level"), F.col("offset")
+    factor = F.coalesce(F.try_divide(_mean(value, weekday), _mean(value, whole)), F.lit(1.0))
+    levelled = series.withColumn("factor", factor).withColumn("level", F.try_divide(value, "factor"))
+    centred = levelled.withColumn("offset", F.col("day") - _mean(F.when(level.isNotNull(), F.col("day")), whole))
+
+    pull = F.when(level.isNotNull(), F.col("weight") * offset)
+    # The squared offsets of n consecutive days add up to about a twelfth of n cubed.
+    slope = F.sum(pull * level).over(whole) / (F.sum(pull * offset).over(whole) + TREND_DAYS**3 / 12)
+    trend = _mean(level, whole) + slope * offset
+    return centred.withColumn("fitted", F.greatest(trend * F.col("factor"), F.lit(0.0)))
 
 
 def forecast_errors(predicted: DataFrame, daily: DataFrame) -> ForecastErrors:
