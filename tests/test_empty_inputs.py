@@ -6,6 +6,7 @@ from tillhouse.catalog import all_queries
 from tillhouse.plans.daily import MissingDataError
 
 QUERIES = all_queries()
+DAILY_RUNS = ("daily_refresh", "raw_folder_refresh")
 FIXED_ROW_COUNTS = {
     "approx_distinct_payers": 1,
     "headline_kpis": 1,
@@ -15,11 +16,12 @@ FIXED_ROW_COUNTS = {
 }
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name != "daily_refresh"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in DAILY_RUNS])
 def test_query_gives_only_its_fixed_rows(spark, empty_dir, name):
     assert len(QUERIES[name](spark, empty_dir).collect()) == FIXED_ROW_COUNTS.get(name, 0)
 
 
-def test_daily_run_refuses_to_publish(spark, empty_dir):
+@pytest.mark.parametrize("name", DAILY_RUNS)
+def test_daily_run_refuses_to_publish(spark, empty_dir, name):
     with pytest.raises(MissingDataError, match="bronze, silver, gold"):
-        QUERIES["daily_refresh"](spark, empty_dir)
+        QUERIES[name](spark, empty_dir)

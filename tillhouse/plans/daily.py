@@ -1,5 +1,6 @@
 """The daily run: land the documents, rebuild Silver and Gold, check, and only then publish."""
 
+import json
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import money_sum
 from tillhouse.lake.bronze import land_documents, read_landed
 from tillhouse.lake.gold import GOLD_TABLES, read_gold, rebuild_gold
+from tillhouse.lake.raw_files import rebuild_silver_from_files
 from tillhouse.lake.silver import read_silver, rebuild_silver
 from tillhouse.reporting.serving import refresh_serving
 from tillhouse.schemas import MONEY
@@ -60,27 +62,35 @@ class DailyRun:
 
     def execute(self, documents: DataFrame, stop_after: str = STEPS[-1]) -> list[str]:
         """Do the unfinished steps up to `stop_after`, each from the stored layer before it, and name them."""
-        spark, lake = self.spark, self.lake
-        actions: dict[str, Callable[[], object]] = {
-            "bronze": lambda: land_documents(documents, lake.bronze),
-            "silver": lambda: rebuild_silver(read_landed(spark, lake.bronze), lake.silver),
-            "gold": lambda: rebuild_gold(read_silver(spark, lake.silver), lake.gold),
-            "serving": self._publish,
-        }
-        finished = storage.read_note(spark, self._progress_note)
-        first = _LAYERS.index(finished) + 1 if finished in _LAYERS else 0
-        pending = STEPS[first : STEPS.index(stop_after) + 1]
-        for step in pending:
-            actions[step]()
-            if step in _LAYERS:
-                storage.write_note(spark, self._progress_note, step)
-            log.info("Run %s of %s: finished %s", self.run_id, self.run_date, step)
-        return list(pending)
+
+        def refine() -> dict[str, int]:
+            load = rebuild_silver(read_landed(self.spark, self.lake.bronze), self.lake.silver)
+            return {"bronze": load.documents_read}
+
+        return self._execute(lambda: land_documents(documents, self.lake.bronze), refine, stop_after)
+
+    def execute_on_files(self, files: DataFrame, stop_after: str = STEPS[-1]) -> list[str]:
+        """Like `execute`, with raw JSON files as Bronze. They are only read; what is unusable goes to `quarantine`."""
+
+        def refine() -> dict[str, int]:
+            load = rebuild_silver_from_files(files, self.lake.silver, self.quarantine)
+            return {
+                "files": load.files_read,
+                "unreadable_files": load.files_unreadable,
+                "records": load.records_read,
+                "skipped_records": load.records_skipped,
+            }
+
+        return self._execute(lambda: None, refine, stop_after)
 
     def summary(self) -> DataFrame:
-        """The rows and completed revenue of every stored dataset. Silver and Gold must agree on the revenue."""
+        """The rows and completed revenue of every dataset. Silver and Gold must agree on the revenue.
+
+        Bronze is not read again: its counts are those noted while Silver was built from it.
+        """
+        noted = [F.struct(*self._row(name, F.lit(rows), F.lit(None))) for name, rows in self._bronze_counts().items()]
         datasets = [
-            self._measure("bronze", read_landed(self.spark, self.lake.bronze), F.lit(None).cast(MONEY)),
+            self.spark.range(1, numPartitions=1).select(F.inline(F.array(*noted))),
             self._measure("silver", read_silver(self.spark, self.lake.silver), money_sum("revenue")),
         ]
         for table in GOLD_TABLES:
@@ -89,6 +99,11 @@ class DailyRun:
             datasets += [self._measure(f"{layer}.{table.name}", rows, revenue) for layer, rows in copies.items()]
         return reduce(DataFrame.union, datasets)
 
+    @property
+    def quarantine(self) -> str:
+        """Where a run on raw files puts those that are unreadable, and the records that it skips."""
+        return f"{self._folder}/quarantine"
+
     @property
     def _folder(self) -> str:
         return f"{self.lake.runs}/run-{quote(self.run_id, safe='')}"
@@ -97,6 +112,26 @@ class DailyRun:
     def _progress_note(self) -> str:
         return f"{self._folder}/last-finished-layer"
 
+    def _bronze_counts(self) -> dict[str, int]:
+        return json.loads(storage.read_note(self.spark, f"{self._folder}/bronze-counts"))
+
+    def _execute(self, land: Callable[[], object], refine: Callable[[], dict[str, int]], stop_after: str) -> list[str]:
+        actions = {
+            "bronze": land,
+            "silver": lambda: storage.write_note(self.spark, f"{self._folder}/bronze-counts", json.dumps(refine())),
+            "gold": lambda: rebuild_gold(read_silver(self.spark, self.lake.silver), self.lake.gold),
+            "serving": self._publish,
+        }
+        finished = storage.read_note(self.spark, self._progress_note)
+        first = _LAYERS.index(finished) + 1 if finished in _LAYERS else 0
+        pending = STEPS[first : STEPS.index(stop_after) + 1]
+        for step in pending:
+            actions[step]()
+            if step in _LAYERS:
+                storage.write_note(self.spark, self._progress_note, step)
+            log.info("Run %s of %s: finished %s", self.run_id, self.run_date, step)
+        return list(pending)
+
     def _publish(self) -> None:
         if missing := self._datasets_without_rows():
             # The layers themselves are at fault, so the next attempt must build them anew.
@@ -106,17 +141,20 @@ class DailyRun:
 
     def _datasets_without_rows(self) -> list[str]:
         datasets = {
-            "bronze": read_landed(self.spark, self.lake.bronze),
             "silver": read_silver(self.spark, self.lake.silver),
             **{f"gold.{table.name}": read_gold(self.spark, self.lake.gold, table) for table in GOLD_TABLES},
         }
-        return [name for name, rows in datasets.items() if rows is None or rows.isEmpty()]
+        empty = [name for name, rows in datasets.items() if rows is None or rows.isEmpty()]
+        return empty if any(self._bronze_counts().values()) else ["bronze", *empty]
 
     def _measure(self, dataset: str, rows: DataFrame, revenue: Column) -> DataFrame:
-        return rows.agg(
+        return rows.agg(*self._row(dataset, F.count("*"), revenue))
+
+    def _row(self, dataset: str, rows: Column, revenue: Column) -> list[Column]:
+        return [
             F.lit(dataset).alias("dataset"),
             F.lit(self.run_id).alias("run_id"),
             F.lit(self.run_date).alias("run_date"),
-            F.count("*").alias("row_count"),
-            revenue.alias("completed_revenue"),
-        )
+            rows.cast("long").alias("row_count"),
+            revenue.cast(MONEY).alias("completed_revenue"),
+        ]

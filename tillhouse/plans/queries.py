@@ -4,18 +4,31 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.lake.raw_files import current_files
 from tillhouse.plans.daily import DailyRun, Lake
 from tillhouse.sources.databases import scratch_database
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.tables import read_documents
+from tillhouse.sources.tables import read_documents, read_uploads
 
 RUN_DATE = date(2025, 1, 31)
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Do the daily run from landing to serving, with a stop and a restart after Silver, and sum it up."""
-    documents, root = read_documents(spark, data_dir, use_all_cores=True), scratch_folder(spark, "lake")
-    run = DailyRun(spark, Lake.under(root), scratch_database(spark, f"{root}/serving"), f"daily-{run_date}", run_date)
+    documents, run = read_documents(spark, data_dir), _new_run(spark, run_date)
     run.execute(documents, stop_after="silver")
     run.execute(documents)
     return run.summary()
+
+
+def raw_folder_refresh(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Do the daily run from raw JSON files to serving, with a stop and a restart after Silver, and sum it up."""
+    files, run = current_files(read_uploads(spark, data_dir)), _new_run(spark, run_date)
+    run.execute_on_files(files, stop_after="silver")
+    run.execute_on_files(files)
+    return run.summary().drop("run_id", "run_date")
+
+
+def _new_run(spark: SparkSession, run_date: date) -> DailyRun:
+    root = scratch_folder(spark, "lake")
+    return DailyRun(spark, Lake.under(root), scratch_database(spark, f"{root}/serving"), f"daily-{run_date}", run_date)
