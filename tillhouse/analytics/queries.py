@@ -4,10 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics import estimates, payers, payments, products, revenue
+from tillhouse.analytics import currencies, estimates, payers, payments, products, revenue
 from tillhouse.lake.silver import to_silver
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.tables import overwrite, read_documents
+from tillhouse.sources.tables import overwrite, read_documents, read_table
 
 RFM_AS_OF = date(2025, 1, 1)
 
@@ -32,6 +32,11 @@ def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.revenue_cube(_silver(spark, data_dir))
 
 
+def revenue_in_reporting_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue in US dollars at each day's exchange rate, with the sales that have no rate counted apart."""
+    return currencies.converted_daily_revenue(_silver(spark, data_dir), read_table(spark, data_dir, "exchange_rates"))
+
+
 def payer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, spending and refunds to date for every payer, per currency."""
     return payers.lifetime_value(read_documents(spark, data_dir))
