@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.lake import bronze, gold, history, raw_files
+from tillhouse.lake.erasure import erase_inactive_payers
 from tillhouse.lake.incremental import CurrentOrders, IncrementalSummary
-from tillhouse.lake.silver import read_silver, rebuild_silver, to_silver
+from tillhouse.lake.silver import opens_document, purchase_units, read_silver, rebuild_silver, to_silver
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import overwrite, read_documents, read_uploads
 
@@ -18,7 +19,7 @@ DECEMBER = datetime(2024, 12, 1, tzinfo=UTC)
 
 def bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all documents as JSON, land the last batch again as a retry would, and count what Bronze holds."""
-    documents, location = read_documents(spark, data_dir, use_all_cores=True), scratch_folder(spark, "bronze")
+    documents, location = read_documents(spark, data_dir), scratch_folder(spark, "bronze")
     bronze.land_documents(documents, location)
     last_batch = documents.agg(F.max("batch_id")).first()[0]
     bronze.land_documents(documents.where(F.col("batch_id") == F.lit(last_batch)), location)
@@ -28,7 +29,7 @@ def bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the documents, flatten the landed JSON into stored Silver, and return Silver."""
     lake = scratch_folder(spark, "lake")
-    bronze.land_documents(read_documents(spark, data_dir, use_all_cores=True), f"{lake}/bronze")
+    bronze.land_documents(read_documents(spark, data_dir), f"{lake}/bronze")
     rebuild_silver(bronze.read_landed(spark, f"{lake}/bronze"), f"{lake}/silver")
     return read_silver(spark, f"{lake}/silver")
 
@@ -56,7 +57,7 @@ def order_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Silver, build the four Gold tables from it, and return them stacked."""
     lake = scratch_folder(spark, "lake")
-    rebuild_silver(read_documents(spark, data_dir, use_all_cores=True), f"{lake}/silver")
+    rebuild_silver(read_documents(spark, data_dir), f"{lake}/silver")
     gold.rebuild_gold(read_silver(spark, f"{lake}/silver"), f"{lake}/gold")
     stored = {table.name: gold.read_gold(spark, f"{lake}/gold", table) for table in gold.GOLD_TABLES}
     return gold.stack_summaries(stored)
@@ -122,5 +123,19 @@ def payer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return overwrite(versions, scratch_folder(spark, "payer-history"))
 
 
+def payer_data_erasure(spark: SparkSession, data_dir: str, cutoff: datetime = MID_YEAR) -> DataFrame:
+    """Store Bronze and Silver, erase the payers inactive since mid-year, and show what both layers then hold."""
+    lake = scratch_folder(spark, "lake")
+    landing, silver = f"{lake}/bronze", f"{lake}/silver"
+    bronze.land_documents(read_documents(spark, data_dir), landing)
+    rebuild_silver(bronze.read_landed(spark, landing), silver)
+    erase_inactive_payers(spark, landing, silver, cutoff)
+
+    shown = ("order_id", "payer_id", "payer_name", "payer_email", "country_code")
+    documents = purchase_units(bronze.read_landed(spark, landing), keep_unitless=True).where(opens_document())
+    rows = read_silver(spark, silver).select(F.lit("silver").alias("layer"), *shown, "total_amount")
+    return rows.union(documents.select(F.lit("bronze"), *shown, F.lit(None)))
+
+
 def _summary(spark: SparkSession, data_dir: str, table: gold.GoldTable) -> DataFrame:
     return gold.summarize(to_silver(read_documents(spark, data_dir)), table).orderBy(table.reading_order())
