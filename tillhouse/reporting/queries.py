@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from tillhouse.lake.gold import GOLD_TABLES, PAYMENT_SUMMARY, rebuild_gold, stack_summaries
 from tillhouse.lake.silver import to_silver
 from tillhouse.reporting import dashboard
+from tillhouse.reporting.closes import ClosedBooks
+from tillhouse.reporting.publishing import dashboard_panels, publish_reports
 from tillhouse.reporting.serving import refresh_serving
+from tillhouse.reporting.star_schema import build_sales_star
 from tillhouse.reporting.transactions import (
     ReportingTables,
     constraint_violations,
@@ -17,7 +20,7 @@ from tillhouse.reporting.transactions import (
 )
 from tillhouse.sources.databases import scratch_database
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.tables import read_documents
+from tillhouse.sources.tables import read_documents, read_table
 
 FIRST_SERVING_LOAD = datetime(2024, 12, 1, tzinfo=UTC)
 TREND_AS_OF = datetime(2025, 1, 1, 6, tzinfo=UTC)
@@ -83,5 +86,27 @@ def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.top_countries(to_silver(read_documents(spark, data_dir)))
 
 
+def reporting_publish(spark: SparkSession, data_dir: str, as_of: datetime = TREND_AS_OF) -> DataFrame:
+    """Publish the reporting tables as of December and then in full, and read the dashboard's panels from them."""
+    documents, folder = read_documents(spark, data_dir), scratch_folder(spark, "reporting")
+    database = scratch_database(spark, f"{folder}/published")
+    for load in (documents.where(F.col("ingested_at") < FIRST_SERVING_LOAD), documents):
+        publish_reports(load, database, f"{folder}/staged")
+    return dashboard_panels(database, as_of)
+
+
+def monthly_revenue_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close and store every month's books, showing how late orders and refunds restate earlier months."""
+    books = ClosedBooks(spark, scratch_folder(spark, "closes"))
+    books.close(read_documents(spark, data_dir))
+    return books.read()
+
+
+def sales_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the sales facts with their product and payer dimensions, and return each sale with its members."""
+    star = build_sales_star(read_documents(spark, data_dir), read_table(spark, data_dir, "product_catalog"))
+    return star.publish(scratch_folder(spark, "sales")).drill_down()
+
+
 def _new_tables(spark: SparkSession) -> ReportingTables:
     return ReportingTables(scratch_folder(spark, "reporting"))
