@@ -56,5 +56,5 @@ def save_receipts(requests: DataFrame, location: str) -> CreationCounts:
 
 
 def read_receipts(spark: SparkSession, location: str) -> DataFrame:
-    """Read a saved list of created orders."""
-    return spark.read.schema(RECEIPT).json(location)
+    """Read a saved list of created orders. A damaged line is an error."""
+    return spark.read.schema(RECEIPT).option("mode", "FAILFAST").json(location)

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import json_values as js
-from tillhouse.operators.joins import repeat_rows
+from tillhouse.operators.joins import balanced_join, repeat_rows
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.service.http import NOT_AVAILABLE, succeeded
+from tillhouse.sources.scratch import checkpointed
 from tillhouse.sources.tables import overwrite
 
 log = logging.getLogger(__name__)
@@ -86,6 +87,14 @@ def lookup_misses(saved: DataFrame, responses: DataFrame) -> DataFrame:
     return repeat_rows(misses.where(F.col("reason").isNotNull()), "copies")
 
 
+def mark_fetched(saved: DataFrame, responses: DataFrame) -> DataFrame:
+    """Add `is_fetched` to each saved row: whether `look_up_orders` finds its order. Reports how many it does."""
+    found = checkpointed(usable_orders(responses).selectExpr("saved_id AS order_id", "true AS is_fetched"))
+    marked = balanced_join(saved, found, ["order_id"], "left", left_id=saved.columns).fillna(False, "is_fetched")
+    log.info("Lookup: fetched %d of %d listed ids", *marked.agg(F.count_if("is_fetched"), F.count("*")).first())
+    return marked
+
+
 def store_lookup(saved: DataFrame, responses: DataFrame, location: str) -> StoredLookup:
     """Replace the table of fetched orders, and report how many of the listed ids gave one."""
     orders = overwrite(look_up_orders(saved, responses), location)

@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.service import creation, lookup, reconciliation, reliability
+from tillhouse.lake.bronze import land_documents, read_landed
+from tillhouse.lake.silver import rebuild_silver
+from tillhouse.service import creation, lookup, reconciliation, reliability, saved_lists
+from tillhouse.service.backfill import backfill
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import read_documents, read_table
 
@@ -45,5 +48,20 @@ def fetch_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     return reliability.fetch_reliability(read_table(spark, data_dir, "api_responses"))
 
 
+def saved_list_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the order list as one indented JSON array, read it back, and tell which entries the lookup finds."""
+    (saved, responses), location = _saved_and_fetched(spark, data_dir), scratch_folder(spark, "saved-list")
+    saved_lists.write_saved_list(saved, location)
+    return lookup.mark_fetched(saved_lists.read_saved_list(spark, location), responses)
+
+
+def api_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store Bronze and Silver, add the fetched orders that they lack or have in an older state, and list those."""
+    lake = scratch_folder(spark, "lake")
+    land_documents(read_documents(spark, data_dir), f"{lake}/bronze")
+    rebuild_silver(read_landed(spark, f"{lake}/bronze"), f"{lake}/silver")
+    return backfill(read_table(spark, data_dir, "api_responses"), f"{lake}/bronze", f"{lake}/silver")
+
+
 def _saved_and_fetched(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "saved_orders"), read_table(spark, data_dir, "api_responses")
