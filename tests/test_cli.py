@@ -7,11 +7,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tests.support.compare import assert_matches_sql, assert_rows
-from tests.support.rows import order, stamped, write_tables
+from tests.support.rows import order, stamped, utc, write_tables
 from tillhouse.cli import main
 from tillhouse.lake.incremental import CurrentOrders
 from tillhouse.lake.silver import read_silver
 from tillhouse.plain_sql import statement
+from tillhouse.reporting.closes import ClosedBooks
 from tillhouse.sources.tables import TABLE_SCHEMAS, read_table
 from tillhouse.streaming.fetch_match import FetchMatches
 
@@ -29,12 +30,13 @@ def run(spark, tables, tmp_path):
 
 
 def test_the_layers_step_by_step(spark, run, tables, tmp_path, capsys):
-    check_storage = "check-storage --bronze {out}/bronze --silver {out}/silver --gold {out}/gold"
+    check_storage = "check-storage --bronze {out}/bronze --silver {out}/silver --gold {out}/gold --findings {out}/found"
     assert run("land --documents {bronze_orders} --bronze {out}/bronze") == 0
     assert run("build-silver --bronze {out}/bronze --silver {out}/silver") == 0
     assert run(check_storage) == 1
     assert run("build-gold --silver {out}/silver --gold {out}/gold") == 0
     assert run(check_storage) == 0
+    assert spark.read.parquet(f"{tmp_path}/found/manifest").count() > 20
     assert run("serve --gold {out}/gold --serving {out}/serving --database step_by_step") == 0
     assert run("build-reports --bronze {out}/bronze --reports {out}/reports") == 0
     assert_matches_sql(spark.table("step_by_step.daily_revenue"), tables, statement("daily_revenue"))
@@ -71,6 +73,40 @@ def test_the_check_exits_non_zero_once_a_file_is_broken(run, tmp_path, capsys):
     assert run(check + "{bronze_files} --layout table") == 1
 
 
+def test_a_daily_run_and_a_lookup_on_indented_json_arrays(spark, run, tables, tmp_path):
+    (tmp_path / "raw/_late").mkdir(parents=True)
+    (tmp_path / "raw/_late/orders.json").write_text(json.dumps([order("A"), order("B"), 3], indent=2))
+    daily = "daily --layout folder --documents {out}/raw --lake {out}/lake --run-id a --run-date 2025-01-31"
+    assert run(f"{daily} --database raw") == 0
+    assert_rows(spark.sql("SELECT total_orders FROM raw.daily_revenue"), [(2,)])
+
+    entries = read_table(spark, tables, "saved_orders").toArrow().to_pylist()
+    (tmp_path / "ids.json").write_text(json.dumps(entries, indent=4))
+    assert run("look-up --receipts {out}/ids.json --responses {api_responses} --output {out}/orders") == 0
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/orders"), tables, statement("order_lookup"))
+
+
+def test_maintaining_and_reporting_on_a_stored_lake(spark, run, tmp_path):
+    fetched = {"response_no": 1, "order_id": "B", "fetched_at": utc(2024, 3, 3), "http_status": 200}
+    late = json.dumps(order("B", payer=None))
+    write_tables(tmp_path, bronze_orders=stamped([order("A")]), api_responses=[fetched | {"body": late}])
+    documents, layers = "--documents {out}/bronze_orders.parquet", "--bronze {out}/bronze --silver {out}/silver"
+    lines = [
+        f"land {documents} --bronze {{out}}/bronze",
+        f"build-silver {layers}",
+        f"backfill-orders {layers} --responses {{out}}/api_responses.parquet",
+        f"erase-payers {layers} --cutoff 2024-07-01",
+        f"publish-reports {documents} --reports {{out}}/reports --database published",
+        f"close-months {documents} --books {{out}}/books --through 2024-03-31",
+        f"build-sales {documents} --catalog {{product_catalog}} --sales {{out}}/star",
+    ]
+    assert [run(line) for line in lines] == [0] * len(lines)
+    assert_rows(read_silver(spark, f"{tmp_path}/silver").select("order_id", "payer_id"), [("A", None), ("B", None)])
+    assert_rows(spark.sql("SELECT transaction_status, amount FROM published.transactions_gold"), [("COMPLETED", 10)])
+    assert_rows(ClosedBooks(spark, f"{tmp_path}/books").read().select("revenue"), [(10,)])
+    assert spark.read.parquet(f"{tmp_path}/star/sales").count() == 1
+
+
 def test_a_mistyped_location_destroys_nothing(run, tmp_path, capsys):
     kept = tmp_path / "lake/bronze/kept.json"
     kept.parent.mkdir(parents=True)
@@ -94,7 +130,8 @@ def test_a_mistyped_location_destroys_nothing(run, tmp_path, capsys):
 
 
 @pytest.mark.parametrize(
-    "job", ["gate-batches --silver {out}/silver --held {out}/held", "refresh-gold --totals {out}/a --gold {out}/b"]
+    "job",
+    ["gate-batches --silver {out}/a --held {out}/b --audit {out}/c", "refresh-gold --totals {out}/a --gold {out}/b"],
 )
 def test_a_document_without_a_batch_fails_the_job(run, tmp_path, job):
     write_tables(tmp_path, bronze_orders=stamped([order(), order(batch_id=None)]))
@@ -133,7 +170,10 @@ def test_a_stored_model_gives_the_scores_it_was_evaluated_on(spark, run, tmp_pat
     [
         ["sample --documents {bronze_orders} --output {out}/result"],
         ["quarantine-units --documents {bronze_orders} --silver {out}/silver --quarantine {out}/result"],
-        ["gate-batches --documents {bronze_orders} --silver {out}/silver --held {out}/result --max-bad-percent 2.5"],
+        [
+            "gate-batches --documents {bronze_orders} --silver {out}/silver --held {out}/result --audit {out}/audit "
+            "--max-bad-percent 2.5"
+        ],
         ["query --name top_countries --data {data}", "query --name top_countries --data {data} --output {out}/result"],
         [
             "save-receipts --requests {order_requests} --receipts {out}/receipts",

@@ -28,6 +28,7 @@ DEFINITIONS = {
     lake.gold_incremental_refresh: statement("refreshed_daily_revenue"),
     lake.order_status_history: statement("order_status_history"),
     lake.payer_history: statement("payer_history"),
+    lake.payer_data_erasure: statement("erased_layers"),
     plans.daily_refresh: statement("daily_run_summary"),
     reporting.serving_refresh: statement("twice_loaded_serving"),
     reporting.transactions_gold: statement("transactions"),
@@ -39,6 +40,8 @@ DEFINITIONS = {
     reporting.headline_kpis: statement("headline_kpis"),
     reporting.category_share: statement("category_share"),
     reporting.top_countries: statement("top_countries"),
+    reporting.reporting_publish: statement("dashboard_panels"),
+    reporting.monthly_revenue_close: statement("monthly_closes"),
     service.order_payloads: statement("order_payloads"),
     service.order_receipts: statement("order_receipts"),
     service.order_lookup: statement("order_lookup"),
@@ -46,6 +49,7 @@ DEFINITIONS = {
     service.api_bronze_reconciliation: statement("lake_reconciliation"),
     service.saved_amount_reconciliation: statement("receipt_reconciliation"),
     service.fetch_reliability: statement("fetch_reliability"),
+    service.saved_list_import: statement("fetched_entries"),
     quality.dq_json_shape: statement("json_shapes"),
     quality.dq_required_fields: statement("records_missing_keys"),
     quality.bronze_overwrite_losses: statement("overwrite_losses"),
@@ -66,6 +70,7 @@ DEFINITIONS = {
     analytics.revenue_rolling_trend: statement("rolling_trend"),
     analytics.monthly_category_growth: statement("monthly_category_growth"),
     analytics.revenue_cube: statement("revenue_cube"),
+    analytics.revenue_in_reporting_currency: statement("converted_daily_revenue"),
     analytics.payer_lifetime_value: statement("payer_lifetime_value"),
     analytics.payer_rfm_scores: statement("payer_rfm_scores"),
     analytics.payer_cohort_retention: statement("cohort_retention"),

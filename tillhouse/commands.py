@@ -18,6 +18,7 @@ from tillhouse.catalog import all_queries
 from tillhouse.functions.times import midnight
 from tillhouse.lake import incremental
 from tillhouse.lake.bronze import SAMPLE_SIZE, export_sample, land_documents, landed_files, read_landed
+from tillhouse.lake.erasure import erase_inactive_payers
 from tillhouse.lake.gold import RefundRule, rebuild_gold
 from tillhouse.lake.history import order_status_history, payer_history
 from tillhouse.lake.raw_files import current_files, rebuild_silver_from_files
@@ -25,12 +26,16 @@ from tillhouse.lake.silver import read_silver, rebuild_silver
 from tillhouse.models import outcomes
 from tillhouse.plans.daily import STEPS, DailyRun, Lake, MissingDataError
 from tillhouse.quality import gates, listings, report
-from tillhouse.reporting import dashboard
+from tillhouse.reporting import dashboard, publishing
+from tillhouse.reporting.closes import ClosedBooks
 from tillhouse.reporting.serving import refresh_serving
+from tillhouse.reporting.star_schema import build_sales_star
 from tillhouse.reporting.transactions import DAILY_REPORT, METHOD_VOLUMES, TRANSACTIONS, ReportingTables
 from tillhouse.schemas import API_RESPONSE, DOCUMENT
 from tillhouse.service import creation
+from tillhouse.service.backfill import backfill
 from tillhouse.service.lookup import store_lookup
+from tillhouse.service.saved_lists import read_saved_list
 from tillhouse.sources import storage
 from tillhouse.sources.databases import CatalogDatabase, Database, JdbcDatabase
 from tillhouse.sources.folders import list_lake, read_json_files
@@ -49,7 +54,6 @@ Layout = Literal["folder", "table", "landed"]
 
 COMMANDS: dict[str, Callable[..., bool | None]] = {}
 
-_DASHBOARD_ROWS = 50
 _FILES_PER_BATCH = 1000
 _STREAMS = {
     "silver": ingest.append_to_silver,
@@ -83,10 +87,12 @@ def daily(
     database: str = "serving",
     jdbc: Path | None = None,
     stop_after: Literal[*STEPS] = "serving",
+    layout: Literal["documents", "folder", "table"] = "documents",
 ) -> bool:
     """Land, rebuild, check and publish; started again with the same run id, go on where it stopped.
 
-    The layers lie under the lake's location, except those that are given one of their own.
+    The layers lie under the lake's location, except those that are given one of their own. With --layout folder
+    or table, the documents are raw JSON files, which stay where they are instead of being landed.
     """
     usual = Lake.under(lake)
     layers = Lake(bronze or usual.bronze, silver or usual.silver, gold or usual.gold, usual.runs)
@@ -94,7 +100,10 @@ def daily(
     storage.require_apart(spark, asdict(layers) | {"serving": serving}, {"documents": documents})
     run = DailyRun(spark, layers, _database(spark, database, serving, jdbc), run_id, run_date)
     try:
-        run.execute(_documents(spark, documents), stop_after)
+        if layout == "documents":
+            run.execute(_documents(spark, documents), stop_after)
+        else:
+            run.execute_on_files(_raw_files(spark, _existing(spark, documents), layout), stop_after)
     except MissingDataError as error:
         log.error("%s", error)
         return False
@@ -141,9 +150,7 @@ def import_files(
 
     The files are a folder of .json files at any depth, a Parquet table of uploads, or the Bronze that `land` wrote.
     """
-    if not storage.exists(spark, files):
-        raise FileNotFoundError(files)
-    rebuild_silver_from_files(_raw_files(spark, files, layout), silver, quarantine)
+    rebuild_silver_from_files(_raw_files(spark, _existing(spark, files), layout), silver, quarantine)
 
 
 @command
@@ -158,11 +165,12 @@ def gate_batches(
     documents: Location,
     silver: Output,
     held: Output,
+    audit: Output,
     max_bad_percent: float = gates.MAX_BAD_PERCENT,
 ) -> None:
-    """Replace Silver with the upload batches that pass their audit, and hold the others back."""
-    audit = gates.publish_batches(_documents(spark, documents), silver, held, max_bad_percent)
-    audit.where("NOT published").show()
+    """Replace Silver with the upload batches that pass their audit, hold the others back, and store the audit."""
+    verdicts = overwrite(gates.publish_batches(_documents(spark, documents), silver, held, max_bad_percent), audit)
+    log.info("Held back %d batches; the audit is at %s", verdicts.where("NOT published").count(), audit)
 
 
 @command
@@ -175,9 +183,36 @@ def build_reports(spark: SparkSession, bronze: Location, reports: Output) -> Non
 def show_dashboard(spark: SparkSession, reports: Location, as_of: date | None = None) -> None:
     """Show the revenue trend, the payment methods and the statuses from the stored reporting tables."""
     tables, now = ReportingTables(reports), midnight(as_of) if as_of else datetime.now(UTC)
-    dashboard.revenue_trend(tables.read(spark, DAILY_REPORT), now).show(_DASHBOARD_ROWS)
-    dashboard.methods_by_volume(tables.read(spark, METHOD_VOLUMES)).show(_DASHBOARD_ROWS)
-    dashboard.status_breakdown(tables.read(spark, TRANSACTIONS)).show(_DASHBOARD_ROWS)
+    _show_all(dashboard.revenue_trend(tables.read(spark, DAILY_REPORT), now))
+    _show_all(dashboard.methods_by_volume(tables.read(spark, METHOD_VOLUMES)))
+    _show_all(dashboard.status_breakdown(tables.read(spark, TRANSACTIONS)))
+
+
+@command
+def publish_reports(
+    spark: SparkSession, documents: Location, reports: Output, database: str = "reporting", jdbc: Path | None = None
+) -> None:
+    """Replace the rows of the three reporting tables in a catalog database or, with --jdbc, a SQL database."""
+    target = _database(spark, database, f"{reports}/published", jdbc)
+    publishing.publish_reports(_documents(spark, documents), target, reports)
+
+
+@command
+def close_months(spark: SparkSession, documents: Location, books: Output, through: date) -> None:
+    """Close the months not closed yet, up to that of the given day, on all documents to date."""
+    ClosedBooks(spark, books).close(_documents(spark, documents), through)
+
+
+@command
+def build_sales(spark: SparkSession, documents: Location, catalog: Location, sales: Output) -> None:
+    """Replace the sales facts and their product and payer dimensions."""
+    build_sales_star(_documents(spark, documents), read_as(spark, catalog, "product_catalog")).publish(sales)
+
+
+@command
+def erase_payers(spark: SparkSession, bronze: Output, silver: Output, cutoff: date) -> None:
+    """Erase from Bronze and Silver the names, emails and ids of payers without an upload since the cutoff."""
+    erase_inactive_payers(spark, bronze, silver, midnight(cutoff))
 
 
 @command
@@ -207,12 +242,15 @@ def stream(
     checkpoint: Output,
     files_per_batch: int = _FILES_PER_BATCH,
     interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> None:
     """Bring a table up to date with the Parquet files of documents that have arrived in an inbox.
 
-    The job then stops, unless it is given an interval such as "1 minute".
+    The job then stops, unless it is given an interval such as "1 minute". The partitions of a job's state are fixed
+    by its first start, so give their number if executors are allocated dynamically.
     """
-    _STREAMS[job](read_inbox(spark, inbox, DOCUMENT, files_per_batch), table, StreamRun(spark, checkpoint, interval))
+    run = StreamRun(spark, checkpoint, interval, state_partitions)
+    _STREAMS[job](read_inbox(spark, inbox, DOCUMENT, files_per_batch), table, run)
 
 
 @command
@@ -245,13 +283,15 @@ def check(spark: SparkSession, files: Location, silver: Location, gold: Location
 
 
 @command
-def check_storage(spark: SparkSession, bronze: Location, silver: Location, gold: Location) -> bool:
-    """List a lake's folders and show what is there, stale or missing; fail if a layer has no data file."""
-    with cached(list_lake(spark, {"bronze": bronze, "silver": silver, "gold": gold})) as listing:
-        verdicts = listings.check_listings(listing)
-        for findings in (listings.layer_manifest(listing), listings.stale_files(listing), verdicts):
-            findings.drop("listing_id").show(truncate=False)
-        return not verdicts.where("may_proceed").isEmpty()
+def check_storage(spark: SparkSession, bronze: Location, silver: Location, gold: Location, findings: Output) -> bool:
+    """List a lake's folders and store what is there, stale or missing; fail if a layer has no data file."""
+    listing = list_lake(spark, {"bronze": bronze, "silver": silver, "gold": gold})
+    overwrite(listings.layer_manifest(listing), f"{findings}/manifest")
+    stale = overwrite(listings.stale_files(listing), f"{findings}/stale")
+    verdict = overwrite(listings.check_listings(listing), f"{findings}/verdict")
+    _show_all(verdict.drop("listing_id"))
+    log.info("Found %d stale files; all findings are at %s", stale.count(), findings)
+    return not verdict.where("may_proceed").isEmpty()
 
 
 @command
@@ -262,8 +302,14 @@ def save_receipts(spark: SparkSession, requests: Location, receipts: Output) ->
 
 @command
 def look_up(spark: SparkSession, receipts: Location, responses: Location, output: Output) -> None:
-    """Store the fetched details of every order in a saved list of receipts."""
-    store_lookup(creation.read_receipts(spark, receipts), read_as(spark, responses, "api_responses"), output)
+    """Store the fetched details of every order in a saved list: receipts, or one JSON array of entries."""
+    store_lookup(read_saved_list(spark, receipts), read_as(spark, responses, "api_responses"), output)
+
+
+@command
+def backfill_orders(spark: SparkSession, responses: Location, bronze: Output, silver: Output) -> None:
+    """Add to Bronze and Silver the fetched orders that they lack or hold only in an older state."""
+    backfill(read_as(spark, responses, "api_responses"), bronze, silver)
 
 
 @command
@@ -311,6 +357,17 @@ def _documents(spark: SparkSession, location: str) -> DataFrame:
     return read_as(spark, location, "bronze_orders").where(F.assert_true(is_stamped, complaint).isNull())
 
 
+def _existing(spark: SparkSession, location: str) -> str:
+    """A folder that is not there has no files, and a mistyped one would thus empty Silver."""
+    if not storage.exists(spark, location):
+        raise FileNotFoundError(location)
+    return location
+
+
+def _show_all(rows: DataFrame) -> None:
+    rows.show(rows.count(), truncate=False)
+
+
 def _raw_files(spark: SparkSession, location: str, layout: Layout) -> DataFrame:
     if layout == "folder":
         return read_json_files(spark, location)
