@@ -32,6 +32,9 @@ LAYOUTS = {
     "tabular": """<form><table><tr><td width=9><ul>{menu}</ul><td class=x><h1>{title}</h1>{body}<td class=y>{noise}
         </table></form>""",
     "bare": """<div><ul>{menu}</ul></div><div>{noise}</div><div><h1>{title}</h1>{body}</div><div>{legal}</div>""",
+    "numbered": """<div class="c1"><p>{noise}</p></div><div class="c2"><h1>{title}</h1><div class="c3">{body}</div>
+        <div class="c4"><h3>What readers say</h3><div><b>Ann</b><p>{noise}</p></div></div></div>
+        <div class="c5"><p>{legal}</p><p>Imprint</p></div>""",
 }
 
 
@@ -95,10 +98,12 @@ def test_aligning_accounts_for_every_block_of_any_page(pages):
         ("<p> a\n\t<b>b</b>c &amp;lt; &#233;&eacute; <a href=x>d</a><p>1 < 2", "a bc &lt; éé d\n1 < 2"),
         ("<title>t</title><script>'</p>'</script><style>p{}</style><!-- <p>c --><P title='>'>a<br>b", "a\nb"),
         ("<p>a</p><p hidden>b</p><script>never closed <p>c", "a"),
+        (f"<h1>Title</h1><p>Lead</p><p class=ad>Buy</p><div><p>{'a' * 50}<p>b</div>", f"Title\nLead\n{'a' * 50}\nb"),
+        (f"<div><div>{'a' * 50}</div><div>b</div><h2>c</h2><div>d</div></div>", f"{'a' * 50}\nb\nc\nd"),
         ("plain text", "plain text"),
         ("<div>" * 5000 + "deep", "deep"),
     ],
-    ids=["references", "scripts", "hidden", "plain", "deep"],
+    ids=["references", "scripts", "hidden", "lead", "boxes", "plain", "deep"],
 )
 def test_markup_is_removed(page, article):
     assert article_of(page) == article

@@ -4,7 +4,7 @@ The evidence is what the whole site showed: which texts never change, which are
 holds on an average page. So a page with a short article and a long teaser is still read like its siblings.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from tillhouse.llm.html_tokens import FURNITURE, tag_of
 from tillhouse.llm.wrappers import TEXT, Pattern, matched_blocks
@@ -12,42 +12,54 @@ from tillhouse.llm.wrappers import TEXT, Pattern, matched_blocks
 # A text that never changes belongs to the template if this many pages, and this share of the site's, have it.
 _TEMPLATE_PAGES = 3
 _TEMPLATE_SHARE = 0.25
-# The article lies within one part of an element if that part has this share of its prose.
+# The article lies within one part of an element if that part has this share of its prose, unless it stands beside
+# paragraphs with a share that is not minor.
 _DOMINANT_SHARE = 0.6
-# What template text, and repeated records such as teasers and comments, count for beside other prose.
+_MINOR_SHARE = 0.15
+# What template text, and records such as teasers and comments, count for beside other prose.
 _TEMPLATE_WEIGHT = 0.05
 _RECORD_WEIGHT = 0.2
 
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 # Elements that are part of an article rather than a place for one.
-_WITHIN_ARTICLES = frozenset("#text blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre ul".split())
+_WITHIN_ARTICLES = _SUBHEADINGS | {TEXT, *"blockquote dl figure h1 ol p pre ul".split()}
 
 
 def article_blocks(wrapper: Pattern) -> list[int]:
     """The sorted numbers of the article's blocks, given a wrapper that was aligned with the page at hand."""
     # The page at hand was counted twice: when the wrapper was inferred, and again when it was aligned with it.
     page = _as_on_page(wrapper, 1 + max(_TEMPLATE_PAGES, _TEMPLATE_SHARE * wrapper.pages))
-    region = _region(_without_furniture(page, _prose(page)))
+    bare = _without_furniture(page, _prose(page))
+    region = _region(bare)
     texts = list(_content(region))
-    varying = [text for text in texts if not _is_template(text)]
     # Where a site shows nothing but copies of one article, that is no reason to lose it.
-    numbers = {number for text in varying or texts for number in matched_blocks(text)}
+    has_copies_only = all(map(_is_template, texts))
 
-    first = min(numbers, default=0)
-    within = [number for headline in _elements(region, "h1") for number in matched_blocks(headline)]
-    above = [
-        number
-        for headline in _elements(page, "h1")
-        for text in _content(headline)
-        for number in matched_blocks(text)
-        if number < first and not text.linked and not (varying and _is_template(text))
-    ]
-    return sorted(numbers.union(within or sorted(above)[-1:]))
+    def own_blocks(candidates: Iterable[Pattern]) -> set[int]:
+        own = (text for text in candidates if has_copies_only or not _is_template(text))
+        return {number for text in own for number in matched_blocks(text)}
+
+    body = own_blocks(texts)
+    if headlines := [number for headline in _elements(region, "h1") for number in matched_blocks(headline)]:
+        return sorted(body.union(headlines))
+
+    def before_body(tag: str, within: Pattern) -> list[int]:
+        unlinked = (text for part in _elements(within, tag) for text in _content(part) if text.linked < text.chars)
+        first = min(body, default=0)
+        return [number for number in own_blocks(unlinked) if number < first]
+
+    # The headline and a lead often stand apart, above the body.
+    if (headline := max(before_body("h1", page), default=None)) is not None:
+        body |= {headline, *(number for number in before_body("p", bare) if number > headline)}
+    return sorted(body)
 
 
 def _as_on_page(pattern: Pattern, template_pages: float) -> Pattern:
     """The patterns that the page at hand matched. A text stays constant only if it was so on enough pages."""
-    parts = tuple(_as_on_page(part, template_pages) for part in pattern.parts if part.matched)
-    return pattern._replace(parts=parts, constant=pattern.constant if pattern.pages >= template_pages else None)
+    if pattern.label == TEXT:
+        is_settled = pattern.constant is None or pattern.pages >= template_pages
+        return pattern if is_settled else pattern._replace(constant=None)
+    return pattern._replace(parts=tuple(_as_on_page(part, template_pages) for part in pattern.parts if part.matched))
 
 
 def _elements(pattern: Pattern, tag: str) -> Iterator[Pattern]:
@@ -60,12 +72,25 @@ def _is_template(text: Pattern) -> bool:
     return text.constant is not None
 
 
+def _has_fixed_heading(pattern: Pattern) -> bool:
+    """Whether changing texts stand under the same subheading on every page, as comments and teasers do."""
+    if len(pattern.parts) < 2 or tag_of(pattern.parts[0].label) not in _SUBHEADINGS:
+        return False
+    return all(map(_is_template, pattern.parts[0].parts)) and not all(map(_is_template, _elements(pattern, TEXT)))
+
+
+def _is_paragraphs(pattern: Pattern) -> bool:
+    """Whether this is a run of paragraphs, or of boxes that stand in for them."""
+    holds_text_only = [part.label for part in pattern.parts] == [TEXT]
+    return pattern.repeated and holds_text_only and tag_of(pattern.label) in ("p", "div")
+
+
 def _prose(pattern: Pattern) -> float:
     """The characters outside links that a pattern holds on an average page."""
     if pattern.label == TEXT:
         return (pattern.chars - pattern.linked) / pattern.pages * (_TEMPLATE_WEIGHT if _is_template(pattern) else 1)
     is_record = pattern.repeated and len(pattern.parts) > 1 and tag_of(pattern.label) in ("article", "div", "li")
-    return sum(map(_prose, pattern.parts)) * (_RECORD_WEIGHT if is_record else 1)
+    return sum(map(_prose, pattern.parts)) * (_RECORD_WEIGHT if is_record or _has_fixed_heading(pattern) else 1)
 
 
 def _without_furniture(pattern: Pattern, page_prose: float) -> Pattern:
@@ -78,30 +103,30 @@ def _without_furniture(pattern: Pattern, page_prose: float) -> Pattern:
 
     if not pattern.parts:
         return pattern
-    parts = tuple(_without_furniture(part, page_prose) for part in pattern.parts if stays(part))
-    return pattern._replace(parts=parts)
+    return pattern._replace(parts=tuple(_without_furniture(part, page_prose) for part in pattern.parts if stays(part)))
 
 
 def _region(page: Pattern) -> Pattern:
     """The element that the markup calls the article, or else the smallest that holds most of the prose."""
     region = max(_elements(page, "main"), key=_prose, default=page)
     article = max(_elements(region, "article"), key=_prose, default=None)
-    if article and (any(_elements(article, "h1")) or _prose(article) >= _RECORD_WEIGHT * _prose(region)):
+    if article and (any(_elements(article, "h1")) or _prose(article) >= _MINOR_SHARE * _prose(region)):
         return article
     while region.parts:
-        largest = max(region.parts, key=_prose)
+        largest, total = max(region.parts, key=_prose), sum(map(_prose, region.parts))
         is_place = tag_of(largest.label) not in _WITHIN_ARTICLES and not largest.label.startswith("(")
-        beside_body = any(part.repeated and tag_of(part.label) == "p" for part in region.parts)
-        if not is_place or beside_body or _prose(largest) < _DOMINANT_SHARE * _prose(region):
+        has_body = sum(map(_prose, filter(_is_paragraphs, region.parts))) > _MINOR_SHARE * total
+        if has_body or not is_place or _prose(largest) < _DOMINANT_SHARE * total:
             break
         region = largest
     return region
 
 
 def _content(region: Pattern) -> Iterator[Pattern]:
-    """The texts of a region, except in lists and boxes that are mostly links."""
+    """The texts of a region, except in boxes under a fixed heading, and in lists and boxes that are mostly links."""
     for part in region.parts:
-        if part.label != TEXT:
+        if part.label == TEXT:
+            if 2 * part.linked <= part.chars or tag_of(region.label) in _WITHIN_ARTICLES:
+                yield part
+        elif not _has_fixed_heading(part):
             yield from _content(part)
-        elif 2 * part.linked <= part.chars or tag_of(region.label) in _WITHIN_ARTICLES:
-            yield part

@@ -19,6 +19,7 @@ _MARKUP = re.compile(
 _NAMING_ATTRIBUTE = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""\shidden(?=[\s=]|$)|aria-hidden=["']?true|display:\s*none""", re.IGNORECASE)
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_SERIAL_NUMBER = re.compile(r"[-_]\d+|\d{3,}$|[^\w-]")
 
 # Tags, and words in a class, id or role, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
@@ -27,6 +28,8 @@ _FURNITURE_WORDS = frozenset(
     contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination
     popup promo related replies reply share sidebar social sponsor sponsored subscribe widget""".split()
 )
+# First words that make a name describe an element, as in has-sidebar, rather than say what it is.
+_DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 # Tags that hold blocks, and tags that only end one. Any other tag lies within a block.
 _CONTAINERS = _FURNITURE_TAGS | frozenset(
     """address article blockquote caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6
@@ -100,10 +103,14 @@ def _tags_and_blocks(page: str) -> Iterator[tuple[bool, str, str] | Block]:
 
 
 def _label(tag: str, attributes: str) -> str:
-    """The tag and the element's first name, without the digits that tend to differ from page to page."""
+    """The tag and the element's first name, without a number that would differ from page to page."""
     if not attributes:
         return f"{tag}.{FURNITURE * (tag in _FURNITURE_TAGS)}"
     names = [name for _, *values in _NAMING_ATTRIBUTE.findall(attributes) for name in "".join(values).split()]
-    words = [[part.lower() for part in _NAME_PART.findall(name)] for name in names]
-    surrounds = tag in _FURNITURE_TAGS or _HIDDEN.search(attributes) or any(map(_FURNITURE_WORDS.intersection, words))
-    return f"{tag}.{'-'.join(words[0]) if words else ''}{FURNITURE * bool(surrounds)}"
+    surrounds = tag in _FURNITURE_TAGS or _HIDDEN.search(attributes) or any(map(_names_furniture, names))
+    return f"{tag}.{_SERIAL_NUMBER.sub('', names[0]) if names else ''}{FURNITURE * bool(surrounds)}"
+
+
+def _names_furniture(name: str) -> bool:
+    words = [part.lower() for part in _NAME_PART.findall(name)]
+    return not _FURNITURE_WORDS.isdisjoint(words) and words[0] not in _DESCRIBING_WORDS

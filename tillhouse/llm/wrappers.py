@@ -11,15 +11,18 @@ import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
-from tillhouse.llm.html_tokens import Block, Token, tag_of
+from tillhouse.llm.html_tokens import FURNITURE, Block, Token, tag_of
 
 TEXT = "#text"
+# Tags that lay a page out, and say nothing about what they hold.
+BOXES = frozenset(["div", "section", "table", "td"])
 
 # Deeper elements are read as part of the one at this depth.
 _DEEPEST = 64
 # The most siblings that are recognised as one repeated group, and as one optional group.
 _LONGEST_REPEAT = 4
 _LONGEST_OPTION = 32
+_UNLIKE_SIZES = 3
 
 
 class Pattern(NamedTuple):
@@ -57,7 +60,8 @@ def _group(parts: Sequence[Pattern]) -> Pattern:
 
 
 def _holding(label: str, parts: Sequence[Pattern]) -> Pattern:
-    return Pattern(label, tuple(parts), matched=tuple(part.matched for part in parts if part.matched))
+    matched = tuple(part.matched for part in parts if part.matched)
+    return Pattern(label, tuple(parts), chars=sum(part.chars for part in parts), matched=matched)
 
 
 def page_pattern(tokens: Iterable[Token]) -> tuple[Pattern, list[str]]:
@@ -81,13 +85,23 @@ def page_pattern(tokens: Iterable[Token]) -> tuple[Pattern, list[str]]:
 
 
 def _told_apart(label: str, parts: Sequence[Pattern]) -> str:
-    """Layout boxes without a name are only alike if they also begin alike."""
-    return f"{label}>{tag_of(parts[0].label).lstrip('(')}" if label in ("div.", "table.", "td.") else label
+    """Layout boxes are only alike if they also begin alike."""
+    is_box = tag_of(label) in BOXES and not label.endswith(FURNITURE)
+    return f"{label}>{tag_of(parts[0].label).lstrip('(')}" if is_box else label
+
+
+def _can_repeat(one: Pattern, other: Pattern) -> bool:
+    """Two boxes of paragraphs with very different sizes are two things, such as an article and a notice."""
+    if one.label != other.label:
+        return False
+    is_plain_box = len(one.parts) == 1 and one.parts[0].label != TEXT and tag_of(one.label) in BOXES
+    smaller, larger = sorted([one.chars, other.chars])
+    return one.repeated or not is_plain_box or larger <= _UNLIKE_SIZES * smaller
 
 
 def _append(siblings: list[Pattern], last: Pattern) -> None:
     """Add a sibling, and fold the end of the list if it now repeats what stands before it."""
-    if siblings and siblings[-1].label == last.label:
+    if siblings and _can_repeat(siblings[-1], last):
         siblings[-1] = aligned(siblings[-1], last, same_page=True, repeats=True)
         return
     siblings.append(last)
