@@ -120,7 +120,8 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, segments: int, sto
     fetched = salted_join(probes.drop("flip"), table, bucket, left_id=["home", "home_tile"], right_id=["tile"])
     order = F.when(F.col("key") < F.col("home"), 1).otherwise(F.col("home_tile") - F.col("tile"))
     candidates = fetched.where((order > 0) | ((order == 0) & (F.size("members") > 1))).select("probes", "members")
-    return candidates.mapInArrow(partial(_verify, max_distance=max_distance), "one long, other long")
+    # Which links span a task's finds depends on their order, so two attempts at a task must never be mixed.
+    return store(candidates.mapInArrow(partial(_verify, max_distance=max_distance), "one long, other long"))
 
 
 def _verify(batches: arrays.Batches, max_distance: int) -> Iterator[pa.RecordBatch]:
