@@ -40,7 +40,7 @@ class QualityLimits:
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    upper_fence: float = 3.0
+    upper_fence: float = 2.0
     lower_share: float = 0.25
     noise: float = 4.0
 
