@@ -33,7 +33,8 @@ def erase_inactive_payers(spark: SparkSession, bronze: str, silver: str, cutoff:
     """Erase the payers whose every document was uploaded before the cutoff, and such documents without a payer id.
 
     The batches concerned are first stored in their erased form. They then replace the landed ones, and Silver is
-    rebuilt. A run that stopped during that is completed from the stored batches by the next one.
+    rebuilt. A run that stopped during that is completed from the stored batches by the next one. Partitions that an
+    earlier rebuild retired lie outside Silver, and are left to their expiry rule.
     """
     staged, pending = f"{bronze}/_erasure/batches", f"{bronze}/_erasure/pending"
 
