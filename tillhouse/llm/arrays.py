@@ -6,7 +6,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 import zstandard
 
 Batches = Iterable[pa.RecordBatch]
@@ -14,6 +13,8 @@ Batches = Iterable[pa.RecordBatch]
 # The odd number nearest to 2**64 divided by the golden ratio, as in Fibonacci hashing.
 SCRAMBLER = np.uint64(0x9E3779B97F4A7C15)
 
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
 
 def bounded(batches: Batches, sizes: Callable[[pa.RecordBatch], np.ndarray], most: int) -> Iterator[pa.RecordBatch]:
     """Cut batches into pieces whose rows' sizes add up to no more than `most` and one row."""
@@ -62,35 +63,60 @@ def binary_values(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
+def eight_bytes_from(data: np.ndarray) -> np.ndarray:
+    """A view that reads the eight bytes from each place as one little-endian number, with zeros beyond the end."""
+    return np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
+
+
 class Words:
     """The words of some texts, all in one sequence. A word is a run of bytes between ASCII white space.
 
-    Per text there are `counts` and the `bounds` of its words. Per word there are the `text` it belongs to, its
-    `position`, `first_byte` and `end_byte` in that text, and `ids`, which are equal exactly for equal words.
+    Per text there are the `counts` and the `bounds` of its words, and per word the `text` that it belongs to.
     """
 
     def __init__(self, texts: pa.Array) -> None:
-        data, edges = concatenated(texts)
-        inside = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+        self._data, self._edges = data, edges = concatenated(texts)
+        self._inside = inside = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
         breaks = np.ones(len(data) + 1, bool)
         breaks[1:-1] = inside[1:] != inside[:-1]
         breaks[edges] = True
-        starts, ends = np.flatnonzero(breaks[:-1] & inside), np.flatnonzero(breaks[1:] & inside) + 1
-        encoded = binary_values(data[inside], ends - starts).dictionary_encode()
+        self._starts = np.flatnonzero(breaks[:-1] & inside)
+        self._lengths = np.flatnonzero(breaks[1:] & inside) + 1 - self._starts
 
-        self.bounds = np.searchsorted(starts, edges)
+        self.bounds = np.searchsorted(self._starts, edges)
         self.counts = np.diff(self.bounds)
         self.text = np.repeat(np.arange(len(texts)), self.counts)
-        self.position = np.arange(len(starts)) - self.bounds[self.text]
-        self.first_byte = starts - edges[self.text]
-        self.end_byte = self.first_byte + ends - starts
-        self.ids = encoded.indices.to_numpy()
-        self._vocabulary = encoded.dictionary
+
+    def position(self, words: np.ndarray) -> np.ndarray:
+        """The numbers of some words within their texts."""
+        return words - self.bounds[self.text[words]]
+
+    def first_byte(self, words: np.ndarray) -> np.ndarray:
+        """Where some words start within their texts."""
+        return self._starts[words] - self._edges[self.text[words]]
+
+    def end_byte(self, words: np.ndarray) -> np.ndarray:
+        """Where some words end within their texts."""
+        return self.first_byte(words) + self._lengths[words]
+
+    def ids(self) -> np.ndarray:
+        """A number per word that is equal exactly for equal words, but means nothing outside these texts."""
+        return binary_values(self._data[self._inside], self._lengths).dictionary_encode().indices.to_numpy()
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash per word, the same in every task."""
-        vocabulary = self._vocabulary.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))[self.ids]
+        """A 64-bit hash per word, the same in every task: the sum of the hashes of its pieces of eight bytes."""
+        loads = eight_bytes_from(self._data)
+
+        def piece_hashes(starts: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+            pieces = loads[starts] & _LOW_BYTES[np.minimum(remaining, 8)]
+            hashes = hash_pairs(pieces ^ pieces >> 29, remaining.view(np.uint64))
+            return hashes ^ hashes >> 32
+
+        hashes, long = piece_hashes(self._starts, self._lengths), np.flatnonzero(self._lengths > 8)
+        further = (self._lengths[long] - 1) >> 3
+        word, offset = np.repeat(long, further), 8 * ranges(np.ones_like(further), further)
+        np.add.at(hashes, word, piece_hashes(self._starts[word] + offset, self._lengths[word] - offset))
+        return hashes
 
     def windows(self, width: int) -> np.ndarray:
         """The words at which `width` consecutive words of one text start."""
@@ -160,11 +186,8 @@ class Records:
         starts = run_starts(shards[order])
         fields = [columns[name].astype(kind, copy=False)[order] for name, kind in self._types.items()]
         # Bytes of equal significance go together, where their likeness lets them be compressed.
-        planes = [field.view(np.uint8).reshape(-1, field.itemsize).T for field in fields]
-        packed = [
-            zstandard.compress(b"".join(plane[:, start:end].tobytes() for plane in planes), 1)
-            for start, end in pairwise([*starts, len(order)])
-        ]
+        planes = np.array([plane for field in fields for plane in field.view(np.uint8).reshape(-1, field.itemsize).T])
+        packed = [zstandard.compress(planes[:, start:end].copy(), 1) for start, end in pairwise([*starts, len(order)])]
         return {"shard": pa.array(shards[order[starts]], pa.int32()), "packed": pa.array(packed, pa.binary())}
 
     def unpack(self, values: Iterable[bytes]) -> dict[str, np.ndarray]:

@@ -245,7 +245,7 @@ def _ngrams(batch: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray,
     sizes = words.counts + 2
     row, position = np.repeat(np.arange(batch.num_rows), sizes), arrays.ranges(np.zeros_like(sizes), sizes)
     tokens = np.full(len(row), _END, np.uint32)
-    tokens[np.arange(len(words.ids)) + 2 * words.text + 1] = np.maximum(words.hashes() >> 32, _END + 1)
+    tokens[np.arange(len(words.text)) + 2 * words.text + 1] = np.maximum(words.hashes() >> 32, _END + 1)
     signed = tokens.view(np.int32)
     return row, position, [np.where(position > back, np.roll(signed, back), _BEGIN) for back in range(order)]
 

@@ -121,10 +121,10 @@ def _duplicate_lines(text: bytes) -> int:
 
 def _repeated_words(words: arrays.Words) -> np.ndarray:
     starts = words.windows(_REPEAT_WINDOW)
-    content = arrays.rolling_hashes(words.ids.astype(np.uint64), _REPEAT_WINDOW)[starts]
+    content = arrays.rolling_hashes(words.hashes(), _REPEAT_WINDOW)[starts]
     hashes = arrays.hash_pairs(content, words.text[starts].view(np.uint64))
     order = np.argsort(hashes)
     twins = np.flatnonzero(np.diff(hashes[order]) == 0)
-    covered = np.zeros(len(words.ids), bool)
+    covered = np.zeros(len(words.text), bool)
     covered[starts[order[np.concatenate([twins, twins + 1])], None] + np.arange(_REPEAT_WINDOW)] = True
     return np.bincount(words.text[covered], minlength=len(words.counts))

@@ -135,13 +135,13 @@ def _entries(batch: pa.RecordBatch, window: int) -> dict[int, dict[str, np.ndarr
         "hash": arrays.rolling_hashes(words.hashes(), block)[starts],
         "doc": batch["_doc"].to_numpy()[text],
         "version": batch["_version"].to_numpy()[text],
-        "position": words.position[starts],
+        "position": words.position(starts),
     }
 
     aligned = probes["position"] % block == 0
     first_word = np.maximum(starts[aligned] - margin, words.bounds[text[aligned]])
     last_word = np.minimum(starts[aligned] + block + margin, words.bounds[text[aligned] + 1]) - 1
-    around = {"first_byte": words.first_byte[first_word], "end_byte": words.end_byte[last_word]}
+    around = {"first_byte": words.first_byte(first_word), "end_byte": words.end_byte(last_word)}
 
     # The last probes of a crowd stand in for it: if any of it hits an earlier document, so do they.
     order = arrays.stable_order(probes["hash"])
@@ -238,12 +238,12 @@ def _extend(batches: arrays.Batches, window: int) -> Iterator[pa.RecordBatch]:
 def _extended_windows(words: arrays.Words, holder: np.ndarray, aligned_at: np.ndarray, window: int) -> np.ndarray:
     """Flag the windows that equal the words facing them. `words` has the documents first, then one excerpt per hit."""
     documents = len(words.counts) - len(holder)
-    size = words.bounds[documents]
+    size, ids = words.bounds[documents], words.ids()
     hit = words.text[size:] - documents
-    position = aligned_at[hit] + words.position[size:]
+    position = aligned_at[hit] + words.position(np.arange(size, len(ids)))
     within = (position >= 0) & (position < words.counts[holder[hit]])
     facing = np.where(within, words.bounds[holder[hit]] + position, 0)
-    starts, lengths = arrays.true_runs(within & (words.ids[facing] == words.ids[size:]), hit)
+    starts, lengths = arrays.true_runs(within & (ids[facing] == ids[size:]), hit)
     settled = np.zeros(size, bool)
     settled[arrays.ranges(facing[starts], np.maximum(lengths - window + 1, 0))] = True
     return settled
@@ -251,4 +251,4 @@ def _extended_windows(words: arrays.Words, holder: np.ndarray, aligned_at: np.nd
 
 def _word_ranges(batch: pa.RecordBatch, words: arrays.Words, starts: np.ndarray, lengths: np.ndarray | int) -> dict:
     keys = {name: batch[name].take(words.text[starts]) for name in KEY}
-    return keys | {"start": words.position[starts], "end": words.position[starts] + lengths}
+    return keys | {"start": words.position(starts), "end": words.position(starts) + lengths}

@@ -128,7 +128,7 @@ class _AnchorRuns(NamedTuple):
 
 def _anchor_runs(data: np.ndarray, bounds: np.ndarray, window: int, anchor: int) -> _AnchorRuns:
     width = min(anchor, 8)
-    grams = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,)) << 8 * (8 - width)
+    grams = arrays.eight_bytes_from(data) << 8 * (8 - width)
     priorities, place_mask = arrays.tagged(grams * arrays.SCRAMBLER)
     starts = arrays.ranges(bounds[:-1], np.diff(bounds) - window + 1)
     chosen = arrays.sliding(priorities, window - anchor + 1, np.minimum)[starts]
