@@ -266,7 +266,9 @@ def _count_batches(
         hashes = reduce(_extended, tokens, language.view(np.uint64))
         chosen = sharding.in_pass(hashes, number)
         chosen = chosen[position[chosen] > 0]
-        places, frequency = _distinct(hashes[chosen], np.ones(len(chosen), np.int32))
+        # In the order of their last tokens' leading bits, those bits take next to no room.
+        by_last_token = tokens[0][chosen].astype(np.uint64) >> 16 << 48 | hashes[chosen] << 16 >> 16
+        places, frequency = _distinct(by_last_token, np.ones(len(chosen), np.int32))
         chosen = chosen[places]
         columns = {name: token[chosen] for name, token in zip(_tokens(order), tokens, strict=True)}
         shards = arrays.shard_of(hashes[chosen], sharding.shards)
