@@ -28,8 +28,9 @@ from tillhouse.operators.joins import balanced_join, salted_join
 from tillhouse.sources.scratch import Store, stored, working_tables
 
 _BATCH_BYTES = 1 << 21
-# One shard counts, and later answers for, the n-grams of about this much text.
-_TEXT_PER_SHARD = 12 << 20
+# One shard counts the n-grams of about this much text. A shard of the model, which has far fewer, stands for more.
+_TEXT_PER_COUNT_SHARD = 12 << 20
+_TEXT_PER_MODEL_SHARD = 32 << 20
 # Weights are whole multiples of this, so that their sums do not depend on the order of adding.
 _NAT_FRACTION = 1e-6
 # The tokens before a text's first word and after its last.
@@ -40,6 +41,7 @@ _DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 _XXH64_PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)
 
 _REQUEST = arrays.Records(hash="u8", doc="i8", version="i4", weight="i8")
+_ANSWER = arrays.Records(doc="i8", version="i4", weight="i8")
 
 
 def language_texts(documents: DataFrame) -> DataFrame:
@@ -98,8 +100,10 @@ class NgramModel:
             rare = self.weights.where(~F.col("common") & (F.floor(F.col("shard") / self.sharding.per_pass) == number))
             both = requests.unionByName(rare, allowMissingColumns=True).repartitionById(self.sharding.per_pass, "shard")
             arrays_first = both.sortWithinPartitions(F.col("packed").isNotNull())
-            answers = arrays_first.mapInArrow(_answers, f"{KEY_SCHEMA}, weight long")
-            return answers.groupBy(*KEY).agg(F.sum("weight").alias("weight"))
+            answer = partial(_answers, groups=self.sharding.per_pass)
+            answers = arrays_first.mapInArrow(answer, "shard int, packed binary")
+            by_document = answers.repartitionById(self.sharding.per_pass, "shard")
+            return by_document.mapInArrow(_add_up_answers, f"{KEY_SCHEMA}, weight long")
 
         with working_tables(spark, "ngram-lookups") as store:
             sums = reduce(DataFrame.union, (store(one_pass(number)) for number in range(self.sharding.passes)))
@@ -121,10 +125,13 @@ def fit_ngram_model(
         raise ValueError("order, min_count and passes must be positive")
     spark = texts.sparkSession
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    sharding = _Sharding(passes, max(text_bytes // (_TEXT_PER_SHARD * passes), spark.sparkContext.defaultParallelism))
+    counting, sharding = (
+        _Sharding(passes, max(text_bytes // (size * passes), spark.sparkContext.defaultParallelism))
+        for size in (_TEXT_PER_COUNT_SHARD, _TEXT_PER_MODEL_SHARD)
+    )
 
     with working_tables(spark, "ngram-counts") as store:
-        counted = (store(_count(texts, order, sharding, number)) for number in range(passes))
+        counted = (store(_count(texts, order, counting, number)) for number in range(passes))
         levels = {order: reduce(DataFrame.union, counted).withColumn("count", F.col("frequency"))}
         for length in range(order - 1, 0, -1):
             # Below the highest order, an n-gram counts once for each distinct word that precedes it.
@@ -206,7 +213,8 @@ def _estimate(
         ngrams = ngrams.withColumn("shorter", 1 / (F.col("followers") + 1))
     else:
         ngrams = store(salted_join(ngrams, contexts.select(*context, "total", "backoff"), context, left_id=tokens))
-        ngrams = salted_join(ngrams, lower.select(*ending, F.col("probability").alias("shorter")), ending, left_id=tokens)
+        endings = lower.select(*ending, F.col("probability").alias("shorter"))
+        ngrams = salted_join(ngrams, endings, ending, left_id=tokens)
     backed_off = F.col("backoff") * F.col("shorter")
     probability = (count - F.element_at("discounts", size)) / F.col("total") + backed_off
     gain = F.log(probability / backed_off).alias("gain")
@@ -301,9 +309,9 @@ def _requests(
     for batch in arrays.bounded_by_bytes(batches, "text", _BATCH_BYTES):
         row, _, tokens = _ngrams(batch, order)
         _, *lengths = accumulate(tokens, _extended, initial=batch["seed"].to_numpy().view(np.uint64)[row])
-        hashes = np.concatenate(lengths)
+        hashes = np.stack(lengths, axis=1).reshape(-1)
         chosen = sharding.in_pass(hashes, number)
-        hashes, row = hashes[chosen], np.tile(row, order)[chosen]
+        hashes, row = hashes[chosen], row[chosen // order]
 
         known, weights = _weights_of(hashes, *common.value)
         sums = np.bincount(row[known], weights, batch.num_rows).astype(np.int64)
@@ -314,17 +322,34 @@ def _requests(
         yield pa.record_batch(_REQUEST.pack(arrays.shard_of(hashes, sharding.shards), hash=hashes, **columns))
 
 
-def _answers(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
-    """Sum the weights that each text asks of a shard. The shard's own arrays, if any, are the first row."""
+def _answers(batches: arrays.Batches, groups: int) -> Iterator[pa.RecordBatch]:
+    """Sum the weights that each text asks of a shard. The shard's own arrays, if any, are the first row.
+
+    Among many shards, a text asks most for just one n-gram, so the answers are packed like the requests.
+    """
     hashes = weights = np.empty(0, np.int64)
+    sums = [_ANSWER.unpack([])]
     for batch in batches:
         for row, packed in enumerate(batch["packed"]):
-            if not packed.is_valid:
+            if packed.is_valid:
+                requests = _REQUEST.unpack([packed.as_py()])
+                known, found = _weights_of(requests.pop("hash"), hashes, weights)
+                requests["weight"][known] += found
+                sums.append(_run_sums(**requests))
+            else:
                 hashes, weights = batch["hashes"][row].values.to_numpy(), batch["weights"][row].values.to_numpy()
-                continue
-            requests = _REQUEST.unpack([packed.as_py()])
-            known, found = _weights_of(requests["hash"], hashes, weights)
-            requests["weight"][known] += found
-            starts = arrays.run_starts(requests["doc"], requests["version"])
-            keys = {"_doc": requests["doc"][starts], "_version": requests["version"][starts]}
-            yield pa.record_batch(keys | {"weight": np.add.reduceat(requests["weight"], starts)})
+    answers = {name: np.concatenate([part[name] for part in sums]) for name in sums[0]}
+    group = arrays.shard_of(_extended(answers["doc"].view(np.uint64), answers["version"]), groups)
+    yield pa.record_batch(_ANSWER.pack(group, **answers))
+
+
+def _add_up_answers(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
+    answers = _ANSWER.unpack(packed for (packed,) in arrays.rows_of(batches, "packed"))
+    order = np.lexsort([answers["version"], answers["doc"]])
+    sums = _run_sums(**{name: column[order] for name, column in answers.items()})
+    yield pa.record_batch(list(sums.values()), names=[*KEY, "weight"])
+
+
+def _run_sums(doc: np.ndarray, version: np.ndarray, weight: np.ndarray) -> dict[str, np.ndarray]:
+    starts = arrays.run_starts(doc, version)
+    return {"doc": doc[starts], "version": version[starts], "weight": np.add.reduceat(weight, starts)}
