@@ -16,12 +16,13 @@ STARTS = 3
 def segment_payers(rfm_measures: DataFrame, segments: int = 5, seed: int = 42) -> DataFrame:
     """Add each payer's `segment`, numbered from 0 for the segment that spends least.
 
-    The measures are taken as logarithms and standardized, so that neither money nor one reseller dominates.
+    The measures are taken as logarithms and standardized, so that neither money nor one reseller dominates. Payers
+    who are all alike form one segment.
     """
     payers = checkpointed(rfm_measures)
     logs = [F.log1p(F.greatest(F.col(measure).cast("double"), F.lit(0.0))) for measure in MEASURES]
     means, deviations = payers.agg(F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
-    if means[0] is None:
+    if not any(deviations):
         return payers.withColumn("segment", F.lit(0))
 
     coordinates = [(log - mean) / (deviation or 1.0) for log, mean, deviation in zip(logs, means, deviations)]
