@@ -118,7 +118,8 @@ def fit_rule_ensemble(
     lasso = LogisticRegression(
         elasticNetParam=1, regParam=penalty, standardization=False, weightCol="count", maxIter=50
     )
-    model = lasso.fit(checkpointed(patterns))
+    # The few distinct patterns are not worth more than one task in each of the solver's many iterations.
+    model = lasso.fit(checkpointed(patterns.coalesce(1)))
     weights = zip(rules, model.coefficients.toArray().tolist(), strict=True)
     return RuleEnsemble(model.intercept, {rule: weight for rule, weight in weights if weight})
 
