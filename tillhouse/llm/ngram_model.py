@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -130,17 +131,23 @@ def fit_ngram_model(
         for size in (_TEXT_PER_COUNT_SHARD, _TEXT_PER_MODEL_SHARD)
     )
 
-    with working_tables(spark, "ngram-counts") as store:
-        counted = (store(_count(texts, order, counting, number)) for number in range(passes))
-        levels = {order: reduce(DataFrame.union, counted).withColumn("count", F.col("frequency"))}
-        for length in range(order - 1, 0, -1):
-            # Below the highest order, an n-gram counts once for each distinct word that precedes it.
-            endings = levels[length + 1].groupBy("language", *_tokens(length))
-            levels[length] = store(endings.agg(F.count("*").alias("count"), F.sum("frequency").alias("frequency")))
+    with working_tables(spark, "ngram-estimates") as store:
+        parts, levels = [], []
+        for number in range(passes):
+            # The full counts are by far the largest table, so each pass keeps only their tallies.
+            with working_tables(spark, "ngram-counts") as store_counts:
+                counts = store_counts(_count(texts, order, counting, number)).withColumn("count", F.col("frequency"))
+                parts.append(_tally(counts, order, min_count, store))
+        for length in range(order, 0, -1):
+            tallies = _Tallies(*(reduce(DataFrame.union, tables) for tables in zip(*parts, strict=True)))
+            levels.insert(0, _discounted(tallies, length, store))
+            if length > 1:
+                parts = [_tally(store(_summed(tallies.endings, _tokens(length - 1))), length - 1, min_count)]
 
         entries, lower = [], None
-        for length in range(1, order + 1):
-            contexts, lower = _estimate(levels[length], length, lower, min_count, store)
+        for length, (contexts, ngrams) in enumerate(levels, 1):
+            estimates = _interpolated(ngrams, length, contexts, lower, store)
+            lower = store(estimates if length < order else estimates.drop("probability"))
             entries.append(_entries(lower, _tokens(length), F.col("gain")))
             if length > 1:
                 entries.append(_entries(contexts, _tokens(length)[1:], F.log("backoff")))
@@ -171,9 +178,43 @@ def _count(texts: DataFrame, order: int, sharding: _Sharding, number: int) -> Da
     return partial_counts.repartitionById(sharding.per_pass, "shard").mapInArrow(add_up, schema)
 
 
-def _discounts(level: DataFrame) -> DataFrame:
+class _Tallies(NamedTuple):
+    """All that the estimate needs of some n-grams of one order. Tallies of different n-grams add up."""
+
+    count_classes: DataFrame
+    contexts: DataFrame
+    endings: DataFrame
+    kept: DataFrame
+
+
+def _tally(ngrams: DataFrame, length: int, min_count: int, store: Store = lambda rows: rows) -> _Tallies:
+    """An ending is an n-gram of the order below, whose `count` is the number of distinct words that precede it."""
+    tokens, count, is_kept = _tokens(length), F.col("count"), F.col("frequency") >= min_count
+    frequency = F.sum("frequency").alias("frequency")
+    classes = ngrams.groupBy("language").agg(*(F.count_if(count == times).alias(f"n{times}") for times in range(1, 5)))
+    contexts = ngrams.groupBy("language", *tokens[1:]).agg(
+        F.sum(count).alias("total"),
+        F.count("*").alias("followers"),
+        frequency,
+        F.sum(F.when(is_kept, 0).otherwise(count)).alias("pruned"),
+        *(F.count_if(is_kept & (_count_class() == times)).alias(f"kept{times}") for times in (1, 2, 3)),
+    )
+    endings = ngrams.groupBy("language", *tokens[:-1]).agg(F.count("*").alias("count"), frequency)
+    return _Tallies(*map(store, [classes, contexts, endings, ngrams.where(is_kept)]))
+
+
+def _count_class() -> Column:
+    return F.least("count", F.lit(3)).cast("int")
+
+
+def _summed(tallies: DataFrame, tokens: list[str]) -> DataFrame:
+    keys = ["language", *tokens]
+    return tallies.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in tallies.columns if name not in keys))
+
+
+def _discounts(count_classes: DataFrame) -> DataFrame:
     """Per language the three `discounts`, from how many n-grams have a count of one, two, three and four."""
-    seen = {times: F.count_if(F.col("count") == times) for times in range(1, 5)}
+    seen = {times: F.sum(f"n{times}") for times in range(1, 5)}
     scale = F.try_divide(seen[1], seen[1] + 2 * seen[2])
 
     def discount(times: int, default: float) -> Column:
@@ -181,33 +222,30 @@ def _discounts(level: DataFrame) -> DataFrame:
         return F.when((estimate > 0) & (estimate < times), estimate).otherwise(default)
 
     discounts = F.array(*(discount(times, default) for times, default in enumerate(_DEFAULT_DISCOUNTS, 1)))
-    return level.groupBy("language").agg(discounts.alias("discounts"))
-
+    return count_classes.groupBy("language").agg(discounts.alias("discounts"))
 
-def _estimate(
-    level: DataFrame, length: int, lower: DataFrame | None, min_count: int, store: Store
-) -> tuple[DataFrame, DataFrame]:
-    """One order's contexts with their `backoff`, and its kept n-grams with their `probability` and `gain`."""
-    tokens = _tokens(length)
-    context, ending = ["language", *tokens[1:]], ["language", *tokens[:-1]]
-    count, is_kept, size = F.col("count"), F.col("frequency") >= min_count, F.least("count", F.lit(3)).cast("int")
-    discounts = store(_discounts(level))
 
-    tallies = level.groupBy(*context).agg(
-        F.sum(count).alias("total"),
-        F.count("*").alias("followers"),
-        F.sum("frequency").alias("frequency"),
-        F.sum(F.when(is_kept, 0).otherwise(count)).alias("pruned"),
-        *(F.count_if(is_kept & (size == times)).alias(f"kept{times}") for times in (1, 2, 3)),
-    )
-    if lower is not None:
-        tallies = tallies.where(F.col("pruned") < F.col("total"))
+def _discounted(tallies: _Tallies, length: int, store: Store) -> tuple[DataFrame, DataFrame]:
+    """One order's contexts with their `backoff`, and its kept n-grams with the `mass` that their discount leaves."""
+    tokens, discounts = _tokens(length), store(_discounts(tallies.count_classes))
+    contexts = _summed(tallies.contexts, tokens[1:])
+    if length > 1:
+        contexts = contexts.where(F.col("pruned") < F.col("total"))
     freed = sum((F.element_at("discounts", times) * F.col(f"kept{times}") for times in (1, 2, 3)), F.col("pruned"))
-    discounted = balanced_join(tallies, discounts, ["language"], left_id=context)
-    backoff = (freed / F.col("total")).alias("backoff")
-    contexts = store(discounted.select(*context, "total", "followers", "frequency", backoff))
+    contexts = balanced_join(contexts, discounts, ["language"], left_id=tokens[1:]).select(
+        "language", *tokens[1:], "total", "followers", "frequency", (freed / F.col("total")).alias("backoff")
+    )
+    ngrams = balanced_join(tallies.kept, discounts, ["language"], left_id=tokens)
+    mass = (F.col("count") - F.element_at("discounts", _count_class())).alias("mass")
+    return store(contexts), ngrams.select("language", *tokens, "frequency", mass)
 
-    ngrams = balanced_join(level.where(is_kept), discounts, ["language"], left_id=tokens)
+
+def _interpolated(
+    ngrams: DataFrame, length: int, contexts: DataFrame, lower: DataFrame | None, store: Store
+) -> DataFrame:
+    """Each n-gram's `probability`, and its `gain` over backing off to the `lower` order or, below all, to chance."""
+    tokens = _tokens(length)
+    context, ending = ["language", *tokens[1:]], ["language", *tokens[:-1]]
     if lower is None:
         ngrams = balanced_join(ngrams, contexts.drop("frequency"), context, left_id=tokens)
         ngrams = ngrams.withColumn("shorter", 1 / (F.col("followers") + 1))
@@ -216,9 +254,9 @@ def _estimate(
         endings = lower.select(*ending, F.col("probability").alias("shorter"))
         ngrams = salted_join(ngrams, endings, ending, left_id=tokens)
     backed_off = F.col("backoff") * F.col("shorter")
-    probability = (count - F.element_at("discounts", size)) / F.col("total") + backed_off
-    gain = F.log(probability / backed_off).alias("gain")
-    return contexts, store(ngrams.select("language", *tokens, "frequency", probability.alias("probability"), gain))
+    probability = F.col("mass") / F.col("total") + backed_off
+    gain = F.log(probability / backed_off).cast("float").alias("gain")
+    return ngrams.select("language", *tokens, "frequency", probability.alias("probability"), gain)
 
 
 def _entries(rows: DataFrame, tokens: list[str], weight: Column) -> DataFrame:
