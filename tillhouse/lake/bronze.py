@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.times import utc_date
 from tillhouse.schemas import DOCUMENT, TEXT, record
+from tillhouse.session import default_settings
 from tillhouse.sources import storage
 from tillhouse.sources.folders import read_json_files
 
@@ -46,27 +47,24 @@ def land_documents(documents: DataFrame, bronze: str, documents_per_file: int =
         "batch": _folder_name(F.col("batch_id")),
     }
     filed, landed = documents.select(*DOCUMENT.fieldNames()).withColumns(folders), Observation()
-    _refuse_moved_batches(filed, bronze)
-    (
-        filed.hint("rebalance", *folders)
-        .observe(landed, F.count("*").alias("documents"))
-        .write.mode("overwrite")
-        .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=documents_per_file, **_JSON_OPTIONS)
-        .partitionBy(*folders)
-        .json(transactions_folder(bronze))
-    )
+    spark, root = documents.sparkSession, transactions_folder(bronze)
+    counted = filed.hint("rebalance", *folders).observe(landed, F.count("*").alias("documents"))
+    writer = counted.write.options(maxRecordsPerFile=documents_per_file, **_JSON_OPTIONS).partitionBy(*folders)
+    if storage.exists(spark, root):
+        _refuse_moved_batches(filed, root)
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Small batches cost by the file rather than by the byte, so even little data is worth spreading over all cores.
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}):
+        writer.json(root)
     log.info("Landed %d documents at %s", landed.get["documents"], bronze)
     return landed.get["documents"]
 
 
-def _refuse_moved_batches(filed: DataFrame, bronze: str) -> None:
+def _refuse_moved_batches(filed: DataFrame, root: str) -> None:
     """A batch that comes again under another month would not replace its earlier copy, and would count twice."""
-    spark, root = filed.sparkSession, transactions_folder(bronze)
-    if not storage.exists(spark, root):
-        return
     folders = filed.select(*_FOLDERS.fieldNames()).distinct().collect()
     batches = ",".join({batch for _, _, batch in folders})
-    earlier = storage.matching_paths(spark, root, f"year=*/month=*/batch={{{batches}}}")
+    earlier = storage.matching_paths(filed.sparkSession, root, f"year=*/month=*/batch={{{batches}}}")
     if left_behind := set(earlier) - {f"year={year}/month={month}/batch={batch}" for year, month, batch in folders}:
         raise ValueError(f"a batch was landed before with other upload times, at {root}/{min(left_behind)}")
 
