@@ -18,8 +18,9 @@ from tillhouse.operators.joins import repeat_rows
 from tillhouse.operators.periods import periods
 from tillhouse.operators.timeline import Timeline, before
 from tillhouse.schemas import DATE, LONG, record
+from tillhouse.service.lookup import look_up_orders
 from tillhouse.sources import versioned
-from tillhouse.sources.tables import read_documents
+from tillhouse.sources.tables import read_documents, read_table
 from tillhouse.sources.versioned import AppendLog, KeyedTable
 
 
@@ -92,6 +93,12 @@ def test_adaptive_execution_does_not_merge_a_hot_keys_tasks_again(spark):
     assert busiest_task_share(repeat_rows(spark.range(1).withColumn("copies", F.lit(3_000_000)), "copies")) < 0.2
 
 
+def test_fetched_orders_are_not_broadcast_however_well_they_compress(spark, data_dir, plan):
+    orders = look_up_orders(*(read_table(spark, data_dir, table) for table in ("saved_orders", "api_responses")))
+    assert orders.collect()
+    assert "Broadcast" not in plan(orders)
+
+
 def test_a_lookup_in_a_log_reads_only_its_days(spark, tmp_path, plan):
     log = AppendLog(spark, str(tmp_path), record(day=DATE), locator="day")
     days = log.write(0, spark.range(100).select(F.date_from_unix_date(F.col("id").cast("int")).alias("day")))

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.times import utc_date
 from tillhouse.schemas import DOCUMENT, TEXT, record
-from tillhouse.session import default_settings
+from tillhouse.session import USE_ALL_CORES, default_settings
 from tillhouse.sources import storage
 from tillhouse.sources.folders import read_json_files
 
@@ -54,7 +54,7 @@ def land_documents(documents: DataFrame, bronze: str, documents_per_file: int =
         _refuse_moved_batches(filed, root)
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     # Small batches cost by the file rather than by the byte, so even little data is worth spreading over all cores.
-    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}):
+    with default_settings(spark, USE_ALL_CORES):
         writer.json(root)
     log.info("Landed %d documents at %s", landed.get["documents"], bronze)
     return landed.get["documents"]

@@ -10,6 +10,7 @@ from tillhouse.functions import json_values as js
 from tillhouse.operators.joins import balanced_join, repeat_rows
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.service.http import NOT_AVAILABLE, succeeded
+from tillhouse.session import USE_ALL_CORES, default_settings
 from tillhouse.sources.scratch import checkpointed
 from tillhouse.sources.tables import overwrite
 
@@ -65,8 +66,12 @@ def listed_ids(saved: DataFrame) -> DataFrame:
 
 
 def look_up_orders(saved: DataFrame, responses: DataFrame) -> DataFrame:
-    """One flat order for each saved row that has a usable response; the other rows are skipped."""
-    return repeat_rows(listed_ids(saved).join(usable_orders(responses), "saved_id"), "copies")
+    """One flat order for each saved row that has a usable response; the other rows are skipped.
+
+    Both sides are already partitioned by id, so merging them needs no further shuffle. Left to itself, Spark would
+    broadcast the parsed orders whenever their bodies compress well.
+    """
+    return repeat_rows(listed_ids(saved).join(usable_orders(responses).hint("merge"), "saved_id"), "copies")
 
 
 def lookup_misses(saved: DataFrame, responses: DataFrame) -> DataFrame:
@@ -97,7 +102,8 @@ def mark_fetched(saved: DataFrame, responses: DataFrame) -> DataFrame:
 
 def store_lookup(saved: DataFrame, responses: DataFrame, location: str) -> StoredLookup:
     """Replace the table of fetched orders, and report how many of the listed ids gave one."""
-    orders = overwrite(look_up_orders(saved, responses), location)
+    with default_settings(saved.sparkSession, USE_ALL_CORES):
+        orders = overwrite(look_up_orders(saved, responses), location)
     lookup = StoredLookup(orders, saved.count(), orders.count())
     log.info("Lookup at %s: fetched %d of %d listed ids", location, lookup.orders_fetched, lookup.ids_listed)
     return lookup

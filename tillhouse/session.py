@@ -8,7 +8,21 @@ from pyspark.sql import SparkSession
 # Of a key that a JSON object repeats, the last value counts.
 DUPLICATE_JSON_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
-_SQL_DEFAULTS = DUPLICATE_JSON_KEYS | {
+# Spark merges shuffle tasks by their compressed size, which says little about the work of parsing or writing orders.
+# This only keeps cores from idling; large shuffles are still sized by Spark's advisory partition size.
+USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
+
+_STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Noting the Python line behind every column costs several calls to the JVM each, and the wide plans have thousands.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share much of their generated code, and the default cache keeps only a hundred classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+_SQL_DEFAULTS = {
+    **DUPLICATE_JSON_KEYS,
+    **USE_ALL_CORES,
     # Order data compresses so well that a megabyte of Parquet is already worth a task of its own.
     "spark.sql.files.openCostInBytes": "512k",
     # Unlike Spark's default encoding, this one lets a filter on a time skip row groups.
@@ -19,8 +33,7 @@ _SQL_DEFAULTS = DUPLICATE_JSON_KEYS | {
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. The master, the shared checkpoint folder and all sizing are left to the cluster."""
-    builder = SparkSession.builder.appName(name).config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=_STARTUP_SETTINGS | dict(settings or {})).getOrCreate()
     apply_defaults(spark, _SQL_DEFAULTS)
     return spark
 
