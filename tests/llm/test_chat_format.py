@@ -7,8 +7,8 @@ from hashlib import sha256
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import stored_rows, table, with_clashing_columns
-from tests.support.compare import assert_rows
-from tillhouse.llm.chat_format import format_chats, parse_chat, render_turns
+from tests.support.compare import assert_rows, busiest_task_share
+from tillhouse.llm.chat_format import format_chat_parts, format_chats, masked_texts, parse_chat, render_turns
 from tillhouse.llm.queries import chat_digests
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -80,6 +80,30 @@ def test_odd_rows(spark):
 
 def test_no_rows(spark):
     assert_round_trip(spark, [])
+    assert_rows(format_chat_parts(table(spark, TURNS, [])), [])
+
+
+def test_parts_hold_every_turn_in_order_with_masks_of_their_own(spark):
+    turns = [(number // 2, ["assistant", "user"][number % 2], f"é </s>{number}") for number in range(23)]
+    turns += [(40, "assistant", "again")] * 12 + [(None, None, None)]
+    rows = [(conv_id, *turn) for conv_id in (1, None) for turn in reversed(turns)]
+    conversations = with_clashing_columns(table(spark, TURNS, rows)).withColumn("part", F.lit("x"))
+
+    said = [(role or "", text or "") for _, role, text in turns]
+    runs = [said[start : start + 5] for start in range(0, len(said), 5)]
+    expected = [(run, [text for role, text in run if role == "assistant"]) for run in runs]
+    read_back = format_chat_parts(conversations, turns_per_part=5).select(
+        "conv_id", "part", parse_chat(F.col("formatted")), masked_texts(F.col("formatted"), F.col("loss_mask_bytes"))
+    )
+    found = {(conv_id, part): (run, replies) for conv_id, part, run, replies in read_back.collect()}
+    assert found == {(conv_id, part): run for conv_id in (1, None) for part, run in enumerate(expected)}
+
+
+def test_one_huge_conversation_is_formatted_by_many_tasks(spark):
+    rows = spark.range(10_000).selectExpr("1 AS conv_id", "least(id, 5000) AS turn", "'user' AS role", "'a' AS text")
+    parts = format_chat_parts(rows, turns_per_part=50)
+    assert_rows(parts.select("part", F.size(parse_chat(F.col("formatted")))), [(part, 50) for part in range(200)])
+    assert busiest_task_share(parts) < 1 / 3
 
 
 def test_given_conversations(spark, data_dir):

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.evaluation import evaluated_once, let
 from tillhouse.llm import spans
+from tillhouse.operators.timeline import Timeline, before
+from tillhouse.session import shuffle_partitions
 
 _BEGIN = "<s>"
 _MARKERS = {"system": ("<<SYS>>", "<</SYS>>"), "user": ("[INST]", "[/INST]"), "assistant": ("[REPLY]", "</s>")}
@@ -35,9 +37,15 @@ def render_turns(conversations: DataFrame) -> DataFrame:
 
     This needs no shuffle, whatever the size of a conversation. A null role or text is empty.
     """
+    return _with_rendering(conversations.select(*_turn_columns()))
+
+
+def _turn_columns() -> list[Column]:
     role, text = (F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("role", "text"))
-    turns = conversations.select("conv_id", "turn", role, text)
+    return [F.col("conv_id"), F.col("turn"), role, text]
 
+
+def _with_rendering(turns: DataFrame) -> DataFrame:
     def attempt(level: int) -> Column:
         def if_identical(rendered: Column) -> Column:
             identical = parse_chat(F.concat(F.lit(_BEGIN), rendered)) == F.array(F.struct("role", "text"))
@@ -54,13 +62,42 @@ def format_chats(conversations: DataFrame) -> DataFrame:
 
     Gives `conv_id`, `formatted`, `escaped_turns`, and the spans of the assistant's texts within it: `loss_mask` in code
     points and `loss_mask_bytes` in UTF-8 bytes. A conversation is one value here, so it must fit into a task;
-    `render_turns` has no such limit.
+    `format_chat_parts` has no such limit.
 
     Every row is a turn, repeated or not and of any length. Turns go by `turn`, nulls last, and ties by role and then
     text. A null role or text is empty, rows without an id form one conversation, other columns are ignored, and no
     rows give no rows.
     """
-    in_order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
+    return _assembled(render_turns(conversations), ["conv_id"])
+
+
+def format_chat_parts(conversations: DataFrame, turns_per_part: int = 256) -> DataFrame:
+    """Like `format_chats`, but with each conversation cut into runs of `turns_per_part` turns, numbered by `part`.
+
+    Every part is a chat of its own with its own mask, and together they hold every turn in order. No task gathers more
+    than a part, even where one conversation, or one repeated row, makes up most of the table. Odd rows are read as in
+    `format_chats`.
+    """
+    if turns_per_part < 1:
+        raise ValueError("a part needs at least one turn")
+    turns = conversations.groupBy(*_turn_columns()).agg(F.count("*").alias("copies"))
+    order = ["unnumbered", "turn", "role", "text"]
+    timeline = Timeline.of(turns.withColumn("unnumbered", F.col("turn").isNull()), ["conv_id"], order)
+    placed = timeline.scan(first=before("sum", F.col("copies"))).rows
+
+    first, last = F.col("first"), F.col("first") + F.col("copies") - 1
+    reached = F.sequence(*(F.call_function("div", place, F.lit(turns_per_part)) for place in (first, last)))
+    parts = placed.withColumn("part", F.explode(reached))
+    # A row's copies are made only after its parts have been dealt out, so the number of tasks cannot follow the bytes.
+    dealt = parts.repartition(shuffle_partitions(conversations.sparkSession), "conv_id", "part")
+    part_start = F.col("part") * turns_per_part
+    places = F.sequence(F.greatest(first, part_start), F.least(last, part_start + turns_per_part - 1))
+    return _assembled(_with_rendering(dealt).withColumn("place", F.explode(places)), ["conv_id", "part"])
+
+
+def _assembled(turns: DataFrame, chat: list[str]) -> DataFrame:
+    """Join the rendered turns that agree on the columns in `chat`, and work out where the replies lie."""
+    in_order = Window.partitionBy(*chat).orderBy(F.col("turn").asc_nulls_last(), "role", "text")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     opening, closing = _MARKERS["assistant"]
 
@@ -68,14 +105,14 @@ def format_chats(conversations: DataFrame) -> DataFrame:
         end = len(_BEGIN) + F.sum(length).over(so_far)
         return F.when(F.col("role") == "assistant", spans.span(end - length + len(opening), end - len(closing)))
 
-    placed = render_turns(conversations).select(
-        "conv_id",
+    placed = turns.select(
+        *chat,
         "escape_level",
         F.struct(F.row_number().over(in_order).alias("place"), "rendered").alias("turn"),
         reply(F.length("rendered")).alias("characters"),
         reply(F.octet_length("rendered")).alias("bytes"),
     )
-    return placed.groupBy("conv_id").agg(
+    return placed.groupBy(*chat).agg(
         F.concat_ws("", F.lit(_BEGIN), F.sort_array(F.collect_list("turn"))["rendered"]).alias("formatted"),
         F.count_if(F.col("escape_level") > _VERBATIM).alias("escaped_turns"),
         F.sort_array(F.collect_list("characters")).alias("loss_mask"),
@@ -87,14 +124,14 @@ def parse_chat(formatted: Column) -> Column:
     """The turns of a formatted chat as structs of `role` and `text`; null if it breaks the grammar."""
 
     def parsed(tokens: Column) -> Column:
-        markers, before = tokens["markers"], tokens["before"]
+        markers, texts = tokens["markers"], tokens["before"]
         openings = F.filter(F.transform(markers, lambda _, place: place), lambda place: place % 2 == 1)
 
         def turn(place: Column) -> Column:
-            found = _turn(F.get(markers, place), F.get(before, place + 1), F.get(markers, place + 1))
-            return F.when(F.get(before, place + 2) == "", found)
+            found = _turn(F.get(markers, place), F.get(texts, place + 1), F.get(markers, place + 1))
+            return F.when(F.get(texts, place + 2) == "", found)
 
-        begins = (F.get(markers, 0) == _BEGIN) & (F.get(before, 0) == "") & (F.get(before, 1) == "")
+        begins = (F.get(markers, 0) == _BEGIN) & (F.get(texts, 0) == "") & (F.get(texts, 1) == "")
         return let(F.transform(openings, turn), lambda turns: F.when(begins & F.forall(turns, F.isnotnull), turns))
 
     markers = F.regexp_extract_all(formatted, F.lit(_CONTROL), 0).alias("markers")
