@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import CLASHING_NAMES, corpus, odd_documents, prose, stored_rows, table
 from tests.support.compare import assert_rows, tuples
@@ -76,3 +77,15 @@ def test_no_rows(spark):
 def test_query(spark, data_dir):
     expected = brute_force(stored_rows(data_dir, "documents", "doc_id", "text"))
     assert_rows(queries.near_duplicates(spark, data_dir), expected)
+
+
+def test_every_shingle_of_a_text_with_more_votes_than_a_counter_holds_counts(spark):
+    texts = [(1, "a b c"), (2, "A " * 70_000 + "b " * 70_100), (3, "b b b"), (4, "B b b")]
+    groups = simhash.near_duplicate_groups(corpus(spark, texts)).select("doc_id", "component_id")
+    assert_rows(groups, [(1, 1), (2, 2), (3, 2), (4, 2)])
+
+
+def test_a_lone_shingle_hashes_as_in_spark_with_only_ascii_folded_and_split(spark):
+    cases = [(1, " ÉA\tB\u00a0C\x1cD\vE\n", "Éa b\u00a0c\x1cd e"), (2, "X\r\n😀", "x 😀"), (3, "İ" * 99, "İ" * 99)]
+    groups = simhash.near_duplicate_groups(table(spark, "doc_id long, text string, shingle string", cases))
+    assert_rows(groups.select(F.col("fingerprint") == F.xxhash64("shingle")), [(True,)] * 3)

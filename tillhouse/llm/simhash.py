@@ -8,25 +8,28 @@ Equal fingerprints are searched once. A crowded bucket is cut into tiles that ar
 task passes on only enough links to connect what it found.
 """
 
-import string
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+from xxhash import xxh64_intdigest
 
-from tillhouse.functions.evaluation import let
 from tillhouse.llm import arrays
-from tillhouse.llm.documents import KEY, beside_documents, document_key, unboxed, whole_text, words_of
+from tillhouse.llm.documents import KEY, beside_documents, document_key, unboxed, whole_text
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import balanced_join, salted_join
 from tillhouse.sources.scratch import Store, stored, working_tables
 
 _BITS = 64
+_SEED = 42
+# Few enough for 16-bit counters.
+_VOTES_AT_ONCE = 1 << 15
 _TILE_SIZE = 512
 _COMPARISONS_AT_ONCE = 1 << 19
 
@@ -77,26 +80,29 @@ def _fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
     """The votes are summed where the text is read, so only one row per document is shuffled."""
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
-
-    def shingle_hashes(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
-        hashes = F.transform(starts, lambda start: F.xxhash64(F.concat_ws(" ", F.slice(words, start, shingle_words))))
-        return F.when(F.size(words) > 0, hashes).otherwise(F.array(F.lit(0).cast("long")))
-
-    words = words_of(F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase))
-    texts = documents.select(*document_key(), "doc_id", "text")
-    shingles = texts.select(*KEY, "doc_id", F.explode(let(words, shingle_hashes)).alias("hash"))
-
-    # Each sum counts two bits, one in either half of a long.
-    half = _BITS // 2
-    sums = [F.sum(F.shiftrightunsigned("hash", bit).bitwiseAND(1 << half | 1)) for bit in range(half)]
-    tallies = shingles.groupBy(*KEY, "doc_id").agg(F.count("*").alias("shingles"), F.array(*sums).alias("votes"))
-
-    def majority(bit: int) -> Column:
-        votes = F.shiftright(F.col("votes")[bit % half], bit // half * half).bitwiseAND((1 << half) - 1)
-        return F.shiftleft((2 * votes > F.col("shingles")).cast("long"), bit)
-
-    return tallies.select(*KEY, "doc_id", sum(map(majority, range(_BITS))).alias("fingerprint"))
+    texts = documents.select(*document_key(), "doc_id", whole_text().cast("binary").alias("text"))
+    schema = StructType([*texts.drop("text").schema, StructField("fingerprint", LongType())])
+    prints = texts.mapInArrow(partial(_fingerprint_batches, shingle_words=shingle_words), schema)
+    return prints.groupBy(*KEY, "doc_id").agg(F.min("fingerprint").alias("fingerprint"))
+
+
+def _fingerprint_batches(batches: arrays.Batches, shingle_words: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        prints = [_fingerprint(text.as_py(), shingle_words) for text in batch["text"]]
+        yield batch.drop_columns("text").append_column("fingerprint", pa.array(prints, pa.int64()))
+
+
+def _fingerprint(text: bytes, shingle_words: int) -> int:
+    """On bytes, `lower` changes only A-Z and `split` knows only ASCII white space."""
+    words = text.lower().split()
+    shifted = (islice(words, start, None) for start in range(min(shingle_words, len(words))))
+    shingles = map(b" ".join, zip(*shifted, strict=False))
+    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), "<u8")
+    votes = np.zeros(_BITS, np.int64)
+    for start in range(0, len(hashes), _VOTES_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + _VOTES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, _BITS).sum(axis=0, dtype=np.uint16)
+    return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), "little", signed=True)
 
 
 def hamming_links(fingerprints: DataFrame, max_distance: int, segments: int, store: Store) -> DataFrame:
