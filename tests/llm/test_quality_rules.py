@@ -100,6 +100,24 @@ def test_each_language_has_its_own_upper_and_lower_band(spark):
     assert_rows(rejected, [(1000, False, True), *((row[0], False, False) for row in mass_produced)])
 
 
+def test_a_large_group_of_copies_does_not_widen_the_band(spark):
+    # The texts, garbled ones included, are made up. Copies are a third of a large language and most of a small one.
+    chance, texts = random.Random(2), []
+    languages = {"en": (600, False), "de": (60, False), "fr": (600, True), "es": (60, True)}
+    for lang, (ordinary, edited) in languages.items():
+        texts += [(zipf_text(chance, lang, 300), lang) for _ in range(ordinary)]
+        original = zipf_text(chance, lang, 100).split()
+        for number in range(300):
+            words = original.copy()
+            if edited:
+                words[chance.randrange(len(words))] = f"edit{number}"
+            texts.append((" ".join(words), lang))
+    garbled = [(-number, prose(number, 300), lang) for number, lang in enumerate(languages, 1)]
+    judged = apply_quality_rules(table(spark, SCHEMA, [*garbled, *((n, *text) for n, text in enumerate(texts))]))
+    too_surprising = judged.where("perplexity > max_perplexity").select("doc_id", "kept")
+    assert_rows(too_surprising, [(row[0], False) for row in garbled])
+
+
 def test_odd_rows(spark):
     twice = "a b c d e " * 2
     limits = [(30, twice + prose(1, 40)), (31, twice + prose(1, 39)), (32, prose(1, 10)), (33, prose(1, 9))]

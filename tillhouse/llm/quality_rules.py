@@ -17,12 +17,16 @@ from tillhouse.llm import arrays
 from tillhouse.llm.documents import KEY, KEY_SCHEMA, boxed, unboxed
 from tillhouse.llm.ngram_model import NgramModel, fit_ngram_model, language_key, language_texts
 from tillhouse.operators.joins import balanced_join
-from tillhouse.sources.scratch import stored
+from tillhouse.sources.scratch import stored, working_tables
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 _BATCH_BYTES = 1 << 21
 _REPEAT_WINDOW = 5
+# Near copies are told by this many passages of this many words per text, of which they share at least so many.
+_PASSAGES, _PASSAGE_WORDS, _SHARED_PASSAGES = 8, 8, 2
+# What a family of near copies weighs in the quartiles, which take only whole numbers as weights.
+_FAMILY_WEIGHT = 1_000_000
 _SYMBOLS = b"#*$%&|<>"
 # ASCII white space, and the bytes that continue a character in UTF-8.
 _NOT_WORD_CHARACTERS = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
@@ -35,7 +39,8 @@ class QualityLimits:
     The perplexity bands lie on a log scale around the middle half of a language's documents. The upper one is
     `upper_fence` times that half's width above it. The lower one is at `lower_share` of its lower end: it is wide
     because copies of a good text also make it predictable. Both widen by `noise` nats over the root of a text's
-    number of tokens, as a short text's mean is less certain.
+    number of tokens, as a short text's mean is less certain. In finding the middle half, the copies of a text count
+    once, and its near copies about once.
     """
 
     min_words: int = 10
@@ -65,13 +70,16 @@ def apply_quality_rules(
     """
     texts = language_texts(documents)
     model = model or fit_ngram_model(texts)
-    schema = ", ".join([KEY_SCHEMA, "language long", *(f"{name} long" for name in COUNTS)])
-    counts = texts.mapInArrow(_measure, schema).groupBy(*KEY, "language", *COUNTS).agg(F.count("*").alias("rows"))
+    numbers = (f"{name} long" for name in ("language", "content", *COUNTS))
+    hashed = texts.withColumn("content", F.xxhash64("language", "text"))
+    measures = hashed.mapInArrow(_measure, ", ".join([KEY_SCHEMA, *numbers, "passages array<long>"]))
+    counts = measures.groupBy(*measures.columns).agg(F.count("*").alias("rows"))
     weighed = stored(counts.join(model.known_weights(texts), KEY), "text-measures")
+    related = balanced_join(weighed, _families(weighed), ["content"], "left", left_id=KEY).fillna({"family": 1})
 
     words, tokens = F.col("n_words"), F.col("n_words") + 1
     too_repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * words
-    scored = balanced_join(weighed, model.languages, ["language"], "left", left_id=KEY).withColumns(
+    scored = balanced_join(related, model.languages, ["language"], "left", left_id=KEY).withColumns(
         {
             "base_failed": (words < limits.min_words) | too_repetitive,
             "entropy": -F.col("unknown") - F.col("known_weight") / (F.col("rows") * tokens),
@@ -91,27 +99,53 @@ def apply_quality_rules(
     return unboxed(joined, [*COUNTS, "base_failed", *verdicts])
 
 
+def _families(measures: DataFrame) -> DataFrame:
+    """For each `content` that has near copies, the size of its `family`: the distinct texts that share its passages."""
+    with working_tables(measures.sparkSession, "passages") as store:
+        distinct = store(measures.select("content", "passages").distinct())
+        passages = distinct.select("content", F.explode("passages").alias("passage"))
+        shared = store(passages.groupBy("passage").count().where(F.col("count") > 1))
+        by_text = balanced_join(passages, shared, ["passage"], left_id=["content"]).groupBy("content")
+        family = F.get(F.sort_array(F.collect_list("count"), asc=False), _SHARED_PASSAGES - 1)
+        return stored(by_text.agg(family.alias("family")).dropna(), "text-families")
+
+
 def _bands(scored: DataFrame, limits: QualityLimits) -> DataFrame:
     """Per language, the `lower` and `upper` log-perplexity. Rounding bounds the values that the quartiles tally."""
-    quartiles = F.percentile(F.round("entropy", 3), [0.25, 0.75])
-    first, third = quartiles[0], quartiles[1]
-    return scored.groupBy("language").agg(
-        (limits.lower_share * first).alias("lower"), (third + limits.upper_fence * (third - first)).alias("upper")
+    distinct = scored.groupBy("language", "content", "family").agg(F.min(F.round("entropy", 3)).alias("entropy"))
+    quartiles = F.percentile("entropy", [0.25, 0.5, 0.75], F.ceil(_FAMILY_WEIGHT / F.col("family")))
+    first, median, third = quartiles[0], quartiles[1], quartiles[2]
+    # Predictable texts that share no passages can still hold the first quartile, so the upper side bounds the width.
+    width = F.least(third - first, 2 * (third - median))
+    return distinct.groupBy("language").agg(
+        (limits.lower_share * (third - width)).alias("lower"), (third + limits.upper_fence * width).alias("upper")
     )
 
 
 def _measure(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
     for batch in arrays.bounded_by_bytes(batches, "text", _BATCH_BYTES):
         words, texts = arrays.Words(batch["text"]), batch["text"].cast(pa.large_binary()).to_pylist()
+        hashes = words.hashes()
         counts = [
             words.counts,
             [len(text.translate(None, _NOT_WORD_CHARACTERS)) for text in texts],
             [len(text) - len(text.translate(None, _SYMBOLS)) for text in texts],
             [_duplicate_lines(text) for text in texts],
-            _repeated_words(words),
+            _repeated_words(words, hashes),
         ]
-        keys = {name: batch[name] for name in (*KEY, "language")}
-        yield pa.record_batch(keys | dict(zip(COUNTS, counts, strict=True)))
+        keys = {name: batch[name] for name in (*KEY, "language", "content")}
+        yield pa.record_batch(keys | dict(zip(COUNTS, counts, strict=True)) | {"passages": _passages(words, hashes)})
+
+
+def _passages(words: arrays.Words, word_hashes: np.ndarray) -> pa.Array:
+    """Per text, the least hash of a passage in each of `_PASSAGES` ranges. Near copies agree on most of them."""
+    starts, absent = words.windows(_PASSAGE_WORDS), np.iinfo(np.uint64).max
+    hashes = arrays.rolling_hashes(word_hashes, _PASSAGE_WORDS)[starts]
+    least = np.full(len(words.counts) * _PASSAGES, absent, np.uint64)
+    np.minimum.at(least, words.text[starts] * _PASSAGES + arrays.shard_of(hashes, _PASSAGES).view(np.int64), hashes)
+    found = np.flatnonzero(least != absent)
+    bounds = np.searchsorted(found, np.arange(len(words.counts) + 1) * _PASSAGES)
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), least[found].view(np.int64))
 
 
 def _duplicate_lines(text: bytes) -> int:
@@ -119,9 +153,9 @@ def _duplicate_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def _repeated_words(words: arrays.Words) -> np.ndarray:
+def _repeated_words(words: arrays.Words, word_hashes: np.ndarray) -> np.ndarray:
     starts = words.windows(_REPEAT_WINDOW)
-    content = arrays.rolling_hashes(words.hashes(), _REPEAT_WINDOW)[starts]
+    content = arrays.rolling_hashes(word_hashes, _REPEAT_WINDOW)[starts]
     hashes = arrays.hash_pairs(content, words.text[starts].view(np.uint64))
     order = np.argsort(hashes)
     twins = np.flatnonzero(np.diff(hashes[order]) == 0)
