@@ -118,6 +118,25 @@ def test_a_large_group_of_copies_does_not_widen_the_band(spark):
     assert_rows(too_surprising, [(row[0], False) for row in garbled])
 
 
+def test_filler_is_rejected_and_copies_do_not_lower_their_own_perplexity(spark):
+    # The texts are made up. The filler draws on the ten commonest words, and no two of its texts are alike.
+    chance, vocabulary = random.Random(3), [f"w{rank}" for rank in range(5000)]
+    weights = [1 / (rank + 1) for rank in range(5000)]
+    ordinary = [" ".join(chance.choices(vocabulary, weights, k=300)) for _ in range(150)]
+    filler = [" ".join(chance.choices(vocabulary[:10], k=300)) for _ in range(20)]
+    copies = {" ".join(chance.choices(vocabulary, weights, k=60)): times for times in (2, 3, 85)}
+    texts = [*filler, *ordinary, *Counter(copies).elements()]
+    rows = [(min(number, len(texts) - 5), text, "en") for number, text in enumerate(texts)]
+    found = tuples(apply_quality_rules(table(spark, SCHEMA, rows)).select("text", "perplexity", "kept"))
+
+    assert sorted(text for text, _, kept in found if not kept) == sorted(filler)
+    for copied, times in copies.items():
+        plain = KneserNey([copied, *(text for text in texts if text != copied)], 2, 3)
+        plain.classes = KneserNey(texts, 2, 3).classes
+        expected = [plain.perplexity(copied)] * times
+        assert [perplexity for text, perplexity, _ in found if text == copied] == pytest.approx(expected, rel=1e-4)
+
+
 def test_odd_rows(spark):
     twice = "a b c d e " * 2
     limits = [(30, twice + prose(1, 40)), (31, twice + prose(1, 39)), (32, prose(1, 10)), (33, prose(1, 9))]

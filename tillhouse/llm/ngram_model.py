@@ -43,6 +43,7 @@ _XXH64_PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x2
 
 _REQUEST = arrays.Records(hash="u8", doc="i8", version="i4", weight="i8")
 _ANSWER = arrays.Records(doc="i8", version="i4", weight="i8")
+_STATISTICS = ["frequency", "mass", "total", "followers", "backoff"]
 
 
 def language_texts(documents: DataFrame) -> DataFrame:
@@ -75,13 +76,18 @@ class NgramModel:
     """A fitted model. Its tables lie in the shared folder.
 
     `weights` has for each `shard` two rows of sorted `hashes` with their `weights`, the `common` ones and the rest.
-    `languages` has for each `language` the log-probability of an `unknown` word.
+    `languages` has for each `language` the log-probability of an `unknown` word, and `discounts` those of its longest
+    n-grams. `statistics` has for each `hash` what its weight came from: the n-gram's `frequency` and discounted `mass`,
+    and its `total`, `followers` and `backoff` as a context, each zero where it has none.
     """
 
     order: int
     sharding: _Sharding
     weights: DataFrame
     languages: DataFrame
+    min_count: int
+    discounts: DataFrame
+    statistics: DataFrame
 
     def known_weights(self, texts: DataFrame) -> DataFrame:
         """Per `KEY` of the `language_texts`, the `known_weight` in nats, summed over all rows with that key.
@@ -112,6 +118,22 @@ class NgramModel:
         common.destroy()
         return known
 
+    def entropies_as_only_copy(self, texts: DataFrame) -> DataFrame:
+        """Per `content`, the `own_entropy` in nats a token that its text has once its other copies are uncounted.
+
+        `texts` is stored and has one row per `content`, with its `language`, its `text` and how many `copies` of it the
+        model counted. Only the discounts stay those of the whole language.
+        """
+        seeded = texts.withColumn("seed", F.xxhash64("language"))
+        with working_tables(texts.sparkSession, "ngram-copies") as store:
+            wanted = store(seeded.mapInArrow(partial(_own_ngrams, order=self.order), "content long, hash long"))
+            found = salted_join(wanted, self.statistics, ["hash"], left_id=["content"])
+            known = found.groupBy("content").agg(F.collect_list(F.struct("hash", *_STATISTICS)).alias("known"))
+            rows = balanced_join(seeded, self.discounts, ["language"], left_id=["content"])
+            score = partial(_own_entropies, order=self.order, min_count=self.min_count)
+            entropies = rows.join(known.hint("merge"), "content").mapInArrow(score, "content long, own_entropy double")
+            return stored(entropies, "own-entropies")
+
 
 def fit_ngram_model(
     texts: DataFrame, order: int = 2, min_count: int = 3, passes: int = 2, broadcast_ngrams: int = 1_000_000
@@ -132,7 +154,7 @@ def fit_ngram_model(
     )
 
     with working_tables(spark, "ngram-estimates") as store:
-        parts, levels = [], []
+        parts, levels, discounts = [], [], {}
         for number in range(passes):
             # The full counts are by far the largest table, so each pass keeps only their tallies.
             with working_tables(spark, "ngram-counts") as store_counts:
@@ -140,7 +162,9 @@ def fit_ngram_model(
                 parts.append(_tally(counts, order, min_count, store))
         for length in range(order, 0, -1):
             tallies = _Tallies(*(reduce(DataFrame.union, tables) for tables in zip(*parts, strict=True)))
-            levels.insert(0, _discounted(tallies, length, store))
+            estimated = _discounts(tallies.count_classes)
+            discounts[length] = stored(estimated, "ngram-discounts") if length == order else store(estimated)
+            levels.insert(0, _discounted(tallies, length, discounts[length], store))
             if length > 1:
                 parts = [_tally(store(_summed(tallies.endings, _tokens(length - 1))), length - 1, min_count)]
 
@@ -149,17 +173,16 @@ def fit_ngram_model(
             estimates = _interpolated(ngrams, length, contexts, lower, store)
             lower = store(estimates if length < order else estimates.drop("probability"))
             entries.append(_entries(lower, _tokens(length), F.col("gain")))
-            if length > 1:
-                entries.append(_entries(contexts, _tokens(length)[1:], F.log("backoff")))
-            else:
+            entries.append(_entries(contexts, _tokens(length)[1:], F.log("backoff") if length > 1 else F.lit(0.0)))
+            if length == 1:
                 unknown = F.log(F.col("backoff") / (F.col("followers") + 1)).alias("unknown")
                 languages = stored(contexts.select("language", unknown), "ngram-languages")
 
         by_hash = reduce(DataFrame.union, entries).groupBy("hash")
         weight = F.round(F.sum("weight") / _NAT_FRACTION).cast("int").alias("weight")
-        summed = store(by_hash.agg(weight, F.max("frequency").alias("frequency")))
+        summed = stored(by_hash.agg(weight, *(F.max(name).alias(name) for name in _STATISTICS)), "ngram-statistics")
         weights = stored(_sorted_arrays(summed, sharding.shards, broadcast_ngrams), "ngram-weights")
-    return NgramModel(order, sharding, weights, languages)
+    return NgramModel(order, sharding, weights, languages, min_count, discounts[order], summed.drop("weight"))
 
 
 def _tokens(length: int) -> list[str]:
@@ -225,9 +248,9 @@ def _discounts(count_classes: DataFrame) -> DataFrame:
     return count_classes.groupBy("language").agg(discounts.alias("discounts"))
 
 
-def _discounted(tallies: _Tallies, length: int, store: Store) -> tuple[DataFrame, DataFrame]:
+def _discounted(tallies: _Tallies, length: int, discounts: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
     """One order's contexts with their `backoff`, and its kept n-grams with the `mass` that their discount leaves."""
-    tokens, discounts = _tokens(length), store(_discounts(tallies.count_classes))
+    tokens = _tokens(length)
     contexts = _summed(tallies.contexts, tokens[1:])
     if length > 1:
         contexts = contexts.where(F.col("pruned") < F.col("total"))
@@ -256,11 +279,12 @@ def _interpolated(
     backed_off = F.col("backoff") * F.col("shorter")
     probability = F.col("mass") / F.col("total") + backed_off
     gain = F.log(probability / backed_off).cast("float").alias("gain")
-    return ngrams.select("language", *tokens, "frequency", probability.alias("probability"), gain)
+    return ngrams.select("language", *tokens, "frequency", "mass", probability.alias("probability"), gain)
 
 
 def _entries(rows: DataFrame, tokens: list[str], weight: Column) -> DataFrame:
-    return rows.select(F.xxhash64("language", *tokens).alias("hash"), weight.alias("weight"), "frequency")
+    statistics = (name if name in rows.columns else F.lit(0).alias(name) for name in _STATISTICS)
+    return rows.select(F.xxhash64("language", *tokens).alias("hash"), weight.alias("weight"), *statistics)
 
 
 def _sorted_arrays(entries: DataFrame, shards: int, most_common: int) -> DataFrame:
@@ -388,6 +412,59 @@ def _add_up_answers(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch(list(sums.values()), names=[*KEY, "weight"])
 
 
+def _hashes_by_text(batch: pa.RecordBatch, order: int) -> list[np.ndarray]:
+    """Per text, the hashes of the n-grams that end at each of its tokens: one row per length, from zero to `order`."""
+    row, _, tokens = _ngrams(batch, order)
+    lengths = accumulate(tokens, _extended, initial=batch["seed"].to_numpy().view(np.uint64)[row])
+    return np.split(np.stack(list(lengths)).view(np.int64), arrays.run_starts(row)[1:], axis=1)
+
+
+def _own_ngrams(batches: arrays.Batches, order: int) -> Iterator[pa.RecordBatch]:
+    for batch in arrays.bounded_by_bytes(batches, "text", _BATCH_BYTES):
+        hashes = [np.sort(own, axis=None) for own in _hashes_by_text(batch, order)]
+        distinct = [own[arrays.run_starts(own)] for own in hashes]
+        content = np.repeat(batch["content"].to_numpy(), list(map(len, distinct)))
+        yield pa.record_batch({"content": content, "hash": np.concatenate(distinct)})
+
+
+def _own_entropies(batches: arrays.Batches, order: int, min_count: int) -> Iterator[pa.RecordBatch]:
+    for batch in arrays.bounded_by_bytes(batches, "text", _BATCH_BYTES):
+        others = arrays.rows_of([batch], "copies", "discounts")
+        entropies = [
+            _own_entropy(hashes, known.values.sort(by="hash"), copies, np.array(discounts), min_count)
+            for hashes, known, (copies, discounts) in zip(_hashes_by_text(batch, order), batch["known"], others)
+        ]
+        yield pa.record_batch({"content": batch["content"], "own_entropy": entropies})
+
+
+def _own_entropy(hashes: np.ndarray, known: pa.Array, copies: int, discounts: np.ndarray, min_count: int) -> float:
+    """Interpolate one text's probabilities again, from the shortest n-grams up, with all but one copy taken out."""
+
+    def statistics(wanted: np.ndarray, *names: str) -> np.ndarray:
+        found, places = arrays.look_up(known.field("hash").to_numpy(), wanted)
+        values = np.zeros((len(names), len(wanted)))
+        values[:, found] = [known.field(name).to_numpy()[places] for name in names]
+        return values
+
+    ((followers,),) = statistics(hashes[0, :1], "followers")
+    probability = 1 / (followers + 1)
+    for length in range(1, len(hashes)):
+        ngrams, first, ngram, times = np.unique_all(hashes[length, 1:])
+        contexts, context = np.unique_inverse(hashes[length - 1, first])
+        frequency, mass = statistics(ngrams, "frequency", "mass")
+        total, backoff = statistics(contexts, "total", "backoff")
+        surplus = (copies - 1) * times
+        left, own_mass, uncounted = frequency - surplus, mass, 0
+        # Shorter n-grams count the distinct words before them, so copies only decide whether they are pruned.
+        if length == len(hashes) - 1:
+            own_mass, uncounted = left - discounts[np.clip(left, 1, 3).astype(int) - 1], np.bincount(context, surplus)
+        own_mass = np.where(left >= min_count, own_mass, 0)
+        freed = backoff * total - uncounted + np.bincount(context, mass - own_mass)
+        freed, total = np.where(total > 0, [freed, total - uncounted], 1)[:, context[ngram]]
+        probability = (own_mass[ngram] + freed * probability) / total
+    return -np.log(probability).mean()
+
+
 def _run_sums(doc: np.ndarray, version: np.ndarray, weight: np.ndarray) -> dict[str, np.ndarray]:
     starts = arrays.run_starts(doc, version)
     return {"doc": doc[starts], "version": version[starts], "weight": np.add.reduceat(weight, starts)}

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm import arrays
 from tillhouse.llm.documents import KEY, KEY_SCHEMA, boxed, unboxed
 from tillhouse.llm.ngram_model import NgramModel, fit_ngram_model, language_key, language_texts
-from tillhouse.operators.joins import balanced_join
+from tillhouse.operators.joins import balanced_join, broadcast_if_small
 from tillhouse.sources.scratch import stored, working_tables
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -36,11 +36,11 @@ _NOT_WORD_CHARACTERS = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 class QualityLimits:
     """Where the rules draw their lines.
 
-    The perplexity bands lie on a log scale around the middle half of a language's documents. The upper one is
-    `upper_fence` times that half's width above it. The lower one is at `lower_share` of its lower end: it is wide
-    because copies of a good text also make it predictable. Both widen by `noise` nats over the root of a text's
-    number of tokens, as a short text's mean is less certain. In finding the middle half, the copies of a text count
-    once, and its near copies about once.
+    The perplexity bands lie on a log scale around the middle half of a language's documents, in which the copies of a
+    text count once and its near copies about once. The upper one is `upper_fence` times that half's width above it,
+    and the lower one `lower_fence` times that width below it. Near copies make even a good text predictable, so a text
+    that has some may go down to `lower_share` of the half's lower end. Both bands widen by `noise` nats over the root
+    of a text's number of tokens, as a short text's mean is less certain.
     """
 
     min_words: int = 10
@@ -48,6 +48,7 @@ class QualityLimits:
     upper_fence: float = 2.0
     lower_share: float = 0.25
     noise: float = 4.0
+    lower_fence: float = 3.0
 
 
 def apply_quality_rules(
@@ -61,7 +62,8 @@ def apply_quality_rules(
       lines with a word that equal an earlier line; and `n_repeat_words`, the words in five-word windows that the text
       has twice or more.
     - `base_failed`, for too few words or too large a share of repeated ones.
-    - `perplexity`, with the band from `min_perplexity` to `max_perplexity` that applies to the document.
+    - `perplexity`, with the band from `min_perplexity` to `max_perplexity` that applies to the document. A text's
+      exact copies do not lower its perplexity, except under a given `model`, whose counted texts are not known here.
     - `kept`, if the base rules pass and the perplexity is not outside the band.
 
     A null or empty text has no words and fails. A null `lang` is a language of its own. Where a language is unknown
@@ -69,7 +71,7 @@ def apply_quality_rules(
     length are read whole, and no rows give no rows. `llm.documents` says how other odd rows and columns are read.
     """
     texts = language_texts(documents)
-    model = model or fit_ngram_model(texts)
+    is_counted, model = model is None, model or fit_ngram_model(texts)
     numbers = (f"{name} long" for name in ("language", "content", *COUNTS))
     hashed = texts.withColumn("content", F.xxhash64("language", "text"))
     measures = hashed.mapInArrow(_measure, ", ".join([KEY_SCHEMA, *numbers, "passages array<long>"]))
@@ -85,9 +87,14 @@ def apply_quality_rules(
             "entropy": -F.col("unknown") - F.col("known_weight") / (F.col("rows") * tokens),
         }
     )
+    if is_counted:
+        own = _entropies_of_copies(hashed, weighed, model)
+        scored = balanced_join(scored, own, ["content"], "left", left_id=KEY)
+        scored = scored.withColumn("entropy", F.coalesce("own_entropy", "entropy"))
     bands = stored(_bands(scored.where(~F.col("base_failed")), limits), "perplexity-bands")
     slack = limits.noise / F.sqrt(tokens)
-    lowest, highest = F.col("lower") - slack, F.col("upper") + slack
+    lower = F.when(F.col("family") > 1, F.least("lower", "family_lower")).otherwise(F.greatest("lower", "family_lower"))
+    lowest, highest = lower - slack, F.col("upper") + slack
     verdicts = {
         "kept": ~F.col("base_failed") & F.coalesce(F.col("entropy").between(lowest, highest), F.lit(True)),
         "perplexity": F.exp("entropy"),
@@ -99,6 +106,15 @@ def apply_quality_rules(
     return unboxed(joined, [*COUNTS, "base_failed", *verdicts])
 
 
+def _entropies_of_copies(texts: DataFrame, measures: DataFrame, model: NgramModel) -> DataFrame:
+    """The `own_entropy` of each `content` that the model counted more than once."""
+    groups = measures.groupBy("content").agg(F.sum("rows").alias("copies"), F.min(F.struct(*KEY)).alias("first"))
+    with working_tables(texts.sparkSession, "copied-texts") as store:
+        firsts = store(groups.where(F.col("copies") > 1).select("first.*", "content", "copies"))
+        copied = texts.join(broadcast_if_small(firsts), [*KEY, "content"]).drop(*KEY).distinct()
+        return model.entropies_as_only_copy(store(copied))
+
+
 def _families(measures: DataFrame) -> DataFrame:
     """For each `content` that has near copies, the size of its `family`: the distinct texts that share its passages."""
     with working_tables(measures.sparkSession, "passages") as store:
@@ -111,14 +127,16 @@ def _families(measures: DataFrame) -> DataFrame:
 
 
 def _bands(scored: DataFrame, limits: QualityLimits) -> DataFrame:
-    """Per language, the `lower` and `upper` log-perplexity. Rounding bounds the values that the quartiles tally."""
+    """Per language, the `lower`, `family_lower` and `upper` entropy. Rounding bounds what the quartiles tally."""
     distinct = scored.groupBy("language", "content", "family").agg(F.min(F.round("entropy", 3)).alias("entropy"))
     quartiles = F.percentile("entropy", [0.25, 0.5, 0.75], F.ceil(_FAMILY_WEIGHT / F.col("family")))
     first, median, third = quartiles[0], quartiles[1], quartiles[2]
     # Predictable texts that share no passages can still hold the first quartile, so the upper side bounds the width.
     width = F.least(third - first, 2 * (third - median))
     return distinct.groupBy("language").agg(
-        (limits.lower_share * (third - width)).alias("lower"), (third + limits.upper_fence * width).alias("upper")
+        (third - width - limits.lower_fence * width).alias("lower"),
+        (limits.lower_share * (third - width)).alias("family_lower"),
+        (third + limits.upper_fence * width).alias("upper"),
     )
 
 
