@@ -118,6 +118,20 @@ def test_articles_of_differently_built_sites(spark, request, large):
     assert_rows(extracted.select("url", "text"), [(url, article) for url, (_, article) in pages.items()])
 
 
+def test_a_host_keeps_the_templates_of_layouts_too_large_for_one_wrapper(spark):
+    def page(tag: str, number: int) -> tuple[str, str]:
+        names = ("".join(chr(ord("q") + int(digit)) for digit in str(place)) for place in range(600))
+        links = "".join(f'<{tag} class="{name}"><a href="/">x</a></{tag}>' for name in names)
+        title, body, notice = prose(number, 4), prose(100 + number, 40), prose(len(tag), 300)
+        markup = f"<nav>{links}</nav><div><h1>{title}</h1><p>{body}</p></div><div class=z{tag}><p>{notice}</p></div>"
+        return markup, f"{title}\n{body}"
+
+    pages = {f"https://large.example/{n}": page(tag, n) for n, tag in enumerate(["div", "section"] * 4)}
+    pages |= {f"https://small.example/{number}": site_page("bare", number) for number in range(15)}
+    extracted = extract_main_text(table(spark, PAGES, [(0, url, markup) for url, (markup, _) in pages.items()]))
+    assert_rows(extracted.select("url", "text"), [(url, article) for url, (_, article) in pages.items()])
+
+
 def test_odd_rows(spark):
     page, article = site_page("semantic", 3)
     lines = [prose(line, 20) for line in range(5000)]

@@ -10,7 +10,7 @@ from tillhouse.llm.html_tokens import FURNITURE, tag_of
 from tillhouse.llm.wrappers import TEXT, Pattern, matched_blocks
 
 # A text that never changes belongs to the template if this many pages, and this share of the site's, have it.
-_TEMPLATE_PAGES = 3
+TEMPLATE_PAGES = 3
 _TEMPLATE_SHARE = 0.25
 # The article lies within one part of an element if that part has this share of its prose, unless it stands beside
 # paragraphs with a share that is not minor.
@@ -28,7 +28,7 @@ _WITHIN_ARTICLES = _SUBHEADINGS | {TEXT, *"blockquote dl figure h1 ol p pre ul".
 def article_blocks(wrapper: Pattern) -> list[int]:
     """The sorted numbers of the article's blocks, given a wrapper that was aligned with the page at hand."""
     # The page at hand was counted twice: when the wrapper was inferred, and again when it was aligned with it.
-    page = _as_on_page(wrapper, 1 + max(_TEMPLATE_PAGES, _TEMPLATE_SHARE * wrapper.pages))
+    page = _as_on_page(wrapper, 1 + max(TEMPLATE_PAGES, _TEMPLATE_SHARE * wrapper.pages))
     bare = _without_furniture(page, _prose(page))
     region = _region(bare)
     texts = list(_content(region))

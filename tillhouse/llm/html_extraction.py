@@ -2,10 +2,11 @@
 
 Pages are read twice and, as long as the wrappers fit a broadcast, never shuffled. Each task first merges the pages of
 equal form. The forms are then aligned in many groups per host, and only those groups' wrappers meet in one task.
+A host whose forms do not fit one wrapper gets several, and its pages are read once more to tell which is theirs.
 """
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import groupby, islice
 from operator import itemgetter
@@ -15,44 +16,81 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays, wrappers
-from tillhouse.llm.article_slots import article_blocks
+from tillhouse.llm.article_slots import TEMPLATE_PAGES, article_blocks
 from tillhouse.llm.html_tokens import tokens
 from tillhouse.operators.joins import balanced_join
-from tillhouse.sources.scratch import stored
+from tillhouse.sources.scratch import stored, working_tables
 
 _BATCH_BYTES = 1 << 22
 _GROUPS_PER_HOST = 1024
 _WRAPPERS_PER_BATCH = 1000
-# A wrapper takes in no form that would grow it beyond this many nodes.
+# A wrapper takes in no form that would grow it beyond this many nodes, unless the two are so alike that
+# together they are at most this many times the size of the smaller. Any other form goes to a further wrapper.
 _LARGEST_WRAPPER = 2000
+_ALIKE_GROWTH = 1.25
+# A form is offered to this many of the wrappers last used before it starts one of its own.
+_OPEN_WRAPPERS = 16
 
 
 def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None) -> DataFrame:
     """For each row of `page_id`, `url` and `html`: the first two and `text`, the article without what surrounds it.
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined by line
-    feeds in page order. Without `host_wrappers`, they are inferred from these pages. Each page is aligned with its
-    host's wrapper, so whatever the wrapper lacks is judged on the page's own evidence and no page is cut short.
+    feeds in page order. Without `host_wrappers`, they are inferred from these pages. Each page is aligned with the
+    wrapper that holds its form, or with its host's main one if the form is new or its wrapper has too few pages to
+    show a template. Whatever the wrapper lacks is judged on the page's own evidence, so no page is cut short.
 
     A null or empty page gives an empty text. Pages with a null or hostless `url` count as one host. Pages of any length
     are read whole, each repeated row gets its text, other columns are ignored, and no rows give no rows.
     """
     host_wrappers = infer_wrappers(pages) if host_wrappers is None else host_wrappers
     hosted = pages.select("page_id", "url", _host(), _html())
-    paired = balanced_join(hosted, host_wrappers, ["host"], "left", left_id=["page_id", "url"])
+    paired = _with_wrappers(hosted, host_wrappers)
     return paired.mapInArrow(_extract, hosted.select("page_id", "url", F.col("html").alias("text")).schema)
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """The `wrapper` of each `host`, as a stored table. `wrappers.decode` turns one into a printable expression."""
+    """A stored table with each `form` of each `host`, its wrapper's number, `holder`, and that wrapper's `pages`.
+
+    A `wrapper` is in the row of the form that it is numbered after. `wrappers.decode` makes it a printable expression.
+    """
 
     def merged(rows: DataFrame, *keys: str) -> DataFrame:
         in_order = rows.repartition(*keys).sortWithinPartitions(*keys, "form")
-        return in_order.mapInArrow(partial(_align_forms, keys=keys), "host string, form long, wrapper binary")
+        schema = "host string, form long, wrapper binary, pages long, held array<long>"
+        return in_order.mapInArrow(partial(_align_forms, keys=keys), schema)
 
     forms = pages.select(_host(), _html()).mapInArrow(_forms, "host string, form long, wrapper binary")
-    groups = merged(forms.withColumn("group", F.col("form") % _GROUPS_PER_HOST), "host", "group")
-    return stored(merged(groups, "host").drop("form"), "wrappers")
+    with working_tables(pages.sparkSession, "wrapper-groups") as store:
+        groups = store(merged(forms.withColumn("group", F.col("form") % _GROUPS_PER_HOST), "host", "group"))
+        whole = store(merged(groups.select("host", "form", "wrapper"), "host"))
+        holders = whole.select("host", F.col("form").alias("holder"), "pages", F.explode("held").alias("group"))
+        members = groups.select("host", F.col("form").alias("group"), F.explode("held").alias("form"))
+        routes = members.join(holders.hint("merge"), ["host", "group"]).drop("group")
+        encoded = whole.select("host", "form", "wrapper").hint("merge")
+        return stored(routes.join(encoded, ["host", "form"], "left"), "wrappers")
+
+
+def _with_wrappers(hosted: DataFrame, host_wrappers: DataFrame) -> DataFrame:
+    """Add to each page the `wrapper` that it is to be aligned with; null if its host has none."""
+    beside = partial(balanced_join, how="left", left_id=["page_id", "url"])
+    held = host_wrappers.where(F.col("wrapper").isNotNull())
+    shows_template = F.col("pages") >= TEMPLATE_PAGES
+    main = F.max(F.struct("pages", "holder", "wrapper"))
+    is_divided = F.count_if(shows_template) > 1
+    choice = [F.when(is_divided, main["holder"]).alias("main"), F.when(~is_divided, main["wrapper"]).alias("wrapper")]
+    hosts = stored(held.groupBy("host").agg(*choice), "host-wrappers")
+    paired, divided = beside(hosted, hosts, ["host"]), hosts.where(F.col("main").isNotNull())
+    if divided.isEmpty():
+        return paired.drop("main")
+
+    routes = stored(host_wrappers.where(shows_template).join(divided, "host", "left_semi"), "wrapper-routes")
+    undecided = paired.where(F.col("main").isNotNull()).drop("wrapper")
+    formed = undecided.mapInArrow(_with_forms, undecided.withColumn("form", F.col("main")).schema)
+    routed = beside(formed, routes.select("host", "form", "holder"), ["host", "form"])
+    choices = routes.select("host", "holder", "wrapper").dropna()
+    chosen = beside(routed.withColumn("holder", F.coalesce("holder", "main")), choices, ["host", "holder"])
+    return paired.where(F.col("main").isNull()).drop("main").unionByName(chosen.drop("main", "form", "holder"))
 
 
 def _host() -> Column:
@@ -69,37 +107,61 @@ def _wrapper_rows(found: dict[tuple[str, int], wrappers.Pattern]) -> pa.RecordBa
     return pa.record_batch({"host": hosts, "form": forms, "wrapper": list(map(wrappers.encode, found.values()))})
 
 
+def _form_number(pattern: wrappers.Pattern) -> int:
+    return zlib.crc32(wrappers.form_of(pattern).encode())
+
+
+def _with_forms(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
+    for batch in arrays.bounded_by_bytes(batches, "html", _BATCH_BYTES):
+        forms = [_form_number(wrappers.page_pattern(tokens(page))[0]) for (page,) in arrays.rows_of([batch], "html")]
+        yield batch.append_column("form", pa.array(forms, pa.int64()))
+
+
 def _forms(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
     for batch in arrays.bounded_by_bytes(batches, "html", _BATCH_BYTES):
         found = {}
         for host, page in arrays.rows_of([batch], "host", "html"):
             pattern, _ = wrappers.page_pattern(tokens(page))
-            key = host, zlib.crc32(wrappers.form_of(pattern).encode())
+            key = host, _form_number(pattern)
             found[key] = wrappers.aligned(found[key], pattern) if key in found else pattern
         yield _wrapper_rows(found)
 
 
 def _align_forms(batches: arrays.Batches, keys: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
-    """Give one wrapper per value of the keys, under the number of its first form."""
+    """Give the wrappers of each value of the keys, each under the number of the first of the forms `held` in it."""
 
-    def each_group() -> Iterator[tuple[tuple[str, int], wrappers.Pattern]]:
+    def each_wrapper() -> Iterator[tuple[str, list[int], wrappers.Pattern]]:
         for (host, *_), rows in groupby(arrays.rows_of(batches, "form", "wrapper", *keys), lambda row: row[2:]):
             forms = (
                 (form, reduce(wrappers.aligned, (wrappers.decode(row[1]) for row in alike)))
                 for form, alike in groupby(rows, itemgetter(0))
             )
-            first, wrapper = next(forms)
-            yield (host, first), reduce(_generalized, map(itemgetter(1), forms), wrapper)
-
-    groups = each_group()
-    while found := dict(islice(groups, _WRAPPERS_PER_BATCH)):
-        yield _wrapper_rows(found)
-
-
-def _generalized(wrapper: wrappers.Pattern, form: wrappers.Pattern) -> wrappers.Pattern:
-    """Both aligned, or if that grows too large, whichever stands for more pages."""
-    both = wrappers.aligned(wrapper, form)
-    return both if wrappers.size_of(both) <= _LARGEST_WRAPPER else max(wrapper, form, key=lambda one: one.pages)
+            yield from ((host, held, wrapper) for held, wrapper in _generalized(forms))
+
+    pending = each_wrapper()
+    while found := list(islice(pending, _WRAPPERS_PER_BATCH)):
+        batch = _wrapper_rows({(host, held[0]): wrapper for host, held, wrapper in found})
+        batch = batch.append_column("pages", pa.array([wrapper.pages for _, _, wrapper in found]))
+        yield batch.append_column("held", pa.array([held for _, held, _ in found]))
+
+
+def _generalized(forms: Iterable[tuple[int, wrappers.Pattern]]) -> Iterator[tuple[list[int], wrappers.Pattern]]:
+    """Align every numbered form into exactly one wrapper, and give each wrapper with the numbers that it holds."""
+    recent = []
+    for number, form in forms:
+        for place, (held, wrapper) in enumerate(recent):
+            both = wrappers.aligned(wrapper, form)
+            size = wrappers.size_of(both)
+            if size <= _LARGEST_WRAPPER or size <= _ALIKE_GROWTH * min(map(wrappers.size_of, (wrapper, form))):
+                del recent[place]
+                break
+        else:
+            held, both = [], form
+        held.append(number)
+        recent.insert(0, (held, both))
+        if len(recent) > _OPEN_WRAPPERS:
+            yield recent.pop()
+    yield from recent
 
 
 def _extract(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
