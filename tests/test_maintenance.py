@@ -122,6 +122,27 @@ def test_the_saved_list_is_one_indented_array(spark, tmp_path, texts):
     assert_rows(read_saved_list(spark, str(tmp_path)), [(text,) * 4 for text in texts])
 
 
+def test_an_indented_list_is_read_in_splits(spark, tmp_path):
+    entries = [{"order_id": str(number), "description": ",\n  {]", "tags": [{}]} for number in range(300)]
+    path = tmp_path / "list.json"
+    path.write_text(json.dumps(entries, indent=2))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    try:
+        saved = read_saved_list(spark, str(path))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert_rows(saved, [(entry["order_id"], entry["description"], None, None) for entry in entries])
+    assert saved.select(F.spark_partition_id()).distinct().count() >= path.stat().st_size // 1000
+
+
+# These lists are made up for the test, and damaged where one entry meets the next.
+@pytest.mark.parametrize("text", ["[{},\n  {}", "[{}],\n  {}]", "[{},\n  {[{}]", "[{},\n  {}],\n  {", "[,\n  {}]"])
+def test_entries_that_make_up_no_array_are_an_error(spark, tmp_path, text):
+    (tmp_path / "list.json").write_text(text)
+    with pytest.raises((PySparkException, Py4JJavaError), match="no JSON array"):
+        read_saved_list(spark, str(tmp_path / "list.json"))
+
+
 # These damaged lists are made up for the test.
 @pytest.mark.parametrize("text", [None, "", '[{"order_id": "A"}', '[{"order_id": "A"}] x', "[1]", "<html>"])
 def test_a_missing_or_damaged_list_is_an_error(spark, tmp_path, text):

@@ -10,6 +10,8 @@ from tillhouse.sources.scratch import checkpointed
 from tillhouse.sources.tables import TABLE_SCHEMAS
 
 _FIELDS = TABLE_SCHEMAS["saved_orders"].fieldNames()
+# What stands between two entries of an indented list. No JSON string can hold it, as it has a line break.
+_BOUNDARY = ",\n  {"
 
 
 def write_saved_list(saved: DataFrame, location: str) -> None:
@@ -36,6 +38,7 @@ def read_saved_list(spark: SparkSession, location: str) -> DataFrame:
     """The entries of a list that is a JSON array of objects, or JSON Lines as `save_receipts` writes them.
 
     A list that is missing, blank or cannot be parsed is an error. Only a Spark job's finished output may be blank.
+    An array that is indented by two spaces is read in splits; one with another layout is parsed whole by one task.
     """
     text = F.col("value")
     first_line = spark.read.text(location).where(text.rlike(r"\S")).select(js.opens_array(text)).first()
@@ -43,9 +46,43 @@ def read_saved_list(spark: SparkSession, location: str) -> DataFrame:
         raise ValueError(f"{location} holds no list of orders")
     if first_line is None or not first_line[0]:
         return checkpointed(read_receipts(spark, location).select(*_FIELDS))
+    if (indented := _read_in_splits(spark, location)) is not None:
+        return indented
 
     files = js.with_json_items(spark.read.text(location, wholetext=True), "entries", text, fractions_as_text=True)
     is_list = F.forall("entries", lambda entry: js.is_object(entry))
     checked = F.when(is_list, F.col("entries")).otherwise(F.raise_error(f"{location} is no JSON array of objects"))
     entries = files.select(F.explode(checked).alias("entry")).hint("rebalance")
-    return checkpointed(entries.select(*(js.text_at(F.col("entry"), f"$.{name}").alias(name) for name in _FIELDS)))
+    return checkpointed(entries.select(*_fields(F.col("entry"))))
+
+
+def _read_in_splits(spark: SparkSession, location: str) -> DataFrame | None:
+    """The entries, if `_BOUNDARY` cuts every file into single objects that make up exactly one array; else None."""
+    text, entry = F.col("value"), F.get("entries", 0)
+    opens, closes = js.opens_array(text), F.btrim(text, F.lit(" \t\r\n")).endswith("]")
+    pieces = spark.read.text(location, lineSep=_BOUNDARY).select(
+        "_metadata.file_path",
+        "_metadata.file_size",
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        F.octet_length(text).alias("bytes"),
+        opens.alias("opens"),
+        closes.alias("closes"),
+        text,
+    )
+    first, last, place = F.col("opens"), F.col("closes"), F.col("place")
+    mended = F.concat(F.when(first, "").otherwise("[{"), text, F.when(last, "").otherwise("]"))
+    parsed = js.with_json_items(pieces, "entries", F.when(~(first & last), mended), fractions_as_text=True)
+    is_entry = (js.is_object(entry) & (F.size("entries") == 1)).alias("is_entry")
+    entries = checkpointed(parsed.select(*pieces.drop("value").columns, is_entry, *_fields(entry)))
+    is_array = (
+        F.every("is_entry")
+        & F.max(F.when(first, place)).eqNullSafe(F.min(place))
+        & F.min(F.when(last, place)).eqNullSafe(F.max(place))
+        & (F.sum("bytes") + (F.count("*") - 1) * len(_BOUNDARY) == F.max("file_size"))
+    )
+    files = entries.groupBy("file_path").agg(is_array.alias("is_array"))
+    return entries.select(*_FIELDS) if files.where(~F.col("is_array")).isEmpty() else None
+
+
+def _fields(entry: Column) -> list[Column]:
+    return [js.text_at(entry, f"$.{name}").alias(name) for name in _FIELDS]
