@@ -113,6 +113,13 @@ def test_a_small_update_does_not_shuffle_a_keyed_table(spark, tmp_path, plan):
     assert shuffles(text) == 0 and "BroadcastHashJoin" in text
 
 
+def test_a_step_too_small_to_be_divided_is_still_written_by_many_tasks(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), record(id=LONG), ["id"])
+    table.merge(spark.range(600_000).select(F.xxhash64("id").alias("id")))
+    sizes = [pq.ParquetFile(file).metadata.num_rows for file in tmp_path.rglob("*.parquet")]
+    assert sum(sizes) == table.read().distinct().count() == 600_000 and max(sizes) < 400_000
+
+
 def test_a_one_row_update_opens_one_part_of_a_large_table(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "ROWS_PER_PART", 100)
     table = KeyedTable(spark, str(tmp_path), record(id=LONG), ["id"])

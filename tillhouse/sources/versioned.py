@@ -115,7 +115,7 @@ class _SteppedTable:
                 divided = rows.withColumn(_PART, self._part(folder.parts)).hint("rebalance", _PART)
                 writer = divided.sortWithinPartitions(_PART, self.locator).write.partitionBy(_PART)
             else:
-                writer = rows.coalesce(1).sortWithinPartitions(self.locator).write
+                writer = rows.hint("rebalance", self.locator).sortWithinPartitions(self.locator).write
             writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._location(step))
         storage.write_note(self.spark, f"{self._manifest(step)}.new", json.dumps([*untouched, folder]))
         storage.move(self.spark, f"{self._manifest(step)}.new", self._manifest(step))
