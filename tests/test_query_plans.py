@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows, busiest_task_share
-from tests.support.rows import documents, order
+from tests.support.rows import documents, order, unit
 from tillhouse.analytics import queries as analytics
 from tillhouse.lake import queries as lake
 from tillhouse.lake import raw_files
 from tillhouse.lake.orders import current_orders
 from tillhouse.lake.silver import read_silver, rebuild_silver, to_silver
+from tillhouse.models.categories import impute_categories
+from tillhouse.models.queries import TRAINING_CUTOFF
 from tillhouse.operators.joins import repeat_rows
 from tillhouse.operators.periods import periods
 from tillhouse.operators.timeline import Timeline, before
@@ -81,6 +83,15 @@ def test_top_products_are_cut_down_before_they_meet_per_country(spark, data_dir,
     assert re.search(r"WindowGroupLimit .*Partial", plan(analytics.top_products_per_country(spark, data_dir)))
 
 
+def test_a_product_name_is_not_repeated_beside_each_of_its_words(spark, plan):
+    name = " ".join(f"word{number}" for number in range(2000))
+    silver = to_silver(documents(spark, order(purchase_units=[unit(product=name)])))
+    predicted = impute_categories(silver, TRAINING_CUTOFF)
+    carried = re.findall(r"Generate .*, \[(.*?)\], false, \[clue", plan(predicted))
+    assert carried and not any("product_name" in columns for columns in carried)
+    assert_rows(predicted, [(name, 0, "Home")])
+
+
 def test_chained_scans_of_a_timeline_share_one_shuffle(spark, plan):
     rows = spark.range(10).select(F.col("id").alias("key"), F.lit(0).alias("time"), "id", F.lit("a").alias("value"))
     assert shuffles(plan(periods(rows, ["key"], "time", "id", ["value"]))) == 1

@@ -28,10 +28,13 @@ def impute_categories(silver: DataFrame, cutoff: date) -> DataFrame:
     commonest = training.groupBy("category").agg(F.sum("units").alias("units")).agg(_best("units")).first()[0]
 
     names = sales.groupBy("product_name").agg(F.sum("units_missing").alias("units_missing"))
-    clues = names.withColumn("clue", F.explode(_clues("product_name")))
-    matched = balanced_join(clues, checkpointed(decision_list(training)), ["clue"], "left", left_id=["product_name"])
+    # A number stands in for the name, which repeated beside each of its words would cost the square of its length.
+    names = checkpointed(names.withColumn("name_no", F.monotonically_increasing_id()))
+    clues = names.select("name_no", F.explode(_clues("product_name")).alias("clue"))
+    matched = balanced_join(clues, checkpointed(decision_list(training)), ["clue"], "left", left_id=["name_no"])
     prediction = F.coalesce(_best("reliability"), F.lit(commonest).cast("string"))
-    return matched.groupBy("product_name", "units_missing").agg(prediction.alias("predicted_category"))
+    predicted = matched.groupBy("name_no").agg(prediction.alias("predicted_category"))
+    return names.join(predicted.hint("merge"), "name_no").drop("name_no")
 
 
 def decision_list(training: DataFrame) -> DataFrame:
