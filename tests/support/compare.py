@@ -47,6 +47,24 @@ def busiest_task_share(rows: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+def shuffled_bytes(rows: DataFrame) -> int:
+    """Compute the rows, and add up the uncompressed size of all that their plan shuffled."""
+
+    def below(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind == "InMemoryTableScanExec":
+            return below(node.relation().cachedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        own = node.metrics().apply("dataSize").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(below(node.children().apply(number)) for number in range(node.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def _plain(value):
     if isinstance(value, datetime):
         return value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)

@@ -7,9 +7,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_rows, busiest_task_share, run_sql, tuples
+from tests.support.compare import assert_rows, busiest_task_share, run_sql, shuffled_bytes, tuples
 from tests.support.rows import arrow_table, documents, order, stamped, unit, utc
 from tillhouse.lake.silver import rebuild_silver
+from tillhouse.operators import sieve
 from tillhouse.sources.tables import TABLE_SCHEMAS, read_documents
 from tillhouse.sources.versioned import KeyedTable
 from tillhouse.streaming import fetch_match, ingest, sessions, status_totals, summaries
@@ -122,6 +123,29 @@ def test_deduplication_keeps_one_set_of_keys_on_disk_without_changing_the_sessio
     assert sum(pq.read_metadata(file).num_rows for file in (tmp_path / "table/_seen").rglob("*.parquet")) == 2
 
 
+def test_deduplication_does_not_shuffle_documents_without_copies(inbox, drain, monkeypatch):
+    append_once, shuffled = ingest.append_once, []
+
+    def measured_append(rows, *place):
+        shuffled.append(shuffled_bytes(rows))
+        append_once(rows, *place)
+
+    monkeypatch.setattr(ingest, "append_once", measured_append)
+    orders = [order(str(number), purchase_units=[unit(product="x" * 10_000)]) for number in range(1, 201)]
+    inbox.send(*orders, orders[0])
+    assert_rows(drain(ingest.append_distinct_states).select("id", "doc_no"), [(str(n), n) for n in range(1, 201)])
+    assert 10_000 < sum(shuffled) < 200_000
+
+
+def test_states_with_equal_hashes_or_arrival_numbers_stay_apart(inbox, drain, monkeypatch):
+    monkeypatch.setattr(sieve, "SIEVE_WORDS", 1)
+    # Spark's hash skips nulls, so each pair of these states has one hash.
+    first, second = ([(str(number), *state) for number in range(40)] for state in [("x", None), (None, "x")])
+    for states in (first + first[:10], second + first[20:] + second[:5]):
+        inbox.send(*(order(order_id, status, updated=time, doc_no=1) for order_id, status, time in states))
+    assert_rows(drain(ingest.append_distinct_states).select(*ingest.STATE_KEY), first + second)
+
+
 def test_the_matches_of_a_hot_order_are_made_by_many_tasks(spark, tmp_path):
     stamps = {"order_id": F.lit("hot"), "lake_status": F.lit("A"), "api_status": F.lit("A")}
     stamps |= dict.fromkeys(["updated_at", "fetched_at"], F.lit(utc(2024, 3, 1)))

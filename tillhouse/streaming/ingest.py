@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import non_empty
 from tillhouse.lake.silver import append_silver, is_silver_folder, read_silver, to_silver
+from tillhouse.operators.sieve import sieve
 from tillhouse.sources.partitioned import append_once
-from tillhouse.sources.scratch import cached
-from tillhouse.sources.versioned import AppendLog, key_join
+from tillhouse.sources.scratch import working_tables
+from tillhouse.sources.versioned import AppendLog
 from tillhouse.streaming.runtime import StreamRun
 
 # Documents that agree in these fields, as written, are copies of one state of an order.
@@ -29,16 +30,37 @@ def append_to_silver(documents: DataFrame, silver: str, run: StreamRun) -> DataF
 def append_distinct_states(documents: DataFrame, location: str, run: StreamRun) -> DataFrame:
     """Append one whole document per state of an order, however far apart its copies come, and return the table.
 
-    Each task first reduces its own copies, so a document that is resent very often makes no hot key. The states
-    passed so far are kept as one narrow table.
+    The states passed so far are kept as one narrow table. Copies are found from the keys alone, and the documents
+    that certainly have none go to the table without a shuffle. Each task first reduces its own copies, so a document
+    that is resent very often makes no hot key.
     """
     spark = documents.sparkSession
     seen = AppendLog(spark, f"{location}/_seen", documents.select(*STATE_KEY).schema)
 
     def append(arrived: DataFrame, batch: int) -> None:
-        with cached(arrived.groupBy(*STATE_KEY).agg(F.min_by(F.struct("*"), "doc_no").alias("document"))) as states:
-            unseen = key_join(states, seen.write_unseen(batch, states), "left_semi")
-            append_once(unseen.select("document.*"), location, str(batch))
+        state_hash = F.xxhash64(*STATE_KEY).alias("state_hash")
+        unseen = seen.write_unseen(batch, arrived).select(*STATE_KEY, state_hash)
+        offered = arrived.select(*STATE_KEY, state_hash, F.struct("*").alias("document"))
+        with working_tables(arrived.sparkSession, "copies") as store:
+            copied = store(_hashes_with_copies(offered, unseen))
+            doubtful, single = sieve(offered, copied, ["state_hash"])
+            firsts = _first_documents(doubtful, sieve(unseen, copied, ["state_hash"])[0])
+            append_once(single.select("document.*").union(firsts), location, str(batch))
 
     run.execute(documents.where(non_empty("id")).writeStream.foreachBatch(append), location)
     return spark.read.schema(documents.schema).parquet(location)
+
+
+def _hashes_with_copies(offered: DataFrame, unseen: DataFrame) -> DataFrame:
+    """Each `state_hash` with more documents than new states. Under any other, each document is a new state."""
+    tallies = offered.select("state_hash", F.lit(1).alias("surplus")).union(unseen.select("state_hash", F.lit(-1)))
+    return tallies.groupBy("state_hash").agg(F.sum("surplus").alias("surplus")).where(F.col("surplus") > 0)
+
+
+def _first_documents(offered: DataFrame, unseen: DataFrame) -> DataFrame:
+    """The first document of each unseen state. Grouping both together takes one shuffle, where a join would add one."""
+    both = offered.unionByName(unseen.withColumn("is_unseen", F.lit(True)), allowMissingColumns=True)
+    states = both.groupBy(*STATE_KEY).agg(
+        F.min_by("document", "document.doc_no").alias("document"), F.bool_or("is_unseen").alias("is_unseen")
+    )
+    return states.where("is_unseen").select("document.*")
