@@ -194,6 +194,24 @@ def test_an_order_is_unusual_only_for_its_own_payer(spark):
     assert [row[3] for row in rows] == sorted((row[3] for row in rows), reverse=True) and rows[-1][3] == 0
 
 
+def test_only_payers_that_span_slices_are_joined_with_their_habits(spark, monkeypatch):
+    balanced_join, joined = anomalies.balanced_join, set()
+
+    def watched_join(left, right, *arguments, **options):
+        joined.update(tuples(right.select("payer_id")))
+        return balanced_join(left, right, *arguments, **options)
+
+    monkeypatch.setattr(anomalies, "balanced_join", watched_join)
+    cards = {"busy": 600, "": 5, None: 5} | {f"payer {number}": 1 + number % 4 for number in range(100)}
+    orders, expected = [], []
+    for who, times in cards.items():
+        for number, method in enumerate(["Wire", "", None, *["Card"] * times]):
+            orders.append(order(f"{who} {number}", payer=payer(who), purchase_units=[unit(method=method)]))
+            expected.append((f"{who} {number}", round(np.log(times), 2) if who and method == "Wire" else 0))
+    assert_rows(anomalies.score_orders(documents(spark, *orders)).select("order_id", "method_surprise"), expected)
+    assert ("busy",) in joined and len(joined) < 8
+
+
 def test_planted_orders_rank_in_the_top_percent_and_bad_amounts_do_not(spark, data_dir):
     def habit(order_id, who, day, value="10", time="12:00:00", method="Rare", units=1):
         created = f"{date(2024, 1, 1) + timedelta(day)}T{time}"

@@ -17,7 +17,7 @@ from tillhouse.lake.orders import current_orders
 from tillhouse.operators.joins import balanced_join, broadcast_if_small
 from tillhouse.operators.timeline import Timeline, after, before, overall
 from tillhouse.schemas import MONEY
-from tillhouse.sources.scratch import checkpointed
+from tillhouse.sources.scratch import checkpointed, stored
 
 # All payers' habits count as much as this many of the payer's own orders.
 PRIOR_ORDERS = 3
@@ -38,15 +38,16 @@ def score_orders(documents: DataFrame) -> DataFrame:
     An amount of zero or less is a fault in the data rather than a sign of fraud. It sets `has_bad_amount` and is
     otherwise taken as missing.
     """
-    orders = checkpointed(_with_payer_habits(_traits(documents)))
+    orders = stored(_with_payer_habits(_traits(documents)), "payer-habits")
     moments = (F.array(F.avg(trait), F.avg(F.pow(trait, 2))).alias(trait) for trait in _MAGNITUDES)
     everyone = orders.agg(*moments).first()
     compared = orders
     for trait in _CHOICES:
-        compared = balanced_join(compared, _novelties(orders, trait), ["payer_id", trait], "left", left_id=["order_id"])
+        across_slices = _novelties(orders.where("is_split"), trait)
+        compared = balanced_join(compared, across_slices, ["payer_id", trait], "left", left_id=["order_id"])
 
     def novelty(trait: str) -> Column:
-        return F.coalesce(f"{trait}_novelty", F.lit(0.0))
+        return F.coalesce(f"{trait}_slice_novelty", f"{trait}_novelty", F.lit(0.0))
 
     reasons = {
         "amount": _magnitude_surprise("log_amount", *everyone["log_amount"]),
@@ -62,7 +63,7 @@ def score_orders(documents: DataFrame) -> DataFrame:
         F.coalesce(F.col("amount") <= 0, F.lit(False)).alias("has_bad_amount"),
         *(F.round(value, 2).alias(f"{reason}_surprise") for reason, value in reasons.items()),
     )
-    return _ranked(checkpointed(surprised), list(reasons))
+    return _ranked(stored(surprised, "surprises"), list(reasons))
 
 
 def _traits(documents: DataFrame) -> DataFrame:
@@ -83,14 +84,29 @@ def _traits(documents: DataFrame) -> DataFrame:
 
 
 def _with_payer_habits(traits: DataFrame) -> DataFrame:
-    """Add the log gaps to the payer's neighbouring orders, their `usual_gap`, and their sums of each magnitude."""
+    """Add the log gaps to the payer's neighbouring orders, their `usual_gap`, sums of magnitudes and novelties."""
     second, gap = F.unix_seconds("created_at"), F.log1p(F.unix_seconds("created_at") - F.col("earlier"))
     sums = {f"{trait}_sum{power}": overall("sum", F.pow(trait, power)) for trait in _MAGNITUDES for power in range(3)}
     timeline = Timeline.of(traits, ["payer_id", "guest"], ["created_at", "order_id"])
     linked = timeline.scan(earlier=before("max", second), later=after("min", second), **sums)
-    paced = linked.scan(gaps=overall("sum", gap.isNotNull().cast("int")), gap_sum=overall("sum", gap)).rows
+    paced = linked.scan(gaps=overall("sum", gap.isNotNull().cast("int")), gap_sum=overall("sum", gap))
     usual = (F.col("gap_sum") + PRIOR_ORDERS * _PRIOR_LOG_GAP) / (F.col("gaps") + PRIOR_ORDERS)
-    return paced.withColumns({"gap_before": gap, "gap_after": F.log1p(F.col("later") - second), "usual_gap": usual})
+    gaps = {"gap_before": gap, "gap_after": F.log1p(F.col("later") - second), "usual_gap": usual}
+    return _with_slice_novelties(paced).withColumns(gaps).drop("earlier", "later", "gaps", "gap_sum")
+
+
+def _with_slice_novelties(orders: Timeline) -> DataFrame:
+    """Add each choice's novelty where all the payer's orders lie in one slice. The few others are marked `is_split`."""
+    tallies, novelties, payer = {}, {"is_split": orders.is_split}, orders.within_slice()
+    for trait in _CHOICES:
+        alike = orders.within_slice(trait).orderBy(trait)
+        is_counted = non_empty("payer_id") & non_empty(trait) & ~orders.is_split
+        tallies[f"{trait}_uses"] = F.when(is_counted, F.count("*").over(alike))
+        tallies[f"{trait}_opens"] = is_counted & (F.row_number().over(alike) == 1)
+        uses = F.col(f"{trait}_uses")
+        novelty = _novelty(uses, F.count(uses).over(payer), F.count_if(f"{trait}_opens").over(payer))
+        novelties[f"{trait}_slice_novelty"] = F.when(novelty > 0, novelty)
+    return orders.with_columns(tallies).with_columns(novelties).rows.drop(*tallies)
 
 
 def _magnitude_surprise(trait: str, common_mean: float | None, common_square: float | None) -> Column:
@@ -107,10 +123,14 @@ def _novelties(orders: DataFrame, trait: str) -> DataFrame:
     uses = checkpointed(orders.where(non_empty("payer_id") & non_empty(trait)).groupBy("payer_id", trait).count())
     habits = uses.groupBy("payer_id").agg(F.sum("count").alias("total"), F.count("*").alias("values"))
     varied = balanced_join(uses, checkpointed(habits.where(F.col("values") > 1)), ["payer_id"], left_id=[trait])
-    novelty = F.log(F.try_divide(F.col("total") - F.col("count"), (F.col("values") - 1) * F.col("count")))
+    novelty = _novelty(F.col("count"), F.col("total"), F.col("values"))
     return checkpointed(varied.where(novelty > 0).select("payer_id", trait, novelty.alias(f"{trait}_novelty")))
 
 
+def _novelty(uses: Column, total: Column, values: Column) -> Column:
+    return F.log(F.try_divide(total - uses, (values - 1) * uses))
+
+
 def _haste(gap: str) -> Column:
     """The log of how many times shorter a gap is than the payer's usual one; zero for a longer one."""
     return F.greatest(F.col("usual_gap") - F.col(gap), F.lit(0.0))

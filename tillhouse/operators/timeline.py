@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.session import shuffle_partitions
@@ -112,6 +112,19 @@ class Timeline:
         """The rows with the columns added so far."""
         return self.sliced.drop(_SLICE, _KEY_HASH)
 
+    @property
+    def is_split(self) -> Column:
+        """Whether a row's key may cross a cut. All rows of any other key lie in one slice."""
+        return F.col(_KEY_HASH).isin(*self.split_key_hashes)
+
+    def within_slice(self, *also_by: str) -> WindowSpec:
+        """A window over a key's rows in one slice that agree in `also_by`. After a scan it needs no shuffle."""
+        return Window.partitionBy(*self.keys, _SLICE, *also_by)
+
+    def with_columns(self, columns: dict[str, Column]) -> Timeline:
+        """Add columns, which may use `is_split` and `within_slice`."""
+        return replace(self, sliced=self.sliced.withColumns(columns))
+
     def previous(self, *columns: str | Column) -> Scan:
         """A struct of the order columns and `columns` of the row just before; null for a key's first row."""
         return before("max", F.struct(*self.order, *columns))
@@ -149,7 +162,7 @@ class Timeline:
 
         Only a slice's first and last key can be split, so this has at most two rows per slice.
         """
-        split_rows = self.sliced.where(F.col(_KEY_HASH).isin(*self.split_key_hashes))
+        split_rows = self.sliced.where(self.is_split)
         totals = split_rows.groupBy(_SLICE, *self.keys).agg(
             *[scan.total().alias(name) for name, scan in scans.items()]
         )
