@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows, tuples
 from tests.support.rows import documents, frame, order, payer, unit, utc
+from tillhouse.commands import check_storage
 from tillhouse.lake import bronze, gold, raw_files
 from tillhouse.lake.incremental import CurrentOrders, IncrementalSummary, SplitUploadError, refresh_gold
 from tillhouse.lake.silver import SilverLoad, read_silver, rebuild_silver, to_silver
@@ -62,6 +63,20 @@ def test_landing_caps_files_and_a_rerun_replaces_only_its_batch(spark, tmp_path)
     assert_rows(bronze.read_landed(spark, str(tmp_path)).groupBy("batch_id").count(), [("one", 5), ("two", 1)])
 
 
+def test_a_large_landing_is_compressed_and_every_reader_still_sees_it(spark, tmp_path):
+    landing, silver, findings = (str(tmp_path / name) for name in ("bronze", "silver", "findings"))
+    large = documents(spark, *[order(f"é\n{number}") for number in range(10_001)])
+    small = documents(spark, order(batch_id="run-2"))
+    assert [bronze.land_documents(received, landing) for received in (large, small, large)] == [10_001, 1, 10_001]
+    assert sum(path.stat().st_size for path in files_under(tmp_path, "part-*")) < 500_000
+
+    assert_rows(bronze.read_landed(spark, landing).select(*DOCUMENT.fieldNames()), large.union(small))
+    assert_rows(bronze.landed_files(spark, landing).agg(F.sum(F.json_array_length("content"))), [(10_002,)])
+    rebuild_silver(small, silver)
+    assert check_storage(spark, landing, silver, silver, findings)
+    assert spark.read.parquet(f"{findings}/manifest").where("layer = 'bronze'").count() == 2
+
+
 def test_scattered_documents_land_in_one_file_per_batch(spark, tmp_path):
     received = documents(spark, *[order(batch_id=f"run-{number % 5}") for number in range(200)])
     bronze.land_documents(received.repartition(16), str(tmp_path))

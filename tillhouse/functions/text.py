@@ -19,6 +19,11 @@ def one_of(text: str | Column, allowed: Sequence[str]) -> Column:
     return text.isNotNull() & text.isin(*allowed)
 
 
+def ends_with_any(text: str | Column, suffixes: Sequence[str]) -> Column:
+    """True if the text ends in one of the suffixes."""
+    return F.array_contains(F.array(*(F.endswith(text, F.lit(suffix)) for suffix in suffixes)), True)
+
+
 def folded(text: str | Column) -> Column:
     """The text without surrounding spaces and with ASCII letters, and only those, in lower case."""
     return F.translate(F.trim(text), ascii_uppercase, ascii_lowercase)

@@ -15,6 +15,9 @@ from tillhouse.sources.folders import read_json_files
 log = logging.getLogger(__name__)
 
 DOCUMENTS_PER_FILE = 10_000
+# A landing of more documents than this is compressed. A smaller one would save little, and stays readable by eye.
+MOST_PLAIN_DOCUMENTS = 10_000
+LANDED_SUFFIXES = (".json", ".json.gz")
 SAMPLE_SIZE = 100
 
 _FOLDERS = record(year=TEXT, month=TEXT, batch=TEXT)
@@ -38,7 +41,7 @@ def land_documents(documents: DataFrame, bronze: str, documents_per_file: int =
 
     Only the folders of the batches at hand are replaced, so landing a batch again is harmless. The documents are
     rebalanced by folder, so a small batch becomes one file however the input is spread, and a large one is written
-    by many tasks.
+    by many tasks. JSON repeats every key in every line, so the files of a large landing are gzipped.
     """
     upload_day = utc_date("ingested_at")
     folders = {
@@ -48,6 +51,7 @@ def land_documents(documents: DataFrame, bronze: str, documents_per_file: int =
     }
     filed, landed = documents.select(*DOCUMENT.fieldNames()).withColumns(folders), Observation()
     spark, root = documents.sparkSession, transactions_folder(bronze)
+    codec = "gzip" if documents.limit(MOST_PLAIN_DOCUMENTS + 1).count() > MOST_PLAIN_DOCUMENTS else "none"
     counted = filed.hint("rebalance", *folders).observe(landed, F.count("*").alias("documents"))
     writer = counted.write.options(maxRecordsPerFile=documents_per_file, **_JSON_OPTIONS).partitionBy(*folders)
     if storage.exists(spark, root):
@@ -55,7 +59,7 @@ def land_documents(documents: DataFrame, bronze: str, documents_per_file: int =
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     # Small batches cost by the file rather than by the byte, so even little data is worth spreading over all cores.
     with default_settings(spark, USE_ALL_CORES):
-        writer.json(root)
+        writer.json(root, compression=codec)
     log.info("Landed %d documents at %s", landed.get["documents"], bronze)
     return landed.get["documents"]
 
@@ -83,7 +87,7 @@ def landed_files(spark: SparkSession, bronze: str) -> DataFrame:
     """The landed files with their lines joined into JSON arrays, the form that the checks on raw files take."""
     lines = F.replace(F.btrim("content", F.lit("\n")), F.lit("\n"), F.lit(","))
     as_array = F.when(F.col("content") != "", F.concat(F.lit("["), lines, F.lit("]"))).otherwise("")
-    return read_json_files(spark, bronze).withColumn("content", as_array)
+    return read_json_files(spark, bronze, LANDED_SUFFIXES).withColumn("content", as_array)
 
 
 def landing_inventory(landed: DataFrame) -> DataFrame:

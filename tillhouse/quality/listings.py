@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import names_that_apply
+from tillhouse.functions.text import ends_with_any, names_that_apply
 from tillhouse.lake.gold import GOLD_TABLES
 from tillhouse.operators.joins import with_group_aggregate
 
@@ -13,19 +13,23 @@ DATA_SUFFIXES = {"bronze": ".json", "silver": ".parquet", "gold": ".parquet"}
 _WRITE_ID = r"\Apart-[0-9]{5}-([0-9a-f-]{36})"
 
 
-def is_data_file(*layers: str) -> Column:
-    """Whether a listing entry is a data file of one of the layers, not a folder, marker or temporary file."""
+def is_data_file(*layers: str, or_gzipped: bool = False) -> Column:
+    """Whether a listing entry is a data file of one of the layers, not a folder, marker or temporary file.
+
+    `or_gzipped` also takes such files with `.gz` added, as a large landing writes them.
+    """
     matches = F.lit(False)
     for layer in layers:
-        matches |= (F.col("layer") == layer) & F.col("path").endswith(DATA_SUFFIXES[layer])
+        suffixes = [DATA_SUFFIXES[layer], f"{DATA_SUFFIXES[layer]}.gz"] if or_gzipped else [DATA_SUFFIXES[layer]]
+        matches |= (F.col("layer") == layer) & ends_with_any("path", suffixes)
     return matches & ~F.col("is_directory")
 
 
-def layer_manifest(listings: DataFrame) -> DataFrame:
+def layer_manifest(listings: DataFrame, *, or_gzipped: bool = False) -> DataFrame:
     """The number, size and last change of the data files in each folder of each layer."""
     folder = F.regexp_extract("path", r"(?s)\A(.*)/", 1).alias("folder")
     return (
-        listings.where(is_data_file(*DATA_SUFFIXES))
+        listings.where(is_data_file(*DATA_SUFFIXES, or_gzipped=or_gzipped))
         .groupBy("listing_id", "layer", folder)
         .agg(
             F.count("*").alias("files"),
@@ -36,13 +40,14 @@ def layer_manifest(listings: DataFrame) -> DataFrame:
     )
 
 
-def check_listings(listings: DataFrame) -> DataFrame:
+def check_listings(listings: DataFrame, *, or_gzipped: bool = False) -> DataFrame:
     """Per listing: missing layers, missing Gold tables and empty Bronze files. Only a missing layer stops a run."""
     tables = [table.name for table in GOLD_TABLES]
+    is_data = {layer: is_data_file(layer, or_gzipped=or_gzipped) for layer in DATA_SUFFIXES}
     counts = listings.groupBy("listing_id").agg(
-        *[F.count_if(is_data_file(layer)).alias(f"{layer}_files") for layer in DATA_SUFFIXES],
-        F.count_if(is_data_file("bronze") & (F.col("content_length") == 0)).alias("empty_bronze_files"),
-        *[F.count_if(is_data_file("gold") & F.col("path").contains(table)).alias(table) for table in tables],
+        *[F.count_if(is_data[layer]).alias(f"{layer}_files") for layer in DATA_SUFFIXES],
+        F.count_if(is_data["bronze"] & (F.col("content_length") == 0)).alias("empty_bronze_files"),
+        *[F.count_if(is_data["gold"] & F.col("path").contains(table)).alias(table) for table in tables],
     )
     missing_layers = [F.col(f"{layer}_files") == 0 for layer in DATA_SUFFIXES]
     missing_tables = {table: F.col(table) == 0 for table in tables}

@@ -4,7 +4,7 @@ Spark's own readers skip empty files and names that begin with a dot or an under
 machine. Here the tasks list and read for themselves, through Arrow's file systems, and see everything.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import reduce
 from urllib.parse import quote
 
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tillhouse.functions.text import ends_with_any
 from tillhouse.schemas import FLAG, INSTANT, LONG, TEXT, record
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources import storage
@@ -58,17 +59,17 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return files
 
 
-def read_json_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `path`, `uploaded_at` and `content` of every file under a folder whose name ends in `.json`."""
+def read_json_files(spark: SparkSession, folder: str, suffixes: Sequence[str] = (".json",)) -> DataFrame:
+    """The `path`, `uploaded_at` and `content`, unpacked if need be, of each file under a folder with such a suffix."""
     open_folder = _opener(spark, folder)
 
     def with_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system = open_folder()
         for file in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
-            with file_system.open_input_file(file["path"][0].as_py()) as stream:
+            with file_system.open_input_stream(file["path"][0].as_py()) as stream:
                 yield file.append_column("content", pa.array([stream.read()], pa.binary()))
 
-    names = list_files(spark, folder).where(F.col("path").endswith(".json")).select("path", "modified_at")
+    names = list_files(spark, folder).where(ends_with_any("path", suffixes)).select("path", "modified_at")
     dealt = names.repartition(shuffle_partitions(spark), "path")
     files = dealt.mapInArrow(with_contents, "path string, modified_at timestamp, content binary")
     return files.select("path", F.col("modified_at").alias("uploaded_at"), F.col("content").cast("string"))

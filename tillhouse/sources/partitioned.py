@@ -24,7 +24,8 @@ def replace_partitions(rows: DataFrame, location: str, column: str) -> int:
     spark, written = rows.sparkSession, Observation()
     values = F.collect_set(F.coalesce(column, F.lit(NULL_PARTITION)))
     counted = rows.observe(written, F.count("*").alias("rows"), values.alias("values"))
-    counted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(location)
+    writer = counted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column)
+    writer.parquet(location, compression="zstd")
 
     current = {f"{column}={value}" for value in written.get["values"]}
     retired = f"{location.rstrip('/')}.retired/{uuid.uuid4().hex}"
