@@ -9,11 +9,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_matches_sql, assert_rows, run_sql, tuples
+from tests.support.compare import assert_matches_sql, assert_rows, run_sql, shuffled_bytes, tuples
 from tests.support.rows import documents, frame, order, payer, unit, utc
 from tillhouse.lake import erasure
 from tillhouse.lake.bronze import land_documents, read_landed
 from tillhouse.lake.silver import read_silver, rebuild_silver, to_silver
+from tillhouse.operators import joins
 from tillhouse.plain_sql import statement
 from tillhouse.plans.queries import raw_folder_refresh
 from tillhouse.reporting.closes import ClosedBooks
@@ -53,6 +54,27 @@ def test_a_stopped_erasure_is_completed_and_leaves_no_copy(spark, layers, tmp_pa
     assert [file for file in tmp_path.rglob("*") if file.is_file() and b"gone" in file.read_bytes()] == []
 
 
+def test_erasure_among_many_payers_joins_only_the_due_documents_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    overwrite, shuffled = erasure.overwrite, []
+
+    def measured_overwrite(rows, location):
+        shuffled.append(shuffled_bytes(rows))
+        return overwrite(rows, location)
+
+    monkeypatch.setattr(erasure, "overwrite", measured_overwrite)
+    bronze, silver, basket = str(tmp_path / "bronze"), str(tmp_path / "silver"), [unit(product="x" * 10_000)]
+    early = [order(f"early {n}", payer=payer(f"P{n}"), purchase_units=basket, doc_no=n // 2) for n in range(200)]
+    late = [order("late", payer=payer(f"P{n}"), batch_id="run-2", ingested_at=utc(2024, 8, 1)) for n in range(1, 200)]
+    land_documents(documents(spark, *early, *late), bronze)
+    rebuild_silver(read_landed(spark, bronze), silver)
+
+    assert erasure.erase_inactive_payers(spark, bronze, silver, utc(2024, 7, 1)) == erasure.Erasure(1, 1)
+    kept = [(document["id"], document["payer"]["payer_id"]) for document in early[1:] + late]
+    assert_rows(read_silver(spark, silver).select("order_id", "payer_id"), [("early 0", None), *kept])
+    assert 10_000 < sum(shuffled) < 200_000
+
+
 def test_erasure_refuses_a_silver_with_rows_from_elsewhere(spark, layers):
     rebuild_silver(documents(spark, *[order()] * 9), layers[1])
     with pytest.raises(ValueError, match="rebuilding it would change them"):

@@ -11,6 +11,7 @@ from tillhouse.functions.text import non_empty
 from tillhouse.lake.bronze import land_documents, read_landed
 from tillhouse.lake.silver import read_silver, rebuild_silver, to_silver
 from tillhouse.operators.joins import balanced_join
+from tillhouse.operators.sieve import sieve
 from tillhouse.schemas import DOCUMENT
 from tillhouse.sources import storage
 from tillhouse.sources.scratch import working_tables
@@ -59,7 +60,10 @@ def erase_inactive_payers(spark: SparkSession, bronze: str, silver: str, cutoff:
 
 
 def _store_erased_batches(documents: DataFrame, cutoff: datetime, location: str) -> DataFrame:
-    """Store every document of the batches with something to erase. The working tables list only active payers."""
+    """Store every document of the batches with something to erase. The working tables name only active payers.
+
+    The due documents are found from a few narrow columns, so that hardly any others are joined with the payers whole.
+    """
     owned, is_old = documents.withColumn("payer_id", F.col("payer.payer_id")), F.col("ingested_at") < cutoff
     has_data = F.coalesce(*(f"payer.{field}" for field in PERSONAL_FIELDS)).isNotNull()
     blank = F.col("payer")
@@ -67,9 +71,16 @@ def _store_erased_batches(documents: DataFrame, cutoff: datetime, location: str)
         blank = blank.withField(field, F.lit(None).cast("string"))
     with working_tables(documents.sparkSession, "erasure") as store:
         active = owned.where(non_empty("payer_id") & ~is_old).select("payer_id", F.lit(True).alias("is_active"))
-        known = balanced_join(owned, store(active.distinct()), ["payer_id"], "left", left_id=["doc_no"])
-        marked = known.withColumn("is_erased", is_old & F.col("is_active").isNull() & has_data)
-        batches = store(marked.where("is_erased").select("batch_id").distinct())
-        touched = balanced_join(marked, batches, ["batch_id"], left_id=["doc_no"])
-        cleared = touched.withColumn("payer", F.when(F.col("is_erased"), blank).otherwise(F.col("payer")))
-        return overwrite(cleared.select(*DOCUMENT.fieldNames(), "is_erased"), location)
+        active = store(active.distinct())
+
+        def marked(rows: DataFrame) -> DataFrame:
+            known = balanced_join(rows, active, ["payer_id"], "left", left_id=["doc_no"])
+            return known.withColumn("is_erased", F.col("has_old_data") & F.col("is_active").isNull())
+
+        owned = owned.withColumn("has_old_data", is_old & has_data)
+        due = store(marked(owned.where("has_old_data")).where("is_erased").select("batch_id", "doc_no"))
+        touched = balanced_join(owned, store(due.select("batch_id").distinct()), ["batch_id"], left_id=["doc_no"])
+        candidates, others = sieve(touched, due, ["batch_id", "doc_no"])
+        cleared = marked(candidates).withColumn("payer", F.when(F.col("is_erased"), blank).otherwise(F.col("payer")))
+        fields = DOCUMENT.fieldNames()
+        return overwrite(cleared.select(*fields, "is_erased").union(others.select(*fields, F.lit(False))), location)
