@@ -9,7 +9,7 @@ import pytest
 from tests.llm.corpora import odd_documents, prose, stored_rows, table, with_clashing_columns
 from tests.support.compare import assert_rows, tuples
 from tillhouse.llm import queries
-from tillhouse.llm.ngram_model import fit_ngram_model, language_texts
+from tillhouse.llm.ngram_model import fit_ngram_model, language_texts, small_arrow_batches
 from tillhouse.llm.quality_rules import COUNTS, apply_quality_rules
 
 SCHEMA = "doc_id long, text string, lang string"
@@ -137,6 +137,21 @@ def test_filler_is_rejected_and_copies_do_not_lower_their_own_perplexity(spark):
         assert [perplexity for text, perplexity, _ in found if text == copied] == pytest.approx(expected, rel=1e-4)
 
 
+def test_texts_reach_python_a_few_megabytes_at_a_time(spark):
+    def refuse_large(batches):
+        for batch in batches:
+            if batch.nbytes > 5_000_000:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield batch
+
+    texts = spark.range(1200, numPartitions=1).selectExpr("id AS doc_id", "repeat('x', 10000) AS text", "'en' AS lang")
+    settings = spark.conf.getAll
+    judged = apply_quality_rules(texts.mapInArrow(refuse_large, SCHEMA))
+    assert spark.conf.getAll == settings
+    with small_arrow_batches(spark):
+        assert_rows(judged.select("n_words", "word_chars", "kept"), [(1, 10_000, False)] * 1200)
+
+
 def test_odd_rows(spark):
     twice = "a b c d e " * 2
     limits = [(30, twice + prose(1, 40)), (31, twice + prose(1, 39)), (32, prose(1, 10)), (33, prose(1, 9))]

@@ -12,6 +12,7 @@ Words are known by 32-bit hashes, so among billions of distinct words some rare
 """
 
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import accumulate
@@ -20,15 +21,19 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
 from tillhouse.llm.documents import KEY, KEY_SCHEMA, document_key, whole_text
 from tillhouse.operators.joins import balanced_join, salted_join
+from tillhouse.session import default_settings
 from tillhouse.sources.scratch import Store, stored, working_tables
 
 _BATCH_BYTES = 1 << 21
+# Spark ends an Arrow batch one row past its limit, so a little less than two batches leaves no sliver of a third.
+_ARROW_BYTES = 2 * _BATCH_BYTES - (1 << 17)
+_COUNTS_PER_BATCH = 1 << 16
 # One shard counts the n-grams of about this much text. A shard of the model, which has far fewer, stands for more.
 _TEXT_PER_COUNT_SHARD = 12 << 20
 _TEXT_PER_MODEL_SHARD = 32 << 20
@@ -43,6 +48,7 @@ _XXH64_PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x2
 
 _REQUEST = arrays.Records(hash="u8", doc="i8", version="i4", weight="i8")
 _ANSWER = arrays.Records(doc="i8", version="i4", weight="i8")
+_WEIGHT_COLUMNS = ["shard", "common", "hashes", "weights"]
 _STATISTICS = ["frequency", "mass", "total", "followers", "backoff"]
 
 
@@ -56,6 +62,14 @@ def language_key() -> list[Column]:
     return [*document_key(F.col("lang")), F.xxhash64("lang").alias("language")]
 
 
+def small_arrow_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, hand rows to Python a few megabytes at a time.
+
+    An executor holds each task's batch several times over outside its heap, and Spark's default is 64 MB.
+    """
+    return default_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_ARROW_BYTES)})
+
+
 @dataclass(frozen=True)
 class _Sharding:
     """The shards are worked through in passes, each of which gives its shuffle files back before the next."""
@@ -112,7 +126,7 @@ class NgramModel:
             by_document = answers.repartitionById(self.sharding.per_pass, "shard")
             return by_document.mapInArrow(_add_up_answers, f"{KEY_SCHEMA}, weight long")
 
-        with working_tables(spark, "ngram-lookups") as store:
+        with small_arrow_batches(spark), working_tables(spark, "ngram-lookups") as store:
             sums = reduce(DataFrame.union, (store(one_pass(number)) for number in range(self.sharding.passes)))
             known = stored(sums.groupBy(*KEY).agg((F.sum("weight") * _NAT_FRACTION).alias("known_weight")), "weights")
         common.destroy()
@@ -124,6 +138,12 @@ class NgramModel:
         `texts` is stored and has one row per `content`, with its `language`, its `text` and how many `copies` of it the
         model counted. Only the discounts stay those of the whole language.
         """
+        passes = self.sharding.passes
+        parts = (texts.where(F.pmod("content", F.lit(passes)) == number) for number in range(passes))
+        with small_arrow_batches(texts.sparkSession):
+            return reduce(DataFrame.union, map(self._pass_over_copies, parts))
+
+    def _pass_over_copies(self, texts: DataFrame) -> DataFrame:
         seeded = texts.withColumn("seed", F.xxhash64("language"))
         with working_tables(texts.sparkSession, "ngram-copies") as store:
             wanted = store(seeded.mapInArrow(partial(_own_ngrams, order=self.order), "content long, hash long"))
@@ -153,7 +173,7 @@ def fit_ngram_model(
         for size in (_TEXT_PER_COUNT_SHARD, _TEXT_PER_MODEL_SHARD)
     )
 
-    with working_tables(spark, "ngram-estimates") as store:
+    with small_arrow_batches(spark), working_tables(spark, "ngram-estimates") as store:
         parts, levels, discounts = [], [], {}
         for number in range(passes):
             # The full counts are by far the largest table, so each pass keeps only their tallies.
@@ -294,9 +314,21 @@ def _sorted_arrays(entries: DataFrame, shards: int, most_common: int) -> DataFra
     totals = accumulate(size for _, size in classes)
     common = [number for (number, _), total in zip(classes, totals, strict=True) if total <= most_common]
     shard = F.shiftright(F.shiftrightunsigned("hash", 32) * shards, 32).cast("int")
-    grouped = entries.groupBy(shard.alias("shard"), grade.isin(common).alias("common"))
-    listed = grouped.agg(F.sort_array(F.collect_list(F.struct("hash", "weight"))).alias("entry"))
-    return listed.select("shard", "common", F.col("entry.hash").alias("hashes"), F.col("entry.weight").alias("weights"))
+    placed = entries.select(shard.alias("shard"), grade.isin(common).alias("common"), "hash", "weight")
+    schema = "shard int, common boolean, hashes array<long>, weights array<int>"
+    return placed.repartitionById(shards, "shard").mapInArrow(_shard_arrays, schema)
+
+
+def _shard_arrays(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
+    """Sort one shard's entries as columns, which take a fraction of the memory that a list of rows does."""
+    if not (batches := list(batches)):
+        return
+    (entries,) = pa.Table.from_batches(batches).combine_chunks().to_batches()
+    for common in (False, True):
+        rows = entries.filter(entries["common"].to_numpy(zero_copy_only=False) == common).sort_by("hash")
+        if rows.num_rows:
+            lists = [pa.ListArray.from_arrays([0, rows.num_rows], rows[name]) for name in ("hash", "weight")]
+            yield pa.record_batch([rows["shard"][:1], rows["common"][:1], *lists], names=_WEIGHT_COLUMNS)
 
 
 def _extended(hashes: np.ndarray, tokens: np.ndarray) -> np.ndarray:
@@ -353,8 +385,11 @@ def _add_up_shard(batches: arrays.Batches, layout: arrays.Records) -> Iterator[p
     places, frequency = _distinct(_extended(context_hashes, last), partial_counts)
     # With each context's n-grams side by side, the table is smaller and quicker to group.
     order = arrays.stable_order(context_hashes[places])
-    counts = {name: column[places[order]] for name, column in columns.items()} | {"frequency": frequency[order]}
-    yield from pa.table(counts).to_batches(1 << 16)
+    for start in range(0, len(order), _COUNTS_PER_BATCH):
+        piece = order[start : start + _COUNTS_PER_BATCH]
+        chosen = places[piece]
+        counts = {name: column[chosen] for name, column in columns.items()}
+        yield pa.record_batch(counts | {"frequency": frequency[piece]})
 
 
 def _weights_of(wanted: np.ndarray, hashes: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
 from tillhouse.llm.documents import KEY, KEY_SCHEMA, boxed, unboxed
-from tillhouse.llm.ngram_model import NgramModel, fit_ngram_model, language_key, language_texts
+from tillhouse.llm.ngram_model import NgramModel, fit_ngram_model, language_key, language_texts, small_arrow_batches
 from tillhouse.operators.joins import balanced_join, broadcast_if_small
 from tillhouse.sources.scratch import stored, working_tables
 
@@ -76,7 +76,8 @@ def apply_quality_rules(
     hashed = texts.withColumn("content", F.xxhash64("language", "text"))
     measures = hashed.mapInArrow(_measure, ", ".join([KEY_SCHEMA, *numbers, "passages array<long>"]))
     counts = measures.groupBy(*measures.columns).agg(F.count("*").alias("rows"))
-    weighed = stored(counts.join(model.known_weights(texts), KEY), "text-measures")
+    with small_arrow_batches(documents.sparkSession):
+        weighed = stored(counts.join(model.known_weights(texts), KEY), "text-measures")
     related = balanced_join(weighed, _families(weighed), ["content"], "left", left_id=KEY).fillna({"family": 1})
 
     words, tokens = F.col("n_words"), F.col("n_words") + 1
