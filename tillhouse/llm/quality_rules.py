@@ -110,7 +110,7 @@ def apply_quality_rules(
 def _entropies_of_copies(texts: DataFrame, measures: DataFrame, model: NgramModel) -> DataFrame:
     """The `own_entropy` of each `content` that the model counted more than once."""
     groups = measures.groupBy("content").agg(F.sum("rows").alias("copies"), F.min(F.struct(*KEY)).alias("first"))
-    with working_tables(texts.sparkSession, "copied-texts") as store:
+    with small_arrow_batches(texts.sparkSession), working_tables(texts.sparkSession, "copied-texts") as store:
         firsts = store(groups.where(F.col("copies") > 1).select("first.*", "content", "copies"))
         copied = texts.join(broadcast_if_small(firsts), [*KEY, "content"]).drop(*KEY).distinct()
         return model.entropies_as_only_copy(store(copied))
