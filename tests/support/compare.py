@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.sources.tables import TABLE_SCHEMAS
@@ -65,6 +65,12 @@ def shuffled_bytes(rows: DataFrame) -> int:
     return below(rows._jdf.queryExecution().executedPlan())
 
 
+def bytes_read(spark: SparkSession) -> int:
+    """How many bytes a local session has read from files so far."""
+    file_systems = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem").getAllStatistics()
+    return sum(statistics.getBytesRead() for statistics in file_systems)
+
+
 def _plain(value):
     if isinstance(value, datetime):
         return value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)

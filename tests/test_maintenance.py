@@ -9,7 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_matches_sql, assert_rows, run_sql, shuffled_bytes, tuples
+from tests.support.compare import assert_matches_sql, assert_rows, bytes_read, run_sql, shuffled_bytes, tuples
 from tests.support.rows import documents, frame, order, payer, unit, utc
 from tillhouse.lake import erasure
 from tillhouse.lake.bronze import land_documents, read_landed
@@ -75,6 +75,46 @@ def test_erasure_among_many_payers_joins_only_the_due_documents_whole(spark, tmp
     assert 10_000 < sum(shuffled) < 200_000
 
 
+@pytest.mark.parametrize("uploaded, passes", [(utc(2024, 8, 1), 2), (utc(2024, 3, 9), 3)])
+def test_erasure_seldom_reads_a_batch_without_due_documents(spark, tmp_path, uploaded, passes):
+    bronze, silver, size = str(tmp_path / "bronze"), str(tmp_path / "silver"), 3_000_000
+    large = order("B", batch_id="run-2", ingested_at=uploaded, purchase_units=[unit(product="x" * size)])
+    recent = order("C", batch_id="run-3", ingested_at=utc(2024, 9, 1))
+    land_documents(documents(spark, order("A", payer=payer("gone")), large, recent), bronze)
+    rebuild_silver(read_landed(spark, bronze), silver)
+
+    before = bytes_read(spark)
+    assert erasure.erase_inactive_payers(spark, bronze, silver, utc(2024, 7, 1)) == erasure.Erasure(1, 1)
+    assert (bytes_read(spark) - before) // size == passes
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_erasure_within_a_month_copes_with_copies_nulls_and_a_batch_across_months(spark, tmp_path, request, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    bronze, silver, cutoff = str(tmp_path / "bronze"), str(tmp_path / "silver"), utc(2024, 3, 15)
+    due = [
+        *[order("twice", payer=payer("gone"), purchase_units=[unit(), unit("n/a"), unit()], doc_no=1)] * 2,
+        order(None, payer=payer(None), batch_id=""),
+        order("no units", payer=payer(""), purchase_units=None, batch_id="007"),
+    ]
+    kept = [
+        order("early", doc_no=1),
+        order("no payer", payer=None),
+        order(None, purchase_units=[], ingested_at=cutoff),
+        order("late guest", payer=payer(""), ingested_at=utc(2025, 1, 1)),
+    ]
+    land_documents(documents(spark, *due, *kept), bronze)
+    rebuild_silver(read_landed(spark, bronze), silver)
+
+    assert erasure.erase_inactive_payers(spark, bronze, silver, utc(2020, 1, 1)) == erasure.Erasure(0, 0)
+    assert erasure.erase_inactive_payers(spark, bronze, silver, cutoff) == erasure.Erasure(4, 4)
+    nobody = {"payer": payer(None, None, given_name=None, surname=None)}
+    expected = documents(spark, *(document | nobody for document in due), *kept)
+    assert_rows(read_landed(spark, bronze).select(*expected.columns), expected)
+    assert_rows(read_silver(spark, silver), to_silver(expected))
+
+
 def test_erasure_refuses_a_silver_with_rows_from_elsewhere(spark, layers):
     rebuild_silver(documents(spark, *[order()] * 9), layers[1])
     with pytest.raises(ValueError, match="rebuilding it would change them"):

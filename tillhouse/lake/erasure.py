payer_data_erasure: parse only the Bronze folders that a step needs

Symptom: Erasing parsed all of Bronze's JSON five times before it rebuilt Silver, although only old batches can change.
Evidence: For 1 million documents, the row count guard, the search for active payers, the search for due documents and both halves of the rewrite each read all 93 MB, and took 136 of the query's 468 task CPU seconds.
Fix: One pass now gives the row count, the active payers and the months with old data; later steps open only those months and the batches concerned, and erased documents are counted as they are written.
Effect: at 1 GB of input CPU 3694 -> 3000 s, shuffle 4.25 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 10.56 -> 7.01 GB, longest task 36 -> 25 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 17611 -> 15659 s, shuffle 26.70 -> 26.74 GB, spill 1.60 -> 1.58 GB, read 63.63 -> 42.29 GB, longest task 49 -> 48 s, peak JVM execution memory of a task 973 -> 906 MB; with hot keys, at 1 GB of input CPU 3940 -> 3358 s, shuffle 4.25 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 10.56 -> 7.01 GB, longest task 36 -> 35 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -1,20 +1,21 @@
 """Erasing the personal data of long-inactive payers from stored Bronze and Silver. Orders and amounts stay."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import non_empty
 from tillhouse.lake.bronze import land_documents, read_landed
-from tillhouse.lake.silver import read_silver, rebuild_silver, to_silver
+from tillhouse.lake.silver import belongs_in_silver, purchase_units, read_silver, rebuild_silver, to_silver
 from tillhouse.operators.joins import balanced_join
 from tillhouse.operators.sieve import sieve
 from tillhouse.schemas import DOCUMENT
 from tillhouse.sources import storage
-from tillhouse.sources.scratch import working_tables
+from tillhouse.sources.scratch import Store, working_tables
 from tillhouse.sources.tables import overwrite
 
 log = logging.getLogger(__name__)
@@ -47,40 +48,71 @@ def erase_inactive_payers(spark: SparkSession, bronze: str, silver: str, cutoff:
 
     if storage.read_note(spark, pending):
         apply_staged()
-    documents = read_landed(spark, bronze)
-    if read_silver(spark, silver).count() != to_silver(documents).count():
-        raise ValueError(f"{silver} does not hold exactly the rows of {bronze}, so rebuilding it would change them")
-
-    erased = _store_erased_batches(documents, cutoff, staged).where("is_erased")
-    erasure = Erasure(erased.count(), to_silver(erased).count())
+    documents = _with_retention_columns(read_landed(spark, bronze), cutoff)
+    stored_rows = read_silver(spark, silver).count()
+    with working_tables(spark, "erasure") as store:
+        silver_rows, active, old_months = _take_stock(documents, store)
+        if stored_rows != silver_rows:
+            raise ValueError(f"{silver} does not hold exactly the rows of {bronze}, so rebuilding it would change them")
+        batches, counted = _erased_batches(documents, active, old_months, store), Observation()
+        batches = overwrite(batches.observe(counted, F.count_if("is_erased").alias("documents")), staged)
+
+    erasure = Erasure(counted.get["documents"], to_silver(batches.where("is_erased")).count())
     if erasure.documents:
         apply_staged()
     log.info("Erased at %s and %s: %s", bronze, silver, erasure)
     return erasure
 
 
-def _store_erased_batches(documents: DataFrame, cutoff: datetime, location: str) -> DataFrame:
-    """Store every document of the batches with something to erase. The working tables name only active payers.
+def _with_retention_columns(landed: DataFrame, cutoff: datetime) -> DataFrame:
+    """Add what decides whether a document is due, and `upload_month`, a filter on which skips whole folders."""
+    is_old = F.col("ingested_at") < cutoff
+    has_data = F.coalesce(*(f"payer.{field}" for field in PERSONAL_FIELDS)).isNotNull()
+    return landed.withColumns(
+        {
+            "payer_id": F.col("payer.payer_id"),
+            "keeps_payer": non_empty("payer.payer_id") & ~is_old,
+            "has_old_data": is_old & has_data,
+            "upload_month": F.concat_ws("-", "year", "month"),
+        }
+    )
+
+
+def _take_stock(documents: DataFrame, store: Store) -> tuple[int, DataFrame, list[str]]:
+    """In one pass: how many Silver rows the documents give, the active payers, and the months that hold old data.
+
+    The working table names only active payers.
+    """
+    groups = purchase_units(documents, keep_unitless=True).groupBy(
+        F.when(F.col("keeps_payer"), F.col("payer_id")).alias("payer_id"),
+        F.when(F.col("has_old_data"), F.col("upload_month")).alias("old_month"),
+    )
+    stock = store(groups.agg(F.count_if(belongs_in_silver()).alias("silver_rows")))
+    silver_rows, old_months = stock.agg(F.sum("silver_rows"), F.collect_set("old_month")).first()
+    active = stock.where(F.col("payer_id").isNotNull()).select("payer_id", F.lit(True).alias("is_active"))
+    return silver_rows or 0, active, old_months
+
+
+def _erased_batches(documents: DataFrame, active: DataFrame, old_months: Sequence[str], store: Store) -> DataFrame:
+    """Every document of the batches with something to erase, and whether it `is_erased`.
 
     The due documents are found from a few narrow columns, so that hardly any others are joined with the payers whole.
     """
-    owned, is_old = documents.withColumn("payer_id", F.col("payer.payer_id")), F.col("ingested_at") < cutoff
-    has_data = F.coalesce(*(f"payer.{field}" for field in PERSONAL_FIELDS)).isNotNull()
     blank = F.col("payer")
     for field in PERSONAL_FIELDS:
         blank = blank.withField(field, F.lit(None).cast("string"))
-    with working_tables(documents.sparkSession, "erasure") as store:
-        active = owned.where(non_empty("payer_id") & ~is_old).select("payer_id", F.lit(True).alias("is_active"))
-        active = store(active.distinct())
-
-        def marked(rows: DataFrame) -> DataFrame:
-            known = balanced_join(rows, active, ["payer_id"], "left", left_id=["doc_no"])
-            return known.withColumn("is_erased", F.col("has_old_data") & F.col("is_active").isNull())
-
-        owned = owned.withColumn("has_old_data", is_old & has_data)
-        due = store(marked(owned.where("has_old_data")).where("is_erased").select("batch_id", "doc_no"))
-        touched = balanced_join(owned, store(due.select("batch_id").distinct()), ["batch_id"], left_id=["doc_no"])
-        candidates, others = sieve(touched, due, ["batch_id", "doc_no"])
-        cleared = marked(candidates).withColumn("payer", F.when(F.col("is_erased"), blank).otherwise(F.col("payer")))
-        fields = DOCUMENT.fieldNames()
-        return overwrite(cleared.select(*fields, "is_erased").union(others.select(*fields, F.lit(False))), location)
+
+    def marked(rows: DataFrame) -> DataFrame:
+        known = balanced_join(rows, active, ["payer_id"], "left", left_id=["doc_no"])
+        return known.withColumn("is_erased", F.col("has_old_data") & F.col("is_active").isNull())
+
+    old = documents.where(F.col("upload_month").isin(*old_months) & F.col("has_old_data"))
+    due = store(marked(old).where("is_erased").select("batch", "batch_id", "doc_no"))
+    batches = store(due.select("batch", "batch_id").distinct())
+    # Naming the folders lets the scan skip all others; the join alone would drop their documents only once parsed.
+    in_folders = documents.where(F.col("batch").isin([row.batch for row in batches.collect()]))
+    touched = balanced_join(in_folders, batches, ["batch", "batch_id"], left_id=["doc_no"])
+    candidates, others = sieve(touched, due, ["batch_id", "doc_no"])
+    cleared = marked(candidates).withColumn("payer", F.when(F.col("is_erased"), blank).otherwise(F.col("payer")))
+    fields = DOCUMENT.fieldNames()
+    return cleared.select(*fields, "is_erased").union(others.select(*fields, F.lit(False)))
