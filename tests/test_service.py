@@ -1,9 +1,13 @@
 """Payloads, receipts and lookups. The replies and bodies, broken ones included, are made up for these tests."""
 
 import json
+import logging
 
-from tests.support.compare import assert_rows, tuples
+import pytest
+
+from tests.support.compare import assert_rows, shuffled_bytes, tuples
 from tests.support.rows import frame, utc
+from tillhouse.operators import joins
 from tillhouse.service import creation, lookup
 
 
@@ -58,3 +62,38 @@ def test_every_saved_row_is_either_fetched_or_missed_for_a_reason(spark, tmp_pat
     unusable = [(key, "bad_units", 1) for key in ("no units", "null units", "null amount")]
     failed = [("spoiled", "bad_body", 2)] * 2 + [("refused", "http_error", 1), (None, "no_response", 0)]
     assert_rows(lookup.lookup_misses(saved, responses), unusable + failed)
+
+
+def successes(spark, replies):
+    """Successful responses, from pairs of an order id and a body."""
+    rows = [
+        {"response_no": number, "order_id": key, "fetched_at": utc(2024, 3, 1), "http_status": 200, "body": body}
+        for number, (key, body) in enumerate(replies)
+    ]
+    return frame(spark, "api_responses", rows)
+
+
+@pytest.mark.parametrize("first_fetched", [3, 197])
+def test_saved_rows_are_not_shuffled_when_the_fetched_ids_outgrow_a_broadcast(spark, monkeypatch, first_fetched):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    saved = frame(spark, "saved_orders", [{"order_id": str(number)} for number in range(200)])
+    marked = lookup.mark_fetched(saved, successes(spark, [(str(number), "{}") for number in range(first_fetched, 400)]))
+    assert_rows(marked.select("order_id", "is_fetched"), [(str(n), n >= first_fetched) for n in range(200)])
+    assert shuffled_bytes(marked) == 0
+
+
+@pytest.mark.parametrize(
+    ("listed", "fetched"),
+    [
+        ([None, None, "", "A", "A", "B", "C", "spoiled"], ["", "A", "B", "C"]),
+        ([None, None, "", "A", "A", "B", "B", "spoiled"], ["A"]),
+        ([], ["A"]),
+    ],
+)
+def test_marking_keeps_and_counts_null_empty_and_repeated_ids(spark, as_if_large, caplog, listed, fetched):
+    replies = [(key, "{}") for key in [*fetched, *fetched, None, "unlisted", "spoiled"]] + [("spoiled", '{"id":')]
+    saved = frame(spark, "saved_orders", [{"order_id": key, "status": "N/A"} for key in listed])
+    with caplog.at_level(logging.INFO, lookup.log.name):
+        marked = lookup.mark_fetched(saved, successes(spark, replies))
+    assert_rows(marked, [(key, None, None, "N/A", key in fetched) for key in listed])
+    assert f"fetched {sum(key in fetched for key in listed)} of {len(listed)} listed" in caplog.text

saved_list_import: stop shuffling a long list twice for its lookup

Symptom: Once the fetched ids no longer fitted a broadcast, shuffle and CPU rose faster than the list grew.
Evidence: While they fit, shuffle is in proportion (2.1 MB for 14,337 entries, 21.3 MB for 143,304). Past that limit the plan counted hot keys and then shuffled both sides of the join twice, for the reported counts and for the result.
Fix: Past the limit, one grouping of the ids alone gives each id's outcome and the counts; whole entries are then joined once, and only with the ids of the rarer outcome.
Effect: at 1 GB of input CPU 693 -> 437 s, shuffle 0.36 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 1722 -> 1322 s, shuffle 2.18 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 2.12 GB, longest task 74 -> 44 s, peak JVM execution memory of a task 1879 -> 1879 MB; with hot keys, at 1 GB of input CPU 472 -> 249 s, shuffle 0.36 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import json_values as js
-from tillhouse.operators.joins import balanced_join, repeat_rows
+from tillhouse.operators.joins import balanced_join, fits_broadcast, repeat_rows
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.service.http import NOT_AVAILABLE, succeeded
 from tillhouse.session import USE_ALL_CORES, default_settings
@@ -93,13 +93,42 @@ def lookup_misses(saved: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def mark_fetched(saved: DataFrame, responses: DataFrame) -> DataFrame:
-    """Add `is_fetched` to each saved row: whether `look_up_orders` finds its order. Reports how many it does."""
+    """Add `is_fetched` to each saved row: whether `look_up_orders` finds its order. Reports how many it does.
+
+    If too many orders were fetched to broadcast their ids, the outcomes and counts are worked out from the ids alone.
+    The whole rows are then joined once, and only with the listed ids that have the rarer outcome.
+    """
+    is_fetched, copies = F.col("is_fetched"), F.col("copies")
     found = checkpointed(usable_orders(responses).selectExpr("saved_id AS order_id", "true AS is_fetched"))
-    marked = balanced_join(saved, found, ["order_id"], "left", left_id=saved.columns).fillna(False, "is_fetched")
-    log.info("Lookup: fetched %d of %d listed ids", *marked.agg(F.count_if("is_fetched"), F.count("*")).first())
+    if fits_broadcast(found):
+        marked = _with_outcomes(saved, found, otherwise=False)
+        fetched, listed = marked.agg(F.count_if(is_fetched), F.count("*")).first()
+    else:
+        outcomes = checkpointed(_outcome_per_id(saved, found))
+        fetched, listed, usual = outcomes.agg(
+            F.sum(F.when(is_fetched, copies)), F.sum(copies), F.count_if(is_fetched) > F.count_if(~is_fetched)
+        ).first()
+        marked = _with_outcomes(saved, outcomes.where(is_fetched != usual).drop("copies"), otherwise=usual)
+    log.info("Lookup: fetched %d of %d listed ids", fetched or 0, listed or 0)
     return marked
 
 
+def _outcome_per_id(saved: DataFrame, found: DataFrame) -> DataFrame:
+    """Each listed `order_id` once, with its `copies` in the list and whether it `is_fetched`."""
+    order_id, is_listed = F.col("order_id"), F.col("is_listed")
+    ids = saved.select(order_id, F.lit(True).alias("is_listed")).union(found.select(order_id, F.lit(False)))
+    outcomes = ids.groupBy(order_id).agg(
+        F.count_if(is_listed).alias("copies"), F.bool_or(~is_listed & order_id.isNotNull()).alias("is_fetched")
+    )
+    return outcomes.where(F.col("copies") > 0)
+
+
+def _with_outcomes(saved: DataFrame, outcomes: DataFrame, *, otherwise: bool) -> DataFrame:
+    """Add `is_fetched` from the outcomes, or `otherwise` for an id that they lack. A null id is never fetched."""
+    marked = balanced_join(saved, outcomes, ["order_id"], "left", left_id=saved.columns)
+    return marked.withColumn("is_fetched", F.coalesce("is_fetched", F.col("order_id").isNotNull() & otherwise))
+
+
 def store_lookup(saved: DataFrame, responses: DataFrame, location: str) -> StoredLookup:
     """Replace the table of fetched orders, and report how many of the listed ids gave one."""
     with default_settings(saved.sparkSession, USE_ALL_CORES):
