@@ -108,6 +108,16 @@ def test_a_keyed_table_equals_a_dictionary_through_merges_and_compactions(spark,
     assert_rows(table.read_for_update(pairs(spark, ("b", 0), (None, 0)).select("key")), [("b", 7)])
 
 
+@pytest.mark.parametrize(("untouched_rows", "scans"), [(1, 1), (20, 3)])
+def test_a_keyed_table_is_read_in_one_scan_unless_its_oldest_folder_dominates(spark, tmp_path, untouched_rows, scans):
+    table, untouched = KeyedTable(spark, str(tmp_path), PAIR, ["key"]), {str(n): n for n in range(untouched_rows)}
+    for changes in (untouched | {None: 1, "": 2, "a": 3}, {None: 4, "": None}, {"": 5, "a": None}):
+        table.merge(pairs(spark, *changes.items()).withColumn(DELETED, F.col("value").isNull()))
+    rows = table.read()
+    assert rows._jdf.queryExecution().optimizedPlan().collectLeaves().size() == scans
+    assert_rows(rows, [*untouched.items(), (None, 4), ("", 5)])
+
+
 def test_many_small_steps_leave_few_files_and_never_rewrite_a_large_one(spark, tmp_path):
     log = AppendLog(spark, str(tmp_path), record(id=LONG))
     large = set(log.write(0, spark.range(-1000, 1, numPartitions=1)).inputFiles())

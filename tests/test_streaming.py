@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows, busiest_task_share, run_sql, shuffled_bytes, tuples
-from tests.support.rows import arrow_table, documents, order, stamped, unit, utc
+from tests.support.rows import arrow_table, documents, order, payer, stamped, unit, utc
 from tillhouse.lake.silver import rebuild_silver
 from tillhouse.operators import sieve
 from tillhouse.sources.tables import TABLE_SCHEMAS, read_documents
@@ -192,6 +192,23 @@ def test_a_late_order_bridges_two_sessions(inbox, drain, crash):
     assert_rows(drain(sessions.maintain_payer_sessions), expected)
 
 
+def test_a_session_update_scans_its_new_events_once_and_skips_copies_and_blanks(inbox, drain, monkeypatch):
+    merge, scans = KeyedTable.merge, []
+
+    def measured_merge(table, changes, batch):
+        leaves = changes._jdf.queryExecution().optimizedPlan().collectLeaves()
+        scans.append(sum("order_date" in leaves.apply(n).schema().simpleString() for n in range(leaves.size())))
+        return merge(table, changes, batch)
+
+    monkeypatch.setattr(KeyedTable, "merge", measured_merge)
+    guests = [order("G", payer=guest) for guest in (None, payer(None), payer(""))]
+    inbox.send(order("A"), order("A"), order(None), order(""), order("X", created=None), *guests)
+    inbox.send(order("A", "REFUNDED"), order("B", created="2024-03-01T11:30:00Z"))
+    inbox.send(order("A"), *guests)
+    assert_rows(drain(sessions.maintain_payer_sessions), [("P1", utc(2024, 3, 1, 11, 30), utc(2024, 3, 1, 12), 2)])
+    assert scans == [1, 1, 1]
+
+
 def test_a_pair_matches_once_whichever_side_comes_first(spark, inbox, drain, tmp_path):
     responses = Inbox(spark, tmp_path / "responses", "api_responses")
 

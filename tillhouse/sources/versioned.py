stream_payer_sessions: scan new events and stored sessions less often

Symptom: Each later batch worked out its payers twice, and reading the sessions scanned and grouped the table's newer folders twice.
Evidence: For 1 million documents, those batches scanned their new events three times each, and the final read took five stages that read 1,252,403 rows and shuffled about 42 MB.
Fix: A batch's payers are computed once and kept until it is merged, and a keyed table is read in one pass unless its oldest folder holds most of the rows.
Effect: at 1 GB of input CPU 947 -> 498 s, shuffle 2.77 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 3.94 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 3444 -> 2091 s, shuffle 16.51 -> 15.27 GB, spill 11.43 -> 11.43 GB, read 23.85 -> 23.38 GB, longest task 37 -> 22 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 919 -> 664 s, shuffle 2.76 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 3.94 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -176,12 +176,19 @@ class KeyedTable(_SteppedTable):
         self.columns, self.keys = schema.fieldNames(), tuple(keys)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The table's rows now, or as they were before version `before`."""
+        """The table's rows now, or as they were before version `before`.
+
+        Keeping the oldest folder out of the search for each key's newest row means reading the others twice, so that
+        is done only if it holds most of the rows.
+        """
         folders = self._live(before)
-        rows = self._read(folders[:1])
-        if len(folders) > 1:
+        if len(folders) <= 1:
+            rows = self._read(folders)
+        elif folders[0].rows <= sum(folder.rows for folder in folders[1:]):
+            rows = self._newest(self._read(folders))
+        else:
             changes = self._newest(self._read(folders[1:]))
-            rows = changes.union(key_join(rows, changes.select(*self.keys), "left_anti"))
+            rows = changes.union(key_join(self._read(folders[:1]), changes.select(*self.keys), "left_anti"))
         return rows.where(~F.col(DELETED)).select(*self.columns)
 
     def read_for_update(self, needed: DataFrame, before: int | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from tillhouse.functions.text import non_empty
 from tillhouse.functions.times import plus_seconds, utc_date
 from tillhouse.lake.orders import order_states
 from tillhouse.schemas import DATE, INSTANT, LONG, TEXT, record
+from tillhouse.sources.scratch import cached
 from tillhouse.sources.versioned import DELETED, AppendLog, KeyedTable
 from tillhouse.streaming.runtime import StreamRun
 
@@ -30,8 +31,9 @@ class PayerSessions:
     def update(self, events: DataFrame, batch: int) -> None:
         """Apply one batch. It sees both tables as they were before it, so a retry computes the same changes."""
         new_events = self.events.write_unseen(batch, events)
-        stored = self.sessions.read_for_update(new_events.select("payer_id").distinct(), before=batch)
-        self.sessions.merge(_session_changes(stored, new_events), batch)
+        with cached(new_events.select("payer_id").distinct()) as payers:
+            stored = self.sessions.read_for_update(payers, before=batch)
+            self.sessions.merge(_session_changes(stored, new_events), batch)
 
 
 def maintain_payer_sessions(documents: DataFrame, location: str, run: StreamRun) -> DataFrame:
